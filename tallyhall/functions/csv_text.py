@@ -55,7 +55,7 @@ def _floating_point(value: str, text: str) -> str:
     return f"""case
         when isnan({value}) then 'nan'
         when endswith({text}, 'Infinity') then replace({text}, 'Infinity', 'inf')
-        when not contains({text}, 'E') then {text}
+        when {value} is null or not contains({text}, 'E') then {text}
         when abs({value}) >= 1e-4 and abs({value}) < 1e16 then regexp_replace(
             try_cast(cast({text} as decimal(38,21)) as string), '(?<=[0-9])0+$', '')
         else format_string('%se%+03d',

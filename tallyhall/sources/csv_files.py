@@ -90,9 +90,8 @@ def _write_and_count(records: DataFrame, path: str) -> dict[int, int]:
     because it has room for every task.
     """
     observation = Observation()
-    counts = F.expr(f"approx_top_k(_task, {_MAX_FILES}, {_MAX_FILES})").alias("counts")
-    observed = records.withColumn("_task", F.spark_partition_id()).observe(observation, counts)
-    observed.drop("_task").write.option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
+    counts = F.expr(f"approx_top_k(spark_partition_id(), {_MAX_FILES}, {_MAX_FILES})").alias("counts")
+    records.observe(observation, counts).write.option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
     return dict(map(tuple, observation.get["counts"]))
 
 

@@ -22,6 +22,7 @@ from tallyhall.sources.folders import Folder
 IDS_PER_RANGE = 1 << 20
 MAX_ID_RANGES = 1024
 _PARTITION_COLUMN = "part"
+_ONLY_PARTITION = "all"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Notes are given as they are, or as a function of the rows that were just written.
@@ -80,7 +81,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that `rows` belong to."""
         if self._label is None:
-            return {""}
+            return {_ONLY_PARTITION}
         return {label for (label,) in rows.select(self._label).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
@@ -164,13 +165,12 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> list[Part]:
         folder = f"data/{version:010d}-{uuid.uuid4().hex}"
-        path = f"{self.folder.path}/{folder}"
         if self._label is None:
-            rows.write.save(path, self._format)
-            return [Part(folder, "", version)]
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION_COLUMN, self._label).hint("rebalance", _PARTITION_COLUMN)
-        labelled.write.save(path, self._format, partitionBy=_PARTITION_COLUMN)
+            labelled = rows.withColumn(_PARTITION_COLUMN, F.lit(_ONLY_PARTITION))
+        else:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            labelled = rows.withColumn(_PARTITION_COLUMN, self._label).hint("rebalance", _PARTITION_COLUMN)
+        labelled.write.save(f"{self.folder.path}/{folder}", self._format, partitionBy=_PARTITION_COLUMN)
         labels = {name: unquote(name.partition("=")[2]) for name in self.folder.sizes(f"{folder}/*=*")}
         return [
             Part(f"{folder}/{name}", "" if label == _EMPTY_PARTITION else label, version)

@@ -24,10 +24,12 @@ class Refresh:
         self.spark = spark
         self.folder = f"{target or new_folder(spark, name)}/hot/{name}"
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._tables: list[Table] = []
 
     def table(self, name: str, partition_by: Column) -> Table:
         """A table of this refresh."""
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", partition_by))
+        return self._tables[-1]
 
     def for_each_batch(self, arrivals: DataFrame, update: Callable[[DataFrame], None]) -> None:
         """Call `update` with each batch. After a stop the last batch comes again, so it must bear repeats."""
@@ -41,6 +43,9 @@ class Refresh:
             query.awaitTermination()
         finally:
             query.stop()
+        if not all(table.exists() for table in self._tables):
+            # No file has ever arrived, and readers should still find the tables.
+            update(self.spark.createDataFrame([], arrivals.schema))
 
     def for_new_rows(
         self,
