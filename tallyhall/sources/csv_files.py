@@ -90,8 +90,11 @@ def _write_and_count(records: DataFrame, path: str) -> dict[int, int]:
     because it has room for every task.
     """
     observation = Observation()
-    counts = F.expr(f"approx_top_k(spark_partition_id(), {_MAX_FILES}, {_MAX_FILES})").alias("counts")
-    records.observe(observation, counts).write.option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
+    counts = F.expr(f"approx_top_k(_task, {_MAX_FILES}, {_MAX_FILES})").alias("counts")
+    # As a generator, the number is taken in the writing task even for rows that are constants of the plan.
+    numbered = records.withColumn("_task", F.explode(F.array(F.spark_partition_id())))
+    observed = numbered.observe(observation, counts).drop("_task")
+    observed.write.option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
     return dict(map(tuple, observation.get["counts"]))
 
 

@@ -81,7 +81,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that `rows` belong to."""
         if self._label is None:
-            return {_ONLY_PARTITION}
+            return set() if rows.isEmpty() else {_ONLY_PARTITION}
         return {label for (label,) in rows.select(self._label).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
