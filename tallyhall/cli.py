@@ -30,13 +30,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option, unless its values cannot be written as text."""
+    option = f"--{parameter.name.replace('_', '-')}"
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    if value_type is bool:
+        command.add_argument(option, action="store_true")
+        return
     if not isinstance(value_type, type) or value_type not in _READERS:
         return
     # From the command line, a job that stores tables is always told where.
     required = parameter.default is parameter.empty or parameter.name == "target"
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=_READERS[value_type],
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         required=required,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.estate.feeds import ADDRESS, current_records
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint
+from tallyhall.session import checkpoint, shuffle_partitions
 from tallyhall.sources.inputs import read_input
 
 MAX_EDITS = 2
@@ -41,7 +41,9 @@ def match_addresses(buildings: DataFrame, registry: DataFrame, crowded: int = CR
         signatures = F.when(F.col("count").isNotNull(), _signatures(length_changes)).otherwise(F.lit([0]))
         return lookup(addresses, crowded_places, _PLACE).withColumn("signature", F.explode(signatures)).drop("count")
 
-    asked = signed(buildings.where(is_complete).select(*ADDRESS).distinct(), (-1, 0, 1))
+    # Signing costs far more than the addresses' few bytes suggest, so they are spread by hand.
+    wanted = buildings.where(is_complete).select(*ADDRESS).distinct()
+    asked = signed(wanted.repartition(shuffle_partitions(wanted.sparkSession), "street"), (-1, 0, 1))
     offered = signed(listed, (0,)).withColumnRenamed("street", "listed_street")
     nearest = (
         lookup(asked, offered, [*_PLACE, "signature"], "inner")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.estate.feeds import current_records
+from tallyhall.functions.money import TOTAL
 from tallyhall.operators.joins import lookup
-from tallyhall.reporting_dates import PLANNING_HORIZON
+from tallyhall.operators.trees import paths_from_root
+from tallyhall.reporting_dates import PLANNING_HORIZON, REPORTING_DAY
 from tallyhall.sources.inputs import read_input
 
 # An item comes into force in its first month and leaves it after its last. In those two months it
@@ -60,6 +62,33 @@ def rent_schedule(leases: DataFrame, items: DataFrame, horizon: date) -> DataFra
     )
 
 
+def trace_subleases(leases: DataFrame, day: date) -> DataFrame:
+    """Each lease with the main lease it derives from, and whether more is sublet than is held.
+
+    `status` is 'rooted', or 'orphan' or 'cycle' if no main lease is reached. `sublet_m2` is the area of
+    its direct subleases that are active on `day`. A lease `outlasts_parent` if it ends after that one.
+    """
+    sublet = leases.where(active_on(day)).groupBy(F.col("parent").alias("id")).agg(F.sum("m2").alias("sublet_m2"))
+    nodes = leases.selectExpr("id", "parent", "id as label", "m2", "ends").join(sublet, "id", "left")
+    chains = paths_from_root(nodes, n_levels=1)
+    return lookup(chains, chains.selectExpr("id as parent", "ends as parent_ends"), ["parent"]).selectExpr(
+        "id as lease_id",
+        "parent as parent_id",
+        "status",
+        "root as main_lease_id",
+        "depth",
+        f"cast(m2 as {TOTAL}) as m2",
+        f"cast(coalesce(sublet_m2, 0) as {TOTAL}) as sublet_m2",
+        "(sublet_m2 > m2) is true as is_over_let",
+        "parent_ends is not null and (ends > parent_ends) is not false as outlasts_parent",
+    )
+
+
+def sublease_chains(spark: SparkSession, source: str, *, day: date = REPORTING_DAY) -> DataFrame:
+    """Trace every sublease to its main lease, and flag leases that sublet more area or time than they have."""
+    return trace_subleases(current_records(read_input(spark, source, "landed_records"), "lease"), day)
+
+
 def lease_monthly_rent(spark: SparkSession, source: str, *, horizon: date = PLANNING_HORIZON) -> DataFrame:
     """Spread lease and sublease items over calendar months, giving the rent schedule per cost centre."""
     landed = read_input(spark, source, "landed_records")

@@ -43,7 +43,8 @@ def fte_by_subtree(staff: DataFrame, extracts: DataFrame, period: str) -> DataFr
     nodes = (
         units.distinct()
         .join(owners.join(by_code, "code").drop("code"), "member_id", "left")
-        .select(F.col("member_id").alias("id"), F.col("parent_id").alias("parent"), "code", or_zero("fte").alias("amount"))
+        .withColumn("amount", or_zero("fte"))
+        .selectExpr("member_id as id", "parent_id as parent", "code", "amount")
     )
     return subtree_totals(nodes).selectExpr(
         "id as member_id", "code", "amount as own_fte", "n_nodes as n_units", "total as total_fte"

@@ -15,7 +15,7 @@ from tallyhall.exports.hand_over import Client, journal_only, publish_and_hand_o
 from tallyhall.ledger.lines import members_of
 from tallyhall.ledger.members import used_or_unknown
 from tallyhall.plans.steps import Run
-from tallyhall.session import new_folder, side_by_side
+from tallyhall.session import checkpoint, new_folder, side_by_side
 from tallyhall.sources.csv_files import publish_csv
 from tallyhall.sources.inputs import LEVELS, read_input
 from tallyhall.sources.literals import literal_rows
@@ -45,9 +45,7 @@ class Dimension:
         rows = members_of(members, self.segment)
         if self.only_used:
             rows = used_or_unknown(rows, strings, (self.segment,))
-        return rows.selectExpr(
-            *member_columns(self.segment), *self.further_columns, "has_hierarchy as _has_hierarchy"
-        )
+        return rows.selectExpr(*member_columns(self.segment), *self.further_columns, "has_hierarchy as _has_hierarchy")
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The export's rows from the tables in `source`."""
@@ -58,6 +56,9 @@ class Dimension:
     def publish(self, spark: SparkSession, source: str, target: str | None) -> DataFrame:
         """Publish the export as CSV under `<target>/exports/<segment>` and return its rows."""
         rows = self.read(spark, source)
+        if self.only_used:
+            # The members are few and the account strings many, so the caller should not scan those again.
+            rows = checkpoint(rows)
         publish_csv(rows, f"{target or new_folder(spark, 'dimension')}/exports/{self.segment}")
         return rows
 

@@ -9,8 +9,8 @@ from tallyhall.exports.period_balances import BALANCE_KEY, period_balances, read
 from tallyhall.functions.money import total_or_null
 from tallyhall.functions.times import time_literal
 from tallyhall.ledger.lines import members_of
-from tallyhall.ledger.members import used_or_unknown
-from tallyhall.operators.joins import broadcast_if_small, lookup
+from tallyhall.ledger.members import used_or_unknown, with_members
+from tallyhall.operators.joins import lookup
 from tallyhall.reporting_dates import PREVIOUS_EXPORT_AT
 from tallyhall.session import checkpoint, new_folder, side_by_side
 from tallyhall.sources.inputs import SEGMENTS, read_input
@@ -31,14 +31,9 @@ def rows_with_unknown_codes(balances: DataFrame, members: DataFrame, strings: Da
     """The export rows with a code that no dimension export lists, and their `bad_segments`."""
     state_accounts = used_or_unknown(members_of(members, "state_account"), strings, ("state_account",))
     exported = members.where("segment != 'state_account'").unionByName(state_accounts)
-    known = exported.select("segment", "code", F.lit(True).alias("is_known")).distinct()
-    known = broadcast_if_small(known, members)
-
-    checked = balances
-    for segment in SEGMENTS:
-        asking = checked.withColumns({"segment": F.lit(segment), "code": F.col(f"{segment}_code")})
-        checked = lookup(asking, known, ["segment", "code"]).withColumnRenamed("is_known", f"{segment}_known")
-    bad = ", ".join(f"if({segment}_known, null, '{segment}')" for segment in SEGMENTS)
+    known = exported.selectExpr("segment", "code", "true as member").distinct()
+    checked = with_members(balances, known, members, "_code")
+    bad = ", ".join(f"if({segment}_member, null, '{segment}')" for segment in SEGMENTS)
     listed = checked.selectExpr(*BALANCE_KEY, f"concat_ws(',', {bad}) as bad_segments", "sum_net")
     return listed.where("bad_segments != ''")
 

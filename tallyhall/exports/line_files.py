@@ -10,7 +10,7 @@ from tallyhall.functions.csv_text import RECORD_END, csv_header, csv_record
 from tallyhall.operators.ordered import over_earlier_rows, running_sum
 from tallyhall.operators.unions import union_all
 from tallyhall.session import checkpoint, new_folder, side_by_side
-from tallyhall.sources.chunk_files import write_chunks
+from tallyhall.sources.chunk_files import join_adjacent, write_chunks
 from tallyhall.sources.csv_files import publish_records
 from tallyhall.sources.inputs import read_input
 
@@ -43,12 +43,11 @@ def with_byte_offsets(records: DataFrame, header: bytes) -> DataFrame:
 
 def csv_lines(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Encode every ledger line as a CSV record, and publish the records in order with a manifest."""
-    records = encoded_lines(read_input(spark, source, "ledger_lines"), EXTRACT_COLUMNS)
-    # One shuffle into ranges brings the copies of a line together and puts the files in order.
-    ordered = records.repartitionByRange("line_id").distinct().sortWithinPartitions("line_id")
+    lines = read_input(spark, source, "ledger_lines").select(*EXTRACT_COLUMNS).distinct()
+    records = checkpoint(encoded_lines(lines, EXTRACT_COLUMNS))
     folder = f"{target or new_folder(spark, 'ledger_extract')}/exports/ledger_lines"
-    publish_records(ordered.select("line"), EXTRACT_COLUMNS, folder)
-    return records.distinct()
+    publish_records(records.orderBy("line_id").select("line"), EXTRACT_COLUMNS, folder)
+    return records
 
 
 def upload_chunk_plan(spark: SparkSession, source: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -75,7 +74,7 @@ def upload_chunks(
     records = with_byte_offsets(encoded_lines(read_input(spark, source, "ledger_lines"), UPLOAD_COLUMNS), header)
     body = records.select("byte_offset", F.concat("line", F.lit(RECORD_END)).cast("binary").alias("content"))
     head = spark.range(1, numPartitions=1).select(F.col("id").alias("byte_offset"), F.lit(header).alias("content"))
-    pieces = head.unionByName(checkpoint(body))
+    pieces = head.unionByName(checkpoint(join_adjacent(body)))
     folder = f"{target or new_folder(spark, 'ledger_upload')}/uploads"
 
     def cut(size: int) -> DataFrame:

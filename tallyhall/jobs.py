@@ -5,7 +5,7 @@ from tallyhall.catalog.lineage import dead_models, failed_test_impact, model_bui
 from tallyhall.catalog.listings import unused_objects_report, waste_dry_run
 from tallyhall.estate.addresses import building_registry_match
 from tallyhall.estate.buildings import building_area_per_fte, building_attributes_wide
-from tallyhall.estate.leases import lease_monthly_rent
+from tallyhall.estate.leases import lease_monthly_rent, sublease_chains
 from tallyhall.estate.staffing import org_fte_rollup
 from tallyhall.estate.warehouse import property_warehouse_copy
 from tallyhall.exports.dimensions import (
@@ -21,14 +21,17 @@ from tallyhall.exports.dimensions import (
 from tallyhall.exports.imports import export_key_collisions, planning_import_rejects, planning_import_upsert
 from tallyhall.exports.line_files import csv_lines, upload_chunk_plan, upload_chunks
 from tallyhall.exports.period_balances import ledger_period_balance
+from tallyhall.exports.sizes import extract_row_count
+from tallyhall.invoices.controls import open_payables_ageing, self_approved_invoices
 from tallyhall.invoices.matching import duplicate_invoices, invoice_ledger_reconciliation, invoice_order_match
 from tallyhall.invoices.queues import invoice_queue_times
 from tallyhall.learning.account_suggestion import invoice_account_suggestion
 from tallyhall.learning.payment_risk import late_payment_risk
 from tallyhall.learning.postings import unusual_postings
 from tallyhall.learning.spending import spend_forecast
-from tallyhall.ledger.balances import account_hierarchy_rollup, state_account_year_to_date
+from tallyhall.ledger.balances import account_hierarchy_rollup, state_account_year_to_date, trial_balance
 from tallyhall.ledger.controls import posting_validity, unlisted_account_strings
+from tallyhall.ledger.intervals import hot_refresh
 from tallyhall.ledger.members import hierarchy_conflicts, used_members_or_unknown
 from tallyhall.ledger.volumes import frequent_postings_approx, ledger_profile_approx, ledger_volume_anomalies
 from tallyhall.monitoring.deadlines import job_duration_quantiles, poll_deadline
@@ -46,6 +49,7 @@ from tallyhall.plans.estate import property_feed_load, property_nightly_run, sta
 from tallyhall.plans.invoices import invoice_nightly_run
 from tallyhall.plans.purchasing import purchasing_run
 from tallyhall.plans.reporting import reporting_run
+from tallyhall.quality.drift import feed_schema_drift
 from tallyhall.quality.freshness import load_delay_quantiles, source_freshness
 from tallyhall.quality.results import failure_incidents, quality_alerts, quality_report
 from tallyhall.quality.scans import authority_scan_check
@@ -81,6 +85,7 @@ JOBS = {
         upload_chunk_plan,
         upload_chunks,
         ledger_period_balance,
+        extract_row_count,
         csv_round_trip,
         budget_forecast_load,
         tertial_forecast_load,
@@ -107,15 +112,19 @@ JOBS = {
         period_balance_stream,
         poll_deadline_stream,
         quality_alerts_stream,
+        trial_balance,
         account_hierarchy_rollup,
         state_account_year_to_date,
         posting_validity,
         unlisted_account_strings,
+        hot_refresh,
         used_members_or_unknown,
         hierarchy_conflicts,
         ledger_volume_anomalies,
         ledger_profile_approx,
         frequent_postings_approx,
+        open_payables_ageing,
+        self_approved_invoices,
         invoice_order_match,
         invoice_ledger_reconciliation,
         duplicate_invoices,
@@ -123,6 +132,7 @@ JOBS = {
         building_registry_match,
         building_area_per_fte,
         building_attributes_wide,
+        sublease_chains,
         lease_monthly_rent,
         org_fte_rollup,
         property_warehouse_copy,
@@ -137,6 +147,7 @@ JOBS = {
         failure_digest,
         summary_digest,
         status_log_load,
+        feed_schema_drift,
         source_freshness,
         load_delay_quantiles,
         quality_alerts,

@@ -43,7 +43,8 @@ def posting_profiles(postings: DataFrame) -> DataFrame:
     accounts = pairs.groupBy("account").agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("whole"))
     cost_centres = pairs.groupBy("cost_centre").agg(F.sum("n").alias("n_of_cost_centre"))
     n_expected = F.col("n_of_cost_centre") / pairs.select(F.sum("n")).scalar() * F.col("whole.n")
-    profiles = lookup(lookup(pairs, accounts, ["account"], match_nulls=True), cost_centres, ["cost_centre"], match_nulls=True)
+    profiles = lookup(pairs, accounts, ["account"], match_nulls=True)
+    profiles = lookup(profiles, cost_centres, ["cost_centre"], match_nulls=True)
     return profiles.select(*PAIR, F.struct(*_SUMS).alias("pair"), "whole", n_expected.alias("n_expected"))
 
 
@@ -66,14 +67,13 @@ def score_postings(postings: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in surprises))
     return (
-        lookup(postings, profiles, PAIR, "inner", match_nulls=True)
-        .withColumn("size", _size())
+        lookup(postings.withColumn("size", _size()), profiles, PAIR, match_nulls=True)
         .withColumn("mean", moment("sizes", size))
         .withColumns(surprises)
         .select(
             *postings.columns,
-            F.round(F.expm1(mean), 2).alias("usual_amount"),
-            F.round(sum(map(F.col, surprises)), 3).alias("score"),
+            F.expm1(mean).alias("usual_amount"),
+            sum(map(F.col, surprises)).alias("score"),
             strongest["name"].alias("reason"),
         )
     )
@@ -88,7 +88,9 @@ def unusual_postings(
     profiles = store(posting_profiles(each_line_once(vouchers, *PAIR, "net")), target, "models/posting_profiles")
 
     postings = vouchers.select("line_id", "ledger", "voucher_id", "ledger_date", *PAIR, "net")
-    unusual = checkpoint(score_postings(postings, profiles).where(F.col("score") >= min_score))
+    flagged = score_postings(postings, profiles).where(F.col("score") >= min_score)
+    rounded = {"usual_amount": F.round("usual_amount", 2), "score": F.round("score", 3)}
+    unusual = checkpoint(flagged.withColumns(rounded))
     ranked = over_earlier_rows(
         unusual.withColumn("place", -F.col("score")), [], ["place", "line_id"], n_above=running_sum(F.lit(1))
     )

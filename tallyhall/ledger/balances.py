@@ -1,9 +1,9 @@
-"""Balances along the account and state-account hierarchies."""
+"""Balances per account, and along the account and state-account hierarchies."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import TOTAL, total
+from tallyhall.functions.money import TOTAL, debit_and_credit, total
 from tallyhall.ledger.lines import each_line_once, members_of, with_state_account
 from tallyhall.operators.joins import broadcast_if_small, lookup
 from tallyhall.operators.keyed import first_per_key
@@ -64,6 +64,30 @@ def cash_year_to_date(lines: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def account_balances(lines: DataFrame) -> DataFrame:
+    """Per ledger, account and period with vouchers: the opening balance, the turnover and the closing balance.
+
+    Balance accounts, which start with 1 or 2, carry over from year to year; all others start each year
+    at 0. Lines with a malformed period come last, under a null period, so that no money is left out.
+    """
+    period = F.when(F.col("period_name").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-3])\z"), F.col("period_name"))
+    turnover = (
+        each_line_once(lines.where("is_voucher = 1"), "ledger", "account", "period_name", "net")
+        .groupBy("ledger", "account", period.alias("period_name"))
+        .agg(*(total(side).alias(name) for name, side in debit_and_credit("net").items()))
+    )
+    span = F.expr("if(left(account, 1) in ('1', '2'), 'all years', left(period_name, 4))")
+    so_far = Window.partitionBy("ledger", "account", span).orderBy(F.asc_nulls_last("period_name"))
+    return turnover.withColumn("closing", F.sum(F.expr("debit - credit")).over(so_far)).selectExpr(
+        "ledger", "account", "period_name", "closing - debit + credit as opening", "debit", "credit", "closing"
+    )
+
+
+def trial_balance(spark: SparkSession, source: str) -> DataFrame:
+    """The trial balance: opening balance, debit, credit and closing balance per account and period."""
+    return account_balances(read_input(spark, source, "ledger_lines"))
+
+
 def account_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Period balances at every level of the account hierarchy, as it stood in the year of posting."""
     return balances_by_account_level(

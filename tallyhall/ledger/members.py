@@ -34,14 +34,24 @@ def current_members(members: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(latest.selectExpr(*key, "yr", "pk", *columns), key, newest_first).drop("yr", "pk")
 
 
+def with_members(rows: DataFrame, facts: DataFrame, members: DataFrame, suffix: str = "") -> DataFrame:
+    """For each of the six code columns `<segment><suffix>`, add the column `<segment>_member`.
+
+    `facts` is drawn from `members` and has one row per `segment` and `code`, with the value `member`.
+    All six joins use the same table under one key, so that it is built and broadcast only once.
+    """
+    table = broadcast_if_small(facts.selectExpr("segment || ':' || code as _member_key", "member"), members)
+    for segment in SEGMENTS:
+        asking = rows.withColumn("_member_key", F.expr(f"'{segment}:' || {segment}{suffix}"))
+        rows = lookup(asking, table, ["_member_key"]).withColumnRenamed("member", f"{segment}_member")
+    return rows.drop("_member_key")
+
+
 def named_account_strings(strings: DataFrame, members: DataFrame) -> DataFrame:
     """Each account string with the current name of its six codes, and whether it may be budgeted on."""
-    current = broadcast_if_small(current_members(members, "struct(description, is_budgetable) as member"), members)
-
-    named, columns = strings, ["string_id"]
+    named = with_members(strings, current_members(members, "struct(description, is_budgetable) as member"), members)
+    columns = ["string_id"]
     for segment in SEGMENTS:
-        asking = named.withColumns({"segment": F.lit(segment), "code": F.col(segment)})
-        named = lookup(asking, current, ["segment", "code"]).withColumnRenamed("member", f"{segment}_member")
         columns += [segment, f"{segment}_member.description as {segment}_name"]
     n_unresolved = " + ".join(f"int({segment}_member is null)" for segment in SEGMENTS)
     is_budgetable = " and ".join(f"{segment}_member.is_budgetable <=> 1" for segment in SEGMENTS)

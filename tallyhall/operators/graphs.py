@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint, checkpoint_and_measure
+from tallyhall.session import checkpoint, checkpoint_and_measure, shuffle_partitions
 
 BLOCK_EDGES = 100_000
 
@@ -30,6 +30,8 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
     found = pa.schema({"node": pa.string(), "distance": pa.int32(), "seed": pa.string()})
 
     def search(block: pa.Table) -> pa.Table:
+        if block["distance"].null_count == len(block):
+            return found.empty_table()
         targets, starts = defaultdict(list), set()
         for source, target, distance, seed in zip(*block.drop_columns("block").to_pydict().values()):
             targets[source].append(target)
@@ -45,10 +47,10 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
         return pa.Table.from_pylist(list(settled.values()), found)
 
     blocks = checkpoint(_deal_into_blocks(edges, block_edges))
-    reached = checkpoint(seeds.selectExpr("node", "0 as distance", "node as seed").distinct())
+    reached = improved = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
     while True:
         findings = (
-            lookup(blocks, reached.withColumnRenamed("node", "source"), ["source"])
+            lookup(blocks, improved.withColumnRenamed("node", "source"), ["source"])
             .select("block", "source", "target", "distance", "seed")
             .groupBy("block")
             .applyInArrow(search, "node string, distance int, seed string")
@@ -58,9 +60,10 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
             findings.unionByName(reached.withColumn("before", route), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min(route).alias("best"), F.min("before").alias("before"))
+            .selectExpr("node", "best.*", "not best <=> before as is_improved")
         )
-        merged, measured = checkpoint_and_measure(merged, n_improved=F.expr("count_if(not best <=> before)"))
-        reached = merged.select("node", "best.*")
+        merged, measured = checkpoint_and_measure(merged, n_improved=F.count_if("is_improved"))
+        reached, improved = merged.drop("is_improved"), merged.where("is_improved")
         if not measured["n_improved"]:
             return reached
 
@@ -93,33 +96,35 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
 
     blocks = _deal_into_blocks(edges, block_edges)
     inputs = blocks.groupBy("target").agg(F.count("*").cast("int").alias("n_inputs"))
-    counted = nodes.join(inputs.withColumnRenamed("target", "node"), "node", "left")
-    counted = checkpoint(counted.fillna({"n_inputs": 0}))
-    blocks = checkpoint(lookup(blocks, counted.selectExpr("node as target", "n_inputs"), ["target"]))
+    fed = inputs.selectExpr("target as source", "n_inputs as n_source_inputs")
+    blocks = checkpoint(lookup(lookup(blocks, inputs, ["target"]), fed, ["source"]))
 
-    first_wave = counted.where("n_inputs = 0").selectExpr("node", "0 as wave")
-    placed, n_placed = first_wave, 0
+    placed, n_placed = blocks.selectExpr("target as node", "0 as wave").limit(0), 0
     while True:
         complete = (
             lookup(blocks, placed.withColumnRenamed("node", "source"), ["source"])
-            .select("block", "source", "target", "n_inputs", "wave")
+            .selectExpr("block", "source", "target", "n_inputs", "if(n_source_inputs is null, 0, wave) as wave")
             .groupBy("block")
             .applyInArrow(peel, "node string, n_inputs int, n_met int, wave int")
             .groupBy("node", "n_inputs")
             .agg(F.sum("n_met").alias("n_met"), F.max("wave").alias("wave"))
             .where("n_met = n_inputs")
         )
-        complete, measured = checkpoint_and_measure(complete.select("node", "wave"), n_placed=F.count("*"))
+        placed, measured = checkpoint_and_measure(complete.select("node", "wave"), n_placed=F.count("*"))
         if measured["n_placed"] == n_placed:
-            return counted.join(placed, "node", "left")
-        placed, n_placed = first_wave.unionByName(complete), measured["n_placed"]
+            break
+        n_placed = measured["n_placed"]
+    return (
+        nodes.join(inputs.withColumnRenamed("target", "node"), "node", "left")
+        .join(placed, "node", "left")
+        .selectExpr("node", "coalesce(n_inputs, 0) as n_inputs", "if(n_inputs is null, 0, wave) as wave")
+    )
 
 
 def _deal_into_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
     """Number the edges with a `block` of about `block_edges`; a larger neighbourhood is split by hash."""
     edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(partitions, measured["n_edges"] // block_edges + 1)
+    n_blocks = max(shuffle_partitions(edges.sparkSession), measured["n_edges"] // block_edges + 1)
 
     oversized = edges.groupBy("neighbourhood").agg(F.ceil(F.count("*") / block_edges).alias("n_pieces"))
     piece = F.pmod(F.xxhash64("source", "target"), F.col("n_pieces"))

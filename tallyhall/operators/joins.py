@@ -19,17 +19,21 @@ def lookup(
     Adaptive execution spreads an oversized join partition over several tasks only when both sides
     come straight from a shuffle, and when no later step counts on the join's partitioning. A table
     that was just aggregated by the key breaks the first condition, and a later grouping by the key
-    the second. Joining on the key packed into a struct meets both, at the price of one more
+    the second. Joining on the key's hash as well as on the key meets both, at the price of one more
     shuffle of the already reduced table. A table that turns out small is broadcast as usual.
 
     `how` is "left", "inner", "left_semi" or "left_anti". A key holding a null matches nothing,
     unless `match_nulls` is set.
     """
-    names = [f"`{name}`" for name in key]
-    packed = F.expr(f"struct({', '.join(names)})").alias("_key")
-    if not match_nulls:
-        table = table.where(" and ".join(f"{name} is not null" for name in names))
-    return rows.select("*", packed).join(table.select("*", packed).drop(*key), "_key", how).drop("_key")
+    own, theirs = [f"`{name}`" for name in key], [f"_key_{place}" for place in range(len(key))]
+    types = dict(rows.dtypes)
+    keyed = table.selectExpr(
+        *(f"cast(`{name}` as {types[name]}) as {alias}" for name, alias in zip(key, theirs)),
+        *(f"`{name}`" for name in table.columns if name not in key),
+    )
+    equal = [f"{one} {'<=>' if match_nulls else '='} {other}" for one, other in zip(own, theirs)]
+    condition = " and ".join([f"hash({', '.join(own)}) = hash({', '.join(theirs)})", *equal])
+    return rows.join(keyed, F.expr(condition), how).drop(*theirs)
 
 
 def broadcast_if_small(

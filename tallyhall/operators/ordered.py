@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
+from tallyhall.session import shuffle_partitions
 
 BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 65_536
@@ -59,54 +60,61 @@ def _scan(
     direction: Callable[[str], Column],
     aggregates: dict[str, Running],
 ) -> DataFrame:
+    cuts = sample_cuts(rows, [*key, *order])
+    blocked = in_blocks(rows.distinct(), [*key, *order], cuts)
     block_key = [*key, "_block"]
-    blocked = _in_blocks(rows, [*key, *order])
     before = (Window.unboundedPreceding, -1)
 
-    blocks_of_key = Window.partitionBy(*key).orderBy(direction("_block"))
-    totals = blocked.groupBy(*block_key).agg(
+    # Only a key that holds a cut goes on in another block, so MAX_BLOCKS bounds both broadcasts.
+    cut_rows = blocked
+    if key:
+        cut_keys = F.broadcast(cuts.select(F.inline("cuts")).select(*key))
+        cut_rows = lookup(blocked, cut_keys, key, "left_semi", match_nulls=True)
+    totals = cut_rows.groupBy(*block_key).agg(
         *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
     )
+    earlier = Window.partitionBy(*key).orderBy(direction("_block")).rowsBetween(*before)
     carried = totals.select(
         *block_key,
-        F.row_number().over(blocks_of_key).alias("_place"),
-        *(
-            running.aggregate(name).over(blocks_of_key.rowsBetween(*before)).alias(f"_carried_{name}")
-            for name, running in aggregates.items()
-        ),
+        *(running.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, running in aggregates.items()),
     )
-    # A key goes on into a further block only across a cut, so there are at most MAX_BLOCKS such rows.
-    carried = F.broadcast(carried.where("_place > 1").drop("_place"))
 
     in_block = Window.partitionBy(*block_key).orderBy(*map(direction, order)).rowsBetween(*before)
     scanned = blocked.withColumns(
         {name: running.aggregate(running.value).over(in_block) for name, running in aggregates.items()}
     )
-    return lookup(scanned, carried, block_key, match_nulls=True).select(
+    return lookup(scanned, F.broadcast(carried), block_key, match_nulls=True).select(
         *rows.columns,
-        *(
-            running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, running in aggregates.items()
-        ),
+        *(running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, running in aggregates.items()),
     )
 
 
-def _in_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct rows with their `_block`: the number of sampled cuts up to them, by binary search.
+def sample_cuts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row, whose sorted list `cuts` holds fewer than MAX_BLOCKS values of `columns`.
 
-    The sample is drawn by hash, so a task that is run again puts its rows into the same blocks.
+    The sample is drawn by hash, so it is the same whenever it is computed, and copies count once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS // 2)
-    position = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+    max_cuts = _max_cuts(rows)
+    stride = rows.selectExpr(f"2 * count(*) div {max_cuts} + 1").scalar()
+    sample = rows.where(F.pmod(F.xxhash64(*columns), stride) == 0)
+    return sample.select(F.slice(F.sort_array(F.collect_set(_position(columns))), 1, max_cuts).alias("cuts"))
 
-    stride = rows.select(F.floor(F.count("*") / wanted) + 1).scalar()
-    sample = rows.where(F.pmod(F.xxhash64(position), stride) == 0)
-    cuts = sample.select(F.slice(F.sort_array(F.collect_set(position)), 1, 2 * wanted - 1)).scalar()
+
+def in_blocks(rows: DataFrame, columns: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Add each row's `_block`: the number of cuts up to its values of `columns`, found by binary search."""
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at("_cuts", found + step) <= position, found + step).otherwise(found)
+        return F.when(F.try_element_at("_cuts", found + step) <= _position(columns), found + step).otherwise(found)
 
-    steps = [1 << bit for bit in reversed(range((2 * wanted - 1).bit_length()))]
+    steps = [1 << bit for bit in reversed(range(_max_cuts(rows).bit_length()))]
     searched = F.aggregate(F.lit(steps), F.lit(0), advance)
-    return rows.distinct().withColumn("_cuts", cuts).withColumn("_block", searched).drop("_cuts")
+    return rows.withColumn("_cuts", cuts.scalar()).withColumn("_block", searched).drop("_cuts")
+
+
+def _max_cuts(rows: DataFrame) -> int:
+    """Twice as many as the sample is expected to hold."""
+    return min(2 * BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS) - 1
+
+
+def _position(columns: Sequence[str]) -> Column:
+    return F.struct(*columns) if len(columns) > 1 else F.col(columns[0])

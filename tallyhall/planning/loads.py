@@ -12,7 +12,7 @@ from tallyhall.planning.cells import CELL, plan_cells, rejected_rows
 from tallyhall.session import new_folder, side_by_side
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import Delivery, RawTable, feed_rows
-from tallyhall.sources.tables import Table
+from tallyhall.sources.tables import Table, table_of_runs
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ class PlanFeed:
     def __init__(self, spark: SparkSession, target: str, name: str):
         self.name = name
         self.raw = RawTable(spark, target, name)
-        self.quarantine = Table(spark, f"{target}/quarantine/{name}", F.col("run_id"))
+        self.quarantine = table_of_runs(spark, f"{target}/quarantine/{name}")
 
     def load(self, landed: DataFrame, run_id: str | None = None) -> list[str]:
         """Load one run of the feed, or all, each in place of its earlier load. Returns their stamps."""
@@ -90,7 +90,8 @@ def tertial_forecast_load(
     feed = PlanFeed(spark, target, TERTIAL_FEED)
     loaded = feed.load(read_input(spark, source, "plan_lines"), run_id)
 
-    editions = Table(spark, f"{target}/marts/{TERTIAL_FEED}", F.concat_ws("-", "edition_year", "tertial"))
+    by_edition = F.concat_ws("-", "edition_year", "tertial")
+    editions = Table(spark, f"{target}/marts/{TERTIAL_FEED}", by_edition, regroup=False)
     built_from = editions.manifest().notes.get("runs", {})
     winners = {_edition(run): run.run_id for run in feed.raw.deliveries()}
     stale = {

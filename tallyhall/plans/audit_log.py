@@ -12,6 +12,7 @@ from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import AcceptedValues, NotNull, Unique
 from tallyhall.quality.freshness import AUDIT_LOGS, freshness_step
 from tallyhall.quality.suites import check_step, summarise
+from tallyhall.reporting_dates import CHECKED_AT
 from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import loaded_since, read_input
 from tallyhall.sources.tables import Table, id_range
@@ -47,10 +48,13 @@ def audit_log_run(
     target: str | None = None,
     run_id: str | None = None,
     since: datetime | None = None,
+    checked_at: datetime = CHECKED_AT,
+    stop_if_stale: bool = False,
 ) -> DataFrame:
     """Load the applications' audit logs, add the unseen valid events, then check, test and summarise.
 
     With `since`, only rows that reached the source from then on are loaded; overlap does no harm.
+    Freshness is judged as of `checked_at`, and a stale source stops the run only with `stop_if_stale`.
     """
     run = Run(spark, "audit_log", target, run_id)
     fetched = loaded_since(read_input(spark, source, TABLE), since)
@@ -60,7 +64,8 @@ def audit_log_run(
     run.steps_side_by_side(
         {f"load_{app}": partial(logs[app].load_as, rows, run.run_id, run.started_at) for app, rows in by_app.items()}
     )
-    freshness = freshness_step(run, [AUDIT_LOGS], {TABLE: union_all(log.read() for log in logs.values())})
+    delivered = {TABLE: union_all(log.read() for log in logs.values())}
+    freshness = freshness_step(run, [AUDIT_LOGS], delivered, checked_at, stop_if_stale)
 
     events, quarantine = (run.table(f"{zone}/{TABLE}", id_range("event_id")) for zone in ("marts", "quarantine"))
     run.step("build", lambda: add_unseen_events({app: log.table for app, log in logs.items()}, events, quarantine))

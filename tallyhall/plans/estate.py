@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhall.estate.buildings import building_overview
 from tallyhall.estate.feeds import typed_records, unreadable_records
@@ -17,6 +16,7 @@ from tallyhall.reporting_dates import REPORTING_DAY
 from tallyhall.session import side_by_side
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import Delivery, feed_rows
+from tallyhall.sources.tables import table_of_runs
 
 SERVICE_FEEDS = ("building", "area", "lease", "lease_item")
 PROPERTY_CHECKS = (
@@ -39,7 +39,7 @@ def load_feed(run: Run, landed: DataFrame, feed: str) -> list[Delivery]:
     raw = run.raw(feed)
     deliveries = raw.load(feed_rows(landed, feed))
     loaded = [delivery.run_id for delivery in deliveries]
-    quarantine, staging = run.table(f"quarantine/{feed}", F.col("run_id")), run.table(f"staging/{feed}")
+    quarantine, staging = table_of_runs(run.spark, f"{run.target}/quarantine/{feed}"), run.table(f"staging/{feed}")
     side_by_side(
         run.spark,
         {

@@ -15,6 +15,7 @@ from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import Holds, NotNull, Unique
 from tallyhall.quality.freshness import Source, freshness_step
 from tallyhall.quality.suites import alert_step, check_step, report_step, summarise
+from tallyhall.reporting_dates import CHECKED_AT
 from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import loaded_since, read_input
 from tallyhall.sources.tables import Table, id_range
@@ -83,10 +84,13 @@ def invoice_nightly_run(
     target: str | None = None,
     run_id: str | None = None,
     since: datetime | None = None,
+    checked_at: datetime = CHECKED_AT,
+    stop_if_stale: bool = False,
 ) -> DataFrame:
     """Load invoices and orders, check freshness, then update, test and report on the invoice table.
 
     With `since`, only rows that reached the source from then on are loaded; overlap does no harm.
+    Freshness is judged as of `checked_at`, and a stale source stops the run only with `stop_if_stale`.
     """
     run = Run(spark, "invoices", target, run_id)
     versions, orders = (
@@ -96,7 +100,8 @@ def invoice_nightly_run(
         name: run.step(f"load_{name}", partial(run.raw(name).load_as, rows, run.run_id, run.started_at))
         for name, rows in _deliveries(versions, orders).items()
     }
-    freshness = freshness_step(run, [Source(name) for name in loads], {name: run.raw(name).read() for name in loads})
+    delivered = {name: run.raw(name).read() for name in loads}
+    freshness = freshness_step(run, [Source(name) for name in loads], delivered, checked_at, stop_if_stale)
 
     table = run.table(f"marts/{TABLE}", id_range("invoice_id"))
     run.step("build", lambda: update_invoices(run, table))

@@ -15,13 +15,17 @@ from tallyhall.reporting_dates import CHECKED_AT
 from tallyhall.session import new_folder
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.literals import literal_rows
-from tallyhall.sources.tables import Table
+from tallyhall.sources.tables import table_of_runs
 
 WARN_AFTER_HOURS = 24.0
 ERROR_AFTER_HOURS = 48.0
 WHOLE_TABLE = "all"
 
 
+class StaleSourceError(RuntimeError):
+    """A source that a run depends on has stopped delivering."""
+
+
 @dataclass(frozen=True)
 class Source:
     """A table to watch, as a whole or per `feed_column`. The `expected` feeds are missed if absent."""
@@ -80,17 +84,22 @@ def grade_sources(
 
 def record_freshness(grades: DataFrame, target: str, check_name: str) -> DataFrame:
     """Store `grades` in `meta/freshness`, in place of an earlier check of that name, and return them."""
-    table = Table(grades.sparkSession, f"{target}/meta/freshness", F.col("check_name"))
+    table = table_of_runs(grades.sparkSession, f"{target}/meta/freshness", "check_name")
     table.replace_partitions(grades.withColumn("check_name", F.lit(check_name)), [check_name])
     return table.read([check_name]).drop("check_name")
 
 
-def freshness_step(run: Run, sources: Sequence[Source], tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The step `freshness` of a run, as of its start. Returns the number of sources with each grade."""
+def freshness_step(
+    run: Run, sources: Sequence[Source], tables: Mapping[str, DataFrame], checked_at: datetime, stop_if_stale: bool
+) -> dict[str, int]:
+    """The step `freshness` of a run. Returns the number of sources with each grade."""
 
     def check() -> dict[str, int]:
-        grades = record_freshness(grade_sources(sources, tables, run.started_at), run.target, run.name)
-        return dict(map(tuple, grades.groupBy("status").count().collect()))
+        grades = record_freshness(grade_sources(sources, tables, checked_at), run.target, run.name)
+        counts = dict(map(tuple, grades.groupBy("status").count().collect()))
+        if stop_if_stale and "error" in counts:
+            raise StaleSourceError(f"{counts['error']} sources have not delivered in time; see meta/freshness.")
+        return counts
 
     return run.step("freshness", check)
 

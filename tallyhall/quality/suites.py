@@ -22,7 +22,7 @@ from tallyhall.quality.checks import (
 from tallyhall.quality.results import FAILING, VERDICTS, publish_report, raise_alerts
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.literals import literal_rows
-from tallyhall.sources.tables import Table
+from tallyhall.sources.tables import Table, table_of_runs
 
 SOURCE_CHECKS = (
     NotNull("net_not_null", "ledger_lines", ["net"]),
@@ -43,7 +43,7 @@ class DataTestError(RuntimeError):
 
 def results_table(run: Run) -> Table:
     """The test results of all runs in a target, laid out like the input table `test_results`."""
-    return run.table("meta/test_results", F.col("suite_run"))
+    return table_of_runs(run.spark, f"{run.target}/meta/test_results", "suite_run")
 
 
 def record_checks(run: Run, checks: Sequence[Check], tables: Tables) -> list[Outcome]:

@@ -2,7 +2,9 @@
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -15,6 +17,21 @@ from tallyhall.sources.tables import store
 MANIFEST = "manifest.json"
 
 
+def join_adjacent(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that follow one another within a task, so that cutting shuffles few rows."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts, content = batch["byte_offset"].to_numpy(), batch["content"]
+            ends = starts + pc.binary_length(content).to_numpy()
+            firsts = np.flatnonzero(np.append(True, starts[1:] != ends[:-1]))
+            stretches = pa.ListArray.from_arrays(np.append(firsts, len(batch)), content)
+            joined = pc.binary_join(stretches, pa.scalar(b"", content.type))
+            yield pa.record_batch({"byte_offset": starts[firsts], "content": joined})
+
+    return pieces.mapInArrow(join, "byte_offset bigint, content binary")
+
+
 def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int) -> DataFrame:
     """Write a file as numbered chunks, and return their `chunk_no`, `n_bytes` and MD5 `checksum`.
 
@@ -32,10 +49,8 @@ def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int) -> DataFrame:
     address = f"{folder.uri.rstrip('/')}/chunks".replace("s3a://", "s3://", 1)
 
     def write_chunk(chunk: pa.Table) -> pa.Table:
-        parts = chunk.sort_by("byte_offset")["content"].combine_chunks()
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), pa.scalar(b"", parts.type))
-        content, number = joined[0].as_py(), chunk["chunk_no"][0].as_py()
-
+        number = chunk["chunk_no"][0].as_py()
+        content = b"".join(chunk.sort_by("byte_offset")["content"].to_pylist())
         files, root = fs.FileSystem.from_uri(address)
         path = f"{root}/{number:012d}"
         if files.get_file_info(path).is_file:

@@ -1,8 +1,8 @@
 """Writing and reading CSV exports in the planning tool's dialect.
 
-An export is a header file followed by files of records. Joined in the order of its manifest, which
-is also the order of their names, they are one CSV file. Each publication goes to a new folder and
-becomes current when its manifest is added, so a stopped run leaves the previous export in place.
+An export is a header file followed by files of records. Joined in the order of its manifest, they
+are one CSV file. Each publication goes to a new folder and becomes current when its manifest is
+added, so a stopped run leaves the previous export in place.
 """
 
 import logging

@@ -5,11 +5,11 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import time_literal
-from tallyhall.sources.tables import Table
+from tallyhall.sources.tables import table_of_runs
 
 
 class Delivery(NamedTuple):
@@ -24,7 +24,7 @@ class RawTable:
     """The runs of one feed under `<target>/raw`, with a partition per run."""
 
     def __init__(self, spark: SparkSession, target: str, feed: str):
-        self.table = Table(spark, f"{target}/raw/{quote(feed, safe='')}", F.col("run_id"))
+        self.table = table_of_runs(spark, f"{target}/raw/{quote(feed, safe='')}")
 
     def load(self, rows: DataFrame) -> list[Delivery]:
         """Store rows that carry `run_id` and `landed_at`, and report what was written per run.
@@ -44,10 +44,10 @@ class RawTable:
     def load_as(self, rows: DataFrame, run_id: str, landed_at: datetime) -> Delivery:
         """Stamp `rows` as one run and store them in its place. A run without rows is a run too."""
         stamped = rows.withColumns({"run_id": F.lit(run_id), "landed_at": time_literal(landed_at)})
-        self.table.replace_partitions(
-            stamped, [run_id], lambda written: {run_id: Delivery(landed_at, run_id, written.count())}
-        )
-        return next(run for run in self.deliveries() if run.run_id == run_id)
+        written = Observation()
+        counted = stamped.observe(written, F.count("*").alias("n_rows"))
+        self.table.replace_partitions(counted, [run_id], lambda _: {run_id: Delivery(landed_at, run_id, **written.get)})
+        return Delivery(landed_at, run_id, **written.get)
 
     def deliveries(self) -> list[Delivery]:
         """All stored runs, oldest first. They are known from the manifest, without reading any rows."""

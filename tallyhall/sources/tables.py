@@ -5,7 +5,9 @@ last, then lists the folders that make up the table. Nothing is overwritten or d
 job leaves the previous version readable. A table has one writer at a time.
 """
 
+import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -21,20 +23,24 @@ from tallyhall.sources.folders import Folder
 
 IDS_PER_RANGE = 1 << 20
 MAX_ID_RANGES = 1024
+# A working day of ten-minute appends.
+FOLDERS_TO_COMPACT = 96
+
 _PARTITION_COLUMN = "part"
-_ONLY_PARTITION = "all"
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_MAX_LABEL_LENGTH = 80
 
 # Notes are given as they are, or as a function of the rows that were just written.
 Notes = Mapping[str, Any] | Callable[[DataFrame], Mapping[str, Any]] | None
 
 
 class Part(NamedTuple):
-    """A folder of rows, the partition they belong to, and the version that added them."""
+    """A folder of rows, the partition they belong to, and the version that brought the newest of them."""
 
     folder: str
     partition: str
     version: int
+    is_compacted: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,18 +54,25 @@ class Manifest:
 
 
 class Table:
-    """A stored table. `partition_by` gives each row a label, by which writes and reads are narrowed."""
+    """A stored table. `partition_by` gives each row a label, by which writes and reads are narrowed.
+
+    A write first regroups its rows by label, so that a small partition gets one file and a large one
+    many tasks. Turn `regroup` off to spare that shuffle where a task meets only a few labels anyway.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: Column | None = None,
+        *,
+        regroup: bool = True,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._label = None if partition_by is None else F.coalesce(partition_by.cast("string"), F.lit(""))
+        self._label = F.lit("all") if partition_by is None else _label_column(partition_by)
+        self._regroup = regroup and partition_by is not None
         self._format = file_format
 
     def manifest(self) -> Manifest:
@@ -80,8 +93,6 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that `rows` belong to."""
-        if self._label is None:
-            return set() if rows.isEmpty() else {_ONLY_PARTITION}
         return {label for (label,) in rows.select(self._label).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
@@ -89,30 +100,16 @@ class Table:
         current = self.manifest()
         if current.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}.")
-        parts = [
-            part
-            for part in current.parts
-            if part.version > after_version and (partitions is None or part.partition in partitions)
-        ]
-        return self._scan(parts, StructType.fromJson(current.schema))
-
-    def replace(self, rows: DataFrame, notes: Notes = None) -> None:
-        """Publish `rows` in place of all that the table holds."""
-        self._publish(rows, lambda written: self.partitions(), notes)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes = None
-    ) -> None:
-        """Add `rows` and drop the earlier rows of `partitions`: by default, of those that get new rows."""
-        self._publish(rows, lambda written: written if partitions is None else partitions, notes)
-
-    def append(self, rows: DataFrame, notes: Notes = None) -> None:
-        """Add `rows`, leaving all stored files as they are."""
-        self.replace_partitions(rows, (), notes)
+        parts = current.parts if partitions is None else _within(current.parts, partitions)
+        return self._scan([part for part in parts if part.version > after_version], current.schema)
 
     def rows_sharing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that have the key of one of `rows`, within the partitions those belong to."""
         stored = self.read(self.partitions_of(rows))
+        if dict(rows.dtypes)[key[0]] == "bigint":
+            # Ids rise with time, so their range lets Parquet skip all but the recent files.
+            low, high = rows.select(F.min(key[0]), F.max(key[0])).first()
+            stored = stored.where(F.col(key[0]).between(low, high) | F.col(key[0]).isNull())
         return lookup(stored, rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -120,13 +117,35 @@ class Table:
         if not self.exists():
             return rows
         # Narrowing to the offered keys first lets a small batch filter the table without shuffling it.
-        known = self.rows_sharing(rows, key).select(*key)
-        return lookup(rows, known, key, "left_anti", match_nulls=True)
+        return lookup(rows, self.rows_sharing(rows, key).select(*key), key, "left_anti", match_nulls=True)
+
+    def replace(self, rows: DataFrame, notes: Notes = None) -> None:
+        """Publish `rows` in place of all that the table holds."""
+        self.replace_partitions(rows, self.partitions(), notes)
+
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
+        """Add `rows`, leaving all stored files as they are."""
+        self.replace_partitions(rows, (), notes)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is new, so that offering the same rows again changes nothing."""
         self.append(self.unseen(rows, key))
 
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Notes = None
+    ) -> None:
+        """Add `rows` and drop the earlier rows of `partitions`: by default, of those that get new rows."""
+        current, schema = self.manifest(), rows.schema.jsonValue()
+        added = self._write(rows, current.version + 1)
+        if callable(notes):
+            notes = notes(self._scan(added, schema))
+        if partitions is None:
+            partitions = [part.partition for part in added]
+        dropped = set(_within(current.parts, partitions))
+        if added or dropped or notes or not current.version:
+            parts = [part for part in current.parts if part not in dropped] + added
+            self._publish(Manifest(current.version + 1, schema, parts, {**current.notes, **(notes or {})}))
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None
     ) -> None:
@@ -146,39 +165,60 @@ class Table:
 
         self.merge(changes, overlay, notes)
 
+    def compact(self, min_folders: int = FOLDERS_TO_COMPACT) -> None:
+        """Gather a partition's appended folders into one, once there are many. No row is gathered twice.
+
+        Whoever follows the table by `after_version` must have caught up first.
+        """
+        current = self.manifest()
+        loose = [part for part in current.parts if not part.is_compacted]
+        n_folders = Counter(part.partition for part in loose)
+        due = [part for part in loose if n_folders[part.partition] >= min_folders]
+        if due:
+            newest = max(part.version for part in due)
+            written = self._write(self._scan(due, current.schema), current.version + 1)
+            gathered = [part._replace(version=newest, is_compacted=True) for part in written]
+            parts = sorted(set(current.parts).difference(due)) + gathered
+            self._publish(Manifest(current.version + 1, current.schema, parts, current.notes))
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use, for whoever enforces retention."""
         used = {part.folder.split("/")[1] for part in self.manifest().parts}
         return [f"{self.folder.path}/data/{name}" for name in self.folder.sizes("data/*") if name not in used]
 
-    def _publish(self, rows: DataFrame, dropped: Callable[[set[str]], Collection[str]], notes: Notes) -> None:
-        current = self.manifest()
-        version = current.version + 1
-        added = self._write(rows, version)
-        if callable(notes):
-            notes = notes(self._scan(added, rows.schema))
-        gone = dropped({part.partition for part in added})
-        parts = [part for part in current.parts if part.partition not in gone] + added
-        manifest = Manifest(version, rows.schema.jsonValue(), parts, {**current.notes, **(notes or {})})
-        if version == 1 or (manifest.parts, manifest.notes) != (current.parts, current.notes):
-            self.folder.add_json(f"versions/{version:010d}.json", vars(manifest))
+    def _publish(self, manifest: Manifest) -> None:
+        self.folder.add_json(f"versions/{manifest.version:010d}.json", vars(manifest))
 
     def _write(self, rows: DataFrame, version: int) -> list[Part]:
         folder = f"data/{version:010d}-{uuid.uuid4().hex}"
-        if self._label is None:
-            labelled = rows.withColumn(_PARTITION_COLUMN, F.lit(_ONLY_PARTITION))
-        else:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            labelled = rows.withColumn(_PARTITION_COLUMN, self._label).hint("rebalance", _PARTITION_COLUMN)
+        labelled = rows.withColumn(_PARTITION_COLUMN, self._label)
+        if self._regroup:
+            labelled = labelled.hint("rebalance", _PARTITION_COLUMN)
         labelled.write.save(f"{self.folder.path}/{folder}", self._format, partitionBy=_PARTITION_COLUMN)
         labels = {name: unquote(name.partition("=")[2]) for name in self.folder.sizes(f"{folder}/*=*")}
         return [
-            Part(f"{folder}/{name}", "" if label == _EMPTY_PARTITION else label, version)
-            for name, label in labels.items()
+            Part(f"{folder}/{name}", "" if label == _EMPTY_LABEL else label, version) for name, label in labels.items()
         ]
 
-    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        return self.spark.read.load([f"{self.folder.path}/{part.folder}" for part in parts], self._format, schema)
+    def _scan(self, parts: Sequence[Part], schema: dict[str, Any]) -> DataFrame:
+        paths = [f"{self.folder.path}/{part.folder}" for part in parts]
+        return self.spark.read.load(paths, self._format, StructType.fromJson(schema))
+
+
+def _label_column(value: Column) -> Column:
+    """A value as text, empty for null. Its MD5 stands in for text that would make a poor folder name."""
+    text = F.concat_ws("", value)
+    is_short_ascii = F.octet_length(text) <= F.least(F.length(text), F.lit(_MAX_LABEL_LENGTH))
+    return F.when(is_short_ascii, text).otherwise(F.md5(text))
+
+
+def _within(parts: Sequence[Part], partitions: Collection[str]) -> list[Part]:
+    """The parts in `partitions`, which are labelled by the same rule as in `_label_column`."""
+    labels = {
+        text if text.isascii() and len(text) <= _MAX_LABEL_LENGTH else hashlib.md5(text.encode()).hexdigest()
+        for text in partitions
+    }
+    return [part for part in parts if part.partition in labels]
 
 
 def store(rows: DataFrame, target: str | None, name: str, partition_by: Column | None = None) -> DataFrame:
@@ -189,6 +229,11 @@ def store(rows: DataFrame, target: str | None, name: str, partition_by: Column |
     return table.read()
 
 
+def table_of_runs(spark: SparkSession, path: str, stamp: str = "run_id") -> Table:
+    """A table with a partition per run. The rows of a run come together, so writes need no regrouping."""
+    return Table(spark, path, F.col(stamp), regroup=False)
+
+
 def id_range(column: str) -> Column:
     """A partition label that keeps neighbouring ids together, since new rows mostly have recent ids."""
     return F.expr(f"pmod({column} div {IDS_PER_RANGE}, {MAX_ID_RANGES})")

@@ -13,8 +13,8 @@ from tallyhall.sources.tables import Notes, Table
 from tallyhall.streaming.refresh import Refresh
 
 
-def _months_from(table: Table, first_month: str) -> list[str]:
-    return [month for month in table.partitions() if month >= first_month]
+def _months_from(table: Table, first_month: str | None) -> list[str]:
+    return [month for month in table.partitions() if first_month and month >= first_month]
 
 
 def _revise_sessions(stored: Table, events: Table, new_events: DataFrame, notes: Notes) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import debit_and_credit, total, total_or_null
-from tallyhall.functions.times import month_label
+from tallyhall.ledger.intervals import interval_shares, interval_totals, posted_in_working_hours
 from tallyhall.ledger.lines import LEDGERS, with_state_account
 from tallyhall.operators.joins import lookup
 from tallyhall.reporting_dates import FIRST_EXPORT_YEAR
@@ -17,7 +17,6 @@ from tallyhall.sources.inputs import LINE_SEGMENTS, read_input, stream_input
 from tallyhall.sources.tables import Notes, id_range
 from tallyhall.streaming.refresh import Refresh
 
-WORKING_HOURS = (4, 19)
 VOUCHER = ["ledger", "voucher_id"]
 
 
@@ -42,7 +41,7 @@ def _keep_totals(
     `contribution` turns each line into the row it would make alone. `add_up` sums such rows by key,
     and so serves both to total the new lines and to add those totals to the stored ones.
     """
-    seen = refresh.table("seen_lines", month_label("loaded_at"))
+    seen = refresh.table("seen_lines", id_range("line_id"))
     totals = refresh.table("totals", partition_by)
 
     def update(new_lines: DataFrame, notes: Notes) -> None:
@@ -68,6 +67,7 @@ def hot_ledger_details_refresh(
         new_lines = details.unseen(batch, ["line_id"]).distinct()
         resolved = with_state_account(new_lines, members, "code as state_account_code", "post", "chapter", how="left")
         details.append(resolved.select(*head, "state_account_code", "post", "chapter", *tail))
+        details.compact()
 
     refresh.for_each_batch(stream_input(spark, source, "ledger_lines").select(*head, "fk_state_account", *tail), add)
     return details.read()
@@ -112,7 +112,7 @@ def voucher_party_links_refresh(
         return lookup(links, links.groupBy(*VOUCHER).agg(F.count("*").alias("n_parties")), VOUCHER)
 
     linking = stream_input(spark, source, "ledger_lines").where("supplier_id is not null or customer_id is not null")
-    lines = linking.select("line_id", "loaded_at", *VOUCHER, "supplier_id", "customer_id", "net")
+    lines = linking.select("line_id", *VOUCHER, "supplier_id", "customer_id", "net")
     refresh = Refresh(spark, "voucher_parties", target, every)
     return _keep_totals(refresh, lines, _per_ledger(id_range("voucher_id")), contribution, add_up)
 
@@ -121,20 +121,9 @@ def hot_refresh_stream(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ten-minute posting totals per ledger for the working day, correcting them as late lines arrive."""
-
-    def contribution(lines: DataFrame) -> DataFrame:
-        interval = F.window("posted_at", "10 minutes")
-        return lines.withColumns({"window_start": interval["start"], "n_lines": F.lit(1), **debit_and_credit("net")})
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "ledger").agg(
-            _line_count(), total("debit").alias("debit"), total("credit").alias("credit")
-        )
-
-    working_day = stream_input(spark, source, "ledger_lines").where(F.hour("posted_at").between(*WORKING_HOURS))
-    lines = working_day.select("line_id", "loaded_at", "ledger", "posted_at", "net")
+    lines = posted_in_working_hours(stream_input(spark, source, "ledger_lines"))
     refresh = Refresh(spark, "posting_totals", target, every)
-    return _keep_totals(refresh, lines, month_label("window_start"), contribution, add_up)
+    return _keep_totals(refresh, lines, F.year("window_start"), interval_shares, interval_totals)
 
 
 def period_balance_stream(
@@ -160,5 +149,5 @@ def period_balance_stream(
         f"is_voucher = 1 and ledger_date >= make_date({first_year:d}, 1, 1)"
     )
     codes = ("ledger", "period_name", "fk_state_account", "account", "cost_centre")
-    lines = vouchers.select("line_id", "loaded_at", *codes, "posted_at", "net")
+    lines = vouchers.select("line_id", *codes, "posted_at", "net")
     return _keep_totals(Refresh(spark, "period_balances", target, every), lines, _period(), contribution, add_up)

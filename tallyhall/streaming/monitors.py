@@ -10,7 +10,7 @@ from tallyhall.operators.joins import lookup
 from tallyhall.quality.results import FAILING, TEST, result_order, verdicts
 from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import stream_input
-from tallyhall.sources.tables import Notes
+from tallyhall.sources.tables import Notes, id_range
 from tallyhall.streaming.refresh import Refresh
 
 _RUNNING = "running"
@@ -63,7 +63,7 @@ def quality_alerts_stream(
     Tests that never failed are stored too, since a late failure must not open an alert over a newer pass.
     """
     refresh = Refresh(spark, "test_alerts", target, every)
-    seen = refresh.table("seen_results", month_label("executed_at"))
+    seen = refresh.table("seen_results", id_range("result_id"))
     states = refresh.table("alerts", F.pmod(F.xxhash64("table_name"), F.lit(_TEST_BUCKETS)))
 
     def update(results: DataFrame, notes: Notes) -> None:

@@ -67,6 +67,7 @@ class Refresh:
             reached, applied = seen.manifest().version, result.manifest().notes.get("applied", 0)
             if applied < reached:
                 update(seen.read(after_version=applied), {"applied": reached})
+            seen.compact()
 
         self.for_each_batch(arrivals, apply)
         return result.read()

@@ -5,6 +5,8 @@ from the first of them until, but not including, the next extract after the last
 for a current version. A member that vanishes and returns starts a new version.
 """
 
+import json
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,16 +15,20 @@ from pyspark.sql import functions as F
 from tallyhall.session import new_folder
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.tables import Table
-from tallyhall.structures.extracts import STATE, extract_calendar
+from tallyhall.structures.extracts import STATE
 
 _CURRENT = "current"
 
 
-def rebuild_versions(extracts: DataFrame) -> DataFrame:
-    """All versions of all members. Without repeats a member has one row per extract, which bounds the windows."""
+def rebuild_versions(extracts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """All versions of all members, from the extracts of the sorted `days`.
+
+    Without its repeats a member has one row per extract, which bounds the windows.
+    """
+    calendar = F.from_json(F.lit(json.dumps(days, default=str)), "array<date>")
     sightings = (
         extracts.distinct()
-        .withColumn("calendar", extract_calendar(extracts))
+        .withColumn("calendar", calendar)
         .selectExpr(
             "member_id",
             "extract_date",
@@ -60,34 +66,31 @@ class MemberHistory:
 
     def __init__(self, spark: SparkSession, target: str):
         by_validity = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise("closed")
-        self.table = Table(spark, f"{target}/snapshots/member_history", by_validity)
+        self.table = Table(spark, f"{target}/snapshots/member_history", by_validity, regroup=False)
 
     def as_of(self) -> date | None:
         """The date of the last extract that the history covers."""
         noted = self.table.manifest().notes.get("as_of")
         return date.fromisoformat(noted) if noted else None
 
-    def rebuild(self, extracts: DataFrame, as_of: date | None) -> None:
-        """Replace the history with that of `extracts`, the last of which is dated `as_of`."""
-        self.table.replace(rebuild_versions(extracts), {"as_of": as_of})
+    def rebuild(self, extracts: DataFrame, days: Sequence[date]) -> None:
+        """Replace the history with that of the extracts of `days`, which are all dates up to the last."""
+        as_of = max(days, default=None)
+        self.table.replace(rebuild_versions(extracts.where(F.col("extract_date") <= as_of), days), {"as_of": as_of})
 
-    def merge(self, extracts: DataFrame, day: date) -> None:
-        """Merge in the extract of `day`. One that the history already covers changes nothing."""
-        as_of = self.as_of()
-        if as_of is None or day > as_of:
-            extract = extracts.where(F.col("extract_date") == day)
-            versions = advance_versions(self.table.read([_CURRENT]), extract, day)
-            self.table.replace_partitions(versions, [_CURRENT], {"as_of": day})
-
-    def catch_up(self, extracts: DataFrame) -> None:
-        """Merge in order the extracts that are newer than the history, or build it if there is none."""
-        days = extract_dates(extracts)
+    def catch_up(self, extracts: DataFrame, days: Sequence[date]) -> None:
+        """Merge in order the extracts of those `days` that the history does not cover yet.
+
+        Each merge reads only the current versions and its own extract. A missing history is built at once.
+        """
         if not self.table.exists():
-            self.rebuild(extracts, max(days, default=None))
+            self.rebuild(extracts, days)
         as_of = self.as_of()
         for day in days:
             if as_of is None or day > as_of:
-                self.merge(extracts, day)
+                extract = extracts.where(F.col("extract_date") == day)
+                versions = advance_versions(self.table.read([_CURRENT]), extract, day)
+                self.table.replace_partitions(versions, [_CURRENT], {"as_of": day})
 
 
 def extract_dates(extracts: DataFrame) -> list[date]:
@@ -111,7 +114,7 @@ def member_history(spark: SparkSession, source: str, *, target: str | None = Non
     """Rebuild and write the full validity history of every structure member from all its extracts."""
     extracts = read_input(spark, source, "structure_extracts")
     history = MemberHistory(spark, target or new_folder(spark, "member_history"))
-    history.rebuild(extracts, max(extract_dates(extracts), default=None))
+    history.rebuild(extracts, extract_dates(extracts))
     return history.table.read().selectExpr(
         "member_id", "valid_from", "valid_to", "valid_to is null as is_current", *STATE
     )
@@ -123,9 +126,8 @@ def member_snapshot_merge(spark: SparkSession, source: str, *, target: str | Non
     The history is first brought up to the extract before the newest, if it is missing or behind.
     """
     extracts = read_input(spark, source, "structure_extracts")
-    newest = max(extract_dates(extracts), default=None)
+    days = extract_dates(extracts)
     history = MemberHistory(spark, target or new_folder(spark, "member_history"))
-    history.catch_up(extracts.where(F.col("extract_date") < newest))
-    if newest:
-        history.merge(extracts, newest)
-    return merge_actions(history.table.read(), newest)
+    history.catch_up(extracts, days[:-1])
+    history.catch_up(extracts, days[-1:])
+    return merge_actions(history.table.read(), history.as_of())

@@ -26,7 +26,8 @@ CODES = {
 }
 # Made-up user names.
 USERS = ("åse", "ÅSE", " åse ", "bo", "bo", "svc", "svc", "svc", "", "  ", None)
-BROKEN_JSON = (None, "", "[]", "null", "7", '{"id":"B1"', '{"id":"B1"} x', '{"id":"B1"}]', "{'id':'B1'}", '[{"id":"B1"}]')
+BROKEN_JSON = (None, "", "[]", "null", "7")
+BROKEN_JSON += ('{"id":"B1"', '{"id":"B1"} x', '{"id":"B1"}]', "{'id':'B1'}", '[{"id":"B1"}]')
 
 
 class _Dice(random.Random):
@@ -63,7 +64,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "ledger_lines": dice.with_copies([_ledger_line(dice, number) for number in range(400)]),
         "segment_members": [_member(dice, number) for number in range(150)],
         "account_strings": [
-            {"string_id": number, **dice.codes(SEGMENTS), "is_enabled": dice.pick(1, 0, 0, None)} for number in range(12)
+            {"string_id": number, **dice.codes(SEGMENTS), "is_enabled": dice.pick(1, 0, 0, None)}
+            for number in range(12)
         ],
         "structure_extracts": dice.with_copies(_extracts(dice)),
         "plan_lines": [_plan_line(dice, number) for number in range(400)],
@@ -92,7 +94,9 @@ def _ledger_line(dice: _Dice, number: int) -> dict:
         "customer_id": dice.pick(None, None, 1),
         "invoice_id": dice.pick(None, 0, dice.randrange(45), dice.randrange(45)),
         "description": dice.choice(TEXTS),
-        "posted_at": dice.pick(dice.moment(datetime(2024, 6, 29, 4), 480, 9), dice.moment(datetime(2024, 3, 1), 130, 999)),
+        "posted_at": dice.pick(
+            dice.moment(datetime(2024, 6, 29, 4), 480, 9), dice.moment(datetime(2024, 3, 1), 130, 999)
+        ),
         "loaded_at": dice.pick(datetime(2024, 7, 2), dice.moment(datetime(2024, 12, 15), 15 * 24 * 60 + 360, 2)),
     }
 
@@ -203,21 +207,40 @@ def _record(dice: _Dice, number: int) -> dict:
     }
     change = {"building": some("B"), "value": dice.choice(TEXTS)}
     feeds = {
-        "building": {"id": some("B"), "name": dice.choice(TEXTS), "kind": "office", "address": dice.pick(address, address, "x")},
+        "building": {
+            "id": some("B"),
+            "name": dice.choice(TEXTS),
+            "kind": "office",
+            "address": dice.pick(address, address, "x"),
+        },
         "area": {"id": some("A"), "building": some("B"), "m2": figure()},
         "lease": {
-            **{"id": some("L"), "building": some("B"), "parent": dice.pick(None, some("L")), "m2": figure()},
-            **{**dice.codes(["cost_centre"]), **span()},
+            "id": some("L"),
+            "building": some("B"),
+            "parent": dice.pick(None, some("L")),
+            "m2": figure(),
+            **dice.codes(["cost_centre"]),
+            **span(),
         },
         "lease_item": {"id": some(f"I{number % 4}"), "lease": some("L"), "annual_amount": figure(), **span()},
         "registry_address": {"id": some(f"R{number % 2}"), **address},
-        "correction": {"id": f"C{number}", **change, "field": dice.pick("name", "kind", "Name"), "made": span()["starts"]},
+        "correction": {
+            "id": f"C{number}",
+            **change,
+            "field": dice.pick("name", "kind", "Name"),
+            "made": span()["starts"],
+        },
         "custom_field": {"id": f"F{number}", **change, "field": dice.pick("energy_class", "heating", "access", "x")},
         "staff": {
-            **{"id": f"S{number // 2}", "unit": some("U"), "building": dice.pick("B0", "B1", some("B")), "fte": figure()},
+            "id": f"S{number // 2}",
+            "unit": some("U"),
+            "building": dice.pick("B0", "B1", some("B")),
+            "fte": figure(),
             "period": dice.pick("2024-12", "2024-12", "2023-01", dice.choice(PERIODS)),
         },
-        "scan_reply": {dice.pick("defaultDataSource", "defaultdatasource"): dice.pick("fullmakter", "fullmakter ", 7, None)},
+        "scan_reply": {
+            dice.pick("defaultDataSource", "defaultdatasource"): dice.pick("fullmakter", "fullmakter ", 7, None)
+        },
     }
     feed = dice.choice(list(feeds))
     whole = json.dumps(feeds[feed], ensure_ascii=dice.pick(True, False), indent=dice.pick(None, 1))

@@ -16,6 +16,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -78,7 +78,8 @@ def stopping_at(place: str) -> Iterator[None]:
             raise Stopped(place)
         add_file(folder, name, content)
 
-    with patch.object(Folder, "add_file", add_or_stop), pytest.raises((Stopped, ExceptionGroup, StreamingQueryException)):
+    failures = (Stopped, ExceptionGroup, StreamingQueryException)
+    with patch.object(Folder, "add_file", add_or_stop), pytest.raises(failures):
         yield
     assert stops, f"the job never came to {place}"
 

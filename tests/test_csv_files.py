@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from tallyhall.exports.line_files import EXTRACT_COLUMNS, UPLOAD_COLUMNS, csv_lines, upload_chunk_plan, upload_chunks
 from tallyhall.planning.exchange import csv_round_trip, receive_plan_rows
 from tallyhall.sources.chunk_files import write_chunks
-from tallyhall.sources.csv_files import MALFORMED, current_export, publish_csv, publish_records, read_csv, read_export
+from tallyhall.sources.csv_files import current_export, publish_csv, publish_records, read_csv, read_export
 from tallyhall.sources.inputs import read_input
 from tests.support import ask, assert_same_rows, files_under, frame, rows_of, stopping_at, stored
 
@@ -40,12 +40,13 @@ def test_every_type_is_written_as_python_writes_it(spark, target):
         (place, number, times[place % 3], date(2024, 1, 2), Decimal("-0.50"), place % 2 == 0, "æøå")
         for place, number in enumerate(numbers)
     ] + [(99, *[None] * 6)]
-    typed = frame(spark, rows, "id int, x double, at timestamp_ntz, day date, net decimal(18,2), ok boolean, `a,b` string")
+    schema = "id int, x double, at timestamp_ntz, day date, net decimal(18,2), ok boolean, `a,b` string"
+    typed = frame(spark, rows, schema)
     assert joined(publish_csv(typed, target, ["id"])) == written_by_python(typed.columns, rows)
 
 
 def test_any_text_is_written_exactly_and_read_back(spark, target):
-    dice, signs = random.Random(1), [*"a ,\"\r\n\\ø#\t\0'﻿", "\r\n"]
+    dice, signs = random.Random(1), [*"a ,\"\r\n\\ø#\t\0'\ufeff", "\r\n"]
     rows = [(str(place), *("".join(dice.choices(signs, k=dice.randrange(6))) for _ in "ab")) for place in range(5000)]
     schema = "id string, a string, b string"
     export = publish_csv(frame(spark, rows, schema), target, ["id"])
@@ -119,7 +120,8 @@ def test_whole_files_must_start_with_the_declared_header(spark, tmp_path):
 @pytest.mark.parametrize("tables, sizes", [("sample", [40_000_000, 40_000]), ("awkward", [25, 7]), ("empty", [10])])
 def test_chunks_are_the_file_cut_at_fixed_sizes(spark, request, target, tables, sizes):
     source = request.getfixturevalue(tables)
-    listed, file = rows_of(upload_chunks(spark, source, target=target, chunk_sizes=sizes)), ledger_file(source, UPLOAD_COLUMNS)
+    listed = rows_of(upload_chunks(spark, source, target=target, chunk_sizes=sizes))
+    file = ledger_file(source, UPLOAD_COLUMNS)
     for size in sizes:
         chunks = [file[start : start + size] for start in range(0, len(file), size)]
         assert [path.read_bytes() for path in sorted(files_under(f"{target}/uploads/{size}/chunks"))] == chunks

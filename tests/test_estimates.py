@@ -48,7 +48,7 @@ def test_active_users(spark, source):
         select app, day, count(*), (
             select count(distinct name) from visits v where v.app = d.app and d.day - v.day between 0 and 29)
         from visits d group by app, day"""
-    expected = [(app, day, close_to(daily), close_to(trailing)) for app, day, daily, trailing in rows_of(ask(source, exact))]
+    expected = [(app, day, *map(close_to, counts)) for app, day, *counts in rows_of(ask(source, exact))]
     assert rows_of(active_users_approx(spark, source)) == expected
 
 
@@ -66,16 +66,18 @@ def test_active_users_beyond_what_a_sketch_counts_exactly(spark):
 def test_job_durations(spark, source):
     exact = """
         select flow, job_name, list(seconds order by seconds) from (
-            select first(flow order by polled_at, poll_id) as flow, first(job_name order by polled_at, poll_id) as job_name,
-                (min(epoch_us(polled_at)) filter (status in ('done', 'error')) - min(epoch_us(polled_at))) / 1e6 as seconds
-            from job_polls group by job_id)
+            select first(flow order by polled_at, poll_id) as flow,
+                first(job_name order by polled_at, poll_id) as job_name,
+                (min(us) filter (status in ('done', 'error')) - min(us)) / 1e6 as seconds
+            from (select *, epoch_us(polled_at) as us from job_polls) group by job_id)
         where seconds is not null group by all"""
     assert_quantiles(job_duration_quantiles(spark, source), ask(source, exact), 0.005)
 
 
 def test_load_delays(spark, source):
     exact = """
-        select name, date_trunc('month', loaded_at)::date, list_sort(list((epoch_us(loaded_at) - epoch_us(happened)) / 1e6))
+        select name, date_trunc('month', loaded_at)::date,
+            list_sort(list((epoch_us(loaded_at) - epoch_us(happened)) / 1e6))
         from (
             select 'ledger_lines' as name, posted_at as happened, loaded_at from ledger_lines
             union all select 'invoice_versions', changed_at, loaded_at from invoice_versions

@@ -9,6 +9,7 @@ import pytest
 from tallyhall.exports.dimensions import DIMENSIONS, hierarchy_export_run
 from tallyhall.exports.imports import planning_import_upsert
 from tallyhall.exports.period_balances import ledger_period_balance, read_period_balances
+from tallyhall.exports.sizes import extract_row_count
 from tallyhall.sources.csv_files import current_export
 from tallyhall.sources.tables import Table
 from tests.support import (
@@ -89,6 +90,16 @@ def test_one_dimension_failing_leaves_the_other_five(spark, sample, target):
     assert all(row.n_bytes == sum(path.stat().st_size for path in files_under(row.location)) for row in manifest)
 
 
+def test_counted_sizes_are_those_of_the_published_files(spark, awkward, target):
+    hierarchy_export_run(spark, awkward, target=target)
+    ledger_period_balance(spark, awkward, target=target)
+    sizes = extract_row_count(spark, awkward, chunk_bytes=1000).collect()
+    assert len(sizes) == 7
+    for name, n_rows, n_bytes, n_chunks in sizes:
+        export = current_export(spark, f"{target}/exports/{name}")
+        assert (n_rows, n_bytes, n_chunks) == (export["n_rows"], export["n_bytes"], len(range(0, n_bytes, 1000)))
+
+
 def test_importing_the_same_export_again_changes_nothing(spark, awkward, target):
     first = planning_import_upsert(spark, awkward, target=target)
     assert {row.import_action for row in first.collect()} == {"inserted", "updated", "unchanged"}
@@ -99,7 +110,8 @@ def test_importing_the_same_export_again_changes_nothing(spark, awkward, target)
     assert {row.import_action for row in again.collect()} == {"unchanged"}
     assert [table.manifest() for table in tables] == before
     assert_same_rows(tables[1].read(), first.select("pk", "new_net"))
-    assert_same_rows(stored(spark, target, "planning/keyless"), read_period_balances(spark, awkward).where("pk is null"))
+    keyless = read_period_balances(spark, awkward).where("pk is null")
+    assert_same_rows(stored(spark, target, "planning/keyless"), keyless)
 
 
 def test_keys_are_listed_once_and_before_their_values(spark, awkward, target):

@@ -42,7 +42,11 @@ def test_suggestions_ignore_case_and_the_scored_invoices_own_account(spark, tmp_
         return {"invoice_id": number, "version_no": 1, "invoice_date": day, "account": account, "invoice_text": text}
 
     coded = [invoice(n, date(2024, 1, 1), *(("rent", "floor") if n < 40 else ("food", "blåbær"))) for n in range(70)]
-    scored = [invoice(100, JULY, "travel", "BLÅBÆR!"), invoice(101, None, "travel", None), invoice(102, JULY, None, "new")]
+    scored = [
+        invoice(100, JULY, "travel", "BLÅBÆR!"),
+        invoice(101, None, "travel", None),
+        invoice(102, JULY, None, "new"),
+    ]
     found = invoice_account_suggestion(spark, write_source(tmp_path / "all", invoice_versions=coded + scored))
     assert rows_of(found.drop("confidence")) == [(100, "food"), (101, "rent"), (102, "rent")]
     assert found.where("invoice_id = 101").first().confidence == pytest.approx(4 / 7, abs=1e-5)

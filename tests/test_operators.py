@@ -8,10 +8,16 @@ from graphlib import CycleError, TopologicalSorter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.operators import ordered
 from tallyhall.operators.graphs import nearest_seed, topological_waves
 from tallyhall.operators.joins import broadcast_if_small, lookup
-from tallyhall.operators.ordered import over_earlier_rows, over_later_rows, running_min, running_sum
+from tallyhall.operators.ordered import (
+    in_blocks,
+    over_earlier_rows,
+    over_later_rows,
+    running_min,
+    running_sum,
+    sample_cuts,
+)
 from tallyhall.operators.trees import paths_from_root, subtree_totals
 from tallyhall.sources.inputs import read_input
 from tests.support import assert_same_rows, final_plan, frame
@@ -58,10 +64,8 @@ def test_a_dimension_is_broadcast_only_while_its_files_are_small(crowded, sample
 @pytest.mark.parametrize("scan, sign", [(over_earlier_rows, 1), (over_later_rows, -1)])
 def test_running_aggregates_equal_brute_force(spark, scan, sign, key):
     dice = random.Random(3)
-    rows = [
-        (dice.choice(["hot", "hot", None, str(dice.randrange(30))]), place**5, dice.choice([None, dice.randrange(-9, 9)]))
-        for place in range(-200, 400)
-    ]
+    keys, numbers = ["hot"] * 60 + [None] * 30 + list(map(str, range(30))), [None] * 18 + list(range(-9, 9))
+    rows = [(dice.choice(keys), place**5, dice.choice(numbers)) for place in range(-200, 400)]
     expected = []
     for row in rows:
         others = [other for other in rows if sign * other[1] < sign * row[1] and (not key or other[0] == row[0])]
@@ -72,10 +76,17 @@ def test_running_aggregates_equal_brute_force(spark, scan, sign, key):
 
 
 def test_running_aggregates_cut_a_hot_key_into_small_blocks(crowded):
-    blocks = ordered._in_blocks(with_hot_key(crowded), ["key", "id"]).groupBy("_block").count()
+    rows = with_hot_key(crowded)
+    blocks = in_blocks(rows, rows.columns, sample_cuts(rows, rows.columns)).groupBy("_block").count()
     assert blocks.agg(F.max("count")).first()[0] < 90_000 / 20
 
 
+def test_the_list_of_cuts_is_not_copied_into_the_rows(crowded):
+    crowded.conf.set("spark.sql.shuffle.partitions", "4000")
+    plan = final_plan(over_later_rows(with_hot_key(crowded), ["key"], ["id"], least=running_min("id")).groupBy().max())
+    assert "AS _cuts" not in plan
+
+
 def tangled_parents() -> dict[int, int | None]:
     """A deep chain, a wide star, cycles of several lengths with tails, orphans and random links."""
     dice = random.Random(5)
@@ -129,7 +140,8 @@ def tangled_edges() -> set[tuple[str, str]]:
     dice = random.Random(8)
     pairs = [(side, *sorted(dice.sample(range(14), 2))) for side in "abc" for _ in range(20)]
     edges = {(f"{side}{low}", f"{side}{high}") for side, low, high in pairs}
-    return edges | {("a0", f"b{node}") for node in range(14)} | {("b13", "c2"), ("c9", "c8"), ("c8", "c9"), ("a9", "a9")}
+    edges |= {("a0", f"b{node}") for node in range(14)}
+    return edges | {("b13", "c2"), ("c9", "c8"), ("c8", "c9"), ("a9", "a9")}
 
 
 GRAPHS = {

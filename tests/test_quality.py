@@ -59,8 +59,9 @@ def test_a_result_is_alerted_on_once(spark, tmp_path, target):
 
 def test_freshness_limits_are_exclusive_and_adjustable(spark, tmp_path, target):
     loads = {"a": datetime(2024, 1, 1, 11), "b": datetime(2024, 1, 1, 10), "c": datetime(2024, 1, 1, 9, 59, 59, 999999)}
-    source = write_source(tmp_path / "source", landed_records=[{"feed": feed, "landed_at": at} for feed, at in loads.items()])
-    source_freshness(spark, source, target=target, checked_at=datetime(2024, 1, 1, 12), warn_after_hours=1, error_after_hours=2)
+    records = [{"feed": feed, "landed_at": at} for feed, at in loads.items()]
+    source, noon = write_source(tmp_path / "source", landed_records=records), datetime(2024, 1, 1, 12)
+    source_freshness(spark, source, target=target, checked_at=noon, warn_after_hours=1, error_after_hours=2)
     grades = stored(spark, target, "meta/freshness").where("table_name = 'landed_records'")
     assert rows_of(grades.select("feed", "status")) == [("a", "pass"), ("b", "warn"), ("c", "error")]
 

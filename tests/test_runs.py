@@ -12,6 +12,7 @@ from tallyhall.plans.estate import property_feed_load, property_nightly_run, sta
 from tallyhall.plans.invoices import invoice_nightly_run
 from tallyhall.plans.purchasing import purchasing_run
 from tallyhall.plans.reporting import reporting_run
+from tallyhall.quality.freshness import StaleSourceError
 from tallyhall.structures.history import MemberHistory, member_snapshot_merge
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -62,6 +63,12 @@ def test_the_invoice_run_resumes_at_the_failed_step(spark, awkward, target):
     assert "key_unique" in steps["summary"]["tests"]["pass"]
 
 
+def test_a_stale_source_can_stop_the_build(spark, empty, target):
+    with pytest.raises(StaleSourceError):
+        audit_log_run(spark, empty, target=target, stop_if_stale=True)
+    assert stored(spark, target, "meta/freshness").count() == 2 and not Path(target, "marts").exists()
+
+
 def test_invoice_versions_and_orders_may_arrive_in_any_order(spark, tmp_path, awkward, target):
     tables = awkward_tables(seed=1)
     versions, orders = sorted(tables["invoice_versions"], key=lambda row: -row["version_no"]), tables["purchase_orders"]

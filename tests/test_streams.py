@@ -2,7 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 
@@ -31,7 +31,8 @@ NIGHT = datetime(2024, 11, 30, 23, 30)
 
 
 @pytest.mark.parametrize("name", RESULT_TABLES)
-def test_batches_repeats_and_a_stop_do_not_change_the_result(spark, tmp_path, target, name):
+def test_batches_repeats_and_a_stop_do_not_change_the_result(spark, monkeypatch, tmp_path, target, name):
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, min_folders=2))
     tables, dice = awkward_tables(seed=2), random.Random(name)
     source = write_source(tmp_path / "source", segment_members=tables.pop("segment_members"))
     refresh = partial(JOBS[name], spark, source, target=target)

@@ -29,6 +29,26 @@ def test_partition_labels_survive_any_text(table):
     assert_same_rows(table.read(["b:+/%", ""]), ROWS[1:3])
 
 
+def test_labels_that_make_poor_folder_names_still_find_their_rows(spark, target):
+    rows = [(number, label, "") for number, label in enumerate(["blå", "blø", "x" * 300, ":" * 80, "a},b", " "])]
+    table = Table(spark, target, F.col("shelf"))
+    table.replace(frame(spark, rows, SCHEMA))
+    for row in rows:
+        assert_same_rows(table.read([row[1]]), [row])
+    table.replace_partitions(frame(spark, [], SCHEMA), ["blå"])
+    assert_same_rows(table.read(), rows[1:])
+
+
+def test_compaction_keeps_the_rows_and_does_not_make_them_new(spark, table):
+    added = [(number, "a", "more") for number in (6, 7, 8)]
+    for row in added:
+        table.append(frame(spark, [row], SCHEMA))
+        table.compact(min_folders=3)
+    assert [part.version for part in table.manifest().parts if part.partition == "a"] == [3, 5]
+    assert_same_rows(table.read(), ROWS + added)
+    assert_same_rows(table.read(after_version=3), added[2:])
+
+
 def test_a_stopped_write_leaves_the_previous_version(spark, table):
     with stopping_at("versions"):
         table.replace(frame(spark, ROWS[:1], SCHEMA))
