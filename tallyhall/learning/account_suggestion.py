@@ -19,7 +19,7 @@ from tallyhall.sources.tables import store
 
 MODEL = "account_suggestion"
 # A clue counts as seen on this many ordinary invoices as well, so that a rare one decides little.
-PRIOR_INVOICES = 12
+PRIOR_INVOICES = 6
 
 
 def with_clues(invoices: DataFrame) -> DataFrame:
@@ -32,15 +32,18 @@ def with_clues(invoices: DataFrame) -> DataFrame:
 
 
 def account_shares(coded: DataFrame) -> DataFrame:
-    """Each account's `share` of the coded invoices."""
+    """Each account's `share` of all `n_coded` invoices."""
     counts = coded.groupBy("account").count()
-    return counts.select("account", (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
+    totalled = counts.withColumn("n_coded", counts.select(F.sum("count")).scalar())
+    return totalled.selectExpr("account", "count / n_coded as share", "n_coded")
 
 
 def clue_weights(coded: DataFrame, shares: DataFrame) -> DataFrame:
     """Per clue, the accounts it was seen with and how strongly it speaks for each, as log odds."""
     counts = with_clues(coded).where("clue is not null").groupBy("clue", "account").count()
-    weight = F.log1p(F.col("count") / (PRIOR_INVOICES * F.col("share"))).alias("weight")
+    # The more invoices there are, the more often a chance word recurs, so words need a growing prior.
+    prior = PRIOR_INVOICES + F.expr("if(contains(clue, '='), 0, sqrt(n_coded))")
+    weight = F.log1p(F.col("count") / (prior * F.col("share"))).alias("weight")
     return (
         lookup(counts, shares, ["account"], "inner")
         .groupBy("clue")

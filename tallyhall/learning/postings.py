@@ -85,9 +85,9 @@ def unusual_postings(
     """Score every voucher line, and rank for review those that reach `min_score`, the most unusual first."""
     target = target or new_folder(spark, "unusual_postings")
     vouchers = read_input(spark, source, "ledger_lines").where("is_voucher = 1 and net is not null")
-    profiles = store(posting_profiles(each_line_once(vouchers, *PAIR, "net")), target, "models/posting_profiles")
+    postings = checkpoint(each_line_once(vouchers, "ledger", "voucher_id", "ledger_date", *PAIR, "net"))
+    profiles = store(posting_profiles(postings), target, "models/posting_profiles")
 
-    postings = vouchers.select("line_id", "ledger", "voucher_id", "ledger_date", *PAIR, "net")
     flagged = score_postings(postings, profiles).where(F.col("score") >= min_score)
     rounded = {"usual_amount": F.round("usual_amount", 2), "score": F.round("score", 3)}
     unusual = checkpoint(flagged.withColumns(rounded))

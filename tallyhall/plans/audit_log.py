@@ -35,10 +35,10 @@ def add_unseen_events(logs: dict[str, Table], events: Table, quarantine: Table)
     applied = events.manifest().notes
     reached = {name: log.manifest().version for name, log in logs.items()}
     arrived = union_all(log.read(after_version=applied.get(name, 0)) for name, log in logs.items())
-    unseen = quarantine.unseen(events.unseen(arrived, ["event_id"]), ["event_id"])
-    judged = checkpoint(first_fetches(unseen.drop("landed_at")))
-    quarantine.append(judged.where("reason is not null"))
-    events.append(typed_events(judged.where("reason is null")), reached)
+    judged = checkpoint(first_fetches(arrived.drop("landed_at")))
+    unseen = quarantine.unseen(events.unseen(judged, ["event_id"]), ["event_id"])
+    quarantine.append(unseen.where("reason is not null"))
+    events.append(typed_events(unseen.where("reason is null")), reached)
 
 
 def audit_log_run(

@@ -42,9 +42,8 @@ def open_alerts(results: DataFrame) -> DataFrame:
         .drop("last")
     )
     return (
-        lookup(judged.where("is_failing"), failing_tests, TEST, "inner")
+        lookup(judged.where("is_failing").distinct(), failing_tests, TEST, "inner")
         .where(F.col("last_good").isNull() | (result_order() > F.col("last_good")))
-        .distinct()
         .groupBy(*TEST)
         .agg(
             F.max(result_order("run_id", "status", "failures")).alias("last"),

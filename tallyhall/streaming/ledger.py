@@ -64,7 +64,7 @@ def hot_ledger_details_refresh(
 
     def add(batch: DataFrame) -> None:
         members = read_input(spark, source, "segment_members")
-        new_lines = details.unseen(batch, ["line_id"]).distinct()
+        new_lines = details.unseen(batch.distinct(), ["line_id"])
         resolved = with_state_account(new_lines, members, "code as state_account_code", "post", "chapter", how="left")
         details.append(resolved.select(*head, "state_account_code", "post", "chapter", *tail))
         details.compact()
