@@ -14,6 +14,7 @@ from tallyhall.estate.feeds import ADDRESS, current_records
 from tallyhall.operators.joins import lookup
 from tallyhall.session import checkpoint, shuffle_partitions
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 
 MAX_EDITS = 2
 CROWDED_STREETS = 64
@@ -71,11 +72,11 @@ def _signatures(length_changes: tuple[int, ...]) -> Column:
     before, between and after those intact. A building's street is searched for that intact text,
     assuming in turn that each left-out piece became longer by each of `length_changes`.
     """
-    choices = ", ".join(
-        f"array({first}, {second}, {one}, {one + other})"
+    choices = [
+        (first, second, one, one + other)
         for first, second in combinations(range(_PIECES), 2)
         for one, other in product(length_changes, repeat=2)
-    )
+    ]
     street = F.col("street")
 
     def signature(choice: Column) -> Column:
@@ -90,7 +91,7 @@ def _signatures(length_changes: tuple[int, ...]) -> Column:
         after = F.right(street, listed_length - start(second + 1))
         return F.xxhash64(listed_length, first, second, before, between, after)
 
-    return F.array_distinct(F.transform(F.expr(f"array({choices})"), signature))
+    return F.array_distinct(F.transform(constant(choices, "array<array<int>>"), signature))
 
 
 def building_registry_match(spark: SparkSession, source: str) -> DataFrame:

@@ -134,10 +134,12 @@ def dim_state_accounts(spark: SparkSession, source: str, *, target: str | None =
     return STATE_ACCOUNTS.publish(spark, source, target)
 
 
-def full_length_accounts_export(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def full_length_accounts_export(
+    spark: SparkSession, source: str, *, target: str | None = None, length: int = FULL_ACCOUNT_LENGTH
+) -> DataFrame:
     """Export the accounts whose code has all twelve characters, leaving out the shorter sum levels."""
     accounts = members_of(read_input(spark, source, "segment_members"), "account")
-    rows = accounts.where(F.length("code") == FULL_ACCOUNT_LENGTH).selectExpr(*member_columns("account"))
+    rows = accounts.where(F.length("code") == length).selectExpr(*member_columns("account"))
     publish_csv(rows, f"{target or new_folder(spark, 'dimension')}/exports/full_length_accounts")
     return rows
 

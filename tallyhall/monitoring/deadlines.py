@@ -1,12 +1,13 @@
 """How long jobs take, and whether they end within their time limits."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.times import minutes, seconds_between
-from tallyhall.monitoring.jobs import CHECKS_AND_BUILDS, POLL_ORDER
+from tallyhall.functions.times import minutes, seconds_between, time_literal
+from tallyhall.monitoring.jobs import CHECKS_AND_BUILDS, POLL_ORDER, read_polls
 from tallyhall.operators.keyed import duration_quantiles
-from tallyhall.sources.inputs import read_input
 
 LOAD_LIMIT_HOURS = 8
 INVOICE_BUILD_LIMIT_HOURS = 4
@@ -57,16 +58,16 @@ def judge_deadlines(milestones: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def poll_deadline(spark: SparkSession, source: str) -> DataFrame:
-    """Judge every job against its time limit, as of the latest poll of any job."""
-    polls = read_input(spark, source, "job_polls")
-    now = polls.select(F.max("polled_at")).scalar()
+def poll_deadline(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
+    """Judge every job against its time limit, as of a given time or else of the latest poll of any job."""
+    polls = read_polls(spark, source, as_of)
+    now = time_literal(as_of) if as_of else polls.select(F.max("polled_at")).scalar()
     return judge_deadlines(job_milestones(polls), now).drop("first_poll", "first_ending")
 
 
 def job_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Usual and worst durations per kind of job, to set the polling limits by."""
-    ended = job_milestones(read_input(spark, source, "job_polls")).where("first_ending is not null")
+    ended = job_milestones(read_polls(spark, source)).where("first_ending is not null")
     seconds = seconds_between(F.col("first_poll.polled_at"), F.col("first_ending.polled_at"))
     durations = ended.select("first_poll.flow", "first_poll.job_name", seconds.alias("seconds"))
     return duration_quantiles(durations, ["flow", "job_name"], "n_jobs")

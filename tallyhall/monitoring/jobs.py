@@ -1,12 +1,15 @@
 """The state of jobs and nightly runs, read from the status documents that polling them returned."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions.times import time_literal
 from tallyhall.operators.keyed import last_per_key
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 
 POLL_ORDER = ("polled_at", "poll_id")
 # Checks and builds carry a result of their own, which can be a failure although their status is 'done'.
@@ -48,7 +51,7 @@ def latest_states(polls: DataFrame) -> DataFrame:
 
 def _runs(polls: DataFrame, flows: Flows) -> DataFrame:
     """Per run of the given flows: its listed `jobs`, their latest `states` across retries, and its extent."""
-    jobs = F.create_map(*(F.lit(value) for flow, names in flows.items() for value in (flow, list(names))))
+    jobs = constant(dict(flows), "map<string,array<string>>")
     is_listed = F.array_contains(jobs[F.col("flow")], F.col("job_name"))
     return (
         polls.where(F.col("flow").isin(*flows))
@@ -102,16 +105,22 @@ def run_outcomes(polls: DataFrame, flows: Flows = FLOWS) -> DataFrame:
     )
 
 
-def job_latest_state(spark: SparkSession, source: str) -> DataFrame:
+def read_polls(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
+    """The status documents in `source`; with `as_of`, only those returned by then."""
+    polls = read_input(spark, source, "job_polls")
+    return polls if as_of is None else polls.where(F.col("polled_at") <= time_literal(as_of))
+
+
+def job_latest_state(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Tell the present state of every load, check and build job from its latest status document."""
-    return latest_states(read_input(spark, source, "job_polls"))
+    return latest_states(read_polls(spark, source, as_of))
 
 
-def load_gate(spark: SparkSession, source: str) -> DataFrame:
+def load_gate(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Decide for every nightly run whether all its loads are done, so that the freshness check may start."""
-    return gate_loads(read_input(spark, source, "job_polls"))
+    return gate_loads(read_polls(spark, source, as_of))
 
 
-def run_outcome(spark: SparkSession, source: str) -> DataFrame:
+def run_outcome(spark: SparkSession, source: str, *, as_of: datetime | None = None) -> DataFrame:
     """Tell for every nightly run whether it went all the way, or at which job it stopped and why."""
-    return run_outcomes(read_input(spark, source, "job_polls"))
+    return run_outcomes(read_polls(spark, source, as_of))

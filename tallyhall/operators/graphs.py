@@ -3,8 +3,9 @@
 Moving one edge per shuffle would take as many shuffles as the longest path has edges. Instead, the
 edges are dealt into blocks of bounded size that keep each neighbourhood together. In each pass,
 every block follows its own edges as far as they go, and Spark merges the findings and hands them to
-the other blocks. The number of passes is then the number of times a path changes block. The result
-never depends on how the edges were dealt.
+the other blocks. The number of passes is then the number of times a path changes block. The first
+pass has most to do and is spread over all tasks. Later ones use as few blocks as the size bound allows,
+so that fewer paths change block. The result never depends on how the edges were dealt.
 
 Edges are distinct rows of `source`, `target` and `neighbourhood`, all text.
 """
@@ -13,13 +14,15 @@ import heapq
 from collections import Counter, defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint, checkpoint_and_measure, shuffle_partitions
+from tallyhall.operators.unions import union_all
+from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, shuffle_partitions
+from tallyhall.sources.tables import Table
 
-BLOCK_EDGES = 100_000
+BLOCK_EDGES = 25_000
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -33,7 +36,8 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
         if block["distance"].null_count == len(block):
             return found.empty_table()
         targets, starts = defaultdict(list), set()
-        for source, target, distance, seed in zip(*block.drop_columns("block").to_pydict().values()):
+        columns = block.select(["source", "target", "distance", "seed"]).to_pydict()
+        for source, target, distance, seed in zip(*columns.values()):
             targets[source].append(target)
             if distance is not None:
                 starts.add((distance, seed, source))
@@ -46,15 +50,13 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
                     heapq.heappush(queue, (distance + 1, seed, target))
         return pa.Table.from_pylist(list(settled.values()), found)
 
-    blocks = checkpoint(_deal_into_blocks(edges, block_edges))
+    edges, n_edges = _in_pieces(edges, block_edges)
+    edges, min_blocks = checkpoint(edges), shuffle_partitions(edges.sparkSession)
     reached = improved = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
     while True:
-        findings = (
-            lookup(blocks, improved.withColumnRenamed("node", "source"), ["source"])
-            .select("block", "source", "target", "distance", "seed")
-            .groupBy("block")
-            .applyInArrow(search, "node string, distance int, seed string")
-        )
+        informed = lookup(edges, improved.withColumnRenamed("node", "source"), ["source"])
+        blocks = _blocks(informed, max(min_blocks, n_edges // block_edges + 1))
+        findings = blocks.applyInArrow(search, "node string, distance int, seed string")
         route = F.struct("distance", "seed")
         merged = (
             findings.unionByName(reached.withColumn("before", route), allowMissingColumns=True)
@@ -63,7 +65,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
             .selectExpr("node", "best.*", "not best <=> before as is_improved")
         )
         merged, measured = checkpoint_and_measure(merged, n_improved=F.count_if("is_improved"))
-        reached, improved = merged.drop("is_improved"), merged.where("is_improved")
+        reached, improved, min_blocks = merged.drop("is_improved"), merged.where("is_improved"), 1
         if not measured["n_improved"]:
             return reached
 
@@ -78,7 +80,8 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
 
     def peel(block: pa.Table) -> pa.Table:
         targets, n_inputs, known = defaultdict(list), {}, {}
-        for source, target, count, wave in zip(*block.drop_columns("block").to_pydict().values()):
+        columns = block.select(["source", "target", "n_inputs", "wave"]).to_pydict()
+        for source, target, count, wave in zip(*columns.values()):
             targets[source].append(target)
             n_inputs[target] = count
             if wave is not None:
@@ -94,41 +97,50 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
         rows = [dict(zip(found.names, (node, n_inputs[node], n_met[node], waves[node]))) for node in n_met]
         return pa.Table.from_pylist(rows, found)
 
-    blocks = _deal_into_blocks(edges, block_edges)
-    inputs = blocks.groupBy("target").agg(F.count("*").cast("int").alias("n_inputs"))
-    fed = inputs.selectExpr("target as source", "n_inputs as n_source_inputs")
-    blocks = checkpoint(lookup(lookup(blocks, inputs, ["target"]), fed, ["source"]))
+    spark = edges.sparkSession
+    edges, n_waiting = _in_pieces(edges, block_edges)
+    inputs = edges.groupBy("target").agg(F.count("*").cast("int").alias("n_inputs"))
+    fed = inputs.selectExpr("target as source", "true as is_fed")
+    # An edge waits until its target is placed, and carries its source's wave once that is known.
+    waiting = lookup(lookup(edges, inputs, ["target"]), fed, ["source"])
+    waiting = checkpoint(waiting.withColumn("wave", F.expr("if(is_fed, null, 0)")).drop("is_fed"))
 
-    placed, n_placed = blocks.selectExpr("target as node", "0 as wave").limit(0), 0
+    placed, min_blocks = Table(spark, new_folder(spark, "waves")), shuffle_partitions(spark)
     while True:
-        complete = (
-            lookup(blocks, placed.withColumnRenamed("node", "source"), ["source"])
-            .selectExpr("block", "source", "target", "n_inputs", "if(n_source_inputs is null, 0, wave) as wave")
-            .groupBy("block")
+        version_before = placed.manifest().version
+        placed.append(
+            _blocks(waiting, max(min_blocks, n_waiting // block_edges + 1))
             .applyInArrow(peel, "node string, n_inputs int, n_met int, wave int")
             .groupBy("node", "n_inputs")
             .agg(F.sum("n_met").alias("n_met"), F.max("wave").alias("wave"))
             .where("n_met = n_inputs")
+            .select("node", "wave")
         )
-        placed, measured = checkpoint_and_measure(complete.select("node", "wave"), n_placed=F.count("*"))
-        if measured["n_placed"] == n_placed:
+        # Files have a real size. Behind a checkpoint, Spark's size estimate would be squared by every pass.
+        just_placed = placed.read(after_version=version_before)
+        unplaced = lookup(waiting, just_placed.selectExpr("node as target"), ["target"], "left_anti")
+        informed = lookup(unplaced, just_placed.selectExpr("node as source", "wave as news"), ["source"])
+        informed, measured = checkpoint_and_measure(informed, n_news=F.count("news"), n_waiting=F.count("*"))
+        if not measured["n_news"]:
             break
-        n_placed = measured["n_placed"]
+        waiting = informed.withColumn("wave", F.coalesce("wave", "news")).drop("news")
+        n_waiting, min_blocks = measured["n_waiting"], 1
     return (
         nodes.join(inputs.withColumnRenamed("target", "node"), "node", "left")
-        .join(placed, "node", "left")
+        .join(placed.read(), "node", "left")
         .selectExpr("node", "coalesce(n_inputs, 0) as n_inputs", "if(n_inputs is null, 0, wave) as wave")
     )
 
 
-def _deal_into_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
-    """Number the edges with a `block` of about `block_edges`; a larger neighbourhood is split by hash."""
+def _in_pieces(edges: DataFrame, block_edges: int) -> tuple[DataFrame, int]:
+    """The edges with their `piece`, and their number. A piece is a neighbourhood, or part of a large one."""
     edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
-    n_blocks = max(shuffle_partitions(edges.sparkSession), measured["n_edges"] // block_edges + 1)
-
-    oversized = edges.groupBy("neighbourhood").agg(F.ceil(F.count("*") / block_edges).alias("n_pieces"))
-    piece = F.pmod(F.xxhash64("source", "target"), F.col("n_pieces"))
-    block = F.pmod(F.xxhash64("neighbourhood", piece), F.lit(n_blocks))
-    return lookup(edges, oversized.where("n_pieces > 1"), ["neighbourhood"]).select(
-        "source", "target", block.alias("block")
+    sizes = edges.groupBy("neighbourhood").agg(F.ceil(F.count("*") / block_edges).alias("n_pieces"))
+    pieces = lookup(edges, sizes.where("n_pieces > 1"), ["neighbourhood"]).selectExpr(
+        "source", "target", "xxhash64(neighbourhood, pmod(xxhash64(source, target), n_pieces)) as piece"
     )
+    return pieces, measured["n_edges"]
+
+
+def _blocks(edges: DataFrame, n_blocks: int) -> GroupedData:
+    return edges.withColumn("block", F.pmod("piece", F.lit(n_blocks))).groupBy("block")

@@ -11,6 +11,7 @@ from tallyhall.operators.unions import union_all
 from tallyhall.planning.cells import CELL, plan_cells, rejected_rows
 from tallyhall.session import new_folder, side_by_side
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 from tallyhall.sources.raw_zone import Delivery, RawTable, feed_rows
 from tallyhall.sources.tables import Table, table_of_runs
 
@@ -99,10 +100,9 @@ def tertial_forecast_load(
         for edition in {*built_from, *winners}
         if built_from.get(edition) != winners.get(edition) or winners[edition] in loaded
     }
-    edition_of = {winner: edition for edition, winner in winners.items() if edition in stale}
-    labels = F.create_map(*(F.lit(text) for pair in edition_of.items() for text in pair))
+    edition_of = {winners[edition]: [*map(int, edition.split("-"))] for edition in stale & winners.keys()}
     cells = plan_cells(feed.raw.read(edition_of)).withColumn(
-        "edition", F.split(labels.cast("map<string,string>")[F.col("run_id")], "-").cast("array<int>")
+        "edition", constant(edition_of, "map<string,array<int>>")[F.col("run_id")]
     )
     rows = cells.selectExpr(
         "row_id", "edition[0] as edition_year", "edition[1] as tertial", "run_id", *CELL, "amount"

@@ -50,6 +50,11 @@ def _orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.withColumn("order_amount", or_zero("order_amount"))
 
 
+def _keep_newest(stored: DataFrame, built: DataFrame) -> DataFrame:
+    both = union_all([stored, built.withColumn("is_rebuilt", F.lit(True))])
+    return last_per_key(both, ["invoice_id"], ["version_no", "is_rebuilt"]).drop("is_rebuilt")
+
+
 def update_invoices(run: Run, table: Table) -> None:
     """Upsert the invoices that got a version, or whose order arrived, since the table was last built.
 
@@ -69,12 +74,8 @@ def update_invoices(run: Run, table: Table) -> None:
         touched = [new["versions"], new["steps"], lookup(table.read(), new_orders, ["po_id"], "left_semi")]
         ids = checkpoint(union_all(rows.select("invoice_id") for rows in touched).distinct())
         histories = [lookup(rows, ids, ["invoice_id"], "left_semi") for rows in histories]
-
-    def keep_newest(stored: DataFrame, built: DataFrame) -> DataFrame:
-        both = union_all([stored, built.withColumn("is_rebuilt", F.lit(True))])
-        return last_per_key(both, ["invoice_id"], ["version_no", "is_rebuilt"]).drop("is_rebuilt")
-
-    table.merge(invoice_overview(*histories, _orders(headers.read(), lines.read())), keep_newest, reached)
+    built = invoice_overview(*histories, _orders(headers.read(), lines.read()))
+    table.merge(built, ["invoice_id"], _keep_newest, reached)
 
 
 def invoice_nightly_run(

@@ -9,6 +9,7 @@ from tallyhall.operators.joins import lookup
 from tallyhall.operators.unions import union_all
 from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 
 
 def field_usage(landed: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def field_usage(landed: DataFrame) -> DataFrame:
         .count()
     )
     runs = counts.where("field is null").selectExpr(*run, "count as n_records")
-    fields_of = F.create_map(*(F.lit(value) for feed, fields in FEEDS.items() for value in (feed, ["id", *fields])))
+    fields_of = constant({feed: ["id", *fields] for feed, fields in FEEDS.items()}, "map<string,array<string>>")
     declared = runs.select(*run, F.explode(fields_of[F.col("feed")]).alias("field"), F.lit(True).alias("is_declared"))
     usage = (
         union_all([counts.where("field is not null"), declared])

@@ -1,15 +1,19 @@
-"""A handful of Python values, such as settings or one result per test, as a DataFrame."""
+"""A handful of Python values, such as settings or one result per test, as part of a query plan."""
 
 import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A nested value of lists, mappings, numbers, text and dates as one literal of `data_type`."""
+    text = json.dumps(value, default=lambda day: day.isoformat())
+    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """`rows` as a constant in the query plan. Unlike `createDataFrame`, this starts no Python workers."""
-    text = F.lit(json.dumps(list(rows), default=lambda value: value.isoformat()))
-    values = F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    """`rows` as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

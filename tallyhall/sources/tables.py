@@ -147,23 +147,28 @@ class Table:
             self._publish(Manifest(current.version + 1, schema, parts, {**current.notes, **(notes or {})}))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        notes: Notes = None,
     ) -> None:
-        """Rewrite the partitions that `changes` belong to as `combine(their rows, changes)`."""
+        """Put `combine(stored, changes)` in place of the stored rows that share a key with `changes`.
+
+        Only the partitions that `changes` belong to are rewritten, so a key must keep its partition.
+        """
         if not self.exists():
             self.append(changes, notes)
             return
         changes = checkpoint(changes)
         touched = self.partitions_of(changes)
-        self.replace_partitions(combine(self.read(touched), changes), touched, notes)
+        stored, keys = self.read(touched), changes.select(*key).distinct()
+        met, others = (lookup(stored, keys, key, how, match_nulls=True) for how in ("left_semi", "left_anti"))
+        self.replace_partitions(others.unionByName(combine(met, changes)), touched, notes)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: Notes = None) -> None:
-        """Put `changes` in place of the stored rows with their keys. A key must keep its partition."""
-
-        def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            return lookup(stored, newer.select(*key), key, "left_anti", match_nulls=True).unionByName(newer)
-
-        self.merge(changes, overlay, notes)
+        """Put `changes` in place of the stored rows with their keys."""
+        self.merge(changes, key, lambda stored, newer: newer, notes)
 
     def compact(self, min_folders: int = FOLDERS_TO_COMPACT) -> None:
         """Gather a partition's appended folders into one, once there are many. No row is gathered twice.

@@ -3,7 +3,7 @@
 Cash and accrual rows lie in separate partitions of each table, so both change in one step.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ def _period() -> Column:
 def _keep_totals(
     refresh: Refresh,
     lines: DataFrame,
+    key: Sequence[str],
     partition_by: Column,
     contribution: Callable[[DataFrame], DataFrame],
     add_up: Callable[[DataFrame], DataFrame],
@@ -39,13 +40,14 @@ def _keep_totals(
     """Keep a table of totals current.
 
     `contribution` turns each line into the row it would make alone. `add_up` sums such rows by key,
-    and so serves both to total the new lines and to add those totals to the stored ones.
+    and so serves both to total the new lines and to add those totals to the stored ones of their `key`.
     """
     seen = refresh.table("seen_lines", id_range("line_id"))
     totals = refresh.table("totals", partition_by)
 
     def update(new_lines: DataFrame, notes: Notes) -> None:
-        totals.merge(add_up(contribution(new_lines)), lambda stored, new: add_up(stored.unionByName(new)), notes)
+        changes = add_up(contribution(new_lines))
+        totals.merge(changes, key, lambda stored, new: add_up(stored.unionByName(new)), notes)
 
     return refresh.for_new_rows(lines, ["line_id"], seen, totals, update)
 
@@ -95,7 +97,7 @@ def hot_vouchers_refresh(
     vouchers = stream_input(spark, source, "ledger_lines").where("is_voucher = 1")
     lines = vouchers.select("line_id", "loaded_at", *VOUCHER, "ledger_date", "net")
     refresh = Refresh(spark, "vouchers", target, every)
-    return _keep_totals(refresh, lines, _per_ledger(id_range("voucher_id")), contribution, add_up)
+    return _keep_totals(refresh, lines, VOUCHER, _per_ledger(id_range("voucher_id")), contribution, add_up)
 
 
 def voucher_party_links_refresh(
@@ -114,7 +116,7 @@ def voucher_party_links_refresh(
     linking = stream_input(spark, source, "ledger_lines").where("supplier_id is not null or customer_id is not null")
     lines = linking.select("line_id", *VOUCHER, "supplier_id", "customer_id", "net")
     refresh = Refresh(spark, "voucher_parties", target, every)
-    return _keep_totals(refresh, lines, _per_ledger(id_range("voucher_id")), contribution, add_up)
+    return _keep_totals(refresh, lines, VOUCHER, _per_ledger(id_range("voucher_id")), contribution, add_up)
 
 
 def hot_refresh_stream(
@@ -123,7 +125,8 @@ def hot_refresh_stream(
     """Keep ten-minute posting totals per ledger for the working day, correcting them as late lines arrive."""
     lines = posted_in_working_hours(stream_input(spark, source, "ledger_lines"))
     refresh = Refresh(spark, "posting_totals", target, every)
-    return _keep_totals(refresh, lines, F.year("window_start"), interval_shares, interval_totals)
+    key = ["window_start", "ledger"]
+    return _keep_totals(refresh, lines, key, F.year("window_start"), interval_shares, interval_totals)
 
 
 def period_balance_stream(
@@ -135,13 +138,14 @@ def period_balance_stream(
     first_year: int = FIRST_EXPORT_YEAR,
 ) -> DataFrame:
     """Keep period balances per post, account and cost centre current between the nightly exports."""
+    key = ["ledger", "period_name", "post", "account", "cost_centre"]
 
     def contribution(lines: DataFrame) -> DataFrame:
         posted = with_state_account(lines, read_input(spark, source, "segment_members"), "post")
         return posted.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at")
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ledger", "period_name", "post", "account", "cost_centre").agg(
+        return rows.groupBy(*key).agg(
             _line_count(), total_or_null("sum_net").alias("sum_net"), F.max("last_posted_at").alias("last_posted_at")
         )
 
@@ -150,4 +154,4 @@ def period_balance_stream(
     )
     codes = ("ledger", "period_name", "fk_state_account", "account", "cost_centre")
     lines = vouchers.select("line_id", *codes, "posted_at", "net")
-    return _keep_totals(Refresh(spark, "period_balances", target, every), lines, _period(), contribution, add_up)
+    return _keep_totals(Refresh(spark, "period_balances", target, every), lines, key, _period(), contribution, add_up)

@@ -73,7 +73,7 @@ def quality_alerts_stream(
             F.col("is_failing").cast("int").alias("n_failed"),
             F.when(F.col("is_failing"), F.col("executed_at")).alias("last_failed_at"),
         )
-        states.merge(_test_states(views), lambda stored, new: _test_states(stored.unionByName(new)), notes)
+        states.merge(_test_states(views), TEST, lambda stored, new: _test_states(stored.unionByName(new)), notes)
 
     arrivals = verdicts(stream_input(spark, source, "test_results").drop("run_id", "failures"))
     alert = F.when(F.col("last.status").isin(*FAILING), "open").otherwise("cleared").alias("alert")

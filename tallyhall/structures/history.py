@@ -5,7 +5,6 @@ from the first of them until, but not including, the next extract after the last
 for a current version. A member that vanishes and returns starts a new version.
 """
 
-import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.session import new_folder
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 from tallyhall.sources.tables import Table
 from tallyhall.structures.extracts import STATE
 
@@ -25,10 +25,9 @@ def rebuild_versions(extracts: DataFrame, days: Sequence[date]) -> DataFrame:
 
     Without its repeats a member has one row per extract, which bounds the windows.
     """
-    calendar = F.from_json(F.lit(json.dumps(days, default=str)), "array<date>")
     sightings = (
         extracts.distinct()
-        .withColumn("calendar", calendar)
+        .withColumn("calendar", constant(days, "array<date>"))
         .selectExpr(
             "member_id",
             "extract_date",

@@ -180,3 +180,11 @@ def test_waves_equal_a_topological_sort(spark, edges, block_edges):
         sorter.done(*ready)
     found = topological_waves(frame(spark, zip(inputs), "node string"), edge_frame(spark, edges), block_edges)
     assert_same_rows(found, [(node, len(inputs[node]), waves.get(node)) for node in inputs])
+
+
+def test_waves_go_on_through_dozens_of_passes(spark):
+    chain = spark.range(36).selectExpr("string(id) as source", "string(id + 1) as target", "source as neighbourhood")
+    loop = spark.range(100, 200).selectExpr("string(id) as source", "source as target", "source as neighbourhood")
+    nodes = spark.range(200).selectExpr("string(id) as node")
+    waves = topological_waves(nodes, chain.union(loop), block_edges=1)
+    assert_same_rows(waves.where("wave > 0").select("node", "wave"), [(str(wave), wave) for wave in range(1, 37)])
