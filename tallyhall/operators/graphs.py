@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
-from tallyhall.operators.unions import union_all
 from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, shuffle_partitions
 from tallyhall.sources.tables import Table
 
