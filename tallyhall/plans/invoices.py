@@ -20,6 +20,7 @@ from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import loaded_since, read_input
 from tallyhall.sources.tables import Table, id_range
 
+LOADS = ("invoices", "queue_steps", "order_headers", "order_lines")
 TABLE = "invoices"
 CHECKS = (
     NotNull("key_not_null", TABLE, ["invoice_id"]),
@@ -28,15 +29,15 @@ CHECKS = (
 )
 
 
-def _deliveries(versions: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
-    """The rows of the four raw tables, in the order in which they are loaded."""
+def _deliveries(versions: DataFrame, orders: DataFrame) -> list[DataFrame]:
+    """The rows for each of the four `LOADS`."""
     lines = orders.select("po_id", "loaded_at", F.posexplode("po_lines").alias("place", "line"))
-    return {
-        "invoices": versions.drop("handled_by", "changed_at"),
-        "queue_steps": versions.select("invoice_id", "version_no", "status", "handled_by", "changed_at", "loaded_at"),
-        "order_headers": orders.drop("po_lines"),
-        "order_lines": lines.select("po_id", "place", "line.*", "loaded_at"),
-    }
+    return [
+        versions.drop("handled_by", "changed_at"),
+        versions.select("invoice_id", "version_no", "status", "handled_by", "changed_at", "loaded_at"),
+        orders.drop("po_lines"),
+        lines.select("po_id", "place", "line.*", "loaded_at"),
+    ]
 
 
 def _orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -50,6 +51,15 @@ def _orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.withColumn("order_amount", or_zero("order_amount"))
 
 
+def _touched_invoices(
+    stored: DataFrame, versions: DataFrame, steps: DataFrame, headers: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """The ids of the invoices that newly loaded rows concern, directly or through their order."""
+    new_orders = union_all(rows.select("po_id") for rows in (headers, lines)).distinct()
+    touched = [versions, steps, lookup(stored, new_orders, ["po_id"], "left_semi")]
+    return union_all(rows.select("invoice_id") for rows in touched).distinct()
+
+
 def _keep_newest(stored: DataFrame, built: DataFrame) -> DataFrame:
     both = union_all([stored, built.withColumn("is_rebuilt", F.lit(True))])
     return last_per_key(both, ["invoice_id"], ["version_no", "is_rebuilt"]).drop("is_rebuilt")
@@ -61,21 +71,18 @@ def update_invoices(run: Run, table: Table) -> None:
     They are built from all their versions in the raw tables, so the order of arrival does not matter,
     and what a run loaded before it failed is picked up by the next.
     """
-    versions, steps, headers, lines = (
-        run.raw(name).table for name in ("invoices", "queue_steps", "order_headers", "order_lines")
-    )
-    watched = {"versions": versions, "steps": steps, "headers": headers, "lines": lines}
-    reached = {name: raw.manifest().version for name, raw in watched.items()}
-    histories = [versions.read(), steps.read()]
+    raw = [run.raw(name).table for name in LOADS]
+    reached = [feed.manifest().version for feed in raw]
+    versions, steps, headers, lines = (feed.read() for feed in raw)
     if table.exists():
-        applied = table.manifest().notes
-        new = {name: raw.read(after_version=applied[name]) for name, raw in watched.items()}
-        new_orders = new["headers"].select("po_id").union(new["lines"].select("po_id")).distinct()
-        touched = [new["versions"], new["steps"], lookup(table.read(), new_orders, ["po_id"], "left_semi")]
-        ids = checkpoint(union_all(rows.select("invoice_id") for rows in touched).distinct())
-        histories = [lookup(rows, ids, ["invoice_id"], "left_semi") for rows in histories]
-    built = invoice_overview(*histories, _orders(headers.read(), lines.read()))
-    table.merge(built, ["invoice_id"], _keep_newest, reached)
+        applied = table.manifest().notes["applied"]
+        arrived = (feed.read(after_version=version) for feed, version in zip(raw, applied))
+        invoice_ids = checkpoint(_touched_invoices(table.read(), *arrived))
+        versions, steps = (lookup(rows, invoice_ids, ["invoice_id"], "left_semi") for rows in (versions, steps))
+        po_ids = checkpoint(versions.select("po_id").distinct())
+        headers, lines = (lookup(rows, po_ids, ["po_id"], "left_semi") for rows in (headers, lines))
+    built = invoice_overview(versions, steps, _orders(headers, lines))
+    table.merge(built, ["invoice_id"], _keep_newest, {"applied": reached})
 
 
 def invoice_nightly_run(
@@ -99,7 +106,7 @@ def invoice_nightly_run(
     )
     loads = {
         name: run.step(f"load_{name}", partial(run.raw(name).load_as, rows, run.run_id, run.started_at))
-        for name, rows in _deliveries(versions, orders).items()
+        for name, rows in zip(LOADS, _deliveries(versions, orders))
     }
     delivered = {name: run.raw(name).read() for name in loads}
     freshness = freshness_step(run, [Source(name) for name in loads], delivered, checked_at, stop_if_stale)

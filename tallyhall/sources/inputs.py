@@ -89,7 +89,9 @@ def stream_input(spark: SparkSession, source: str, name: str, batch_bytes: int =
     """An input table as a stream of its files, about `batch_bytes` of them at a time."""
     # As a pattern, the path may name a single file as well as a folder.
     pattern = f"{source}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    # By default Spark would pass over a file that is dated more than a week before the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def loaded_since(rows: DataFrame, since: datetime | None) -> DataFrame:

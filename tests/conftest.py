@@ -10,19 +10,15 @@ from tallyhall.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_source
 
-# The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays back.
-SHORT_JOBS_JVM = (
-    "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": SHORT_JOBS_JVM,
+        "spark.driver.extraJavaOptions": (
+            "-Xms4g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

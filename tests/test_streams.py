@@ -1,5 +1,6 @@
 """Refreshes end with the same tables however their input is split, repeated and interrupted."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from functools import partial, partialmethod
@@ -12,7 +13,7 @@ from tallyhall.streaming.audit import audit_sessions_stream
 from tallyhall.streaming.ledger import hot_ledger_details_refresh
 from tallyhall.streaming.monitors import poll_deadline_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_as_specified, rows_of, stopping_at, write_source
+from tests.support import assert_as_specified, files_under, rows_of, stopping_at, write_source
 
 # Each refresh with the table that it publishes last.
 RESULT_TABLES = {
@@ -59,6 +60,16 @@ def test_periods_without_new_lines_are_left_untouched(spark, tmp_path, target):
     assert [(part.partition, part.version) for part in parts] == [("cash.2024-01", 1), ("cash.2024-02", 2)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path, target):
+    source = write_source(tmp_path / "source", ledger_lines=[{"line_id": 1, "ledger": "cash"}])
+    hot_ledger_details_refresh(spark, source, target=target)
+    earlier = files_under(source)
+    write_source(source, ledger_lines=[{"line_id": 2, "ledger": "cash"}])
+    [late] = files_under(source).keys() - earlier.keys()
+    os.utime(late, (86_400, 86_400))
+    assert hot_ledger_details_refresh(spark, source, target=target).count() == 2
+
+
 def test_a_refresh_can_start_before_any_file_has_arrived(spark, tmp_path, target):
     (tmp_path / "ledger_lines.parquet").mkdir()
     assert JOBS["hot_vouchers_refresh"](spark, str(tmp_path), target=target).isEmpty()
