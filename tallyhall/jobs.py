@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a session and a source folder, and returns its result as a DataFrame."""
+"""All jobs by name. Each takes a session and a source, and returns its result as a DataFrame."""
 
 from tallyhall.audit.activity import active_users_approx
 from tallyhall.catalog.lineage import dead_models, failed_test_impact, model_build_order
@@ -37,6 +37,7 @@ from tallyhall.ledger.volumes import frequent_postings_approx, ledger_profile_ap
 from tallyhall.monitoring.deadlines import job_duration_quantiles, poll_deadline
 from tallyhall.monitoring.jobs import job_latest_state, load_gate, run_outcome
 from tallyhall.monitoring.logs import failure_digest, status_log_load, summary_digest
+from tallyhall.monitoring.retries import job_retry_report
 from tallyhall.planning.exchange import csv_round_trip
 from tallyhall.planning.loads import budget_forecast_load, tertial_forecast_load
 from tallyhall.planning.revisions import forecast_revisions, raw_run_diff
@@ -45,6 +46,7 @@ from tallyhall.plans.access_control import access_control_run
 from tallyhall.plans.account_model import account_model_run
 from tallyhall.plans.accounting import accounting_nightly_run
 from tallyhall.plans.audit_log import audit_log_run
+from tallyhall.plans.database_copy import database_copy_run
 from tallyhall.plans.estate import property_feed_load, property_nightly_run, staffing_run
 from tallyhall.plans.invoices import invoice_nightly_run
 from tallyhall.plans.purchasing import purchasing_run
@@ -96,6 +98,7 @@ JOBS = {
         account_model_run,
         accounting_nightly_run,
         audit_log_run,
+        database_copy_run,
         property_feed_load,
         property_nightly_run,
         staffing_run,
@@ -147,6 +150,7 @@ JOBS = {
         failure_digest,
         summary_digest,
         status_log_load,
+        job_retry_report,
         feed_schema_drift,
         source_freshness,
         load_delay_quantiles,

@@ -43,6 +43,8 @@ class RawTable:
 
     def load_as(self, rows: DataFrame, run_id: str, landed_at: datetime) -> Delivery:
         """Stamp `rows` as one run and store them in its place. A run without rows is a run too."""
+        if {"run_id", "landed_at"} & {name.lower() for name in rows.columns}:
+            raise ValueError("The stamp would overwrite the rows' own column run_id or landed_at.")
         stamped = rows.withColumns({"run_id": F.lit(run_id), "landed_at": time_literal(landed_at)})
         written = Observation()
         counted = stamped.observe(written, F.count("*").alias("n_rows"))

@@ -26,7 +26,7 @@ MAX_ID_RANGES = 1024
 # A working day of ten-minute appends.
 FOLDERS_TO_COMPACT = 96
 
-_PARTITION_COLUMN = "part"
+_PARTITION_COLUMN = "part_label"
 _EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _MAX_LABEL_LENGTH = 80
 

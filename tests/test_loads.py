@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhall.estate.warehouse import property_warehouse_copy
 from tallyhall.monitoring.logs import load_status_documents, status_log_load
 from tallyhall.planning.loads import budget_forecast_load, tertial_forecast_load
-from tallyhall.sources.databases import Database, copy_tables
+from tallyhall.plans.database_copy import database_copy_run
+from tallyhall.sources.databases import Database
 from tallyhall.sources.raw_zone import RawTable
 from tallyhall.sources.tables import Table
 from tests.support import ask, assert_as_specified, assert_same_rows, frame, rows_of, stopping_at, stored, write_source
@@ -77,12 +78,12 @@ def database(spark):
     """An empty database in this process's memory."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
-    return Database(url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, connections_per_table=4)
+    return Database(url, connections_per_table=4)
 
 
 def fill(spark, database, table, ids):
     rows = [(number, f"row {number}") for number in ids]
-    frame(spark, rows, "ID bigint, NAME string").write.jdbc(database.url, table, properties=dict(database.options))
+    frame(spark, rows, "ID bigint, NAME string").write.jdbc(database.url, table)
     return rows
 
 
@@ -95,11 +96,22 @@ def test_database_ranges_are_even_however_the_ids_are_spread(spark, database):
 
 
 def test_a_missing_database_table_does_not_stop_the_others(spark, database, target):
+    settings = {"tables": ["plots:id", "leases:id"], "target": target, "run_id": "night"}
     rows = fill(spark, database, "leases", range(5))
+    with pytest.raises(ExceptionGroup, match="plots"):
+        database_copy_run(spark, database.url, **settings)
+    leases = RawTable(spark, target, "leases")
+    assert_same_rows(leases.read().drop("landed_at"), [(*row, "night") for row in rows])
+
     fill(spark, database, "plots", [])
-    with pytest.raises(ExceptionGroup, match="absent"):
-        copy_tables(spark, database, dict.fromkeys(["absent", "leases"], "id"), target, "night")
-    assert RawTable(spark, target, "leases").read().count() == 5
-    report = copy_tables(spark, database, dict.fromkeys(["leases", "plots"], "id"), target, "night")
-    assert {table: delivery.n_rows for table, delivery in report.items()} == {"leases": 5, "plots": 0}
-    assert_same_rows(RawTable(spark, target, "leases").read().drop("landed_at"), [(*row, "night") for row in rows])
+    report = database_copy_run(spark, database.url, **settings)
+    assert rows_of(report) == [("leases", "night", 5), ("plots", "night", 0)]
+    assert leases.table.manifest().version == 1
+
+
+def test_connection_options_come_from_the_session(spark, database, target):
+    fill(spark, database, "leases", [1])
+    session = spark.newSession()
+    session.conf.set("spark.tallyhall.jdbc.customSchema", "id string")
+    database_copy_run(session, database.url, tables=["leases:id"], target=target)
+    assert RawTable(spark, target, "leases").latest().first().id == "1"

@@ -104,6 +104,11 @@ def test_an_empty_delivery_becomes_the_latest_run(spark, target):
     assert raw.latest().isEmpty()
 
 
+def test_a_stamp_never_overwrites_a_source_column(spark, target):
+    with pytest.raises(ValueError, match="run_id"):
+        RawTable(spark, target, "feed").load_as(spark.range(1).toDF("RUN_ID"), "night", datetime(2024, 1, 1))
+
+
 def session_on(master: str, settings: dict) -> Mock:
     return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
