@@ -10,12 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Hot join keys are always split. The many short steps of a run share their generated code.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Codes compress so well that a megabyte of shuffle, the default, is too much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The many short steps of a run reuse their generated code, and are planned with less overhead.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
