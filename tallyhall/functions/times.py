@@ -45,4 +45,4 @@ def is_month(text: str) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A date written exactly as yyyy-MM-dd. Other notations and impossible dates give null."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

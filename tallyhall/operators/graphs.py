@@ -3,14 +3,16 @@
 Moving one edge per shuffle would take as many shuffles as the longest path has edges. Instead, the
 edges are dealt into blocks of bounded size that keep each neighbourhood together. In each pass,
 every block follows its own edges as far as they go, and Spark merges the findings and hands them to
-the other blocks. The number of passes is then the number of times a path changes block. The first
-pass has most to do and is spread over all tasks. Later ones use as few blocks as the size bound allows,
-so that fewer paths change block. The result never depends on how the edges were dealt.
+the other blocks. The number of passes is then the number of times a path changes block. Early
+passes have most to do and are spread over all tasks. Stragglers get as few blocks as the size bound
+allows, so that fewer paths change block. The result never depends on how the edges were dealt.
 
-Edges are distinct rows of `source`, `target` and `neighbourhood`, all text.
+Edges are distinct rows of `source`, `target` and `neighbourhood`, all text. The functions that run in
+tasks are nested so that they travel with the job, and executors need not have this package.
 """
 
 import heapq
+import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, sh
 from tallyhall.sources.tables import Table
 
 BLOCK_EDGES = 25_000
+_SPREAD_SEARCH_PASSES = 8
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -50,9 +53,10 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
         return pa.Table.from_pylist(list(settled.values()), found)
 
     edges, n_edges = _in_pieces(edges, block_edges)
-    edges, min_blocks = checkpoint(edges), shuffle_partitions(edges.sparkSession)
+    edges = checkpoint(edges)
     reached = improved = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
-    while True:
+    for n_passes in itertools.count():
+        min_blocks = shuffle_partitions(edges.sparkSession) if n_passes < _SPREAD_SEARCH_PASSES else 1
         informed = lookup(edges, improved.withColumnRenamed("node", "source"), ["source"])
         blocks = _blocks(informed, max(min_blocks, n_edges // block_edges + 1))
         findings = blocks.applyInArrow(search, "node string, distance int, seed string")
@@ -64,7 +68,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
             .selectExpr("node", "best.*", "not best <=> before as is_improved")
         )
         merged, measured = checkpoint_and_measure(merged, n_improved=F.count_if("is_improved"))
-        reached, improved, min_blocks = merged.drop("is_improved"), merged.where("is_improved"), 1
+        reached, improved = merged.drop("is_improved"), merged.where("is_improved")
         if not measured["n_improved"]:
             return reached
 

@@ -30,7 +30,8 @@ def test_whole_numbers(spark):
 
 
 def test_dates_must_be_written_in_full(spark):
-    expected = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-9", "2024", "2024-02-29\n"])
+    refused = ["2023-02-29", "0000-01-01", "2024-2-9", "2024", "2024-02-29\n"]
+    expected = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(refused)
     assert applied(spark, iso_date, expected) == expected
 
 
