@@ -74,7 +74,7 @@ def import_balances(balances: DataFrame, target: str) -> DataFrame:
 
 def export_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find export rows whose hash key is null or shared, since importing by that key would lose money."""
-    return unusable_keys(read_period_balances(spark, source))
+    return unusable_keys(checkpoint(read_period_balances(spark, source)))
 
 
 def planning_import_rejects(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:

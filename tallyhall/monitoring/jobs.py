@@ -43,10 +43,10 @@ def latest_polls(polls: DataFrame, *columns: Column) -> DataFrame:
 
 def latest_states(polls: DataFrame) -> DataFrame:
     """Each job's present `state`, with the `message` of an error or exception."""
-    message = """case state
-        when 'error' then job_result.error_message
-        when 'exception' then job_result.dbt_run_result.exception end"""
-    return latest_polls(polls.withColumn("state", poll_state()), F.col("state"), F.expr(message).alias("message"))
+    state, result = poll_state(), F.col("job_result")
+    exception = F.when(state == "exception", result["dbt_run_result"]["exception"])
+    message = F.when(state == "error", result["error_message"]).otherwise(exception)
+    return latest_polls(polls, state.alias("state"), message.alias("message"))
 
 
 def _runs(polls: DataFrame, flows: Flows) -> DataFrame:

@@ -105,11 +105,13 @@ class Table:
 
     def rows_sharing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that have the key of one of `rows`, within the partitions those belong to."""
-        stored = self.read(self.partitions_of(rows))
         if dict(rows.dtypes)[key[0]] == "bigint":
             # Ids rise with time, so their range lets Parquet skip all but the recent files.
-            low, high = rows.select(F.min(key[0]), F.max(key[0])).first()
-            stored = stored.where(F.col(key[0]).between(low, high) | F.col(key[0]).isNull())
+            ids = F.col(key[0])
+            labels, low, high = rows.select(F.collect_set(self._label), F.min(ids), F.max(ids)).first()
+            stored = self.read(labels).where(ids.between(low, high) | ids.isNull())
+        else:
+            stored = self.read(self.partitions_of(rows))
         return lookup(stored, rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -135,4 +135,4 @@ def files_under(folder: Path | str) -> dict[Path, int]:
 def final_plan(rows: DataFrame) -> str:
     """Run `rows` and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

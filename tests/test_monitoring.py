@@ -1,12 +1,13 @@
-"""Job states and deadlines as they stood at an earlier time."""
+"""Job states and deadlines as they stood at an earlier time, and what they read."""
 
 from datetime import datetime, timedelta
 
 import pytest
 
 from tallyhall.monitoring.deadlines import poll_deadline
-from tallyhall.monitoring.jobs import job_latest_state, load_gate
-from tests.support import rows_of, write_source
+from tallyhall.monitoring.jobs import job_latest_state, load_gate, run_outcome
+from tallyhall.monitoring.retries import job_retry_report
+from tests.support import final_plan, rows_of, write_source
 
 START = datetime(2024, 12, 1, 2)
 
@@ -39,3 +40,11 @@ def test_a_night_as_of_each_hour(spark, night, hours, states, outcomes, ready):
     found = job_latest_state(spark, night, as_of=as_of).join(poll_deadline(spark, night, as_of=as_of), "job_id")
     assert rows_of(found.select("job_id", "state", "outcome")) == list(zip(["invoicing", "planning"], states, outcomes))
     assert load_gate(spark, night, as_of=as_of).first().ready == ready
+
+
+@pytest.mark.parametrize("job", [job_latest_state, load_gate, run_outcome, poll_deadline, job_retry_report])
+def test_states_are_found_without_reading_the_logs(spark, night, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = final_plan(job(session, night))
+    assert "status:string" in plan and "dbt_log" not in plan
