@@ -46,11 +46,10 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Of rows that agree in id and text, that whose other columns sort first as JSON stays.
     """
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
     rows = docs.select(
         F.struct(document_id(), text_checksum()).alias("document"),
         F.struct("*").alias("row"),
-        F.to_json(F.struct(*others)).alias("others"),
+        F.to_json(F.struct("*").dropFields("text")).alias("others"),
     )
     # The grouping and the join have one key, so the texts are shuffled once.
     single = rows.groupBy("document").agg(F.min_by("row", "others").alias("row"))

@@ -48,7 +48,7 @@ def train_toxicity(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.03,
     max_rows: int = MAX_ROWS,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
