@@ -92,11 +92,10 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
     def cut(documents: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in documents:
-            ids = encoder.get().ids(text).astype("<u4")
+        for doc_id, ids in encoder.get().encode(documents):
             ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
-                content = ids[start:end].tobytes()
+                content = ids[start:end].astype("<u4").tobytes()
                 yield doc_id, piece, start, end - start, zlib.crc32(content), content if with_ids else None
 
     def place(shard: pa.Table) -> pa.Table:
@@ -104,7 +103,7 @@ def pack_documents(
         sequences, offsets = zip(*best_fit(shard["length"].to_pylist(), capacity))
         return shard.append_column("sequence", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    pieces = saved(map_rows(docs.select(document_id(), whole_text()), cut, _PIECES), "pieces")
+    pieces = saved(map_rows(docs.select(document_id(), whole_text().cast("binary")), cut, _PIECES), "pieces")
     n_shards = pieces.count() // shard_pieces + 1
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "copy"), F.lit(n_shards))
     shards = _number_copies(pieces).withColumn("shard", shard).groupBy("shard")

@@ -61,7 +61,7 @@ def write_tokens(
 
     def write_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, documents in groupby(rows, itemgetter(0)):
-            encoded = ((doc_id, encoder.get().ids(text)) for _, doc_id, text in documents)
+            encoded = encoder.get().encode((doc_id, text) for _, doc_id, text in documents)
             entries = []
             with PendingFile(address) as file:
                 for number, (block, doc_ids, lengths) in enumerate(_blocks(encoded, block_ids)):
@@ -71,7 +71,7 @@ def write_tokens(
                 name = file.commit(f"{shard:06d}", ".planes").name
             yield from ((shard, name, *entry) for entry in entries)
 
-    texts = docs.select(document_id(), whole_text())
+    texts = docs.select(document_id(), whole_text().cast("binary"))
     shards = Ranges(texts, "doc_id", n_shards)
     ordered = (
         texts.select(shards.of(F.col("doc_id")).alias("shard"), "doc_id", "text")

@@ -1,18 +1,31 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-import re
+import string
 from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhall.llm.tasks import PerWorker, WordCache
+from tallyhall.llm.tasks import PerWorker
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_PROBE = "It's one  of the\n 12 345 best, ( isn't it )?\t \u00c6r\u00f8 e\u0301 \u0301x \u4e2d\u6587 a \n\nb  "
+KNOWN_BYTES = 48 << 20
+_BATCH_BYTES = 12 << 20
+_BATCH_TEXTS = 65_536
+_WORDS_AT_ONCE = 256
+_PROBE = "It's one  of the\n 12 345 best, ( isn't it )?\t Ærø é ́x.\n中 a; b: c! d? e... \n\nf  "
+
+# Tables by byte. In UTF-8, every white space sign begins with a byte up to 20 or with C2, E1, E2 or E3.
+_IS_GAP = bytes(byte in b" \n" for byte in range(256))
+_BEGINS_INK = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_IS_STOP = bytes(byte in b".,;:!?" for byte in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -28,12 +41,13 @@ def shared_encoder(spark: SparkSession, vocabulary: str, end_id: int) -> PerWork
 class Encoder:
     """Encodes whole texts, adding no special token but `end_id`. Special tokens' names in a text are plain text.
 
-    Most vocabularies never join tokens across the space before a word. Each distinct word is then encoded
-    once and looked up afterwards, which gives the same ids several times faster. A vocabulary that shows
-    other behaviour on a probe text gets every text in one piece.
+    Most vocabularies never join tokens across the gap before a word, or a word with the stop after it. Each
+    distinct word is then encoded once and looked up afterwards, which gives the same ids several times faster.
+    Up to `known_bytes` of words and ids are remembered. A vocabulary that shows other behaviour on a probe
+    text gets every text in one piece.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, known_bytes: int = KNOWN_BYTES):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
@@ -42,18 +56,70 @@ class Encoder:
         self._tokenizer.no_padding()
         self._type_code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._end = array(self._type_code, [end_id]).tobytes()
-        self._words = WordCache(lambda word: self._in_one_piece(" " + word))
-        is_wordwise = self._word_by_word(_PROBE) == self._in_one_piece(_PROBE)
+        self._known_bytes = known_bytes
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        probe = [_PROBE.encode()]
+        is_wordwise = self._word_by_word(probe) == self._in_one_piece(probe)
         self._encode = self._word_by_word if is_wordwise else self._in_one_piece
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of `text` and then the end id, as 16-bit numbers if the vocabulary allows, else 32-bit."""
-        return np.frombuffer(self._encode(text) + self._end, self._type_code)
+    def encode(self, texts: Iterable[tuple[Any, bytes]]) -> Iterator[tuple[Any, np.ndarray]]:
+        """For each key and UTF-8 text, the key and the ids: 16-bit numbers if the vocabulary allows, else 32-bit."""
+        for batch in _batches(texts):
+            keys, contents = zip(*batch)
+            for key, ids in zip(keys, self._encode(contents)):
+                yield key, np.frombuffer(ids + self._end, self._type_code)
+
+    def _in_one_piece(self, texts: Sequence[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        words, first_words = _split(texts)
+        # Numbered after the known words, these keep their numbers and new ones get the next.
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        n_known, distinct = len(self._known_words), numbered.dictionary
+        new_ids = [
+            pa.array(self._in_one_piece(distinct.slice(first, _WORDS_AT_ONCE).to_numpy(False)), pa.large_binary())
+            for first in range(n_known, len(distinct), _WORDS_AT_ONCE)
+        ]
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+
+        # Frequent words turn up early, so the newest are the ones least missed.
+        n_kept = len(distinct)
+        while n_kept and distinct[:n_kept].nbytes + ids[:n_kept].nbytes > self._known_bytes:
+            n_kept = n_kept * 3 // 4
+        self._known_words, self._known_ids = distinct[:n_kept], ids[:n_kept]
+
+        by_text = pa.LargeListArray.from_arrays(first_words, ids.take(numbered.indices[n_known:]))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
+def _batches(texts: Iterable[tuple[Any, bytes]]) -> Iterator[list[tuple[Any, bytes]]]:
+    batch, n_bytes = [], 0
+    for key, text in texts:
+        batch.append((key, text))
+        n_bytes += len(text)
+        if n_bytes >= _BATCH_BYTES or len(batch) == _BATCH_TEXTS:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
+
+
+def _split(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut into words, each with the gap before it, and the places at which the texts begin and end."""
+    content, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
 
-    def _in_one_piece(self, text: str) -> bytes:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array(self._type_code, encoded.ids).tobytes()
+    def marked(table: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(table), bool)
 
-    def _word_by_word(self, text: str) -> bytes:
-        words = iter(_SPACE_BEFORE_WORD.split(text))
-        return self._in_one_piece(next(words)) + b"".join(map(self._words.__getitem__, words))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = marked(_IS_GAP)[:-1] & marked(_BEGINS_INK)[1:]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= marked(_IS_LETTER)[:-1] & marked(_IS_STOP)[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+    return words, np.searchsorted(cuts, bounds)

@@ -24,19 +24,21 @@ TRICKY_SIGNS = "    \t\n\r\x1c\x85\xa0\u180e\u2003\u3000'stAΣİé\u0301\u0308´
 
 @cache
 def encoder(name):
-    return Encoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"), end_id=1)
+    return Encoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"), end_id=1, known_bytes=5_000)
 
 
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
-@given(st.text(TRICKY_SIGNS, max_size=30) | st.text())
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, text):
-    assert encoder(name).ids(text).tolist() == plain_ids(name, text, 1).tolist()
+@given(st.lists(st.text(TRICKY_SIGNS, max_size=30) | st.text("a. \n") | st.text()))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_texts(name, texts):
+    found = [(place, ids.tolist()) for place, ids in encoder(name).encode(enumerate(map(str.encode, texts)))]
+    assert found == [(place, plain_ids(name, text, 1).tolist()) for place, text in enumerate(texts)]
 
 
 def test_a_vocabulary_that_merges_across_spaces_gets_whole_texts():
     merging = Tokenizer(models.BPE({"f": 0, " ": 1, "t": 2, "f ": 3, "f t": 70_000}, [("f", " "), ("f ", "t")]))
-    assert Encoder(merging.to_str(), end_id=5).ids("f t").tolist() == [70_000, 5]
+    [(_, ids)] = Encoder(merging.to_str(), end_id=5).encode([(0, b"f t")])
+    assert ids.tolist() == [70_000, 5]
 
 
 def test_the_word_cache_stays_within_its_bound():
