@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tallyhall.monitoring.logs import CODE_FENCE
 from tallyhall.operators.keyed import last_per_key
-from tallyhall.operators.ordered import over_earlier_rows, running_sum
 from tallyhall.reporting_dates import CHECK_DAY
 from tallyhall.session import checkpoint, new_folder
 from tallyhall.sources.inputs import read_input
-from tallyhall.sources.tables import Table, store
+from tallyhall.sources.tables import store
+from tallyhall.sources.text_files import Export, publish_text
 
 REPORTED_PRODUCTS = ("account_model", "property")
 REMOVAL_MARK = r"_drp_[0-9]{4}(0[1-9]|1[0-2])\z"
-NAMES_PER_PAGE = 10_000
+# A line feed as it is written inside a JSON string.
+_LINE_END = r"\n"
 _FACTS = ("kind", "size_bytes", "last_read_at")
 
 
@@ -50,18 +51,15 @@ def due_for_removal(objects: DataFrame, run_date: date) -> DataFrame:
     return last_entries(due, ["object_name"], "drop_month", "data_product", *_FACTS)
 
 
-def fenced_pages(listing: DataFrame, names_per_page: int = NAMES_PER_PAGE) -> DataFrame:
-    """The listed names in order, as numbered pages whose `dump` is their text in a code fence."""
-    numbered = over_earlier_rows(listing.select("object_name"), [], ["object_name"], place=running_sum(F.lit(1)))
-    lines = numbered.select("place", F.concat("object_name", F.lit("\n")).alias("line"))
-    # An empty line makes sure of a first page, so that a run that finds nothing says so too.
-    blank = listing.sparkSession.range(1, numPartitions=1).selectExpr("id as place", "'' as line")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "")
-    return (
-        lines.unionByName(blank)
-        .groupBy(F.expr(f"place div {names_per_page} as page"))
-        .agg(F.format_string(f"{CODE_FENCE}\n%s{CODE_FENCE}", text).alias("dump"))
-    )
+def publish_fenced(listing: DataFrame, target: str) -> Export:
+    """Publish one JSON document whose `dump` holds the listed names in order, a line each, in a code fence.
+
+    The document is written in parts, as the CSV exports are, so no task gathers the names.
+    """
+    escaped = F.regexp_extract(F.to_json(F.array("object_name")), r'(?s)\["(.*)"]', 1)
+    names = checkpoint(listing.orderBy("object_name").select(escaped.alias("name")))
+    opening, closing = f'{{"dump": "{CODE_FENCE}{_LINE_END}', f'{CODE_FENCE}"}}'
+    return publish_text(names, target, ["dump"], _LINE_END, opening.encode(), closing.encode())
 
 
 def unused_objects_report(
@@ -77,6 +75,5 @@ def waste_dry_run(
 ) -> DataFrame:
     """List the objects marked for removal whose month has come, and write the listing as JSON."""
     due = checkpoint(due_for_removal(read_input(spark, source, "db_objects"), run_date))
-    report = Table(spark, f"{target or new_folder(spark, 'waste')}/reports/waste", file_format="json")
-    report.replace(fenced_pages(due))
+    publish_fenced(due, f"{target or new_folder(spark, 'waste')}/reports/waste")
     return due

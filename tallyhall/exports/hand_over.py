@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhall.plans.steps import Run
-from tallyhall.sources.csv_files import Export, publish_csv
+from tallyhall.sources.csv_files import publish_csv
+from tallyhall.sources.text_files import Export
 
 # The tool first takes the file, then adds its keys to a hierarchy, and then reads its values into a module.
 HAND_OVER_STEPS = ("file", "hierarchy_import", "module_import")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.csv_text import RECORD_END, csv_header, csv_record
-from tallyhall.operators.ordered import over_earlier_rows, running_sum
+from tallyhall.operators.ordered import distinct_in_blocks, over_earlier_rows, running_sum
 from tallyhall.operators.unions import union_all
 from tallyhall.session import checkpoint, new_folder, side_by_side
 from tallyhall.sources.chunk_files import join_adjacent, write_chunks
@@ -15,7 +15,7 @@ from tallyhall.sources.csv_files import publish_records
 from tallyhall.sources.inputs import read_input
 
 CHUNK_BYTES = 40_000_000
-SMALL_CHUNK_BYTES = 40_000
+REHEARSAL_CHUNK_BYTES = 40_000
 EXTRACT_COLUMNS = (
     "line_id",
     "period_name",
@@ -43,10 +43,11 @@ def with_byte_offsets(records: DataFrame, header: bytes) -> DataFrame:
 
 def csv_lines(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Encode every ledger line as a CSV record, and publish the records in order with a manifest."""
-    lines = read_input(spark, source, "ledger_lines").select(*EXTRACT_COLUMNS).distinct()
-    records = checkpoint(encoded_lines(lines, EXTRACT_COLUMNS))
+    lines = read_input(spark, source, "ledger_lines").select(*EXTRACT_COLUMNS)
+    in_order = distinct_in_blocks(lines, "line_id").sortWithinPartitions("line_id")
+    records = checkpoint(encoded_lines(in_order, EXTRACT_COLUMNS))
     folder = f"{target or new_folder(spark, 'ledger_extract')}/exports/ledger_lines"
-    publish_records(records.orderBy("line_id").select("line"), EXTRACT_COLUMNS, folder)
+    publish_records(records.select("line"), EXTRACT_COLUMNS, folder)
     return records
 
 
@@ -67,7 +68,7 @@ def upload_chunks(
     source: str,
     *,
     target: str | None = None,
-    chunk_sizes: Sequence[int] = (CHUNK_BYTES, SMALL_CHUNK_BYTES),
+    chunk_sizes: Sequence[int] = (CHUNK_BYTES,),
 ) -> DataFrame:
     """Cut the ordered upload into chunks of each size, and write them with checksums and a manifest."""
     header = csv_header(UPLOAD_COLUMNS)
@@ -82,3 +83,8 @@ def upload_chunks(
         return chunks.select(F.lit(size).cast("bigint").alias("chunk_bytes"), "*")
 
     return union_all(side_by_side(spark, {str(size): partial(cut, size) for size in chunk_sizes}).values())
+
+
+def upload_rehearsal(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+    """Cut the upload at the usual size and into tiny chunks too, to try out a many-chunk upload on a small ledger."""
+    return upload_chunks(spark, source, target=target, chunk_sizes=(CHUNK_BYTES, REHEARSAL_CHUNK_BYTES))

@@ -6,6 +6,7 @@ scanned by itself, and what the earlier blocks add up to is carried in through a
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
 from tallyhall.session import shuffle_partitions
+from tallyhall.sources.literals import constant
 
 BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 65_536
@@ -60,16 +62,18 @@ def _scan(
     direction: Callable[[str], Column],
     aggregates: dict[str, Running],
 ) -> DataFrame:
-    cuts = sample_cuts(rows, [*key, *order])
-    blocked = in_blocks(rows.distinct(), [*key, *order], cuts)
+    if not key and [kind for _, kind in rows.select(*order).dtypes] == ["bigint"]:
+        blocked = cut_rows = distinct_in_blocks(rows, order[0])
+    else:
+        cuts = sample_cuts(rows, [*key, *order])
+        blocked = cut_rows = in_blocks(rows.distinct(), [*key, *order], cuts)
+        if key:
+            # Only a key that holds a cut goes on in another block, so MAX_BLOCKS bounds both broadcasts.
+            cut_keys = F.broadcast(cuts.select(F.inline("cuts")).select(*key))
+            cut_rows = lookup(blocked, cut_keys, key, "left_semi", match_nulls=True)
+
     block_key = [*key, "_block"]
     before = (Window.unboundedPreceding, -1)
-
-    # Only a key that holds a cut goes on in another block, so MAX_BLOCKS bounds both broadcasts.
-    cut_rows = blocked
-    if key:
-        cut_keys = F.broadcast(cuts.select(F.inline("cuts")).select(*key))
-        cut_rows = lookup(blocked, cut_keys, key, "left_semi", match_nulls=True)
     totals = cut_rows.groupBy(*block_key).agg(
         *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
     )
@@ -89,6 +93,24 @@ def _scan(
     )
 
 
+def distinct_in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
+    """The distinct `rows` in one partition per `_block`, the blocks rising with the id, after a single shuffle.
+
+    Copies meet in their block and are dropped there. An id so common that it spans several quantiles would
+    swamp its block, so its copies alone are dropped beforehand, in the tasks that read them.
+    """
+    n_blocks, number = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS), F.col(id_column).cast("double")
+    n_quantiles = n_blocks * BLOCKS_PER_PARTITION
+    shares = F.expr(f"array({', '.join(f'{place / n_quantiles}D' for place in range(n_quantiles))})")
+    quantiles = rows.select(F.percentile_approx(number, shares, 4 * n_quantiles)).first()[0] or []
+    common = {one for one, other in pairwise(quantiles) if one == other}
+    if common:
+        is_common = number.isin(*common).eqNullSafe(True)
+        rows = rows.where(~is_common).union(rows.where(is_common).distinct())
+    cuts = constant(quantiles[BLOCKS_PER_PARTITION::BLOCKS_PER_PARTITION], "array<double>")
+    return rows.withColumn("_block", n_up_to(cuts, n_blocks, number)).repartitionById(n_blocks, "_block").distinct()
+
+
 def sample_cuts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row, whose sorted list `cuts` holds fewer than MAX_BLOCKS values of `columns`.
 
@@ -101,14 +123,18 @@ def sample_cuts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, columns: Sequence[str], cuts: DataFrame) -> DataFrame:
-    """Add each row's `_block`: the number of cuts up to its values of `columns`, found by binary search."""
+    """Add each row's `_block`: the number of cuts up to its values of `columns`."""
+    block = n_up_to(F.col("_cuts"), _max_cuts(rows), _position(columns))
+    return rows.withColumn("_cuts", cuts.scalar()).withColumn("_block", block).drop("_cuts")
+
+
+def n_up_to(cuts: Column, max_cuts: int, value: Column) -> Column:
+    """How many of at most `max_cuts` sorted `cuts` do not exceed `value`, by binary search. For null, none."""
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at("_cuts", found + step) <= _position(columns), found + step).otherwise(found)
+        return F.when(F.try_element_at(cuts, found + step) <= value, found + step).otherwise(found)
 
-    steps = [1 << bit for bit in reversed(range(_max_cuts(rows).bit_length()))]
-    searched = F.aggregate(F.lit(steps), F.lit(0), advance)
-    return rows.withColumn("_cuts", cuts.scalar()).withColumn("_block", searched).drop("_cuts")
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(max_cuts.bit_length()))]), F.lit(0), advance)
 
 
 def _max_cuts(rows: DataFrame) -> int:

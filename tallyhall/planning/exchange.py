@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.session import checkpoint_and_measure, new_folder
-from tallyhall.sources.csv_files import MALFORMED, Export, publish_csv, read_export
+from tallyhall.sources.csv_files import MALFORMED, publish_csv, read_export
 from tallyhall.sources.inputs import SCHEMAS, read_input
 from tallyhall.sources.tables import store
+from tallyhall.sources.text_files import Export
 
 
 def receive_plan_rows(spark: SparkSession, export: Export, target: str) -> DataFrame:

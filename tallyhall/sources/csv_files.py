@@ -1,45 +1,20 @@
 """Writing and reading CSV exports in the planning tool's dialect.
 
 An export is a header file followed by files of records. Joined in the order of its manifest, they
-are one CSV file. Each publication goes to a new folder and becomes current when its manifest is
-added, so a stopped run leaves the previous export in place.
+are one CSV file.
 """
 
-import logging
-import uuid
 from collections import Counter
 from collections.abc import Sequence
-from typing import TypedDict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.functions.csv_text import RECORD_END, csv_header, csv_record
+from tallyhall.session import checkpoint
 from tallyhall.sources.folders import Folder
-
-log = logging.getLogger(__name__)
+from tallyhall.sources.text_files import Export, publish_text
 
 MALFORMED = "malformed_record"
-_HEADER_FILE = "header.csv"
-_MAX_FILES = 1_000_000
-
-
-class ExportFile(TypedDict):
-    """One file of an export."""
-
-    name: str
-    n_rows: int
-    n_bytes: int
-
-
-class Export(TypedDict):
-    """The manifest of a published export. `n_rows` leaves out the header, `n_bytes` includes it."""
-
-    location: str
-    columns: list[str]
-    n_rows: int
-    n_bytes: int
-    files: list[ExportFile]
 
 
 def publish_csv(
@@ -53,58 +28,12 @@ def publish_csv(
     if order_by:
         records = records.orderBy(*order_by)
     header = [name.upper() for name in rows.columns] if upper_case_header else rows.columns
-    return publish_records(records.select("_record"), header, target)
+    return publish_records(checkpoint(records.select("_record")), header, target)
 
 
 def publish_records(records: DataFrame, columns: Sequence[str], target: str) -> Export:
-    """Publish a single column of encoded records, in their present order, under a header of `columns`."""
-    folder = Folder(records.sparkSession, target)
-    last = folder.last_name("manifests/*.json")
-    version = int(last.removesuffix(".json")) + 1 if last else 1
-    name = f"files/{version:010d}-{uuid.uuid4().hex}"
-
-    rows_by_task = _write_and_count(records, f"{folder.path}/{name}")
-    header = csv_header(columns)
-    folder.add_file(f"{name}/{_HEADER_FILE}", header)
-    files = [ExportFile(name=_HEADER_FILE, n_rows=0, n_bytes=len(header))] + [
-        ExportFile(name=file, n_rows=rows_by_task[int(file.split("-")[1])], n_bytes=size)
-        for file, size in sorted(folder.sizes(f"{name}/part-*").items(), key=lambda entry: len(entry[0]))
-        if size
-    ]
-    export = Export(
-        location=f"{folder.path}/{name}",
-        columns=list(columns),
-        n_rows=sum(file["n_rows"] for file in files),
-        n_bytes=sum(file["n_bytes"] for file in files),
-        files=files,
-    )
-    folder.add_json(f"manifests/{version:010d}.json", export)
-    log.info("Published %d rows at %s.", export["n_rows"], export["location"])
-    return export
-
-
-def _write_and_count(records: DataFrame, path: str) -> dict[int, int]:
-    """Write one file per task, counting each task's records as they pass.
-
-    An observation cannot group, so the counts are kept in a frequent-items sketch. It is exact
-    because it has room for every task.
-    """
-    observation = Observation()
-    counts = F.expr(f"approx_top_k(_task, {_MAX_FILES}, {_MAX_FILES})").alias("counts")
-    # As a generator, the number is taken in the writing task even for rows that are constants of the plan.
-    numbered = records.withColumn("_task", F.explode(F.array(F.spark_partition_id())))
-    observed = numbered.observe(observation, counts).drop("_task")
-    observed.write.option("maxRecordsPerFile", 0).text(path, "none", RECORD_END)
-    return dict(map(tuple, observation.get["counts"]))
-
-
-def current_export(spark: SparkSession, target: str) -> Export:
-    """The manifest of the export that was last published to `target`."""
-    folder = Folder(spark, target)
-    last = folder.last_name("manifests/*.json")
-    if last is None:
-        raise FileNotFoundError(f"No export has been published at {target}.")
-    return folder.read_json(f"manifests/{last}")
+    """Publish a checkpointed column of encoded records, in their present order, under a header of `columns`."""
+    return publish_text(records, target, columns, RECORD_END, csv_header(columns))
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, header: bool = True) -> DataFrame:
@@ -116,6 +45,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, header: boo
     reader = spark.read.schema(f"{schema}, {MALFORMED} string").options(
         header=header,
         enforceSchema=False,
+        recursiveFileLookup=True,
         multiLine=True,
         lineSep=RECORD_END,
         escape='"',

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,12 +27,19 @@ class Folder:
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The bytes of each entry that matches the glob `pattern`, by name and in name order."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._matches(pattern)}
+        entries = self._files.globStatus(self._at(pattern)) or []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches the glob `pattern`, if any does."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def last_number(self, series: str) -> int:
+        """The last number in a series of `numbered` files that counts from 1 without gaps; 0 if it has none.
+
+        The series is searched by doubling and halving rather than listed, so its length hardly matters.
+        """
+        missing = 1
+        while self.holds(numbered(series, missing)):
+            missing *= 2
+        unknown = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(unknown, True, key=lambda number: not self.holds(numbered(series, number)))
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
@@ -64,8 +72,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []
+
+def numbered(series: str, number: int) -> str:
+    """The name of a JSON file in the subfolder `series`."""
+    return f"{series}/{number:010d}.json"
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

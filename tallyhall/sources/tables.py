@@ -6,10 +6,12 @@ job leaves the previous version readable. A table has one writer at a time.
 """
 
 import hashlib
+import heapq
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -19,16 +21,19 @@ from pyspark.sql.types import StructType
 
 from tallyhall.operators.joins import lookup
 from tallyhall.session import checkpoint, new_folder
-from tallyhall.sources.folders import Folder
+from tallyhall.sources.folders import Folder, numbered
 
 IDS_PER_RANGE = 1 << 20
-MAX_ID_RANGES = 1024
+# Larger ids are not sequence numbers. They share a fixed number of partitions rather than get one each.
+MAX_SEQUENCE_ID = 1 << 40
+SCATTERED_ID_PARTITIONS = 256
 # A working day of ten-minute appends.
 FOLDERS_TO_COMPACT = 96
 
 _PARTITION_COLUMN = "part_label"
 _EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _MAX_LABEL_LENGTH = 80
+_MAX_ID_FILTERS = 32
 
 # Notes are given as they are, or as a function of the rows that were just written.
 Notes = Mapping[str, Any] | Callable[[DataFrame], Mapping[str, Any]] | None
@@ -58,6 +63,9 @@ class Table:
 
     A write first regroups its rows by label, so that a small partition gets one file and a large one
     many tasks. Turn `regroup` off to spare that shuffle where a task meets only a few labels anyway.
+
+    `check` is given the whole table as a write would leave it, after the rows are written and before anyone
+    can see them. If it raises an error, the previous version stays current.
     """
 
     def __init__(
@@ -67,25 +75,25 @@ class Table:
         partition_by: Column | None = None,
         *,
         regroup: bool = True,
-        file_format: str = "parquet",
+        check: Callable[[DataFrame], Any] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._label = F.lit("all") if partition_by is None else _label_column(partition_by)
         self._regroup = regroup and partition_by is not None
-        self._format = file_format
+        self._check = check
 
     def manifest(self) -> Manifest:
         """The current version; number 0 if nothing has been published yet."""
-        name = self.folder.last_name("versions/*.json")
-        if name is None:
+        version = self.folder.last_number("versions")
+        if not version:
             return Manifest()
-        stored = self.folder.read_json(f"versions/{name}")
+        stored = self.folder.read_json(numbered("versions", version))
         return Manifest(**{**stored, "parts": [Part(*part) for part in stored["parts"]]})
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self.folder.last_name("versions/*.json") is not None
+        return self.folder.holds(numbered("versions", 1))
 
     def partitions(self) -> set[str]:
         """The labels of the partitions that hold rows."""
@@ -106,10 +114,8 @@ class Table:
     def rows_sharing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that have the key of one of `rows`, within the partitions those belong to."""
         if dict(rows.dtypes)[key[0]] == "bigint":
-            # Ids rise with time, so their range lets Parquet skip all but the recent files.
-            ids = F.col(key[0])
-            labels, low, high = rows.select(F.collect_set(self._label), F.min(ids), F.max(ids)).first()
-            stored = self.read(labels).where(ids.between(low, high) | ids.isNull())
+            touched = rows.groupBy(self._label).agg(F.min(key[0]), F.max(key[0])).collect()
+            stored = self.read([label for label, *_ in touched]).where(_in_spans(key[0], touched))
         else:
             stored = self.read(self.partitions_of(rows))
         return lookup(stored, rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
@@ -144,8 +150,10 @@ class Table:
         if partitions is None:
             partitions = [part.partition for part in added]
         dropped = set(_within(current.parts, partitions))
+        parts = [part for part in current.parts if part not in dropped] + added
+        if self._check:
+            self._check(self._scan(parts, schema))
         if added or dropped or notes or not current.version:
-            parts = [part for part in current.parts if part not in dropped] + added
             self._publish(Manifest(current.version + 1, schema, parts, {**current.notes, **(notes or {})}))
 
     def merge(
@@ -154,19 +162,21 @@ class Table:
         key: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Notes = None,
+        emptying: Collection[str] = (),
     ) -> None:
         """Put `combine(stored, changes)` in place of the stored rows that share a key with `changes`.
 
         Only the partitions that `changes` belong to are rewritten, so a key must keep its partition.
+        The stored rows of the partitions in `emptying` are dropped in the same step.
         """
         if not self.exists():
             self.append(changes, notes)
             return
         changes = checkpoint(changes)
         touched = self.partitions_of(changes)
-        stored, keys = self.read(touched), changes.select(*key).distinct()
+        stored, keys = self.read(touched.difference(emptying)), changes.select(*key).distinct()
         met, others = (lookup(stored, keys, key, how, match_nulls=True) for how in ("left_semi", "left_anti"))
-        self.replace_partitions(others.unionByName(combine(met, changes)), touched, notes)
+        self.replace_partitions(others.unionByName(combine(met, changes)), touched.union(emptying), notes)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: Notes = None) -> None:
         """Put `changes` in place of the stored rows with their keys."""
@@ -194,14 +204,14 @@ class Table:
         return [f"{self.folder.path}/data/{name}" for name in self.folder.sizes("data/*") if name not in used]
 
     def _publish(self, manifest: Manifest) -> None:
-        self.folder.add_json(f"versions/{manifest.version:010d}.json", vars(manifest))
+        self.folder.add_json(numbered("versions", manifest.version), vars(manifest))
 
     def _write(self, rows: DataFrame, version: int) -> list[Part]:
         folder = f"data/{version:010d}-{uuid.uuid4().hex}"
         labelled = rows.withColumn(_PARTITION_COLUMN, self._label)
         if self._regroup:
             labelled = labelled.hint("rebalance", _PARTITION_COLUMN)
-        labelled.write.save(f"{self.folder.path}/{folder}", self._format, partitionBy=_PARTITION_COLUMN)
+        labelled.write.parquet(f"{self.folder.path}/{folder}", partitionBy=_PARTITION_COLUMN)
         labels = {name: unquote(name.partition("=")[2]) for name in self.folder.sizes(f"{folder}/*=*")}
         return [
             Part(f"{folder}/{name}", "" if label == _EMPTY_LABEL else label, version) for name, label in labels.items()
@@ -209,7 +219,7 @@ class Table:
 
     def _scan(self, parts: Sequence[Part], schema: dict[str, Any]) -> DataFrame:
         paths = [f"{self.folder.path}/{part.folder}" for part in parts]
-        return self.spark.read.load(paths, self._format, StructType.fromJson(schema))
+        return self.spark.read.load(paths, "parquet", StructType.fromJson(schema))
 
 
 def _label_column(value: Column) -> Column:
@@ -243,4 +253,26 @@ def table_of_runs(spark: SparkSession, path: str, stamp: str = "run_id") -> Tabl
 
 def id_range(column: str) -> Column:
     """A partition label that keeps neighbouring ids together, since new rows mostly have recent ids."""
-    return F.expr(f"pmod({column} div {IDS_PER_RANGE}, {MAX_ID_RANGES})")
+    number = F.expr(f"{column} div {IDS_PER_RANGE}")
+    scattered = F.concat(F.lit("scattered"), F.pmod(F.xxhash64(number), F.lit(SCATTERED_ID_PARTITIONS)).cast("string"))
+    return F.when(F.col(column).between(0, MAX_SEQUENCE_ID), number.cast("string")).otherwise(scattered)
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of stored `rows` that have an id in the only column of `ids`, skipping files far from any."""
+    (column,) = ids.columns
+    touched = ids.groupBy(id_range(column)).agg(F.min(column), F.max(column)).collect()
+    return lookup(rows.where(_in_spans(column, touched)), ids, [column], "left_semi")
+
+
+def _in_spans(column: str, touched: Sequence[tuple]) -> Column:
+    """True for null and at least for the ids within the spans that `touched` gives as label, least and greatest.
+
+    Ids rise with time, so this lets Parquet skip most files. Too many spans are joined across their least gaps.
+    """
+    spans = sorted((low, high) for _, low, high in touched if low is not None)
+    reaches = list(accumulate((high for _, high in spans), max))
+    widest_gaps = heapq.nlargest(_MAX_ID_FILTERS, range(1, len(spans)), lambda at: spans[at][0] - reaches[at - 1])
+    cuts = sorted({0, *widest_gaps, len(spans)})
+    within = (f"`{column}` between {spans[first][0]} and {reaches[end - 1]}" for first, end in pairwise(cuts))
+    return F.expr(" or ".join([*within, f"`{column}` is null"]))

@@ -4,19 +4,23 @@ import csv
 import hashlib
 import io
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhall.exports.line_files import EXTRACT_COLUMNS, UPLOAD_COLUMNS, csv_lines, upload_chunk_plan, upload_chunks
 from tallyhall.planning.exchange import csv_round_trip, receive_plan_rows
+from tallyhall.session import checkpoint
 from tallyhall.sources.chunk_files import write_chunks
-from tallyhall.sources.csv_files import current_export, publish_csv, publish_records, read_csv, read_export
+from tallyhall.sources.csv_files import publish_csv, publish_records, read_csv, read_export
 from tallyhall.sources.inputs import read_input
-from tests.support import ask, assert_same_rows, files_under, frame, rows_of, stopping_at, stored
+from tallyhall.sources.text_files import current_export
+from tests.support import ask, assert_same_rows, files_under, final_plan, frame, rows_of, stopping_at, stored
 
 
 def written_by_python(header, rows) -> bytes:
@@ -138,6 +142,15 @@ def test_the_chunk_plan_locates_records_that_span_chunks(spark, awkward):
         assert (first_chunk, last_chunk) == (offset // 16, (offset + n_bytes - 1) // 16)
 
 
+def test_the_ordered_exports_shuffle_the_ledger_once(spark, sample):
+    with patch("tallyhall.exports.line_files.checkpoint", wraps=checkpoint) as saving:
+        csv_lines(spark, sample)
+    assert final_plan(saving.call_args.args[0]).count("Exchange ") == 1
+    # The other exchanges of the chunk plan carry one total per block.
+    exchanges = re.findall(r"- (?:Exchange (\w+)|FileScan)", final_plan(upload_chunk_plan(spark, sample)))
+    assert sorted(exchanges) == ["", "SinglePartition", "shufflepartitionidpassthrough"]
+
+
 def test_a_restart_writes_only_missing_chunks(spark, target):
     def pieces(content: bytes):
         return frame(spark, [(0, content)], "byte_offset bigint, content binary")

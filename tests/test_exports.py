@@ -10,8 +10,8 @@ from tallyhall.exports.dimensions import DIMENSIONS, hierarchy_export_run
 from tallyhall.exports.imports import planning_import_upsert
 from tallyhall.exports.period_balances import ledger_period_balance, read_period_balances
 from tallyhall.exports.sizes import extract_row_count
-from tallyhall.sources.csv_files import current_export
 from tallyhall.sources.tables import Table
+from tallyhall.sources.text_files import current_export
 from tests.support import (
     assert_same_rows,
     files_under,

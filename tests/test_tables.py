@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.session import shared_folder, side_by_side
-from tallyhall.sources.folders import Folder
+from tallyhall.sources.folders import Folder, numbered
 from tallyhall.sources.raw_zone import Delivery, RawTable
-from tallyhall.sources.tables import Table
-from tests.support import assert_same_rows, frame, stopping_at
+from tallyhall.sources.tables import Table, id_range
+from tests.support import assert_same_rows, final_plan, frame, stopping_at
 
 SCHEMA = "id int, shelf string, value string"
 ROWS = [(1, "a", "one"), (2, "b:+/%", "two"), (3, None, "three"), (None, "007", "none")]
@@ -88,6 +88,24 @@ def test_control_files_are_never_replaced(spark, target):
     assert folder.read_json("marker.json") == 1
 
 
+def test_the_last_of_a_series_is_found_at_any_length(spark, target):
+    folder = Folder(spark, target)
+    for number in range(20):
+        assert folder.last_number("versions") == number
+        folder.add_json(numbered("versions", number + 1), {})
+
+
+def test_one_old_id_does_not_widen_what_is_read_for_new_ones(spark, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    table, new_id = Table(session, target, id_range("id")), 2**30 + 5
+    table.replace(frame(session, zip([5, 2**25, 2**31 + 5, new_id]), "id bigint"))
+    sharing = table.rows_sharing(frame(session, zip([5, new_id]), "id bigint"), ["id"])
+    assert len(table.partitions()) == 4 and len(sharing.inputFiles()) == 2
+    assert f"GreaterThanOrEqual(id,{new_id})" in final_plan(sharing)
+    assert_same_rows(sharing, zip([5, new_id]))
+
+
 def test_a_raw_run_replaces_only_itself_and_the_latest_goes_by_time(spark, target):
     raw, schema = RawTable(spark, target, "feed"), "id int, run_id string, landed_at timestamp_ntz"
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 2, 0, 0, 0, 5)
