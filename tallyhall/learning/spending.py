@@ -2,11 +2,13 @@
 
 A single cost centre's months are too noisy to show a season, and one large voucher can dwarf a year.
 So season and growth are learnt from all cost centres together, with outliers damped, and each cost
-centre contributes only its level: the median of its recent months, relative to that common pattern.
+centre contributes only its level: the median of its months relative to that common pattern. Every month
+of the history counts, with a weight that halves as it ages.
 """
 
+import math
 from datetime import date
-from statistics import geometric_mean, median
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,16 @@ from tallyhall.ledger.lines import each_line_once
 from tallyhall.reporting_dates import TRAINING_CUTOFF
 from tallyhall.session import checkpoint, new_folder
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.literals import constant
 from tallyhall.sources.tables import store
 
 MODEL = "spend_forecast"
 FORECAST_MONTHS = 6
-PATTERN_MONTHS = 60
-LEVEL_MONTHS = 24
+HALF_LIFE_MONTHS = 18.0
 # For the common pattern, no month counts as more than this many of its cost centre's average months.
 DAMPING = 2.0
+# Keeps the forecast finite where a mistyped year would be grown over centuries.
+_MAX_LOG_FACTOR = 100.0
 
 
 def monthly_spend(lines: DataFrame, first_month: date) -> DataFrame:
@@ -39,29 +43,42 @@ def monthly_spend(lines: DataFrame, first_month: date) -> DataFrame:
     )
 
 
-def forecast_spend(history: DataFrame) -> DataFrame:
+def forecast_spend(history: DataFrame, half_life_months: float = HALF_LIFE_MONTHS) -> DataFrame:
     """From the spend of the months before 0: each cost centre's `forecast` and `last_year_spend` from then on."""
-    recent = F.when(F.col("month") >= -PATTERN_MONTHS, F.struct("month", "spend"))
-    series = history.groupBy("cost_centre").agg(F.map_from_entries(F.collect_list(recent)).alias("spend_in"))
+    spend_in = F.map_from_entries(F.collect_list(F.struct("month", "spend")))
+    series = history.groupBy("cost_centre").agg(spend_in.alias("spend_in"))
     pattern = _common_pattern(series)
+    weights = _recency_weights(list(pattern), half_life_months)
+    months = [{"month": month, "factor": pattern[month], "weight": weight} for month, weight in zip(pattern, weights)]
 
-    levels = [f"coalesce(double(spend_in[{month}]), 0) / {pattern[month]}" for month in sorted(pattern)[-LEVEL_MONTHS:]]
-    middle = "(levels[size(levels) div 2] + levels[(size(levels) - 1) div 2]) / 2"
+    levels = """sort_array(transform(months, m ->
+        struct(coalesce(double(spend_in[m.month]), 0) / m.factor as level, m.weight as weight)))"""
+    weighted_median = f"""aggregate({levels}, struct(0D as level, 0D as weight), (below, next) ->
+        if(below.weight < 0.5, struct(next.level as level, below.weight + next.weight as weight), below)).level"""
     return (
-        series.withColumn("levels", F.expr(f"sort_array(array({', '.join(levels) or '0D'}))"))
-        .select("*", F.posexplode(F.lit(_continue_pattern(pattern))).alias("month", "factor"))
+        series.withColumn("months", constant(months, "array<struct<month int, factor double, weight double>>"))
+        .withColumn("level", F.expr(weighted_median))
+        .select("*", F.posexplode(F.lit(_continue_pattern(pattern, half_life_months))).alias("month", "factor"))
         .select(
             "cost_centre",
             "month",
             or_zero(F.expr("spend_in[month - 12]")).alias("last_year_spend"),
-            (F.expr(middle) * F.col("factor")).alias("forecast"),
+            F.expr("level * factor as forecast"),
         )
     )
 
 
+def _recency_weights(months: list[int], half_life_months: float) -> list[float]:
+    """A weight for each month. They add up to 1."""
+    newest = max(months, default=0)
+    weights = [0.5 ** ((newest - month) / half_life_months) for month in months]
+    all_weight = math.fsum(weights)
+    return [weight / all_weight for weight in weights]
+
+
 def _common_pattern(series: DataFrame) -> dict[int, float]:
     """How heavy each month with spending was, each cost centre measured against its own average month."""
-    n_months = series.selectExpr("-min(array_min(map_keys(spend_in)))").scalar()
+    n_months = series.select(F.explode(F.map_keys("spend_in"))).distinct().select(F.count("*")).scalar()
     average = F.expr("aggregate(map_values(spend_in), 0D, (sum, spend) -> sum + abs(spend))") / n_months
     weights = (
         series.select(average.alias("average"), F.explode("spend_in").alias("month", "spend"))
@@ -69,30 +86,36 @@ def _common_pattern(series: DataFrame) -> dict[int, float]:
         .groupBy("month")
         .agg(F.sum(F.least(F.col("spend") / F.col("average"), F.lit(DAMPING))))
     )
-    return dict(map(tuple, weights.collect()))
+    return dict(sorted(weights.collect()))
 
 
-def _continue_pattern(pattern: dict[int, float]) -> list[float]:
-    """The weights of the months to forecast: those of the same month in earlier years, grown to date."""
+def _continue_pattern(pattern: dict[int, float], half_life_months: float) -> list[float]:
+    """How heavy the months to forecast will be: as the same month in earlier years, grown to date."""
     growth = median([pattern[month] / pattern[month - 12] for month in pattern if month - 12 in pattern] or [1.0])
-    usual = median(pattern.values() or [1.0])
-    return [
-        geometric_mean(
-            [weight * growth ** ((ahead - month) // 12) for month, weight in pattern.items() if month % 12 == ahead]
-            or [usual]
-        )
-        for ahead in range(FORECAST_MONTHS)
-    ]
+
+    def factor(ahead: int) -> float:
+        months = [month for month in pattern if month % 12 == ahead]
+        if not months:
+            return median(pattern.values() or [1.0])
+        grown = [math.log(pattern[month]) + math.log(growth) * ((ahead - month) // 12) for month in months]
+        return math.exp(min(fmean(grown, _recency_weights(months, half_life_months)), _MAX_LOG_FACTOR))
+
+    return [factor(ahead) for ahead in range(FORECAST_MONTHS)]
 
 
 def spend_forecast(
-    spark: SparkSession, source: str, *, target: str | None = None, first_month: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    first_month: date = TRAINING_CUTOFF,
+    half_life_months: float = HALF_LIFE_MONTHS,
 ) -> DataFrame:
     """Forecast each cost centre's cash spending for the half year from `first_month`, as a start for planners."""
     target = target or new_folder(spark, MODEL)
     spend = checkpoint(monthly_spend(read_input(spark, source, "ledger_lines"), first_month))
     month_start = F.add_months(F.lit(first_month.replace(day=1)), "month").alias("month_start")
-    predicted = forecast_spend(spend.where("month < 0"))
+    predicted = forecast_spend(spend.where("month < 0"), half_life_months)
     forecast = store(
         predicted.select("cost_centre", month_start, "last_year_spend", "forecast"), target, "marts/spend_forecast"
     )

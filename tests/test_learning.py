@@ -102,6 +102,24 @@ def test_the_forecast_beats_last_years_spend(spark, sample, target):
     assert stored(spark, target, "models/spend_forecast/quality").first().absolute_error == pytest.approx(error)
 
 
+def test_all_of_a_seven_year_history_counts(spark, tmp_path, target):
+    dice = random.Random(2)
+    cells = [(centre, year, month) for year in range(2017, 2025) for month in range(1, 13) for centre in range(1, 21)]
+    lines = [
+        {
+            **{"line_id": number, "ledger": "cash", "is_voucher": 1, "account": "4", "cost_centre": str(centre)},
+            "ledger_date": date(year, month, 1),
+            "net": round(1000 * centre * (6 + month) * 1.05 ** (year - 2017) * dice.lognormvariate(0, 0.3)),
+        }
+        for number, (centre, year, month) in enumerate(cells)
+    ]
+    forecast = rows_of(spend_forecast(spark, write_source(tmp_path / "all", ledger_lines=lines), target=target))
+    errors = stored(spark, target, "models/spend_forecast/quality").first()
+    assert errors.absolute_error < 0.85 * errors.absolute_error_of_last_year
+    without_first_year = rows_of(spend_forecast(spark, write_source(tmp_path / "later", ledger_lines=lines[240:])))
+    assert all(abs(one[-1] - other[-1]) > 0.01 for one, other in zip(forecast, without_first_year, strict=True))
+
+
 def test_the_forecast_sees_no_later_lines(spark, awkward, tmp_path):
     earlier = [line for line in awkward_tables(seed=1)["ledger_lines"] if (line["ledger_date"] or JULY) < JULY]
     forecast = spend_forecast(spark, awkward).collect()
