@@ -10,7 +10,7 @@ records as (
 areas as (
     select id,
         doc ->> 'building' as building,
-        try_cast(doc ->> 'm2' as decimal(28,2)) as m2
+        try_cast(doc ->> 'm2' as decimal(38,2)) as m2
     from records where feed = 'area'
 ),
 staff as (
@@ -18,7 +18,7 @@ staff as (
         doc ->> 'unit' as unit,
         doc ->> 'building' as building,
         doc ->> 'period' as period,
-        try_cast(doc ->> 'fte' as decimal(28,2)) as fte
+        try_cast(doc ->> 'fte' as decimal(38,2)) as fte
     from records where feed = 'staff'
 ),
 units as (

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.json_text import whole_object
+from tallyhall.functions.json_text import exact_decimal, whole_object
+from tallyhall.functions.money import TOTAL
 from tallyhall.functions.times import iso_date
 from tallyhall.operators.keyed import last_per_key
 from tallyhall.sources.raw_zone import latest_run
@@ -11,17 +12,20 @@ from tallyhall.sources.raw_zone import latest_run
 ADDRESS = ("street", "house", "postcode")
 
 
-def _text(value: Column) -> Column:
-    return value
+def _text(field: str) -> Column:
+    return F.col(field)
 
 
-def _number(value: Column) -> Column:
-    """Rounded half up to two decimals, and narrow enough that sums of it cannot overflow."""
-    return value.try_cast("decimal(28,2)")
+def _number(field: str) -> Column:
+    return exact_decimal(F.col("payload"), field, F.col(field), TOTAL)
 
 
-def _address(value: Column) -> Column:
-    return whole_object(value, ADDRESS)
+def _date(field: str) -> Column:
+    return iso_date(F.col(field))
+
+
+def _address(field: str) -> Column:
+    return whole_object(field, ADDRESS)
 
 
 # Each feed's fields beside `id`, with the way to read them. What cannot be read becomes null.
@@ -33,12 +37,12 @@ FEEDS = {
         "parent": _text,
         "cost_centre": _text,
         "m2": _number,
-        "starts": iso_date,
-        "ends": iso_date,
+        "starts": _date,
+        "ends": _date,
     },
-    "lease_item": {"lease": _text, "article": _text, "annual_amount": _number, "starts": iso_date, "ends": iso_date},
+    "lease_item": {"lease": _text, "article": _text, "annual_amount": _number, "starts": _date, "ends": _date},
     "registry_address": dict.fromkeys(ADDRESS, _text),
-    "correction": {"building": _text, "field": _text, "value": _text, "made": iso_date},
+    "correction": {"building": _text, "field": _text, "value": _text, "made": _date},
     "custom_field": {"building": _text, "field": _text, "value": _text},
     "staff": {"unit": _text, "building": _text, "period": _text, "fte": _number},
 }
@@ -52,9 +56,9 @@ def typed_records(delivered: DataFrame, feed: str) -> DataFrame:
     """
     fields = FEEDS[feed]
     # A generator keeps later filters from being pushed below the parsing, which would repeat it.
-    parsed = delivered.select("record_id", F.inline(F.array(whole_object("payload", ["id", *fields]))))
-    latest = last_per_key(parsed.where("id is not null"), ["id"], ["record_id"])
-    return latest.select("id", "record_id", *(read(F.col(name)).alias(name) for name, read in fields.items()))
+    parsed = delivered.select("record_id", "payload", F.inline(F.array(whole_object("payload", ["id", *fields]))))
+    typed = parsed.select("id", "record_id", *(read(name).alias(name) for name, read in fields.items()))
+    return last_per_key(typed.where("id is not null"), ["id"], ["record_id"])
 
 
 def current_records(landed: DataFrame, feed: str) -> DataFrame:

@@ -16,7 +16,7 @@ leases as (
 items as (
     select id,
         doc ->> 'lease' as lease,
-        try_cast(doc ->> 'annual_amount' as decimal(28,2)) as annual_amount,
+        try_cast(doc ->> 'annual_amount' as decimal(38,2)) as annual_amount,
         try_cast(regexp_extract(doc ->> 'starts', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') as date) as starts,
         try_cast(regexp_extract(doc ->> 'ends', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') as date) as ends
     from records where feed = 'lease_item'

@@ -11,7 +11,7 @@ staff as (
     select id,
         doc ->> 'unit' as unit,
         doc ->> 'period' as period,
-        try_cast(doc ->> 'fte' as decimal(28,2)) as fte
+        try_cast(doc ->> 'fte' as decimal(38,2)) as fte
     from records where feed = 'staff'
 ),
 listed as (

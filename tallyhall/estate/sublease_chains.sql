@@ -10,7 +10,7 @@ records as (
 leases as (
     select id,
         doc ->> 'parent' as parent,
-        try_cast(doc ->> 'm2' as decimal(28,2)) as m2,
+        try_cast(doc ->> 'm2' as decimal(38,2)) as m2,
         try_cast(regexp_extract(doc ->> 'starts', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') as date) as starts,
         try_cast(regexp_extract(doc ->> 'ends', '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') as date) as ends
     from records where feed = 'lease'

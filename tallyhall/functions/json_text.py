@@ -1,5 +1,6 @@
 """Strict reading of JSON objects that are held as text."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+# No text can end with this marker of its own, because its writer cannot know it.
+_END_MARKER = secrets.token_hex(12)
+_MORE_DIGITS_THAN_A_DOUBLE = "[0-9.]{16}"
 
 
 def whole_object(text: Column | str, fields: Iterable[str]) -> Column:
@@ -17,16 +21,26 @@ def whole_object(text: Column | str, fields: Iterable[str]) -> Column:
     Fields are read as text so that a word in place of a number spoils only that field.
     """
     schema = ", ".join(f"`{name}` string" for name in (*fields, _END))
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"."}}]'))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END_MARKER}"}}]'))
     parsed = F.from_json(marked, f"array<struct<{schema}>>", STRICT)
 
     def first_if_whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[_END].isNotNull(), F.get(values, 0))
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END] == _END_MARKER), F.get(values, 0))
 
     # Handing the list to a lambda parses the text once, however often the check looks at it.
     return F.get(F.transform(F.array(parsed), first_if_whole), 0)
 
 
+def exact_decimal(text: Column, field: str, as_read: Column, decimal_type: str) -> Column:
+    """The number in a `field` of the object `text`, rounded half up. `as_read` is the field from `whole_object`.
+
+    Read as text, a fraction passes through a double. An object with numbers too long for that is parsed again.
+    """
+    in_full = F.from_json(text, f"`{field}` {decimal_type}", STRICT)[field]
+    is_doubtful = as_read.try_cast("double").isNotNull() & text.rlike(_MORE_DIGITS_THAN_A_DOUBLE)
+    return F.coalesce(F.when(is_doubtful, in_full), as_read.try_cast(decimal_type))
+
+
 def whole_number(text: Column) -> Column:
     """A number without a fractional part as bigint; null for anything else."""
     number = text.try_cast("decimal(38,18)")

@@ -7,10 +7,13 @@ from tallyhall.estate.feeds import FEEDS
 from tallyhall.functions.json_text import whole_object
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.unions import union_all
+from tallyhall.quality.scans import SOURCE_FIELD
 from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.literals import constant
 
+DECLARED_FIELDS = {feed: ["id", *fields] for feed, fields in FEEDS.items()} | {"scan_reply": [SOURCE_FIELD, "checks"]}
+
 
 def field_usage(landed: DataFrame) -> DataFrame:
     """Per feed, run and top-level field: how many of the run's readable records have it, and its `state`.
@@ -22,13 +25,13 @@ def field_usage(landed: DataFrame) -> DataFrame:
     # The null name is counted once per record, and so gives the number of records.
     names = F.array_union(F.json_object_keys("payload"), F.lit([None]))
     counts = checkpoint(
-        landed.where(F.col("feed").isin(*FEEDS) & whole_object("payload", []).isNotNull())
+        landed.where(F.col("feed").isin(*DECLARED_FIELDS) & whole_object("payload", []).isNotNull())
         .select(*run, F.explode(names).alias("field"))
         .groupBy(*run, "field")
         .count()
     )
     runs = counts.where("field is null").selectExpr(*run, "count as n_records")
-    fields_of = constant({feed: ["id", *fields] for feed, fields in FEEDS.items()}, "map<string,array<string>>")
+    fields_of = constant(DECLARED_FIELDS, "map<string,array<string>>")
     declared = runs.select(*run, F.explode(fields_of[F.col("feed")]).alias("field"), F.lit(True).alias("is_declared"))
     usage = (
         union_all([counts.where("field is not null"), declared])

@@ -7,7 +7,8 @@ with declared (feed, fields) as (
         ('registry_address', ['id', 'street', 'house', 'postcode']),
         ('correction', ['id', 'building', 'field', 'value', 'made']),
         ('custom_field', ['id', 'building', 'field', 'value']),
-        ('staff', ['id', 'unit', 'building', 'period', 'fte'])
+        ('staff', ['id', 'unit', 'building', 'period', 'fte']),
+        ('scan_reply', ['defaultDataSource', 'checks'])
 ),
 records as (
     select feed, run_id, fields, json_keys(doc) as names, count(*) over (partition by feed, run_id) as n_records

@@ -19,6 +19,7 @@ def test_only_one_whole_json_object_is_read(spark):
     broken = [
         *(None, "", "null", "[]", '[{"id":"a"}]', '"a"', '{"id":"a"', '{"id":"a",}', "{'id':'a'}", '{"id":NaN}'),
         *('{"id":"a"} x', '{"id":"a"}]', '{"id":"a"},{"id":"b"}', '{"id":"a"},{"id":"b"}]', '{"id":"a"}{"id":"b"}'),
+        *('{"id":"a"},{"_end_of_text":1}] junk', '{"id":"a"},{"_end_of_text":"."}]'),
     ]
     assert applied(spark, lambda text: whole_object(text, ["id"])["id"], whole) == whole
     assert applied(spark, lambda text: whole_object(text, ["id"]), broken) == dict.fromkeys(broken)
