@@ -1,40 +1,59 @@
 """Sessions and login alerts, kept current as audit events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.audit.activity import SESSION_GAP_MINUTES, USER, bursts, in_burst_windows, sessions
 from tallyhall.audit.events import FAILED_LOGIN, by_known_user
 from tallyhall.functions.times import minutes, month_label
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint, checkpoint_and_measure
+from tallyhall.operators.unions import union_all
+from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import stream_input
 from tallyhall.sources.tables import Notes, Table
 from tallyhall.streaming.refresh import Refresh
 
+USER_BUCKETS = 16
 
-def _months_from(table: Table, first_month: str | None) -> list[str]:
-    return [month for month in table.partitions() if first_month and month >= first_month]
+
+def _month(time: Column) -> Column:
+    """A number that rises by one from each month to the next."""
+    return F.year(time) * 12 + F.month(time)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*USER), F.lit(USER_BUCKETS))
+
+
+def _places(user_months: DataFrame) -> list[tuple[int, int]]:
+    """The distinct pairs of user bucket and `month`."""
+    return user_months.select(_bucket(), "month").distinct().collect()
 
 
 def _revise_sessions(stored: Table, events: Table, new_events: DataFrame, notes: Notes) -> None:
-    """Build anew each user's sessions from the first one that a new event can extend or precede."""
-    reach = F.min("occurred_at") - minutes(SESSION_GAP_MINUTES)
-    reaches, earliest = checkpoint_and_measure(
-        new_events.groupBy(*USER).agg(reach.alias("since")), month=month_label(F.min("since"))
-    )
-    months = _months_from(stored, earliest["month"])
-    recent = lookup(stored.read(months), reaches, USER)
-    kept = recent.where("since is null or ended_at < since").drop("since")
-
-    reopened = recent.where("ended_at >= since").selectExpr(*USER, "started_at as since")
-    restarts, earliest = checkpoint_and_measure(
-        reaches.unionByName(reopened).groupBy(*USER).agg(F.min("since").alias("since")),
-        month=month_label(F.min("since")),
-    )
-    affected = lookup(events.read(_months_from(events, earliest["month"])), restarts, USER, "inner")
-    rebuilt = sessions(checkpoint(affected.where("occurred_at >= since").drop("since")))
-    stored.replace_partitions(kept.unionByName(rebuilt), months, notes)
+    """Build anew a user's sessions in those months that lie within a session gap of one of their new events."""
+    gap, occurred_at = minutes(SESSION_GAP_MINUTES), F.col("occurred_at")
+    near = F.explode(F.array(_month(occurred_at - gap), _month(occurred_at + gap)))
+    reached = checkpoint(new_events.select(*USER, near.alias("month")).distinct())
+    places, partitions = _places(reached), []
+    for label in stored.partitions():
+        own_bucket, first, last = map(int, label.split("."))
+        if any(bucket == own_bucket and first <= month <= last for bucket, month in places):
+            partitions.append(label)
+
+    spanned = F.sequence(_month(F.col("started_at")), _month(F.col("ended_at")))
+    nearby = lookup(stored.read(partitions), reached.groupBy(*USER).agg(F.collect_set("month").alias("reached")), USER)
+    is_reopened = F.arrays_overlap(spanned, "reached").eqNullSafe(True)
+
+    # Beyond the months that were reached, a session that runs on into others takes back only its own events.
+    beyond = F.explode(F.array_except(spanned, "reached")).alias("month")
+    overhangs = nearby.where(is_reopened).select(*USER, beyond, "started_at", "ended_at")
+    needed = checkpoint(union_all([reached, overhangs]))
+    history = events.read([f"{bucket}.{month}" for bucket, month in _places(needed)])
+    affected = lookup(history.withColumn("month", _month(occurred_at)), needed, [*USER, "month"], "inner")
+    affected = affected.where("started_at is null or occurred_at between started_at and ended_at")
+    rebuilt = sessions(checkpoint(affected.select(*history.columns)))
+    stored.replace_partitions(nearby.where(~is_reopened).drop("reached").unionByName(rebuilt), partitions, notes)
 
 
 def audit_sessions_stream(
@@ -42,8 +61,9 @@ def audit_sessions_stream(
 ) -> DataFrame:
     """Group arriving audit events into user sessions for access reviews. A late event may join two."""
     refresh = Refresh(spark, "audit_sessions", target, every)
-    events = refresh.table("events", month_label("occurred_at"))
-    stored = refresh.table("sessions", month_label("ended_at"))
+    events = refresh.table("events", F.concat_ws(".", _bucket(), _month(F.col("occurred_at"))))
+    first_month, last_month = _month(F.col("started_at")), _month(F.col("ended_at"))
+    stored = refresh.table("sessions", F.concat_ws(".", _bucket(), first_month, last_month))
 
     def update(new_events: DataFrame, notes: Notes) -> None:
         if stored.exists():

@@ -1,6 +1,9 @@
 """The ledger's hot tables, refreshed every ten minutes through the working day.
 
 Cash and accrual rows lie in separate partitions of each table, so both change in one step.
+
+A line may arrive before its state account is among the members. What it makes is then kept in a partition
+of its own, which every refresh tries to resolve, whether or not new lines have come.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +15,14 @@ from tallyhall.functions.money import debit_and_credit, total, total_or_null
 from tallyhall.ledger.intervals import interval_shares, interval_totals, posted_in_working_hours
 from tallyhall.ledger.lines import LEDGERS, with_state_account
 from tallyhall.operators.joins import lookup
+from tallyhall.operators.unions import union_all
 from tallyhall.reporting_dates import FIRST_EXPORT_YEAR
 from tallyhall.sources.inputs import LINE_SEGMENTS, read_input, stream_input
-from tallyhall.sources.tables import Notes, id_range
+from tallyhall.sources.tables import Notes, Table, id_range
 from tallyhall.streaming.refresh import Refresh
 
 VOUCHER = ["ledger", "voucher_id"]
+_WAITING = "waiting"
 
 
 def _per_ledger(label: Column) -> Column:
@@ -29,6 +34,24 @@ def _period() -> Column:
     return F.when(F.col("period_name").rlike(r"\A20[0-9]{2}-[01][0-9]\z"), F.col("period_name")).otherwise("other")
 
 
+def _unless_waiting(label: Column) -> Column:
+    return F.when(F.col("fk_state_account").isNull(), label).otherwise(_WAITING)
+
+
+def _resolve(rows: DataFrame, source: str, *columns: str) -> DataFrame:
+    """Add `columns` of the state account. `fk_state_account` stays filled only where it names no member yet."""
+    members = read_input(rows.sparkSession, source, "segment_members")
+    joined = with_state_account(rows, members, "true as is_member", *columns, how="left")
+    return joined.withColumn("fk_state_account", F.expr("if(is_member, null, fk_state_account)")).drop("is_member")
+
+
+def _can_resolve(table: Table, source: str) -> bool:
+    """Whether a member has come that rows of `table` are waiting for."""
+    if _WAITING not in table.partitions():
+        return False
+    return not _resolve(table.read([_WAITING]), source).where("fk_state_account is null").isEmpty()
+
+
 def _keep_totals(
     refresh: Refresh,
     lines: DataFrame,
@@ -49,7 +72,7 @@ def _keep_totals(
         changes = add_up(contribution(new_lines))
         totals.merge(changes, key, lambda stored, new: add_up(stored.unionByName(new)), notes)
 
-    return refresh.for_new_rows(lines, ["line_id"], seen, totals, update)
+    return refresh.for_new_rows(lines, ["line_id"], seen, totals, update, keys_only=True)
 
 
 def _line_count() -> Column:
@@ -61,18 +84,26 @@ def hot_ledger_details_refresh(
 ) -> DataFrame:
     """Add newly arrived ledger lines, with their state account resolved, to the cash and accrual details."""
     refresh = Refresh(spark, "ledger_details", target, every)
-    details = refresh.table("details", _per_ledger(_period()))
-    head, tail = ["line_id", *VOUCHER, "period_name", "ledger_date"], [*LINE_SEGMENTS, "net"]
-
-    def add(batch: DataFrame) -> None:
-        members = read_input(spark, source, "segment_members")
-        new_lines = details.unseen(batch.distinct(), ["line_id"])
-        resolved = with_state_account(new_lines, members, "code as state_account_code", "post", "chapter", how="left")
-        details.append(resolved.select(*head, "state_account_code", "post", "chapter", *tail))
+    details = refresh.table("details", _unless_waiting(_per_ledger(_period())))
+    head, tail = ["line_id", *VOUCHER, "period_name", "ledger_date"], [*LINE_SEGMENTS, "net", "fk_state_account"]
+
+    def resolved(lines: DataFrame) -> DataFrame:
+        named = _resolve(lines.select(*head, *tail), source, "code as state_account_code", "post", "chapter")
+        return named.select(*head, "state_account_code", "post", "chapter", *tail)
+
+    def release_waiting() -> None:
+        if _can_resolve(details, source):
+            details.replace_partitions(resolved(details.read([_WAITING])), [_WAITING])
+
+    def add(new_lines: DataFrame, notes: Notes) -> None:
+        release_waiting()
+        details.append(resolved(new_lines), notes)
         details.compact()
 
-    refresh.for_each_batch(stream_input(spark, source, "ledger_lines").select(*head, "fk_state_account", *tail), add)
-    return details.read()
+    release_waiting()
+    lines, seen = stream_input(spark, source, "ledger_lines"), refresh.table("seen_lines", id_range("line_id"))
+    refresh.for_new_rows(lines.select(*head, *tail), ["line_id"], seen, details, add, keys_only=True)
+    return details.read().drop("fk_state_account")
 
 
 def hot_vouchers_refresh(
@@ -138,20 +169,30 @@ def period_balance_stream(
     first_year: int = FIRST_EXPORT_YEAR,
 ) -> DataFrame:
     """Keep period balances per post, account and cost centre current between the nightly exports."""
-    key = ["ledger", "period_name", "post", "account", "cost_centre"]
-
-    def contribution(lines: DataFrame) -> DataFrame:
-        posted = with_state_account(lines, read_input(spark, source, "segment_members"), "post")
-        return posted.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at")
+    refresh = Refresh(spark, "period_balances", target, every)
+    totals = refresh.table("totals", _unless_waiting(_period()))
+    key = ["ledger", "period_name", "post", "account", "cost_centre", "fk_state_account"]
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
+    def add_up(*shares: DataFrame) -> DataFrame:
+        return union_all(shares).groupBy(*key).agg(
             _line_count(), total_or_null("sum_net").alias("sum_net"), F.max("last_posted_at").alias("last_posted_at")
         )
 
+    def release_waiting() -> None:
+        if _can_resolve(totals, source):
+            released = _resolve(totals.read([_WAITING]).drop("post"), source, "post")
+            totals.merge(add_up(released), key, add_up, emptying=[_WAITING])
+
+    def add(new_lines: DataFrame, notes: Notes) -> None:
+        release_waiting()
+        shares = new_lines.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at")
+        totals.merge(add_up(_resolve(shares, source, "post")), key, add_up, notes)
+
+    release_waiting()
     vouchers = stream_input(spark, source, "ledger_lines").where(
-        f"is_voucher = 1 and ledger_date >= make_date({first_year:d}, 1, 1)"
+        f"is_voucher = 1 and fk_state_account is not null and ledger_date >= make_date({first_year:d}, 1, 1)"
     )
-    codes = ("ledger", "period_name", "fk_state_account", "account", "cost_centre")
-    lines = vouchers.select("line_id", *codes, "posted_at", "net")
-    return _keep_totals(Refresh(spark, "period_balances", target, every), lines, key, _period(), contribution, add_up)
+    lines = vouchers.select("line_id", *(name for name in key if name != "post"), "posted_at", "net")
+    seen = refresh.table("seen_lines", id_range("line_id"))
+    refresh.for_new_rows(lines, ["line_id"], seen, totals, add, keys_only=True)
+    return totals.read(totals.partitions() - {_WAITING}).drop("fk_state_account")

@@ -14,6 +14,7 @@ from tallyhall.sources.tables import Notes, id_range
 from tallyhall.streaming.refresh import Refresh
 
 _RUNNING = "running"
+_JOB_BUCKETS = 64
 _TEST_BUCKETS = 16
 
 
@@ -25,21 +26,30 @@ def poll_deadline_stream(
     The clock is the latest poll of any job. Running jobs lie in a partition of their own, which every
     batch judges again, so a job times out without another poll of its own. A late poll can still
     change a decided job. Only the earliest polls of a job are kept, so repeats do no harm.
+
+    An index in buckets by job id tells in which months a polled job may lie, so no other month is read.
     """
     refresh = Refresh(spark, "job_deadlines", target, every)
     outcomes = refresh.table(
         "outcomes", F.when(F.col("outcome") == _RUNNING, _RUNNING).otherwise(month_label("started_at"))
     )
+    index = refresh.table("job_months", F.pmod(F.xxhash64("job_id"), F.lit(_JOB_BUCKETS)))
 
     def update(polls: DataFrame) -> None:
         clock_before = time_literal(outcomes.manifest().notes.get("clock"))
         clock = polls.select(F.greatest(F.max("polled_at"), clock_before).cast("string")).first()[0]
-        milestones, touched = job_milestones(polls), {_RUNNING}
+        milestones, touched = checkpoint(job_milestones(polls)), {_RUNNING}
+        months = milestones.select("job_id", month_label("first_poll.polled_at").alias("month"))
         if outcomes.exists():
-            polled = checkpoint(milestones)
-            touched |= outcomes.partitions_of(lookup(outcomes.read(), polled.select("job_id"), ["job_id"], "left_semi"))
-            milestones = earliest_milestones(outcomes.read(touched).select(*polled.columns).unionByName(polled))
+            known = checkpoint(index.rows_sharing(months, ["job_id"]))
+            in_months = outcomes.read([month for (month,) in known.select("month").distinct().collect()])
+            touched |= outcomes.partitions_of(lookup(in_months, months.select("job_id"), ["job_id"], "left_semi"))
+            months = months.join(known, months.columns, "left_anti")
+            milestones = earliest_milestones(outcomes.read(touched).select(*milestones.columns).union(milestones))
+        index.append(months)
         outcomes.replace_partitions(judge_deadlines(milestones, time_literal(clock)), touched, {"clock": clock})
+        index.compact()
+        outcomes.compact()
 
     arrivals = stream_input(spark, source, "job_polls").select("job_id", *POLL_ORDER, "flow", "job_name", "status")
     refresh.for_each_batch(arrivals, update)
@@ -78,7 +88,7 @@ def quality_alerts_stream(
     arrivals = verdicts(stream_input(spark, source, "test_results").drop("run_id", "failures"))
     alert = F.when(F.col("last.status").isin(*FAILING), "open").otherwise("cleared").alias("alert")
     return (
-        refresh.for_new_rows(arrivals, ["result_id"], seen, states, update)
+        refresh.for_new_rows(arrivals, ["result_id"], seen, states, update, keys_only=True)
         .where("n_failed > 0")
         .select(*TEST, alert, "last.result_id", "last.status", "last.executed_at", "n_failed", "last_failed_at")
     )

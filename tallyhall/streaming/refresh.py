@@ -54,19 +54,26 @@ class Refresh:
         seen: Table,
         result: Table,
         update: Callable[[DataFrame, Notes], None],
+        keys_only: bool = False,
     ) -> DataFrame:
         """Have `update` apply each row to `result` exactly once, and return `result` afterwards.
 
         Rows that share the `key` are copies. Those not yet in `seen` are appended to it, which is safe
         to repeat. `update` then gets all that `seen` has gained since `result` last changed, and must
         publish `result` with the given notes, which record how far into `seen` it has come.
+
+        With `keys_only`, `seen` stores nothing but the keys. The rest of a row is taken from its batch,
+        which comes again after a stop until it has been applied.
         """
 
         def apply(batch: DataFrame) -> None:
-            seen.append_unseen(batch.distinct(), key)
+            seen.append_unseen((batch.select(*key) if keys_only else batch).distinct(), key)
             reached, applied = seen.manifest().version, result.manifest().notes.get("applied", 0)
             if applied < reached:
-                update(seen.read(after_version=applied), {"applied": reached})
+                new_rows = seen.read(after_version=applied)
+                if keys_only:
+                    new_rows = batch.distinct().join(new_rows, list(key), "left_semi") if applied else batch.distinct()
+                update(new_rows, {"applied": reached})
             seen.compact()
 
         self.for_each_batch(arrivals, apply)

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial, partialmethod
 
 import pytest
@@ -13,7 +13,7 @@ from tallyhall.streaming.audit import audit_sessions_stream
 from tallyhall.streaming.ledger import hot_ledger_details_refresh
 from tallyhall.streaming.monitors import poll_deadline_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_as_specified, files_under, rows_of, stopping_at, write_source
+from tests.support import assert_as_specified, assert_same_rows, files_under, rows_of, stopping_at, write_source
 
 # Each refresh with the table that it publishes last.
 RESULT_TABLES = {
@@ -99,3 +99,50 @@ def test_a_late_event_joins_two_sessions_across_the_end_of_a_month(spark, tmp_pa
     assert sessions_after(0, 20, 80) == [(NIGHT, 2), (NIGHT + timedelta(minutes=80), 1)]
     assert sessions_after(50) == [(NIGHT, 4)]
     assert sessions_after(110) == [(NIGHT, 5)]
+
+
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh", "period_balance_stream"])
+def test_lines_that_come_before_their_state_account_end_up_as_in_a_fresh_target(spark, tmp_path, target, name):
+    voucher = {"ledger": "cash", "period_name": "2024-01", "ledger_date": date(2024, 1, 1), "is_voucher": 1}
+    lines = [{**voucher, "line_id": n, "fk_state_account": pk, "net": 2**n} for n, pk in enumerate("abcdb")]
+
+    def refresh(new_lines: list[dict] | None, member: str) -> None:
+        members = [{"pk": member, "segment": "state_account", "code": member, "post": "07"}]
+        source = write_source(tmp_path / "source", segment_members=members)
+        if new_lines:
+            write_source(source, ledger_lines=new_lines)
+        assert_same_rows(JOBS[name](spark, source, target=target), JOBS[name](spark, source))
+
+    refresh(lines[:4], member="a")
+    refresh(lines, member="b")
+    with stopping_at(f"/{RESULT_TABLES[name]}/versions"):
+        refresh(None, member="c")
+    refresh(None, member="x")
+    source = str(tmp_path / "source")
+    assert JOBS[name](spark, source, target=target).where("post = '07'").groupBy().sum().first()[-1] == 1 + 2 + 4 + 16
+
+
+def test_a_refresh_remembers_only_the_ids_of_applied_lines(spark, awkward, target):
+    JOBS["hot_vouchers_refresh"](spark, awkward, target=target)
+    assert Table(spark, f"{target}/hot/vouchers/seen_lines").read().columns == ["line_id"]
+
+
+def test_one_late_event_rewrites_one_partition_of_sessions(spark, tmp_path, target):
+    events = [
+        {"event_id": user * 12 + month, "app": "planning", "user_name": f"u{user}", "occurred_at": datetime(2024, month, 9)}
+        for user in range(12)
+        for month in range(1, 7)
+    ]
+    for arrived in (events, [{**events[2], "event_id": -1}]):
+        source = write_source(tmp_path / "source", audit_events=arrived)
+        assert_as_specified(audit_sessions_stream(spark, source, target=target), audit_sessions_stream, source)
+    versions = [part.version for part in Table(spark, f"{target}/hot/audit_sessions/sessions").manifest().parts]
+    assert versions.count(2) == 1 and versions.count(1) > 30
+
+
+def test_a_session_that_runs_on_into_an_untouched_month_keeps_its_events(spark, tmp_path, target):
+    for minutes in ([*range(-300, 300, 25), 400], [-320], [290]):
+        times = [NIGHT + timedelta(minutes=minute) for minute in minutes]
+        events = [{"event_id": n, "app": "a", "user_name": "bo", "occurred_at": at} for n, at in zip(minutes, times)]
+        source = write_source(tmp_path / "source", audit_events=events)
+        assert_as_specified(audit_sessions_stream(spark, source, target=target), audit_sessions_stream, source)
