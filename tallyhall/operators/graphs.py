@@ -1,30 +1,28 @@
 """Traversals of large directed graphs whose edges mostly stay within a neighbourhood.
 
 Moving one edge per shuffle would take as many shuffles as the longest path has edges. Instead, the
-edges are dealt into blocks of bounded size that keep each neighbourhood together. In each pass,
-every block follows its own edges as far as they go, and Spark merges the findings and hands them to
-the other blocks. The number of passes is then the number of times a path changes block. Early
-passes have most to do and are spread over all tasks. Stragglers get as few blocks as the size bound
-allows, so that fewer paths change block. The result never depends on how the edges were dealt.
+graph is cut into pieces of bounded size that keep paths together, and the pieces are dealt into blocks
+over all tasks. In each pass, the pieces that have news follow their own edges as far as they go, and
+Spark merges the findings and hands them to the others. The number of passes is then the number of times
+a path changes block. The result never depends on how the edges were dealt.
 
 Edges are distinct rows of `source`, `target` and `neighbourhood`, all text. The functions that run in
 tasks are nested so that they travel with the job, and executors need not have this package.
 """
 
 import heapq
-import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhall.operators.graph_pieces import in_pieces
 from tallyhall.operators.joins import lookup
 from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, shuffle_partitions
 from tallyhall.sources.tables import Table
 
 BLOCK_EDGES = 25_000
-_SPREAD_SEARCH_PASSES = 8
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -35,8 +33,6 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
     found = pa.schema({"node": pa.string(), "distance": pa.int32(), "seed": pa.string()})
 
     def search(block: pa.Table) -> pa.Table:
-        if block["distance"].null_count == len(block):
-            return found.empty_table()
         targets, starts = defaultdict(list), set()
         columns = block.select(["source", "target", "distance", "seed"]).to_pydict()
         for source, target, distance, seed in zip(*columns.values()):
@@ -52,13 +48,12 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
                     heapq.heappush(queue, (distance + 1, seed, target))
         return pa.Table.from_pylist(list(settled.values()), found)
 
-    edges, n_edges = _in_pieces(edges, block_edges)
-    edges = checkpoint(edges)
+    edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
+    edges, n_blocks = in_pieces(edges, block_edges, gather_inputs=False), measured["n_edges"] // block_edges + 1
     reached = improved = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
-    for n_passes in itertools.count():
-        min_blocks = shuffle_partitions(edges.sparkSession) if n_passes < _SPREAD_SEARCH_PASSES else 1
+    while True:
         informed = lookup(edges, improved.withColumnRenamed("node", "source"), ["source"])
-        blocks = _blocks(informed, max(min_blocks, n_edges // block_edges + 1))
+        blocks = _blocks_with_news(informed, "distance is not null", n_blocks)
         findings = blocks.applyInArrow(search, "node string, distance int, seed string")
         route = F.struct("distance", "seed")
         merged = (
@@ -89,31 +84,36 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
             n_inputs[target] = count
             if wave is not None:
                 known[source] = wave
-        ready, n_met, waves = list(known.items()), Counter(), Counter()
+        ready, n_met, n_found, waves = list(known.items()), Counter(), Counter(), Counter()
         while ready:
             source, wave = ready.pop()
             for target in targets.pop(source, ()):
                 n_met[target] += 1
+                n_found[target] += source not in known
                 waves[target] = max(waves[target], wave + 1)
                 if n_met[target] == n_inputs[target]:
                     ready.append((target, waves[target]))
-        rows = [dict(zip(found.names, (node, n_inputs[node], n_met[node], waves[node]))) for node in n_met]
+        rows = [dict(zip(found.names, (node, n_inputs[node], n_found[node], waves[node]))) for node in +n_found]
         return pa.Table.from_pylist(rows, found)
 
     spark = edges.sparkSession
-    edges, n_waiting = _in_pieces(edges, block_edges)
+    edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
+    edges, n_blocks = in_pieces(edges, block_edges, gather_inputs=True), measured["n_edges"] // block_edges + 1
     inputs = edges.groupBy("target").agg(F.count("*").cast("int").alias("n_inputs"))
     fed = inputs.selectExpr("target as source", "true as is_fed")
     # An edge waits until its target is placed, and carries its source's wave once that is known.
     waiting = lookup(lookup(edges, inputs, ["target"]), fed, ["source"])
-    waiting = checkpoint(waiting.withColumn("wave", F.expr("if(is_fed, null, 0)")).drop("is_fed"))
+    waiting = checkpoint(waiting.selectExpr("* except (is_fed)", "if(is_fed, null, 0) as wave", "wave as news"))
 
-    placed, min_blocks = Table(spark, new_folder(spark, "waves")), shuffle_partitions(spark)
+    placed = Table(spark, new_folder(spark, "waves"))
     while True:
         version_before = placed.manifest().version
+        # Blocks report only the inputs that they found out themselves.
+        met_before = waiting.where("wave is not null").selectExpr("target", "n_inputs", "1", "wave + 1")
         placed.append(
-            _blocks(waiting, max(min_blocks, n_waiting // block_edges + 1))
+            _blocks_with_news(waiting, "news is not null", n_blocks)
             .applyInArrow(peel, "node string, n_inputs int, n_met int, wave int")
+            .union(met_before)
             .groupBy("node", "n_inputs")
             .agg(F.sum("n_met").alias("n_met"), F.max("wave").alias("wave"))
             .where("n_met = n_inputs")
@@ -121,13 +121,12 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
         )
         # Files have a real size. Behind a checkpoint, Spark's size estimate would be squared by every pass.
         just_placed = placed.read(after_version=version_before)
-        unplaced = lookup(waiting, just_placed.selectExpr("node as target"), ["target"], "left_anti")
+        unplaced = lookup(waiting.drop("news"), just_placed.selectExpr("node as target"), ["target"], "left_anti")
         informed = lookup(unplaced, just_placed.selectExpr("node as source", "wave as news"), ["source"])
-        informed, measured = checkpoint_and_measure(informed, n_news=F.count("news"), n_waiting=F.count("*"))
+        informed, measured = checkpoint_and_measure(informed, n_news=F.count("news"))
         if not measured["n_news"]:
             break
-        waiting = informed.withColumn("wave", F.coalesce("wave", "news")).drop("news")
-        n_waiting, min_blocks = measured["n_waiting"], 1
+        waiting = informed.withColumn("wave", F.coalesce("wave", "news"))
     return (
         nodes.join(inputs.withColumnRenamed("target", "node"), "node", "left")
         .join(placed.read(), "node", "left")
@@ -135,15 +134,8 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
     )
 
 
-def _in_pieces(edges: DataFrame, block_edges: int) -> tuple[DataFrame, int]:
-    """The edges with their `piece`, and their number. A piece is a neighbourhood, or part of a large one."""
-    edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
-    sizes = edges.groupBy("neighbourhood").agg(F.ceil(F.count("*") / block_edges).alias("n_pieces"))
-    pieces = lookup(edges, sizes.where("n_pieces > 1"), ["neighbourhood"]).selectExpr(
-        "source", "target", "xxhash64(neighbourhood, pmod(xxhash64(source, target), n_pieces)) as piece"
-    )
-    return pieces, measured["n_edges"]
-
-
-def _blocks(edges: DataFrame, n_blocks: int) -> GroupedData:
-    return edges.withColumn("block", F.pmod("piece", F.lit(n_blocks))).groupBy("block")
+def _blocks_with_news(edges: DataFrame, has_news: str, n_blocks: int) -> GroupedData:
+    """The pieces in which `has_news` holds for some edge, in at least as many blocks as there are tasks."""
+    active = lookup(edges, edges.where(has_news).select("piece").distinct(), ["piece"], "left_semi")
+    block = F.pmod("piece", F.lit(max(n_blocks, shuffle_partitions(edges.sparkSession))))
+    return active.withColumn("block", block).groupBy("block")
