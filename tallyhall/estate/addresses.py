@@ -2,7 +2,10 @@
 
 Addresses can match only within a postcode and house number. Usually few streets share those, and
 they are simply compared. Where many do, streets are compared only if they share a signature, which
-two streets at most two edits apart always do. So no match is lost, and no pairs are formed at large.
+two streets at most two edits apart always do. Where many share a signature too, they differ only in
+the quarter of their text that it leaves out, and are signed again on that. This ends at the latest when two
+signs are left out, and all that still share a signature match. So no match is lost, and few pairs are formed
+in vain.
 """
 
 from itertools import combinations, product
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.estate.feeds import ADDRESS, current_records
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint, shuffle_partitions
+from tallyhall.operators.unions import union_all
+from tallyhall.session import checkpoint, saved, shuffle_partitions
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.literals import constant
 
@@ -36,21 +40,10 @@ def match_addresses(buildings: DataFrame, registry: DataFrame, crowded: int = CR
         .groupBy(*ADDRESS)
         .agg(F.count("*").alias("n_records"), F.min("id").alias("registry_id"))
     )
-    crowded_places = listed.groupBy(*_PLACE).count().where(F.col("count") > crowded)
-
-    def signed(addresses: DataFrame, length_changes: tuple[int, ...]) -> DataFrame:
-        signatures = F.when(F.col("count").isNotNull(), _signatures(length_changes)).otherwise(F.lit([0]))
-        return lookup(addresses, crowded_places, _PLACE).withColumn("signature", F.explode(signatures)).drop("count")
-
-    # Signing costs far more than the addresses' few bytes suggest, so they are spread by hand.
-    wanted = buildings.where(is_complete).select(*ADDRESS).distinct()
-    asked = signed(wanted.repartition(shuffle_partitions(wanted.sparkSession), "street"), (-1, 0, 1))
-    offered = signed(listed, (0,)).withColumnRenamed("street", "listed_street")
+    pairs = street_pairs(buildings.where(is_complete).select(*ADDRESS).distinct(), listed, crowded)
     nearest = (
-        lookup(asked, offered, [*_PLACE, "signature"], "inner")
-        .withColumn("distance", F.levenshtein("street", "listed_street", MAX_EDITS))
+        pairs.withColumn("distance", F.levenshtein("street", "listed_street", MAX_EDITS))
         .where("distance >= 0")
-        .drop("signature")
         .distinct()
         .groupBy(*ADDRESS)
         .agg(F.min(F.struct("distance", "registry_id")).alias("best"), F.sum("n_records").alias("n_candidates"))
@@ -60,13 +53,36 @@ def match_addresses(buildings: DataFrame, registry: DataFrame, crowded: int = CR
     )
 
 
+def street_pairs(asked: DataFrame, listed: DataFrame, crowded: int = CROWDED_STREETS) -> DataFrame:
+    """Each of the distinct `asked` addresses with every `listed_street` that it must be compared with."""
+    group = [*_PLACE, "signature"]
+    asked, listed = (side.selectExpr("*", "0L as signature", "street as rest") for side in (asked, listed))
+    pairs = []
+    while True:
+        oversized = listed.where(F.length("rest") > MAX_EDITS).groupBy(*group).count().where(F.col("count") > crowded)
+        offered = listed.drop("rest").withColumnRenamed("street", "listed_street")
+        if oversized.isEmpty():
+            return union_all([*pairs, lookup(asked, offered, group, "inner")]).drop("signature", "rest")
+        oversized = saved(oversized, "crowded-streets")
+        pairs.append(lookup(asked, lookup(offered, oversized, group, "left_anti"), group, "inner"))
+        asked = _signed(lookup(asked, oversized, group, "left_semi"), (-1, 0, 1))
+        listed = _signed(lookup(listed, oversized, group, "left_semi"), (0,))
+
+
+def _signed(addresses: DataFrame, length_changes: tuple[int, ...]) -> DataFrame:
+    # Signing costs far more than the addresses' few bytes suggest, so they are spread by hand.
+    spread = addresses.repartition(shuffle_partitions(addresses.sparkSession), "street")
+    others = [name for name in addresses.columns if name not in ("signature", "rest")]
+    return saved(spread.select(*others, F.inline(_signatures(length_changes))), "street-signatures")
+
+
 def _normalised(addresses: DataFrame) -> DataFrame:
     squeezed = (f"replace(lower({part}), ' ', '') as {part}" for part in ("street", "house"))
     return addresses.selectExpr("id", "postcode", *squeezed)
 
 
 def _signatures(length_changes: tuple[int, ...]) -> Column:
-    """Hashes of `street` with two of its pieces left out, for every choice of the two.
+    """For every choice of two pieces of `rest`: a `signature` of the other pieces, and the two as the new `rest`.
 
     Cut a listed street into equal pieces: two edits touch at most two of them, and leave the text
     before, between and after those intact. A building's street is searched for that intact text,
@@ -77,7 +93,7 @@ def _signatures(length_changes: tuple[int, ...]) -> Column:
         for first, second in combinations(range(_PIECES), 2)
         for one, other in product(length_changes, repeat=2)
     ]
-    street = F.col("street")
+    street = F.col("rest")
 
     def signature(choice: Column) -> Column:
         first, second, shift_between, shift_after = (choice[place] for place in range(4))
@@ -89,7 +105,14 @@ def _signatures(length_changes: tuple[int, ...]) -> Column:
         before = F.left(street, start(first))
         between = F.substring(street, start(first + 1) + shift_between + 1, start(second) - start(first + 1))
         after = F.right(street, listed_length - start(second + 1))
-        return F.xxhash64(listed_length, first, second, before, between, after)
+        first_length = start(first + 1) - start(first)
+        second_length = start(second + 1) - start(second)
+        left_out = F.concat(
+            F.substring(street, start(first) + 1, first_length + shift_between),
+            F.substring(street, start(second) + shift_between + 1, second_length + shift_after - shift_between),
+        )
+        kept = F.xxhash64("signature", before, first_length, between, second_length, after)
+        return F.struct(kept.alias("signature"), left_out.alias("rest"))
 
     return F.array_distinct(F.transform(constant(choices, "array<array<int>>"), signature))
 

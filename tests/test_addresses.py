@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhall.estate.addresses import building_registry_match, match_addresses
+from tallyhall.estate.addresses import building_registry_match, match_addresses, street_pairs
 from tallyhall.estate.feeds import ADDRESS, current_records
 from tallyhall.sources.inputs import read_input
 from tests.support import assert_same_rows, frame
@@ -61,3 +61,18 @@ def test_signatures_lose_no_match_in_a_crowded_place(spark, crowded):
     buildings = [(f"b{number}", misspelt(street), "1", "0101") for number, street in enumerate(streets * 10)]
     matched = match_addresses(frame(spark, buildings, SCHEMA), frame(spark, registry, SCHEMA), crowded)
     assert_same_rows(matched, compare_all(buildings, registry))
+
+
+def test_pairs_grow_linearly_on_streets_with_a_long_common_prefix(spark):
+    dice = random.Random(5)
+    streets = ["dronningmaudsogkonghaakonsalle" + "".join(dice.choices("abcdefghijkl", k=10)) for _ in range(4_000)]
+    addresses = [(f"r{number}", street, "1", "0101") for number, street in enumerate(streets)]
+
+    def n_pairs(n_streets: int) -> int:
+        side = frame(spark, addresses[:n_streets], SCHEMA).drop("id")
+        return street_pairs(side, side).distinct().count()
+
+    assert n_pairs(4_000) < 6 * n_pairs(1_000) < 60_000
+    buildings = [(name, street[:31] + street[32:] + "x", *place) for name, street, *place in addresses[:20]]
+    matched = match_addresses(frame(spark, buildings, SCHEMA), frame(spark, addresses[:300], SCHEMA))
+    assert_same_rows(matched, compare_all(buildings, addresses[:300]))
