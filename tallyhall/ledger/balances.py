@@ -1,12 +1,13 @@
 """Balances per account, and along the account and state-account hierarchies."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import TOTAL, debit_and_credit, total
+from tallyhall.functions.money import TOTAL, debit_and_credit, or_zero, total
 from tallyhall.ledger.lines import each_line_once, members_of, with_state_account
 from tallyhall.operators.joins import broadcast_if_small, lookup
 from tallyhall.operators.keyed import first_per_key
+from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import read_input
 
 ACCOUNT_PATH = ("account_class", "account_group", "budget_level", "account_3digit")
@@ -65,24 +66,47 @@ def cash_year_to_date(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def account_balances(lines: DataFrame) -> DataFrame:
-    """Per ledger, account and period with vouchers: the opening balance, the turnover and the closing balance.
+    """Per ledger, account and period with vouchers or a balance: opening balance, turnover and closing balance.
 
     Balance accounts, which start with 1 or 2, carry over from year to year; all others start each year
-    at 0. Lines with a malformed period come last, under a null period, so that no money is left out.
+    at 0. The periods are the months of every year with vouchers and the closing periods that have any, up
+    to the last period posted to. Lines with a malformed period come last, under a null period, so that no
+    money is left out.
     """
     period = F.when(F.col("period_name").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-3])\z"), F.col("period_name"))
-    turnover = (
+    turnover = checkpoint(
         each_line_once(lines.where("is_voucher = 1"), "ledger", "account", "period_name", "net")
         .groupBy("ledger", "account", period.alias("period_name"))
         .agg(*(total(side).alias(name) for name, side in debit_and_credit("net").items()))
     )
-    span = F.expr("if(left(account, 1) in ('1', '2'), 'all years', left(period_name, 4))")
-    so_far = Window.partitionBy("ledger", "account", span).orderBy(F.asc_nulls_last("period_name"))
-    return turnover.withColumn("closing", F.sum(F.expr("debit - credit")).over(so_far)).selectExpr(
-        "ledger", "account", "period_name", "closing - debit + credit as opening", "debit", "credit", "closing"
+
+    def span(period_name: Column) -> Column:
+        return F.when(F.expr("left(account, 1) in ('1', '2')"), "all years").otherwise(F.substring(period_name, 1, 4))
+
+    def is_idle(later: Column) -> Column:
+        posted, next_posted = F.col("period_name"), F.col("next_posted")
+        return (later > posted) & (next_posted.isNull() | (later < next_posted)) & (span(later) == span(posted))
+
+    so_far = Window.partitionBy("ledger", "account", span(F.col("period_name"))).orderBy(F.asc_nulls_last("period_name"))
+    idle_periods = F.when(F.col("closing") != 0, F.filter("calendar", is_idle)).otherwise(F.array())
+    return (
+        turnover.withColumn("closing", F.sum(F.expr("debit - credit")).over(so_far))
+        .withColumn("next_posted", F.lead("period_name").over(so_far))
+        .withColumn("calendar", _periods(turnover))
+        .select("*", F.posexplode(F.concat(F.array("period_name"), idle_periods)).alias("n_idle", "shown"))
+        .withColumns({side: or_zero(F.when(F.col("n_idle") == 0, F.col(side))) for side in ("debit", "credit")})
+        .withColumn("opening", F.expr("closing - debit + credit"))
+        .selectExpr("ledger", "account", "shown as period_name", "opening", "debit", "credit", "closing")
     )
 
 
+def _periods(turnover: DataFrame) -> Column:
+    """The list of all periods, as a subquery."""
+    months = "flatten(transform(posted, p -> transform(sequence(1, 12), m -> format_string('%.4s-%02d', p, m))))"
+    posted = turnover.select(F.collect_set("period_name").alias("posted"))
+    return posted.selectExpr(f"filter(array_union(posted, {months}), p -> p <= array_max(posted))").scalar()
+
+
 def trial_balance(spark: SparkSession, source: str) -> DataFrame:
     """The trial balance: opening balance, debit, credit and closing balance per account and period."""
     return account_balances(read_input(spark, source, "ledger_lines"))

@@ -60,6 +60,13 @@ def advance_versions(current: DataFrame, extract: DataFrame, day: date) -> DataF
     return stacked.select("member_id", "valid_from", "valid_to", "state.*")
 
 
+def replay_extracts(versions: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The extracts of `days` as they can be told from a history that covers those days."""
+    valid = F.expr("filter(calendar, day -> day >= valid_from and (day < valid_to) is not false)")
+    dated = versions.withColumn("calendar", constant(days, "array<date>"))
+    return dated.select("member_id", F.explode(valid).alias("extract_date"), *STATE)
+
+
 class MemberHistory:
     """The stored history. Current and closed versions lie apart, so a merge never rereads the closed."""
 
@@ -67,29 +74,37 @@ class MemberHistory:
         by_validity = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise("closed")
         self.table = Table(spark, f"{target}/snapshots/member_history", by_validity, regroup=False)
 
+    def covered(self) -> list[date]:
+        """The dates of the extracts that the history covers, oldest first."""
+        return [date.fromisoformat(day) for day in self.table.manifest().notes.get("covered", [])]
+
     def as_of(self) -> date | None:
         """The date of the last extract that the history covers."""
-        noted = self.table.manifest().notes.get("as_of")
-        return date.fromisoformat(noted) if noted else None
+        return max(self.covered(), default=None)
 
     def rebuild(self, extracts: DataFrame, days: Sequence[date]) -> None:
-        """Replace the history with that of the extracts of `days`, which are all dates up to the last."""
-        as_of = max(days, default=None)
-        self.table.replace(rebuild_versions(extracts.where(F.col("extract_date") <= as_of), days), {"as_of": as_of})
+        """Replace the history with that of the extracts of the sorted `days`."""
+        self.table.replace(rebuild_versions(extracts.where(F.col("extract_date").isin(days)), days), {"covered": days})
 
     def catch_up(self, extracts: DataFrame, days: Sequence[date]) -> None:
-        """Merge in order the extracts of those `days` that the history does not cover yet.
+        """Take in the extracts of those of the sorted `days` that the history does not cover yet.
 
-        Each merge reads only the current versions and its own extract. A missing history is built at once.
+        A newer extract is merged with the current versions alone. A back-dated one is set among the extracts
+        that the history itself records, so those need not be at hand any more. A missing history is built at once.
         """
         if not self.table.exists():
             self.rebuild(extracts, days)
-        as_of = self.as_of()
-        for day in days:
-            if as_of is None or day > as_of:
-                extract = extracts.where(F.col("extract_date") == day)
-                versions = advance_versions(self.table.read([_CURRENT]), extract, day)
-                self.table.replace_partitions(versions, [_CURRENT], {"as_of": day})
+        covered = self.covered()
+        missing = [day for day in days if day not in covered]
+        if missing and covered and missing[0] < covered[-1]:
+            recorded = replay_extracts(self.table.read(), covered)
+            late = extracts.where(F.col("extract_date").isin(missing)).select(*recorded.columns)
+            self.rebuild(recorded.union(late), sorted(covered + missing))
+            return
+        for day in missing:
+            covered.append(day)
+            versions = advance_versions(self.table.read([_CURRENT]), extracts.where(F.col("extract_date") == day), day)
+            self.table.replace_partitions(versions, [_CURRENT], {"covered": covered})
 
 
 def extract_dates(extracts: DataFrame) -> list[date]:
