@@ -1,70 +1,79 @@
-"""Who may see which cost centres' figures.
+"""Who may see which cost centres' figures, and who may approve their invoices.
 
-Rights follow need. A user's role comes from what they have done lately in the applications, and
-their cost centres are those whose invoices they have handled. Approvers also see the other cost
-centres of the same unit. A user who has stopped using the applications sees nothing.
+A role is assigned over a cost centre, a level of the cost-centre hierarchy, an organisation unit, or both
+kinds at once. It reaches every cost centre under that level, and every one that the unit or a unit below
+it works on.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.audit.events import FAILED_LOGIN, by_known_user, user_key
+from tallyhall.audit.events import user_key
 from tallyhall.ledger.lines import members_of
-from tallyhall.ledger.members import current_members
 from tallyhall.operators.joins import broadcast_if_small, lookup
+from tallyhall.operators.trees import gather_upwards
+from tallyhall.sources.inputs import LEVELS
+from tallyhall.structures.extracts import newest_extract
 
-ROLE_DAYS = 90
-DORMANT_AFTER_DAYS = 30
-RESPONSIBILITY_DAYS = 365
-
-
-def user_roles(events: DataFrame, day: date) -> DataFrame:
-    """Each user as of `day`: their `role`, whether they may export, and whether they are still active."""
-    seen_on = F.to_date("occurred_at")
-
-    def lately_did(event_type: str) -> Column:
-        return F.bool_or((F.col("event_type") == event_type) & (seen_on > day - timedelta(ROLE_DAYS)))
-
-    role = F.when(lately_did("approve"), "approver").when(lately_did("edit"), "editor").otherwise("reader")
-    return (
-        by_known_user(events)
-        .where((F.col("event_type") != FAILED_LOGIN) & (seen_on <= day) & (F.col("occurred_at") <= F.col("loaded_at")))
-        .groupBy("user_name")
-        .agg(
-            role.alias("role"),
-            lately_did("export").alias("may_export"),
-            F.max("occurred_at").alias("last_active_at"),
-            (F.max(seen_on) > day - timedelta(DORMANT_AFTER_DAYS)).alias("is_active"),
-        )
+# In rising strength.
+ROLES = ("reader", "approver", "controller")
+
+
+def holders_of(assignments: DataFrame, roles: Sequence[str]) -> DataFrame:
+    """The distinct assignments of `roles` to a named user, with `user_name` in its standard form."""
+    named = assignments.withColumn("user_name", user_key()).where("user_name != ''")
+    return named.where(F.col("role").isin(*roles)).distinct()
+
+
+def valid_on(day: Column) -> Column:
+    """Whether an assignment holds on `day`. Both bounds are inclusive, and open if null."""
+    return (F.coalesce("valid_from", day) <= day) & (day <= F.coalesce("valid_to", day))
+
+
+def level_scopes(cost_centres: DataFrame, *columns: str) -> DataFrame:
+    """From member rows: each `cost_centre` under its own code and each of its levels as `scope`."""
+    scope = F.explode(F.array("code", *LEVELS["cost_centre"])).alias("scope")
+    return cost_centres.select(scope, F.col("code").alias("cost_centre"), *columns).dropna().distinct()
+
+
+def unit_scopes(extracts: DataFrame, links: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per `extract_date`, each assigned unit code as `scope` with every `cost_centre` linked at or below it."""
+    units = extracts.where("value_set = 'org_unit'").selectExpr(
+        "struct(extract_date, member_id) as id", "struct(extract_date, parent_id as member_id) as parent", "code as unit"
     )
+    assigned = assignments.selectExpr("unit", "unit as label").distinct()
+    nodes = lookup(units.distinct(), assigned, ["unit"])
+    linked = lookup(units.distinct(), links.selectExpr("unit", "cost_centre as item").distinct(), ["unit"], "inner")
+    gathered = gather_upwards(nodes.drop("unit"), linked.select("id", "item"))
+    return gathered.selectExpr("id.extract_date", "label as scope", "item as cost_centre").distinct()
 
 
-def responsibilities(versions: DataFrame, day: date) -> DataFrame:
-    """The cost centres whose invoices each user has handled in the year up to `day`."""
-    recent = versions.where(F.to_date("changed_at").between(day - timedelta(RESPONSIBILITY_DAYS - 1), day))
-    return recent.select(user_key("handled_by").alias("user_name"), "cost_centre").dropna().distinct()
+def within_reach(assignments: DataFrame, scope_column: str, scopes: DataFrame) -> DataFrame:
+    """Each assignment with every `cost_centre` that the code in its `scope_column` reaches."""
+    scoped = assignments.withColumn("scope", F.col(scope_column)).drop("unit", "cost_centre").distinct()
+    return lookup(scoped, scopes, ["scope"], "inner").drop("scope")
 
 
-def cost_centre_access(roles: DataFrame, assigned: DataFrame, members: DataFrame) -> DataFrame:
-    """A row per active user and current cost centre they may see, and whether it is their own.
+def cost_centre_access(
+    assignments: DataFrame, links: DataFrame, extracts: DataFrame, members: DataFrame, events: DataFrame, day: date
+) -> DataFrame:
+    """A row per user and current cost centre that they may see on `day`.
 
-    `assigned` lists `user_name` and `cost_centre`. A unit is a level-4 node of the organisation, so an
-    assignment widens to no more rows than a unit has cost centres.
+    It has the strongest `role` and the number of the assignments that reach it, and the user's last login.
     """
-    cost_centres = current_members(members_of(members, "cost_centre"), "description", "cost_level_4").selectExpr(
-        "code as cost_centre", "description as cost_centre_name", "cost_level_4 as unit_code"
+    held = holders_of(assignments.where(valid_on(F.lit(day))), ROLES)
+    by_level = level_scopes(members_of(members, "cost_centre").where("is_latest_valid = 1 and is_sum_level = 0"))
+    current = broadcast_if_small(by_level.select("cost_centre").distinct(), members)
+    by_unit = unit_scopes(newest_extract(extracts), lookup(links, current, ["cost_centre"], "left_semi"), held)
+    reached = within_reach(held, "cost_centre", broadcast_if_small(by_level, members)).unionByName(
+        within_reach(held, "unit", by_unit.drop("extract_date"))
     )
-    cost_centres = broadcast_if_small(cost_centres, members)
-    users = roles.where("is_active").select("user_name", "role", "may_export")
-    own = lookup(lookup(assigned, users, ["user_name"], "inner"), cost_centres, ["cost_centre"], "inner")
-
-    units = own.where("role = 'approver'").drop("cost_centre", "cost_centre_name").distinct()
-    through_unit = lookup(units, cost_centres, ["unit_code"], "inner")
-    return (
-        own.withColumn("is_own", F.lit(True))
-        .unionByName(through_unit.withColumn("is_own", F.lit(False)))
-        .groupBy("user_name", "cost_centre", "cost_centre_name", "unit_code", "role", "may_export")
-        .agg(F.bool_or("is_own").alias("is_own"))
+    access = reached.groupBy("user_name", "cost_centre").agg(
+        F.max_by("role", F.array_position(F.lit(list(ROLES)), F.col("role"))).alias("role"),
+        F.count_distinct("assignment_id").alias("n_assignments"),
     )
+    logins = events.where("event_type = 'login'").groupBy(user_key().alias("user_name"))
+    return lookup(access, logins.agg(F.max("occurred_at").alias("last_login_at")), ["user_name"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.money import TOTAL
 from tallyhall.operators.joins import lookup
-from tallyhall.session import checkpoint_and_measure
+from tallyhall.session import checkpoint_and_measure, saved
 
 
 def paths_from_root(nodes: DataFrame, n_levels: int) -> DataFrame:
@@ -118,3 +118,38 @@ def _total_cycles(walk: DataFrame) -> DataFrame:
     )
     on_cycles = lookup(walk.where("is_reached").drop("n_nodes", "total"), cycles, ["cycle"])
     return walk.where("not is_reached").unionByName(on_cycles)
+
+
+def gather_upwards(nodes: DataFrame, items: DataFrame) -> DataFrame:
+    """For each node that has a `label`: its `id` and label with every distinct `item` at or below it.
+
+    `nodes` has one row per `id`, with `parent` and `label`, and `items` gives ids their items. Nodes without
+    a label are passed over first, so that items are only ever copied to nodes that want them. On a cycle,
+    every node is below every other.
+    """
+    labelled = nodes.where("label is not null")
+    nearest = _nearest_labelled(nodes)
+    steps = lookup(labelled, nearest.withColumnRenamed("id", "parent"), ["parent"], "inner").select("id", "up")
+    found = saved(lookup(items, nearest, ["id"], "inner").selectExpr("up as id", "item").distinct(), "gathered")
+    n_before, n_found = 0, found.count()
+    # Once a step of double length brings nothing new, no step of any length will.
+    while n_found > n_before:
+        steps = saved(steps, "steps")
+        handed_up = lookup(found, steps, ["id"], "inner").selectExpr("up as id", "item")
+        found = saved(found.union(handed_up).distinct(), "gathered")
+        steps = lookup(steps, steps.toDF("up", "further"), ["up"], "inner").selectExpr("id", "further as up")
+        n_before, n_found = n_found, found.count()
+    return lookup(found, labelled.select("id", "label"), ["id"], "inner")
+
+
+def _nearest_labelled(nodes: DataFrame) -> DataFrame:
+    """Each `id` with the first labelled node on its way up, itself included, as `up`, if there is one."""
+    walk = nodes.selectExpr("id", "if(label is null, parent, id) as up", "label is not null as has_arrived")
+    n_before = None
+    while True:
+        walk = saved(walk, "walk")
+        n_arrived, n_left = walk.selectExpr("count_if(has_arrived)", "count_if(not has_arrived)").first()
+        if not n_left or n_arrived == n_before:
+            return walk.where("has_arrived").select("id", "up")
+        onward = walk.selectExpr("id as up", "struct(up, has_arrived) as onward")
+        walk, n_before = lookup(walk.select("id", "up"), onward, ["up"], "inner").select("id", "onward.*"), n_arrived

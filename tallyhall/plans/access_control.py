@@ -4,18 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.audit.access import cost_centre_access, responsibilities, user_roles
+from tallyhall.audit.access import ROLES, cost_centre_access, level_scopes
+from tallyhall.ledger.lines import members_of
 from tallyhall.plans.steps import Run
-from tallyhall.quality.checks import NotNull, Relationship, Unique
-from tallyhall.quality.suites import check_step
+from tallyhall.quality.checks import AcceptedValues, NotNull, Relationship, Unique
+from tallyhall.quality.suites import publish_tested
 from tallyhall.reporting_dates import REPORTING_DAY
 from tallyhall.sources.inputs import read_input
+from tallyhall.structures.extracts import newest_extract
 
 TABLE = "cost_centre_access"
 CHECKS = (
     NotNull("key_not_null", TABLE, ["user_name", "cost_centre"]),
     Unique("key_unique", TABLE, ["user_name", "cost_centre"]),
-    Relationship("user_is_active", TABLE, "user_name", "active_users", "user_name"),
+    AcceptedValues("role_accepted", "role_assignments", "role", ROLES, warn_only=True),
+    Relationship("unit_exists", "role_assignments", "unit", "units", "code", warn_only=True),
+    Relationship("scope_exists", "role_assignments", "cost_centre", "scopes", "scope", warn_only=True),
+    Relationship("unit_exists", "unit_cost_centres", "unit", "units", "code", warn_only=True),
+    Relationship("cost_centre_exists", "unit_cost_centres", "cost_centre", "scopes", "cost_centre", warn_only=True),
 )
 
 
@@ -27,11 +33,22 @@ def access_control_run(
     run_id: str | None = None,
     day: date = REPORTING_DAY,
 ) -> DataFrame:
-    """Build the tables of user roles and of the cost centres each user may see, for reports to filter by."""
+    """Expand role assignments down both hierarchies, then test and publish who may see which cost centre.
+
+    Each run replaces the table, so rights that have ended disappear. Unknown references only warn.
+    """
     run = Run(spark, "access_control", target, run_id)
-    roles = run.build("user_roles", user_roles(read_input(spark, source, "audit_events"), day))
-    assigned = responsibilities(read_input(spark, source, "invoice_versions"), day)
-    access = run.build(TABLE, cost_centre_access(roles, assigned, read_input(spark, source, "segment_members")))
-    check_step(run, CHECKS, {TABLE: access, "active_users": roles.where("is_active")})
+    assignments, links, extracts, members, events = (
+        read_input(spark, source, name)
+        for name in ("role_assignments", "unit_cost_centres", "structure_extracts", "segment_members", "audit_events")
+    )
+    references = {
+        "role_assignments": assignments,
+        "unit_cost_centres": links,
+        "units": newest_extract(extracts).where("value_set = 'org_unit'"),
+        "scopes": level_scopes(members_of(members, "cost_centre")),
+    }
+    access = cost_centre_access(assignments, links, extracts, members, events, day)
+    published = publish_tested(run, TABLE, access, CHECKS, references)
     run.complete()
-    return access
+    return published

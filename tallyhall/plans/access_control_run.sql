@@ -1,31 +1,38 @@
-with events as (
-    select lower(trim(user_name, ' ')) as user_name, event_type, date '2024-12-31' - occurred_at::date as age
-    from audit_events
-    where trim(user_name, ' ') != '' and event_type != 'login_failed' and occurred_at <= loaded_at and age >= 0
-),
-users as (
-    select user_name,
-        case
-            when bool_or(event_type = 'approve') then 'approver'
-            when bool_or(event_type = 'edit') then 'editor'
-            else 'reader'
-        end as role,
-        bool_or(event_type = 'export') as may_export
-    from events where age < 90
-    group by user_name having min(age) < 30
+with recursive held as (
+    select * replace (lower(trim(user_name, ' ')) as user_name),
+        list_position(['reader', 'approver', 'controller'], role) as strength
+    from role_assignments
+    where strength > 0 and trim(user_name, ' ') != ''
+        and coalesce(valid_from <= date '2024-12-31', true) and coalesce(valid_to >= date '2024-12-31', true)
 ),
 centres as (
-    select code, description, cost_level_4 from segment_members where segment = 'cost_centre' and is_latest_valid = 1
-    qualify code is not null and row_number() over (partition by code order by yr desc nulls last, pk) = 1
+    select code, [code, cost_total, cost_level_1, cost_level_2, cost_level_3, cost_level_4, cost_level_5] as scopes
+    from segment_members
+    where segment = 'cost_centre' and code is not null and is_latest_valid = 1 and is_sum_level = 0
+),
+units as (
+    select distinct * from structure_extracts
+    where value_set = 'org_unit' and extract_date = (select max(extract_date) from structure_extracts)
+),
+below (top, member_id, code) as (
+    select code, member_id, code from units
+    union
+    select top, u.member_id, u.code from below b join units u on u.parent_id = b.member_id
+),
+reached as (
+    select user_name, assignment_id, role, strength, code
+    from held join (select code, unnest(scopes) as scope from centres) on scope = cost_centre
+    union
+    select user_name, assignment_id, role, strength, c.code
+    from held h
+    join below b on b.top = h.unit
+    join unit_cost_centres l on l.unit = b.code
+    join centres c on c.code = l.cost_centre
 ),
-handled as (
-    select distinct lower(trim(handled_by, ' ')) as user_name, centres.*
-    from invoice_versions join centres on code = cost_centre
-    where date '2024-12-31' - changed_at::date between 0 and 364
+logins as (
+    select lower(trim(user_name, ' ')) as user_name, max(occurred_at) as last_login_at
+    from audit_events where event_type = 'login' group by 1
 )
-select user_name, c.code as cost_centre, c.description as cost_centre_name, c.cost_level_4 as unit_code,
-    role, may_export, bool_or(c.code = h.code) as is_own
-from users
-join handled h using (user_name)
-join centres c on c.code = h.code or role = 'approver' and c.cost_level_4 = h.cost_level_4
-group by all
+select user_name, code as cost_centre, arg_max(role, strength) as role, count(*) as n_assignments, last_login_at
+from reached left join logins using (user_name)
+group by user_name, code, last_login_at

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import SumsTo
-from tallyhall.quality.suites import check_step
+from tallyhall.quality.suites import publish_tested
 from tallyhall.sources.inputs import read_input
 from tallyhall.structures.hierarchies import yearly_members
 from tallyhall.structures.history import MemberHistory, extract_dates
@@ -20,7 +20,6 @@ def account_model_run(
     run = Run(spark, "account_model", target, run_id)
     extracts = read_input(spark, source, "structure_extracts")
     run.step("snapshot", lambda: MemberHistory(spark, run.target).catch_up(extracts, extract_dates(extracts)))
-    built = run.build(TABLE, yearly_members(extracts))
-    check_step(run, CHECKS, {TABLE: built})
+    built = publish_tested(run, TABLE, yearly_members(extracts), CHECKS)
     run.complete()
     return built

@@ -9,7 +9,7 @@ from tallyhall.planning.loads import NIGHTLY_FEEDS
 from tallyhall.planning.variance import PLAN_KEY, actuals_against_plans
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import NotNull, Unique
-from tallyhall.quality.suites import check_step, report_step
+from tallyhall.quality.suites import publish_tested, report_step
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import feed_rows
 
@@ -34,8 +34,8 @@ def accounting_nightly_run(
     )
 
     budget, forecast = (plan_cells(run.raw(feed).latest()) for feed in NIGHTLY_FEEDS)
-    built = run.build(TABLE, actuals_against_plans(read_input(spark, source, "ledger_lines"), budget, forecast))
-    check_step(run, CHECKS, {TABLE: built})
+    compared = actuals_against_plans(read_input(spark, source, "ledger_lines"), budget, forecast)
+    built = publish_tested(run, TABLE, compared, CHECKS)
     report_step(run)
     run.complete()
     return built

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from tallyhall.operators.unions import union_all
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import AcceptedValues, NotNull, Unique
 from tallyhall.quality.freshness import AUDIT_LOGS, freshness_step
-from tallyhall.quality.suites import check_step, summarise
+from tallyhall.quality.suites import build_step, summarise
 from tallyhall.reporting_dates import CHECKED_AT
 from tallyhall.session import checkpoint
-from tallyhall.sources.inputs import loaded_since, read_input
+from tallyhall.sources.arrivals import Arrivals
 from tallyhall.sources.tables import Table, id_range
 
 TABLE = "audit_events"
@@ -35,7 +36,7 @@ def add_unseen_events(logs: dict[str, Table], events: Table, quarantine: Table)
     applied = events.manifest().notes
     reached = {name: log.manifest().version for name, log in logs.items()}
     arrived = union_all(log.read(after_version=applied.get(name, 0)) for name, log in logs.items())
-    judged = checkpoint(first_fetches(arrived.drop("landed_at")))
+    judged = checkpoint(first_fetches(arrived.drop("landed_at", "file_stamp")))
     unseen = quarantine.unseen(events.unseen(judged, ["event_id"]), ["event_id"])
     quarantine.append(unseen.where("reason is not null"))
     events.append(typed_events(unseen.where("reason is null")), reached)
@@ -47,30 +48,27 @@ def audit_log_run(
     *,
     target: str | None = None,
     run_id: str | None = None,
-    since: datetime | None = None,
     checked_at: datetime = CHECKED_AT,
     stop_if_stale: bool = False,
 ) -> DataFrame:
     """Load the applications' audit logs, add the unseen valid events, then check, test and summarise.
 
-    With `since`, only rows that reached the source from then on are loaded; overlap does no harm.
+    Only the files that no earlier run has loaded are read.
     Freshness is judged as of `checked_at`, and a stale source stops the run only with `stop_if_stale`.
     """
     run = Run(spark, "audit_log", target, run_id)
-    fetched = loaded_since(read_input(spark, source, TABLE), since)
-    by_app = {app: fetched.where(F.col("app") == app) for app in APPS}
-    by_app["other"] = fetched.where(~F.col("app").isin(*APPS))
-    logs = {app: run.raw(f"audit_{app}") for app in by_app}
-    run.steps_side_by_side(
-        {f"load_{app}": partial(logs[app].load_as, rows, run.run_id, run.started_at) for app, rows in by_app.items()}
-    )
-    delivered = {TABLE: union_all(log.read() for log in logs.values())}
+    of_app = {app: F.col("app") == app for app in APPS} | {"other": ~F.col("app").isin(*APPS)}
+    logs = {
+        app: Arrivals(run.raw(f"audit_{app}"), source, TABLE, methodcaller("where", is_own), ["app"])
+        for app, is_own in of_app.items()
+    }
+    run.steps_side_by_side({f"load_{app}": partial(log.load, run.run_id, run.started_at) for app, log in logs.items()})
+    delivered = {TABLE: union_all(log.last_loaded() for log in logs.values())}
     freshness = freshness_step(run, [AUDIT_LOGS], delivered, checked_at, stop_if_stale)
 
-    events, quarantine = (run.table(f"{zone}/{TABLE}", id_range("event_id")) for zone in ("marts", "quarantine"))
-    run.step("build", lambda: add_unseen_events({app: log.table for app, log in logs.items()}, events, quarantine))
-    built = events.read()
-    outcomes = check_step(run, CHECKS, {TABLE: built})
+    quarantine = run.table(f"quarantine/{TABLE}", id_range("event_id"))
+    add = partial(add_unseen_events, {app: log.raw.table for app, log in logs.items()}, quarantine=quarantine)
+    built, outcomes = build_step(run, TABLE, add, CHECKS, partition_by=id_range("event_id"))
     run.step("summary", lambda: {"freshness": freshness, "tests": summarise(outcomes)})
     run.complete()
     return built

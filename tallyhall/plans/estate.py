@@ -11,9 +11,10 @@ from tallyhall.estate.feeds import typed_records, unreadable_records
 from tallyhall.estate.staffing import monthly_staffing
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import NotNull, Relationship, Unique
-from tallyhall.quality.suites import check_step, report_step
+from tallyhall.quality.suites import publish_tested, report_step
 from tallyhall.reporting_dates import REPORTING_DAY
 from tallyhall.session import side_by_side
+from tallyhall.sources.arrivals import Arrivals
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import Delivery, feed_rows
 from tallyhall.sources.tables import table_of_runs
@@ -74,8 +75,7 @@ def property_nightly_run(
     run = Run(spark, "property", target, run_id)
     _load_feeds(run, source, SERVICE_FEEDS)
     records = {feed: run.table(f"staging/{feed}").read() for feed in SERVICE_FEEDS}
-    built = run.build("buildings", building_overview(*records.values(), day))
-    check_step(run, PROPERTY_CHECKS, {"buildings": built, **records})
+    built = publish_tested(run, "buildings", building_overview(*records.values(), day), PROPERTY_CHECKS, records)
     report_step(run)
     run.complete()
     return built
@@ -86,14 +86,14 @@ def staffing_run(
 ) -> DataFrame:
     """Load staff and the organisation structure, then build monthly staffing per unit as it stood then."""
     run = Run(spark, "staffing", target, run_id)
-    extracts, structure = read_input(spark, source, "structure_extracts"), run.raw("structure")
+    structure = Arrivals(run.raw("structure"), source, "structure_extracts")
     run.steps_side_by_side(
         {
             "load_staff": partial(load_feed, run, read_input(spark, source, "landed_records"), "staff"),
-            "load_structure": partial(structure.load_as, extracts, run.run_id, run.started_at),
+            "load_structure": partial(structure.load, run.run_id, run.started_at),
         }
     )
-    built = run.build("staffing", monthly_staffing(run.table("staging/staff").read(), structure.read([run.run_id])))
-    check_step(run, STAFFING_CHECKS, {"staffing": built})
+    staffing = monthly_staffing(run.table("staging/staff").read(), structure.as_in_source())
+    built = publish_tested(run, "staffing", staffing, STAFFING_CHECKS)
     run.complete()
     return built

@@ -8,36 +8,38 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.money import or_zero
 from tallyhall.invoices.current import invoice_overview
-from tallyhall.operators.joins import lookup
 from tallyhall.operators.keyed import last_per_key
 from tallyhall.operators.unions import union_all
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import Holds, NotNull, Unique
 from tallyhall.quality.freshness import Source, freshness_step
-from tallyhall.quality.suites import alert_step, check_step, report_step, summarise
+from tallyhall.quality.suites import alert_step, build_step, report_step, summarise
 from tallyhall.reporting_dates import CHECKED_AT
 from tallyhall.session import checkpoint
-from tallyhall.sources.inputs import loaded_since, read_input
-from tallyhall.sources.tables import Table, id_range
+from tallyhall.sources.arrivals import Arrivals
+from tallyhall.sources.tables import Table, id_range, with_ids
 
-LOADS = ("invoices", "queue_steps", "order_headers", "order_lines")
 TABLE = "invoices"
 CHECKS = (
     NotNull("key_not_null", TABLE, ["invoice_id"]),
     Unique("key_unique", TABLE, ["invoice_id"]),
     Holds("order_exists", TABLE, "po_id is null or order_amount is not null", warn_only=True),
 )
+_QUEUE_STEP = ("invoice_id", "version_no", "status", "handled_by", "changed_at", "loaded_at")
 
 
-def _deliveries(versions: DataFrame, orders: DataFrame) -> list[DataFrame]:
-    """The rows for each of the four `LOADS`."""
+def _order_lines(orders: DataFrame) -> DataFrame:
     lines = orders.select("po_id", "loaded_at", F.posexplode("po_lines").alias("place", "line"))
-    return [
-        versions.drop("handled_by", "changed_at"),
-        versions.select("invoice_id", "version_no", "status", "handled_by", "changed_at", "loaded_at"),
-        orders.drop("po_lines"),
-        lines.select("po_id", "place", "line.*", "loaded_at"),
-    ]
+    return lines.select("po_id", "place", "line.*", "loaded_at")
+
+
+# The raw tables in the order of loading, each with its input table and the part of it that it takes.
+LOADS = {
+    "invoices": ("invoice_versions", lambda rows: rows.drop("handled_by", "changed_at")),
+    "queue_steps": ("invoice_versions", lambda rows: rows.select(*_QUEUE_STEP)),
+    "order_headers": ("purchase_orders", lambda rows: rows.drop("po_lines")),
+    "order_lines": ("purchase_orders", _order_lines),
+}
 
 
 def _orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def _touched_invoices(
 ) -> DataFrame:
     """The ids of the invoices that newly loaded rows concern, directly or through their order."""
     new_orders = union_all(rows.select("po_id") for rows in (headers, lines)).distinct()
-    touched = [versions, steps, lookup(stored, new_orders, ["po_id"], "left_semi")]
+    touched = [versions, steps, with_ids(stored, new_orders)]
     return union_all(rows.select("invoice_id") for rows in touched).distinct()
 
 
@@ -78,9 +80,9 @@ def update_invoices(run: Run, table: Table) -> None:
         applied = table.manifest().notes["applied"]
         arrived = (feed.read(after_version=version) for feed, version in zip(raw, applied))
         invoice_ids = checkpoint(_touched_invoices(table.read(), *arrived))
-        versions, steps = (lookup(rows, invoice_ids, ["invoice_id"], "left_semi") for rows in (versions, steps))
+        versions, steps = (with_ids(rows, invoice_ids) for rows in (versions, steps))
         po_ids = checkpoint(versions.select("po_id").distinct())
-        headers, lines = (lookup(rows, po_ids, ["po_id"], "left_semi") for rows in (headers, lines))
+        headers, lines = (with_ids(rows, po_ids) for rows in (headers, lines))
     built = invoice_overview(versions, steps, _orders(headers, lines))
     table.merge(built, ["invoice_id"], _keep_newest, {"applied": reached})
 
@@ -91,30 +93,21 @@ def invoice_nightly_run(
     *,
     target: str | None = None,
     run_id: str | None = None,
-    since: datetime | None = None,
     checked_at: datetime = CHECKED_AT,
     stop_if_stale: bool = False,
 ) -> DataFrame:
     """Load invoices and orders, check freshness, then update, test and report on the invoice table.
 
-    With `since`, only rows that reached the source from then on are loaded; overlap does no harm.
+    Only the files that no earlier run has loaded are read.
     Freshness is judged as of `checked_at`, and a stale source stops the run only with `stop_if_stale`.
     """
     run = Run(spark, "invoices", target, run_id)
-    versions, orders = (
-        loaded_since(read_input(spark, source, name), since) for name in ("invoice_versions", "purchase_orders")
-    )
-    loads = {
-        name: run.step(f"load_{name}", partial(run.raw(name).load_as, rows, run.run_id, run.started_at))
-        for name, rows in zip(LOADS, _deliveries(versions, orders))
-    }
-    delivered = {name: run.raw(name).read() for name in loads}
+    feeds = {name: Arrivals(run.raw(name), source, table, reshape) for name, (table, reshape) in LOADS.items()}
+    loads = {name: run.step(f"load_{name}", partial(feeds[name].load, run.run_id, run.started_at)) for name in feeds}
+    delivered = {name: feed.last_loaded() for name, feed in feeds.items()}
     freshness = freshness_step(run, [Source(name) for name in loads], delivered, checked_at, stop_if_stale)
 
-    table = run.table(f"marts/{TABLE}", id_range("invoice_id"))
-    run.step("build", lambda: update_invoices(run, table))
-    built = table.read()
-    outcomes = check_step(run, CHECKS, {TABLE: built})
+    built, outcomes = build_step(run, TABLE, partial(update_invoices, run), CHECKS, partition_by=id_range("invoice_id"))
     run.step("summary", lambda: {"loads": loads, "freshness": freshness, "tests": summarise(outcomes)})
     alert_step(run)
     report_step(run)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyhall.invoices.current import order_lines
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import Holds, Unique
-from tallyhall.quality.suites import check_step, report_step
+from tallyhall.quality.suites import publish_tested, report_step
 from tallyhall.sources.inputs import read_input
 
 TABLE = "order_lines"
 CHECKS = (
+    Unique("key_unique", TABLE, ["po_id", "line_pos"]),
     Unique("line_no_unique", TABLE, ["po_id", "line_no"], warn_only=True),
     Holds("line_has_amount", TABLE, "line_pos = 0 or line_amount is not null", warn_only=True),
 )
@@ -22,8 +23,7 @@ def purchasing_run(
     """Build, test and publish the order-line table from the order headers and their nested lines."""
     run = Run(spark, "purchasing", target, run_id)
     lines = order_lines(read_input(spark, source, "purchase_orders"))
-    built = run.build(TABLE, lines.withColumn("run_id", F.lit(run.run_id)))
-    check_step(run, CHECKS, {TABLE: built})
+    built = publish_tested(run, TABLE, lines.withColumn("run_id", F.lit(run.run_id)), CHECKS)
     report_step(run)
     run.complete()
     return built.drop("run_id")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.ledger.members import named_account_strings
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import Holds, Unique
-from tallyhall.quality.suites import check_step
+from tallyhall.quality.suites import publish_tested
 from tallyhall.sources.inputs import read_input
 
 TABLE = "possible_account_strings"
@@ -31,8 +31,7 @@ def reporting_run(
     named = named_account_strings(
         read_input(spark, source, "account_strings"), read_input(spark, source, "segment_members")
     )
-    built = production.build(TABLE, named)
-    check_step(production, CHECKS, {TABLE: built})
+    built = publish_tested(production, TABLE, named, CHECKS)
     production.complete()
 
     preproduction_target = preproduction_target or f"{production.target}/preproduction"

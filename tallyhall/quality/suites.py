@@ -1,8 +1,8 @@
 """Running a suite of data tests as part of a run, and keeping its results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import time_literal, utc_now
@@ -58,18 +58,43 @@ def record_checks(run: Run, checks: Sequence[Check], tables: Tables) -> list[Out
     return outcomes
 
 
-def check_step(run: Run, checks: Sequence[Check], tables: Tables) -> list[Outcome]:
-    """The step `test` of a run. A failing test raises its alert and stops the run; a warning does not."""
+def build_step(
+    run: Run,
+    name: str,
+    write: Callable[[Table], None],
+    checks: Sequence[Check],
+    others: Tables | None = None,
+    partition_by: Column | None = None,
+) -> tuple[DataFrame, list[Outcome]]:
+    """The step `build` of a run. `write` changes `marts/<name>`, which is published only if it passes `checks`.
 
-    def check() -> list[Outcome]:
-        outcomes = record_checks(run, checks, tables)
+    The checks know the table by `name`, beside the `others`. A failing test raises its alert, stops the run and
+    leaves the previous table current; a warning does not. Returns the table's rows and the tests' outcomes.
+    """
+    outcomes = []
+
+    def check(rows: DataFrame) -> None:
+        outcomes[:] = record_checks(run, checks, {name: rows, **(others or {})})
         failed = [outcome["test_name"] for outcome in outcomes if outcome["status"] in FAILING]
         if failed:
             raise_alerts(results_table(run).read(), run.target)
             raise DataTestError(f"Failed tests: {', '.join(failed)}.")
+
+    def build() -> list[Outcome]:
+        write(table)
         return outcomes
 
-    return run.step("test", check)
+    table = Table(run.spark, f"{run.target}/marts/{name}", partition_by, check=check)
+    recorded = run.step("build", build)
+    return table.read(), recorded
+
+
+def publish_tested(
+    run: Run, name: str, rows: DataFrame, checks: Sequence[Check], others: Tables | None = None
+) -> DataFrame:
+    """The `build_step` that puts `rows` in place of the whole table. Returns them as published."""
+    published, _ = build_step(run, name, lambda table: table.replace(rows), checks, others)
+    return published
 
 
 def summarise(outcomes: Sequence[Outcome]) -> dict[str, list[str]]:

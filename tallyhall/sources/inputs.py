@@ -4,12 +4,7 @@ A source folder holds each table as `<name>.parquet`, which is one file or a fol
 are UTC. Codes are text and keep their leading zeros.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhall.functions.times import time_literal
 
 # The flattened hierarchy levels of each segment, leaf first. Each has a twin that ends in _desc.
 LEVELS = {
@@ -77,6 +72,10 @@ SCHEMAS = {
     "db_objects": """
         entry_id bigint, listing string, data_product string, full_name string, kind string,
         size_bytes bigint, last_read_at timestamp_ntz, depends_on array<string>""",
+    "role_assignments": """
+        assignment_id bigint, user_name string, role string, unit string, cost_centre string,
+        approval_limit decimal(18,2), valid_from date, valid_to date""",
+    "unit_cost_centres": "link_id bigint, unit string, cost_centre string",
 }
 
 
@@ -92,8 +91,3 @@ def stream_input(spark: SparkSession, source: str, name: str, batch_bytes: int =
     # By default Spark would pass over a file that is dated more than a week before the newest.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return reader.schema(SCHEMAS[name]).parquet(pattern)
-
-
-def loaded_since(rows: DataFrame, since: datetime | None) -> DataFrame:
-    """The rows that arrived at `since` or later; all of them if it is None."""
-    return rows if since is None else rows.where(F.col("loaded_at") >= time_literal(since))

@@ -1,5 +1,6 @@
 """The raw zone: what each source delivered, untouched and kept apart by run stamp."""
 
+import hashlib
 from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
@@ -24,7 +25,7 @@ class RawTable:
     """The runs of one feed under `<target>/raw`, with a partition per run."""
 
     def __init__(self, spark: SparkSession, target: str, feed: str):
-        self.table = table_of_runs(spark, f"{target}/raw/{quote(feed, safe='')}")
+        self.table = table_of_runs(spark, f"{target}/raw/{feed_folder(feed)}")
 
     def load(self, rows: DataFrame) -> list[Delivery]:
         """Store rows that carry `run_id` and `landed_at`, and report what was written per run.
@@ -67,6 +68,12 @@ class RawTable:
         return self.read([run.run_id for run in self.deliveries()[-1:]])
 
 
+def feed_folder(feed: str) -> str:
+    """A feed's name as one folder name. Its MD5 stands in for a name that is empty, hidden or too long."""
+    name = quote(feed, safe="")
+    return name if name[:1].isalnum() and len(name) <= 200 else hashlib.md5(feed.encode()).hexdigest()
+
+
 def feed_rows(landed: DataFrame, feed: str, run_id: str | None = None) -> DataFrame:
     """The landed rows of a feed: those of one run, or of all its runs."""
     rows = landed.where(F.col("feed") == feed)

@@ -76,6 +76,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "job_polls": dice.with_copies([_poll(dice, number) for number in range(400)]),
         "test_results": dice.with_copies([_result(dice, number) for number in range(200)]),
         "db_objects": [_object(dice, number) for number in range(110)],
+        "role_assignments": dice.with_copies([_assignment(dice, number) for number in range(30)]),
+        "unit_cost_centres": [
+            {"link_id": number, "unit": _unit(dice), "cost_centre": dice.choice(CODES["cost_centre"][5:])}
+            for number in range(10)
+        ],
     }
 
 
@@ -213,7 +218,7 @@ def _record(dice: _Dice, number: int) -> dict:
             "kind": "office",
             "address": dice.pick(address, address, "x"),
         },
-        "area": {"id": some("A"), "building": some("B"), "m2": figure()},
+        "area": {"id": some("A"), "building": some("B"), "usage": TEXTS[number % 3], "m2": figure()},
         "lease": {
             "id": some("L"),
             "building": some("B"),
@@ -222,7 +227,13 @@ def _record(dice: _Dice, number: int) -> dict:
             **dice.codes(["cost_centre"]),
             **span(),
         },
-        "lease_item": {"id": some(f"I{number % 4}"), "lease": some("L"), "annual_amount": figure(), **span()},
+        "lease_item": {
+            "id": some(f"I{number % 4}"),
+            "lease": some("L"),
+            "article": TEXTS[number % 3],
+            "annual_amount": figure(),
+            **span(),
+        },
         "registry_address": {"id": some(f"R{number % 2}"), **address},
         "correction": {
             "id": f"C{number}",
@@ -327,3 +338,21 @@ def _object(dice: _Dice, number: int) -> dict:
         "last_read_at": dice.pick(None, datetime(2024, 12, 1)),
         "depends_on": dice.pick(None, *[[None, *(_object_name(dice) for _ in range(dice.randrange(4)))]] * 4),
     }
+
+
+def _unit(dice: _Dice) -> str | None:
+    return dice.pick(None, "", *(f"U{unit}" for unit in range(7)))
+
+
+def _assignment(dice: _Dice, number: int) -> dict:
+    bounds = (None, None, None, date(2024, 6, 30), date(2024, 7, 1), date(2024, 12, 31), date(2025, 1, 1))
+    return {
+        "assignment_id": number,
+        "user_name": dice.choice(USERS),
+        "role": dice.pick("reader", "approver", "approver", "controller", "Approver", None),
+        "unit": dice.pick(None, _unit(dice), _unit(dice)),
+        "cost_centre": dice.pick(None, None, None, "000200", " 000100", "Ø8", "nowhere"),
+        "approval_limit": dice.choice(AMOUNTS),
+        "valid_from": dice.choice(bounds),
+        "valid_to": dice.choice(bounds),
+    }

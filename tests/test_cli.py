@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tallyhall.cli import build_parser, main
-from tallyhall.sources.csv_files import current_export
+from tallyhall.sources.text_files import current_export
 
 
 def test_options_follow_the_jobs_parameters():
@@ -13,7 +13,7 @@ def test_options_follow_the_jobs_parameters():
         return vars(build_parser().parse_args([*line.split(), "--source", "in", "--target", "out"]))
 
     assert parsed("upload_chunks --chunk-sizes 4 8")["chunk_sizes"] == [4, 8]
-    assert parsed("audit_log_run --since 2024-12-30T02:00")["since"] == datetime(2024, 12, 30, 2)
+    assert parsed("audit_log_run --checked-at 2024-12-30T02:00")["checked_at"] == datetime(2024, 12, 30, 2)
     assert "first_year" not in parsed("ledger_period_balance")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.graphs import nearest_seed, topological_waves
 from tallyhall.operators.joins import broadcast_if_small, lookup
 from tallyhall.operators.ordered import (
+    distinct_in_blocks,
     in_blocks,
     over_earlier_rows,
     over_later_rows,
@@ -18,7 +19,7 @@ from tallyhall.operators.ordered import (
     running_sum,
     sample_cuts,
 )
-from tallyhall.operators.trees import paths_from_root, subtree_totals
+from tallyhall.operators.trees import gather_upwards, paths_from_root, subtree_totals
 from tallyhall.sources.inputs import read_input
 from tests.support import assert_same_rows, final_plan, frame
 
@@ -81,6 +82,13 @@ def test_running_aggregates_cut_a_hot_key_into_small_blocks(crowded):
     assert blocks.agg(F.max("count")).first()[0] < 90_000 / 20
 
 
+def test_copies_of_a_hot_row_are_dropped_before_the_blocks_are_shuffled(crowded):
+    blocked = distinct_in_blocks(with_hot_key(crowded).select("key"), "key")
+    keys, blocks = zip(*sorted(blocked.collect()))
+    assert list(keys) == [key for key in range(90_000) if key % 3 or not key] and list(blocks) == sorted(blocks)
+    assert "Union" in final_plan(blocked)
+
+
 def test_the_list_of_cuts_is_not_copied_into_the_rows(crowded):
     crowded.conf.set("spark.sql.shuffle.partitions", "4000")
     plan = final_plan(over_later_rows(with_hot_key(crowded), ["key"], ["id"], least=running_min("id")).groupBy().max())
@@ -135,6 +143,15 @@ def test_subtree_totals_count_every_node_once(spark, parents):
     assert_same_rows(subtree_totals(nodes), expected)
 
 
+@pytest.mark.parametrize("parents", STRUCTURES.values(), ids=STRUCTURES)
+def test_items_are_gathered_by_every_labelled_node_above_them(spark, parents):
+    labels = {node: str(node) for node in parents if node % 17 == 1}
+    expected = {(up, node % 50, labels[up]) for node in parents for up in walk_up(parents, node)[0] if up in labels}
+    nodes = frame(spark, [(*link, labels.get(link[0])) for link in parents.items()], "id long, parent long, label string")
+    items = frame(spark, [(node, node % 50) for node in parents], "id long, item int")
+    assert_same_rows(gather_upwards(nodes, items), expected)
+
+
 def tangled_edges() -> set[tuple[str, str]]:
     """Three loosely linked neighbourhoods with a hub, a cycle and a loop."""
     dice = random.Random(8)

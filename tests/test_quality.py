@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tallyhall.catalog.listings import fenced_pages, unused_objects_report, waste_dry_run
+from tallyhall.catalog.listings import unused_objects_report, waste_dry_run
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import Holds, NotNull, Relationship, Unique, run_checks
 from tallyhall.quality.freshness import source_freshness
 from tallyhall.quality.results import quality_alerts
-from tallyhall.quality.suites import DataTestError, check_step, table_tests
+from tallyhall.quality.suites import DataTestError, publish_tested, table_tests
 from tallyhall.sources.tables import Table
-from tests.support import files_under, frame, rows_of, stopping_at, stored, write_source
+from tallyhall.sources.text_files import current_export
+from tests.support import frame, rows_of, stopping_at, stored, write_source
 
 
 @pytest.fixture
@@ -37,8 +38,8 @@ def test_a_broken_test_does_not_stop_the_others(tables):
 def test_a_failing_test_stops_its_run_and_raises_an_alert(spark, tables, target):
     run = Run(spark, "stock", target)
     with pytest.raises(DataTestError, match="id_unique"):
-        check_step(run, [Unique("id_unique", "items", ["id"])], tables)
-    assert not run.has_finished("test")
+        publish_tested(run, "items", tables["items"], [Unique("id_unique", "items", ["id"])])
+    assert not run.has_finished("build") and not run.table("marts/items").exists()
     assert rows_of(stored(spark, target, "meta/alert_outbox").select("test_name", "is_new")) == [("id_unique", True)]
 
 
@@ -71,27 +72,33 @@ def test_each_data_product_gets_its_own_report(spark, sample, target):
     assert Table(spark, f"{target}/reports/unused_objects").partitions() == {"account_model", "property"}
 
 
-def dumps(target: str) -> list[str]:
-    files = files_under(Path(target, "reports/waste/data"))
-    return [json.loads(line)["dump"] for path in files for line in path.read_text().splitlines()]
+def listing(spark, target: str) -> dict:
+    export = current_export(spark, f"{target}/reports/waste")
+    return json.loads(b"".join(Path(export["location"], file["name"]).read_bytes() for file in export["files"]))
 
 
 def test_the_waste_listing_is_fenced_json(spark, sample, target):
     names = sorted(row.object_name for row in waste_dry_run(spark, sample, target=target).collect())
-    assert names and dumps(target) == ["```\n" + "\n".join(names) + "\n```"]
+    assert names and listing(spark, target) == {"dump": "```\n" + "\n".join(names) + "\n```"}
 
 
 def test_an_empty_waste_listing_is_still_reported(spark, sample, target):
     assert waste_dry_run(spark, sample, target=target, run_date=date(1990, 1, 1)).isEmpty()
-    assert dumps(target) == ["```\n```"]
+    assert listing(spark, target) == {"dump": "```\n```"}
 
 
 def test_a_failed_dry_run_publishes_no_report(spark, awkward, target):
     with stopping_at("reports/waste"):
         waste_dry_run(spark, awkward, target=target)
-    assert not Table(spark, f"{target}/reports/waste").exists()
-
-
-def test_a_long_listing_is_cut_into_pages(spark):
-    pages = fenced_pages(frame(spark, zip("edcba"), "object_name string"), names_per_page=2)
-    assert rows_of(pages) == [(0, "```\na\nb\n```"), (1, "```\nc\nd\n```"), (2, "```\ne\n```")]
+    with pytest.raises(FileNotFoundError):
+        listing(spark, target)
+
+
+def test_a_long_listing_is_one_document_in_many_parts(spark, tmp_path, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = sorted(f'db."blå\\\n{number}"]_drp_202401' for number in range(25_000))
+    objects = [{"entry_id": number, "listing": "catalog", "full_name": name} for number, name in enumerate(names)]
+    waste_dry_run(session, write_source(tmp_path / "source", db_objects=objects), target=target)
+    assert listing(spark, target) == {"dump": "```\n" + "\n".join(names) + "\n```"}
+    assert len(current_export(spark, f"{target}/reports/waste")["files"]) > 5

@@ -1,10 +1,13 @@
 """The nightly runs: their order of steps, what a failure stops, and how they resume."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from tallyhall.plans.access_control import access_control_run
 from tallyhall.plans.account_model import account_model_run
 from tallyhall.plans.accounting import accounting_nightly_run
 from tallyhall.plans.audit_log import audit_log_run
@@ -13,6 +16,7 @@ from tallyhall.plans.invoices import invoice_nightly_run
 from tallyhall.plans.purchasing import purchasing_run
 from tallyhall.plans.reporting import reporting_run
 from tallyhall.quality.freshness import StaleSourceError
+from tallyhall.quality.suites import DataTestError
 from tallyhall.structures.history import MemberHistory, member_snapshot_merge
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -59,7 +63,7 @@ def test_the_invoice_run_resumes_at_the_failed_step(spark, awkward, target):
     assert list(finished_steps(target, "invoices", "night")) == loads[:3]
     invoice_nightly_run(spark, awkward, target=target, run_id="night")
     steps = finished_steps(target, "invoices", "night")
-    assert list(steps) == [*loads, "freshness", "build", "test", "summary", "alerts", "report", "success"]
+    assert list(steps) == [*loads, "freshness", "build", "summary", "alerts", "report", "success"]
     assert "key_unique" in steps["summary"]["tests"]["pass"]
 
 
@@ -85,8 +89,8 @@ def test_audit_events_are_judged_once_over_several_nights(spark, tmp_path, awkwa
     earlier = [row for row in awkward_tables(seed=1)["audit_events"] if row["loaded_at"] <= midnight]
     audit_log_run(spark, write_source(tmp_path / "earlier", audit_events=earlier), target=target)
     with stopping_at("marts/audit_events"):
-        audit_log_run(spark, awkward, target=target, run_id="second", since=midnight)
-    events = audit_log_run(spark, awkward, target=target, run_id="second", since=midnight)
+        audit_log_run(spark, awkward, target=target, run_id="second")
+    events = audit_log_run(spark, awkward, target=target, run_id="second")
     assert_as_specified(events, audit_log_run, awkward)
     quarantine = stored(spark, target, "quarantine/audit_events")
     judged = events.select("event_id").union(quarantine.select("event_id"))
@@ -141,4 +145,61 @@ def test_a_purchasing_rerun_replaces_the_table_and_adds_to_the_report(spark, awk
     assert_as_specified(purchasing_run(spark, awkward, target=target, run_id="tuesday"), purchasing_run, awkward)
     assert rows_of(stored(spark, target, "marts/order_lines").select("run_id").distinct()) == [("tuesday",)]
     report = stored(spark, target, "meta/quality_report")
-    assert rows_of(report.select("table_name", "n_tests", "n_runs", "last_status")) == [("order_lines", 2, 2, "warn")]
+    assert rows_of(report.select("table_name", "n_tests", "n_runs", "last_status")) == [("order_lines", 3, 2, "warn")]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (purchasing_run, "order_lines"),
+        (reporting_run, "possible_account_strings"),
+        (accounting_nightly_run, "actuals_and_plans"),
+        (staffing_run, "staffing"),
+        (property_nightly_run, "buildings"),
+        (access_control_run, "cost_centre_access"),
+        (invoice_nightly_run, "invoices"),
+    ],
+)
+def test_a_failed_test_or_a_stop_leaves_the_previous_table_current(spark, empty, awkward, target, job, table):
+    job(spark, empty, target=target)
+    failure = {"table_name": table, "test_name": "key_unique", "status": "fail", "failures": 1}
+    with patch("tallyhall.quality.suites.run_checks", return_value=[failure]), pytest.raises(DataTestError):
+        job(spark, awkward, target=target, run_id="night")
+    with stopping_at("test_results"):
+        job(spark, awkward, target=target, run_id="night")
+    assert stored(spark, target, f"marts/{table}").isEmpty()
+    assert_as_specified(job(spark, awkward, target=target, run_id="night"), job, awkward)
+
+
+@pytest.mark.parametrize(
+    "job, table, raw",
+    [
+        (audit_log_run, "audit_events", "raw/audit_invoicing"),
+        (invoice_nightly_run, "invoice_versions", "raw/invoices"),
+        (staffing_run, "structure_extracts", "raw/structure"),
+    ],
+)
+def test_a_night_loads_only_new_files_however_old_they_look(spark, tmp_path, target, job, table, raw):
+    tables = awkward_tables(seed=1)
+    rows = sorted(tables[table], key=lambda row: row.get("loaded_at", 0))
+    source = write_source(tmp_path / "source", **{**tables, table: rows[:-30]})
+    job(spark, source, target=target)
+    loaded, landed = files_under(f"{target}/{raw}/data"), files_under(source)
+    job(spark, source, target=target)
+    assert files_under(f"{target}/{raw}/data") == loaded
+
+    [late] = files_under(write_source(source, **{table: rows[-30:]})).keys() - landed.keys()
+    os.utime(late, (86_400, 86_400))
+    n_before = stored(spark, target, raw).count()
+    assert_as_specified(job(spark, source, target=target), job, source)
+    assert n_before < stored(spark, target, raw).count() <= n_before + 30
+
+
+@pytest.mark.parametrize("job", [member_snapshot_merge, account_model_run])
+def test_a_back_dated_extract_gives_the_history_of_a_fresh_target(spark, tmp_path, awkward, target, job):
+    extracts, late_days = awkward_tables(seed=1)["structure_extracts"], (date(2023, 12, 31), date(2024, 12, 31))
+    for is_late in (False, True):
+        arrived = [row for row in extracts if (row["extract_date"] in late_days) == is_late]
+        result = job(spark, write_source(tmp_path / "source", structure_extracts=arrived), target=target)
+    assert_same_rows(result, job(spark, awkward, target=f"{target}-fresh"))
+    assert_same_rows(*(stored(spark, folder, "snapshots/member_history") for folder in (target, f"{target}-fresh")))
