@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.estate.feeds import current_records
 from tallyhall.estate.leases import active_on
-from tallyhall.functions.money import or_zero, total_or_null
+from tallyhall.functions.money import or_zero, total, total_or_null
 from tallyhall.operators.joins import lookup
+from tallyhall.reporting_dates import REPORTING_DAY
+from tallyhall.session import checkpoint
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.tables import store
 
@@ -48,6 +50,26 @@ def building_overview(
     )
 
 
+def rent_and_area(
+    buildings: DataFrame, areas: DataFrame, leases: DataFrame, items: DataFrame, day: date
+) -> DataFrame:
+    """Per building: its area by usage, and its main and sublease rent on `day` by article, also per square metre."""
+    kinds = leases.where(active_on(day)).selectExpr(
+        "id as lease", "building", "if(parent is null, 'main_rent', 'sublease_rent') as measure"
+    )
+    rents = lookup(items.where(active_on(day)), kinds, ["lease"], "inner")
+    totals = checkpoint(
+        areas.selectExpr("building", "'area' as measure", "usage as category", "m2 as value")
+        .union(rents.select("building", "measure", "article", "annual_amount"))
+        .groupBy(F.col("building").alias("building_id"), "measure", "category")
+        .agg(F.count("*").alias("n_records"), total("value").alias("total"))
+    )
+    whole_areas = totals.where("measure = 'area'").groupBy("building_id").agg(F.sum("total").alias("area_m2"))
+    known = buildings.selectExpr("id as building_id").join(whole_areas, "building_id", "left")
+    per_m2 = "try_divide(double(total), double(area_m2)) as per_m2"
+    return lookup(totals, known, ["building_id"], "inner").selectExpr(*totals.columns, per_m2)
+
+
 def allocate_area(buildings: DataFrame, areas: DataFrame, staff: DataFrame) -> DataFrame:
     """Each building's area, shared in each period among the units there by full-time equivalents."""
     units = (
@@ -103,6 +125,12 @@ def building_area_per_fte(spark: SparkSession, source: str) -> DataFrame:
     return allocate_area(*(current_records(landed, feed) for feed in ("building", "area", "staff")))
 
 
+def building_rent_area_breakdown(spark: SparkSession, source: str, *, day: date = REPORTING_DAY) -> DataFrame:
+    """Report each building's rent per article and area per usage, in total and per square metre."""
+    landed = read_input(spark, source, "landed_records")
+    return rent_and_area(*(current_records(landed, feed) for feed in ("building", "area", "lease", "lease_item")), day)
+
+
 def building_attributes_wide(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Write the building register with manual corrections applied and user-defined fields as columns."""
     landed = read_input(spark, source, "landed_records")

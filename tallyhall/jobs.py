@@ -4,7 +4,7 @@ from tallyhall.audit.activity import active_users_approx
 from tallyhall.catalog.lineage import dead_models, failed_test_impact, model_build_order
 from tallyhall.catalog.listings import unused_objects_report, waste_dry_run
 from tallyhall.estate.addresses import building_registry_match
-from tallyhall.estate.buildings import building_area_per_fte, building_attributes_wide
+from tallyhall.estate.buildings import building_area_per_fte, building_attributes_wide, building_rent_area_breakdown
 from tallyhall.estate.leases import lease_monthly_rent, sublease_chains
 from tallyhall.estate.staffing import org_fte_rollup
 from tallyhall.estate.warehouse import property_warehouse_copy
@@ -19,9 +19,10 @@ from tallyhall.exports.dimensions import (
     hierarchy_export_run,
 )
 from tallyhall.exports.imports import export_key_collisions, planning_import_rejects, planning_import_upsert
-from tallyhall.exports.line_files import csv_lines, upload_chunk_plan, upload_chunks
+from tallyhall.exports.line_files import csv_lines, upload_chunk_plan, upload_chunks, upload_rehearsal
 from tallyhall.exports.period_balances import ledger_period_balance
 from tallyhall.exports.sizes import extract_row_count
+from tallyhall.invoices.authority import approval_authority_check
 from tallyhall.invoices.controls import open_payables_ageing, self_approved_invoices
 from tallyhall.invoices.matching import duplicate_invoices, invoice_ledger_reconciliation, invoice_order_match
 from tallyhall.invoices.queues import invoice_queue_times
@@ -36,9 +37,10 @@ from tallyhall.ledger.members import hierarchy_conflicts, used_members_or_unknow
 from tallyhall.ledger.volumes import frequent_postings_approx, ledger_profile_approx, ledger_volume_anomalies
 from tallyhall.monitoring.deadlines import job_duration_quantiles, poll_deadline
 from tallyhall.monitoring.jobs import job_latest_state, load_gate, run_outcome
-from tallyhall.monitoring.logs import failure_digest, status_log_load, summary_digest
+from tallyhall.monitoring.logs import failure_digest, run_summary, status_log_load, summary_digest
 from tallyhall.monitoring.retries import job_retry_report
 from tallyhall.planning.exchange import csv_round_trip
+from tallyhall.planning.landing import load_plan_files
 from tallyhall.planning.loads import budget_forecast_load, tertial_forecast_load
 from tallyhall.planning.revisions import forecast_revisions, raw_run_diff
 from tallyhall.planning.variance import budget_variance_by_org_level
@@ -86,10 +88,12 @@ JOBS = {
         csv_lines,
         upload_chunk_plan,
         upload_chunks,
+        upload_rehearsal,
         ledger_period_balance,
         extract_row_count,
         csv_round_trip,
         budget_forecast_load,
+        load_plan_files,
         tertial_forecast_load,
         raw_run_diff,
         forecast_revisions,
@@ -128,6 +132,7 @@ JOBS = {
         frequent_postings_approx,
         open_payables_ageing,
         self_approved_invoices,
+        approval_authority_check,
         invoice_order_match,
         invoice_ledger_reconciliation,
         duplicate_invoices,
@@ -135,6 +140,7 @@ JOBS = {
         building_registry_match,
         building_area_per_fte,
         building_attributes_wide,
+        building_rent_area_breakdown,
         sublease_chains,
         lease_monthly_rent,
         org_fte_rollup,
@@ -149,6 +155,7 @@ JOBS = {
         run_outcome,
         failure_digest,
         summary_digest,
+        run_summary,
         status_log_load,
         job_retry_report,
         feed_schema_drift,

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import month_label
-from tallyhall.monitoring.jobs import CHECKS_AND_BUILDS, latest_polls, poll_state
+from tallyhall.monitoring.jobs import CHECKS_AND_BUILDS, FLOWS, POLL_ORDER, latest_polls, poll_state
+from tallyhall.operators.keyed import last_per_key
 from tallyhall.session import checkpoint, new_folder, side_by_side
 from tallyhall.sources.inputs import SCHEMAS, read_input
 from tallyhall.sources.json_files import UNREADABLE, read_documents, write_documents
+from tallyhall.sources.literals import constant
 from tallyhall.sources.tables import Table
 
 PROBLEM_LEVELS = ("warning", "error")
@@ -17,6 +19,19 @@ PROBLEM_LEVELS = ("warning", "error")
 STATISTICS_CODE = "E047"
 TEST_RESULT_CODE = "Q007"
 CODE_FENCE = "```"
+# The wording of a run's closing message, and the headings under which each flow shows its digest.
+CLOSING_TITLE = "Resultat fra kjøringen:"
+CLOSING_HEADINGS = {"invoice": ("dbt test:", "dbt run:"), "audit_log": ("dbt test:",)}
+
+
+def _messages(keep: Callable[[Column], Column]) -> Column:
+    entries = F.filter("job_result.dbt_log", lambda entry: keep(entry) & entry["msg"].isNotNull())
+    return F.coalesce(entries["msg"], F.array())
+
+
+def _is_summary(entry: Column) -> Column:
+    is_audit_test = (F.col("flow") == "audit_log") & (entry["code"] == TEST_RESULT_CODE)
+    return (entry["code"] == STATISTICS_CODE) | is_audit_test
 
 
 def digest_logs(polls: DataFrame, state: str, keep: Callable[[Column], Column]) -> DataFrame:
@@ -24,9 +39,8 @@ def digest_logs(polls: DataFrame, state: str, keep: Callable[[Column], Column])
 
     A log lies within its document, so its order needs no sorting and no log meets another.
     """
-    entries = F.filter("job_result.dbt_log", lambda entry: keep(entry) & entry["msg"].isNotNull())
     is_wanted = F.col("job_name").isin(*CHECKS_AND_BUILDS) & (poll_state() == state)
-    lines = F.when(is_wanted, F.coalesce(entries["msg"], F.array()))
+    lines = F.when(is_wanted, _messages(keep))
     return (
         latest_polls(polls, lines.alias("lines"))
         .where("lines is not null")
@@ -35,6 +49,30 @@ def digest_logs(polls: DataFrame, state: str, keep: Callable[[Column], Column])
     )
 
 
+def closing_messages(polls: DataFrame) -> DataFrame:
+    """For each run whose jobs all succeeded in the end, a `summary` with the digest of its last job."""
+    jobs = constant(FLOWS, "map<string,array<string>>")[F.col("flow")]
+    has_succeeded = poll_state() == "succeeded"
+    lines = F.when(has_succeeded & (F.col("job_name") == F.element_at(jobs, -1)), _messages(_is_summary))
+    listed = polls.where(F.array_contains(jobs, F.col("job_name"))).select(
+        "flow", "run_id", "job_name", *POLL_ORDER, has_succeeded.alias("has_succeeded"), lines.alias("lines")
+    )
+    headings = constant(CLOSING_HEADINGS, "map<string,array<string>>")[F.col("flow")]
+    sections = F.transform(headings, lambda heading: _under(heading, F.array_join("lines", "\n")))
+    return (
+        last_per_key(listed, ["flow", "run_id", "job_name"], POLL_ORDER)
+        .groupBy("flow", "run_id")
+        .agg(F.count_if("has_succeeded").alias("n_succeeded"), F.max("lines").alias("lines"))
+        .where(F.col("n_succeeded") == F.size(jobs))
+        .withColumns({"n_lines": F.size("lines"), "summary": F.concat_ws("\n", F.lit(CLOSING_TITLE), sections)})
+        .drop("n_succeeded", "lines")
+    )
+
+
+def _under(heading: Column, digest: Column) -> Column:
+    return F.concat_ws("\n", heading, F.lit(CODE_FENCE), digest, F.lit(CODE_FENCE))
+
+
 def flat_logs(polls: DataFrame) -> DataFrame:
     """A row per log entry, with its place `seq` in the log. Repeated documents count once."""
     poll = ["job_id", "job_name", "polled_at"]
@@ -76,14 +114,13 @@ def failure_digest(spark: SparkSession, source: str) -> DataFrame:
 
 def summary_digest(spark: SparkSession, source: str) -> DataFrame:
     """Pull the summary lines out of every successful check or build and set them under a heading."""
+    digests = digest_logs(read_input(spark, source, "job_polls"), "succeeded", _is_summary)
+    return digests.withColumn("summary", _under(F.concat("job_name", F.lit(":")), F.col("message")))
 
-    def is_summary(entry: Column) -> Column:
-        is_audit_test = (F.col("flow") == "audit_log") & (entry["code"] == TEST_RESULT_CODE)
-        return (entry["code"] == STATISTICS_CODE) | is_audit_test
 
-    digests = digest_logs(read_input(spark, source, "job_polls"), "succeeded", is_summary)
-    layout = f"%s:\n{CODE_FENCE}\n%s\n{CODE_FENCE}"
-    return digests.withColumn("summary", F.format_string(layout, "job_name", "message"))
+def run_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Compose the one closing message of every nightly run that went all the way."""
+    return closing_messages(read_input(spark, source, "job_polls"))
 
 
 def status_log_load(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:

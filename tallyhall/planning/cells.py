@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.money import AMOUNT
+from tallyhall.functions.money import AMOUNT, total
 from tallyhall.functions.times import is_month
 from tallyhall.operators.keyed import last_per_key
 from tallyhall.sources.inputs import SEGMENTS
@@ -33,3 +33,22 @@ def plan_cells(rows: DataFrame) -> DataFrame:
         "row_id", "feed", "run_id", *CELL, f"try_cast(amount as {AMOUNT}) as amount"
     )
     return last_per_key(valid, [*reversed(CELL), "feed", "run_id"], ["row_id"])
+
+
+def run_accounts(rows: DataFrame) -> DataFrame:
+    """Per feed and run, what became of the rows read: rejected as invalid, superseded within their cell, or kept."""
+    valid_id = F.when(rejection_reason().isNull(), F.col("row_id"))
+    cells = rows.groupBy("feed", "run_id", *CELL).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count("*").alias("n_read"),
+        F.count(valid_id).alias("n_valid"),
+        F.max_by(F.col("amount").try_cast(AMOUNT), valid_id).alias("amount"),
+    )
+    return cells.groupBy("feed", "run_id").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.sum("n_read").alias("n_read"),
+        F.expr("sum(n_read - n_valid) as n_rejected"),
+        F.expr("sum(n_valid) - count(amount) as n_superseded"),
+        F.count("amount").alias("n_kept"),
+        total("amount").alias("kept_amount"),
+    )

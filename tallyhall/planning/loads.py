@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.unions import union_all
-from tallyhall.planning.cells import CELL, plan_cells, rejected_rows
+from tallyhall.planning.cells import CELL, plan_cells, rejected_rows, run_accounts
 from tallyhall.session import new_folder, side_by_side
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.literals import constant
-from tallyhall.sources.raw_zone import Delivery, RawTable, feed_rows
+from tallyhall.sources.raw_zone import Delivery, RawTable, feed_folder, feed_rows
 from tallyhall.sources.tables import Table, table_of_runs
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class PlanFeed:
     def __init__(self, spark: SparkSession, target: str, name: str):
         self.name = name
         self.raw = RawTable(spark, target, name)
-        self.quarantine = table_of_runs(spark, f"{target}/quarantine/{name}")
+        self.quarantine = table_of_runs(spark, f"{target}/quarantine/{feed_folder(name)}")
 
     def load(self, landed: DataFrame, run_id: str | None = None) -> list[str]:
         """Load one run of the feed, or all, each in place of its earlier load. Returns their stamps."""
@@ -48,26 +48,18 @@ def budget_forecast_load(
 ) -> DataFrame:
     """Load budget and forecast under their run stamps, validate them and serve the current typed plan.
 
-    A feed's table `marts/<feed>` holds the cells of its latest run. The numbers of that run's rows
-    that were read, kept and rejected are logged, and kept in the table's notes.
+    A feed's table `marts/<feed>` holds the cells of its latest run. How many rows of the runs just
+    loaded were read, rejected, superseded and kept is logged, and kept in the table's notes.
     """
     target = target or new_folder(spark, "plans")
     landed = read_input(spark, source, "plan_lines")
 
     def load(name: str) -> DataFrame:
         feed = PlanFeed(spark, target, name)
-        feed.load(landed, run_id)
-        latest = feed.raw.deliveries()[-1:]
-
-        def report(cells: DataFrame) -> dict[str, int]:
-            counts = {
-                "n_read": sum(run.n_rows for run in latest),
-                "n_kept": cells.count(),
-                "n_rejected": feed.quarantine.read([run.run_id for run in latest]).count(),
-            }
-            log.info("Current %s: %s.", name, counts)
-            return counts
-
+        loaded = feed.load(landed, run_id)
+        sums = (f"coalesce(sum({count}), 0) as {count}" for count in ("n_read", "n_rejected", "n_superseded", "n_kept"))
+        report = {"run_ids": loaded, **run_accounts(feed.raw.read(loaded)).selectExpr(*sums).first().asDict()}
+        log.info("Loaded %s: %s.", name, report)
         plan = Table(spark, f"{target}/marts/{name}")
         plan.replace(plan_cells(feed.raw.latest()), report)
         return plan.read()

@@ -3,18 +3,30 @@
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.estate.warehouse import property_warehouse_copy
 from tallyhall.monitoring.logs import load_status_documents, status_log_load
+from tallyhall.planning.landing import load_plan_files
 from tallyhall.planning.loads import budget_forecast_load, tertial_forecast_load
 from tallyhall.plans.database_copy import database_copy_run
 from tallyhall.sources.databases import Database
 from tallyhall.sources.raw_zone import RawTable
 from tallyhall.sources.tables import Table
-from tests.support import ask, assert_as_specified, assert_same_rows, frame, rows_of, stopping_at, stored, write_source
+from tests.support import (
+    ask,
+    assert_as_specified,
+    assert_same_rows,
+    files_under,
+    frame,
+    rows_of,
+    stopping_at,
+    stored,
+    write_source,
+)
 
 
 def plan_row(row_id, run_id, month, amount="1", period="2024-01", feed="forecast_tertial"):
@@ -26,12 +38,64 @@ def test_a_plan_load_quarantines_and_reports(spark, tmp_path, target):
     cells = [("1", "2024-01"), (" 2.5 ", "2024-01"), ("1,5", "2024-01"), (None, "2024-02"), ("1", "2024-13")]
     rows = [plan_row(number, "june", 6, *cell, feed="budget") for number, cell in enumerate(cells)]
     source = write_source(tmp_path / "source", plan_lines=[*rows, plan_row(9, "march", 3, feed="budget")])
-    for run_id in ("june", "june", "march"):
+    for run_id, counts in [("june", [5, 3, 1, 1]), ("june", [5, 3, 1, 1]), ("march", [1, 0, 0, 1])]:
         plan = budget_forecast_load(spark, source, target=target, feeds=["budget"], run_id=run_id)
         assert rows_of(plan.select("row_id", "amount")) == [(1, Decimal("2.50"))]
+        report = {"run_ids": [run_id], **dict(zip(["n_read", "n_rejected", "n_superseded", "n_kept"], counts))}
+        assert Table(spark, f"{target}/marts/budget").manifest().notes == report
     rejected = stored(spark, target, "quarantine/budget").select("row_id", "reason")
     assert rows_of(rejected) == [(2, "bad_amount"), (3, "missing_amount"), (4, "bad_period")]
-    assert Table(spark, f"{target}/marts/budget").manifest().notes == {"n_read": 5, "n_kept": 1, "n_rejected": 3}
+
+
+def land(path: Path, *records: str, header: bool = True) -> None:
+    columns = "row_id,feed,run_id,landed_at,period_name,state_account,account,cost_centre,product,task,common,amount,remark"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\r\n" for line in [columns if header else columns[::-1], *records]).encode())
+
+
+def record(row_id: int, run_id: str, month: int, account: str, amount: str, feed: str = "budget") -> str:
+    return f'{row_id},{feed},{run_id},2024-{month:02d}-01 06:00:00,2024-01,,{account},,,,,{amount},"a ""b"",\r\nc "'
+
+
+def test_landed_files_are_loaded_once_and_a_run_delivered_again_replaces_itself(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+
+    def report() -> list[tuple]:
+        return rows_of(load_plan_files(spark, str(landing), target=target).drop("feed", "landed_at"))
+
+    landing.mkdir()
+    assert report() == []
+    land(landing / "june/1.csv", record(1, "june", 6, "a", "1"), record(2, "june", 6, "a", "2"))
+    land(landing / "june/2.csv", record(3, "june", 6, "b", "n/a"))
+    with stopping_at("meta/plan_files"):
+        report()
+    assert report() == [("june", True, 3, 1, 1, 1, 2)]
+    loaded = files_under(f"{target}/raw")
+    assert report() == [("june", True, 3, 1, 1, 1, 2)] and files_under(f"{target}/raw") == loaded
+    [rejected] = stored(spark, target, "quarantine/budget").collect()
+    assert (rejected.reason, rejected.remark) == ("bad_amount", 'a "b",\r\nc ') and rejected.file.endswith("june/2.csv")
+
+    land(landing / "march/1.csv", record(4, "march", 3, "a", "7"))
+    land(landing / "june/2.csv", record(3, "june", 6, "b", "30"))
+    assert report() == [("june", True, 3, 0, 1, 2, 32), ("march", False, 1, 0, 0, 1, 7)]
+    land(landing / "june again/1.csv", record(5, "june", 6, "c", "9"))
+    assert report() == [("june", True, 1, 0, 0, 1, 9), ("march", False, 1, 0, 0, 1, 7)]
+    assert rows_of(stored(spark, target, "raw/budget").select("row_id")) == [(4,), (5,)]
+    assert stored(spark, target, "quarantine/budget").isEmpty()
+
+
+def test_wrong_files_and_malformed_records_are_set_aside(spark, tmp_path, target):
+    # The broken records, and the feed that is named like a path, are made up for the test.
+    sound = record(1, "", 6, "a", "1", feed="..")
+    land(tmp_path / "landing/right.csv", sound, "2,budget", f"{sound},more", sound.replace("2024-06", "June"))
+    land(tmp_path / "landing/wrong.csv", record(3, "june", 6, "a", "1"), header=False)
+    for _ in range(2):
+        report = load_plan_files(spark, f"{tmp_path}/landing", target=target)
+    assert rows_of(report.select("feed", "run_id", "n_read")) == [("..", "", 1)]
+    assert RawTable(spark, target, "..").latest().count() == 1 and not Path(target, "data").exists()
+    set_aside = stored(spark, target, "quarantine/landed_plan_files").selectExpr("right(file, 9)", "reason")
+    malformed = [("right.csv", reason) for reason in ("bad_row_id_or_time", *["wrong_number_of_fields"] * 2)]
+    assert rows_of(set_aside) == malformed + [("wrong.csv", "wrong_header")] * 2
 
 
 def test_a_tertial_load_replaces_only_its_own_edition(spark, tmp_path, target):
