@@ -42,7 +42,9 @@ def level_scopes(cost_centres: DataFrame, *columns: str) -> DataFrame:
 def unit_scopes(extracts: DataFrame, links: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per `extract_date`, each assigned unit code as `scope` with every `cost_centre` linked at or below it."""
     units = extracts.where("value_set = 'org_unit'").selectExpr(
-        "struct(extract_date, member_id) as id", "struct(extract_date, parent_id as member_id) as parent", "code as unit"
+        "struct(extract_date, member_id) as id",
+        "struct(extract_date, parent_id as member_id) as parent",
+        "code as unit",
     )
     assigned = assignments.selectExpr("unit", "unit as label").distinct()
     nodes = lookup(units.distinct(), assigned, ["unit"])

@@ -20,7 +20,8 @@ listed as (
     where value_set = 'org_unit' and extract_date = (select max(extract_date) from structure_extracts)
 ),
 units as (
-    select *, (select coalesce(sum(fte), 0) from staff where period = '2024-12' and unit = code and owns_code) as own_fte
+    select *,
+        (select coalesce(sum(fte), 0) from staff where period = '2024-12' and unit = code and owns_code) as own_fte
     from listed
 ),
 subtrees as (

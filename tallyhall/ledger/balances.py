@@ -87,7 +87,8 @@ def account_balances(lines: DataFrame) -> DataFrame:
         posted, next_posted = F.col("period_name"), F.col("next_posted")
         return (later > posted) & (next_posted.isNull() | (later < next_posted)) & (span(later) == span(posted))
 
-    so_far = Window.partitionBy("ledger", "account", span(F.col("period_name"))).orderBy(F.asc_nulls_last("period_name"))
+    in_span = Window.partitionBy("ledger", "account", span(F.col("period_name")))
+    so_far = in_span.orderBy(F.asc_nulls_last("period_name"))
     idle_periods = F.when(F.col("closing") != 0, F.filter("calendar", is_idle)).otherwise(F.array())
     return (
         turnover.withColumn("closing", F.sum(F.expr("debit - credit")).over(so_far))

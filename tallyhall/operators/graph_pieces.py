@@ -33,7 +33,8 @@ def in_pieces(edges: DataFrame, piece_edges: int, gather_inputs: bool) -> DataFr
     held = lookup(edges, core.select(*key).distinct(), key, "left_semi").select("source", "target")
     clusters = _clusters(held.groupBy("target").agg(F.count("*").alias("weight")), core, piece_edges)
     placed = edges.join(lookup(held, clusters, ["target"]), ["source", "target"], "left")
-    placed = saved(placed.selectExpr("source", "target", "coalesce(cluster, xxhash64(neighbourhood)) as piece"), "pieces")
+    piece = F.coalesce("cluster", F.xxhash64("neighbourhood")).alias("piece")
+    placed = saved(placed.select("source", "target", piece), "pieces")
     oversized = placed.groupBy("piece").agg(F.ceil(F.count("*") / piece_edges).alias("n_parts")).where("n_parts > 1")
     return lookup(placed, oversized, ["piece"]).selectExpr(
         "source", "target", "xxhash64(piece, pmod(xxhash64(source, target), n_parts)) as piece"

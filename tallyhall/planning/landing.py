@@ -33,7 +33,8 @@ def load_plan_files(spark: SparkSession, source: str, *, target: str) -> DataFra
     present = checkpoint(list_stamps(spark, source))
     new_files = present.join(taken.read(), "file_stamp", "left_anti") if taken.exists() else present
     records = _read_files(source, new_files)
-    set_aside.append_unseen(records.where("reason is not null").select("file_stamp", "file", "reason", "record"), ["file_stamp"])
+    unusable = records.where("reason is not null").select("file_stamp", "file", "reason", "record")
+    set_aside.append_unseen(unusable, ["file_stamp"])
 
     # A wrong file has an entry without a run, so that it is not read again.
     entries = checkpoint(records.select("file_stamp", "file", "written_at", *RUN).distinct())
@@ -49,10 +50,13 @@ def load_plan_files(spark: SparkSession, source: str, *, target: str) -> DataFra
     report.upsert(run_accounts(rows), RUN)
     # Every step above bears repeating, and the files count as taken only now.
     taken.append(entries)
+    return _mark_latest(report.read())
 
-    latest = report.read().groupBy("feed").agg(F.max(F.struct("landed_at", "run_id"))["run_id"].alias("latest"))
-    counts = [name for name in report.read().columns if name not in (*RUN, "landed_at")]
-    return lookup(report.read(), latest, ["feed"]).selectExpr(*RUN, "landed_at", "run_id = latest as is_latest", *counts)
+
+def _mark_latest(runs: DataFrame) -> DataFrame:
+    latest = runs.groupBy("feed").agg(F.max(F.struct("landed_at", "run_id"))["run_id"].alias("latest"))
+    counts = runs.drop(*RUN, "landed_at").columns
+    return lookup(runs, latest, ["feed"]).selectExpr(*RUN, "landed_at", "run_id = latest as is_latest", *counts)
 
 
 def _read_files(landing: str, stamps: DataFrame) -> DataFrame:
@@ -68,7 +72,9 @@ def _read_files(landing: str, stamps: DataFrame) -> DataFrame:
     )
     lines = saved(lines, "plan-records")
     is_header = F.isnull(MALFORMED) & (F.array(*fields.names) == F.lit(fields.names))
-    files = lines.groupBy("file_stamp").agg(F.min("place").alias("first"), F.min_by(is_header, "place").alias("is_right"))
+    files = lines.groupBy("file_stamp").agg(
+        F.min("place").alias("first"), F.min_by(is_header, "place").alias("is_right")
+    )
 
     def typed(name: str) -> Column:
         if name in RUN:

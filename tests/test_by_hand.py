@@ -94,7 +94,8 @@ def test_an_approval_is_judged_by_the_organisation_and_limit_of_its_day(report):
     ]
     rows = ((number, *case[:-1]) for number, case in enumerate(cases))
     versions = table("invoice_id handled_by cost_centre amount changed_at", *rows, version_no=1, status="approved")
-    judged = report("approval_authority_check", invoice_versions=versions, role_assignments=assignments, **organisation())
+    tables = {"invoice_versions": versions, "role_assignments": assignments, **organisation()}
+    judged = report("approval_authority_check", **tables)
     assert_same_rows(judged.select("invoice_id", "outcome"), enumerate(case[-1] for case in cases))
 
 
@@ -172,10 +173,11 @@ def test_open_payables_and_self_approval(report):
 
 
 def test_lease_monthly_rent(report):
+    spring = {"starts": "2024-04-21", "ends": "2024-06-15"}
     records = landed(
         ("lease", {"id": "main", "cost_centre": "c"}),
         ("lease", {"id": "sub", "cost_centre": "c", "parent": "main"}),
-        ("lease_item", {"id": "1", "lease": "main", "annual_amount": 3600, "starts": "2024-04-21", "ends": "2024-06-15"}),
+        ("lease_item", {"id": "1", "lease": "main", "annual_amount": 3600, **spring}),
         ("lease_item", {"id": "2", "lease": "sub", "annual_amount": 120, "starts": "2035-12-01"}),
     )
     months = [(date(2024, 4, 1), 100.0, 0.0), (date(2024, 5, 1), 300.0, 0.0), (date(2024, 6, 1), 150.0, 0.0)]
@@ -216,7 +218,8 @@ def test_changes_from_one_forecast_to_the_next(report):
     rows += [{**row, **shared, "run_id": "a", "landed_at": NOON} for row in after]
     differences = [("forecast", "z", None, 4, 4, 0, 0, 0), ("forecast", "a", "z", 5, 1, 1, 2, 1)]
     assert_same_rows(report("raw_run_diff", plan_lines=rows), differences)
-    revisions = [("a", None, "more", "z", 2, 5, 3), ("a", None, "gone", "z", 3, 0, -3), ("a", None, "new", "z", 0, 6, 6)]
+    totals = {"more": (2, 5, 3), "gone": (3, 0, -3), "new": (0, 6, 6)}
+    revisions = [("a", None, account, "z", *figures) for account, figures in totals.items()]
     assert_same_rows(report("forecast_revisions", plan_lines=rows), revisions)
 
 

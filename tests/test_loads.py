@@ -14,6 +14,7 @@ from tallyhall.planning.landing import load_plan_files
 from tallyhall.planning.loads import budget_forecast_load, tertial_forecast_load
 from tallyhall.plans.database_copy import database_copy_run
 from tallyhall.sources.databases import Database
+from tallyhall.sources.inputs import SEGMENTS
 from tallyhall.sources.raw_zone import RawTable
 from tallyhall.sources.tables import Table
 from tests.support import (
@@ -48,7 +49,7 @@ def test_a_plan_load_quarantines_and_reports(spark, tmp_path, target):
 
 
 def land(path: Path, *records: str, header: bool = True) -> None:
-    columns = "row_id,feed,run_id,landed_at,period_name,state_account,account,cost_centre,product,task,common,amount,remark"
+    columns = f"row_id,feed,run_id,landed_at,period_name,{','.join(SEGMENTS)},amount,remark"
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\r\n" for line in [columns if header else columns[::-1], *records]).encode())
 

@@ -147,7 +147,8 @@ def test_subtree_totals_count_every_node_once(spark, parents):
 def test_items_are_gathered_by_every_labelled_node_above_them(spark, parents):
     labels = {node: str(node) for node in parents if node % 17 == 1}
     expected = {(up, node % 50, labels[up]) for node in parents for up in walk_up(parents, node)[0] if up in labels}
-    nodes = frame(spark, [(*link, labels.get(link[0])) for link in parents.items()], "id long, parent long, label string")
+    rows = [(node, parent, labels.get(node)) for node, parent in parents.items()]
+    nodes = frame(spark, rows, "id long, parent long, label string")
     items = frame(spark, [(node, node % 50) for node in parents], "id long, item int")
     assert_same_rows(gather_upwards(nodes, items), expected)
 

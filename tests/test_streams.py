@@ -129,7 +129,7 @@ def test_a_refresh_remembers_only_the_ids_of_applied_lines(spark, awkward, targe
 
 def test_one_late_event_rewrites_one_partition_of_sessions(spark, tmp_path, target):
     events = [
-        {"event_id": user * 12 + month, "app": "planning", "user_name": f"u{user}", "occurred_at": datetime(2024, month, 9)}
+        {"event_id": user * 12 + month, "app": "a", "user_name": f"u{user}", "occurred_at": datetime(2024, month, 9)}
         for user in range(12)
         for month in range(1, 7)
     ]
