@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.session import new_folder
-
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table `documents`, `labels`, `pages` or `embeddings` of the `source` folder."""
@@ -21,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """The whole text with a replacement sign for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_checksum() -> Column:
     """A 64-bit hash of the text. Together with `doc_id` it names a document even if ids repeat."""
     return F.xxhash64(whole_text()).alias("checksum")
@@ -31,16 +34,6 @@ def uniform(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
-def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
-
-    Unlike a checkpoint, the table is compressed, is read by column and tells the planner its true size.
-    """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of `docs` for each `doc_id` and `checksum` in `kept`. A null id matches a null id.
 

@@ -16,9 +16,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, keep_documents, saved, text_checksum, whole_text
+from tallyhall.llm.corpus import document_id, keep_documents, text_checksum, whole_text
 from tallyhall.operators.joins import lookup
-from tallyhall.session import shuffle_partitions
+from tallyhall.session import saved, shuffle_partitions
 
 LEVELS = 3
 _VERIFIED_DIGEST = ("digest", "n_bytes", "checksum")

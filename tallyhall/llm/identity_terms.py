@@ -26,7 +26,7 @@ class IdentitySwapper:
 
     def __init__(self, groups: Sequence[Sequence[str]]):
         lowered = [[term.lower() for term in group] for group in groups if len(group) > 1]
-        self._others = {term: group[place + 1 :] + group[:place] for group in lowered for place, term in enumerate(group)}
+        self._others = {term: group[at + 1 :] + group[:at] for group in lowered for at, term in enumerate(group)}
 
     def counterfactuals(self, text: str) -> Iterator[tuple[list[str], list[str]]]:
         """The words of the sentences that name a group, paired with the same words after a swap.

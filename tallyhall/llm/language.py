@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, uniform, whole_text
+from tallyhall.llm.corpus import document_id, readable_text, uniform
 from tallyhall.llm.tasks import PerWorker, map_rows
 from tallyhall.sources.literals import constant
 
@@ -21,6 +21,8 @@ SAMPLE_DOCUMENTS = 1_000
 MAX_LANGUAGES = 512
 MIN_MARGIN = 0.02
 _LEVEL = 6
+# Zstandard stores a text as it is unless it can save several bytes. This filler lets short texts differ too.
+_FILLER = bytes(64)
 _PASSAGE = r"(?s).{1,256}"
 
 
@@ -29,22 +31,24 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """For each `lang`, a dictionary of at most `dictionary_bytes` of distinct passages.
 
-    They are drawn by hash from the whole texts of about `sample_documents` documents of that language. Rows
-    with a null language or an empty text teach nothing, and repeated passages count once. More than
+    They are drawn by hash from the whole texts of about `sample_documents` distinct documents of that language.
+    Rows with a null language or an empty text teach nothing, and repeated passages count once. More than
     MAX_LANGUAGES languages are an error, which bounds what is broadcast.
     """
-    labelled = docs.select(document_id(), F.col("lang").cast("string"), whole_text())
+    labelled = docs.select(F.col("lang").cast("string"), readable_text())
     labelled = labelled.where("lang is not null and text != ''")
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The documents are labelled with more than {MAX_LANGUAGES} languages.")
 
     n_documents = constant(counts, "map<string, long>")[F.col("lang")]
-    sample = labelled.where(uniform("doc_id", "text") * n_documents < sample_documents)
+    sample = labelled.where(uniform("text") * n_documents < sample_documents).distinct()
     passage = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PASSAGE), 0))
     passages = sample.select("lang", passage.alias("passage")).distinct()
     so_far = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
-    chosen = passages.withColumn("end", F.sum(F.octet_length("passage")).over(so_far)).where(F.col("end") <= dictionary_bytes)
+    end = F.sum(F.octet_length("passage")).over(so_far)
+    chosen = passages.withColumn("end", end).where(F.col("end") <= dictionary_bytes)
     content = F.array_join(F.sort_array(F.collect_list(F.struct("end", "passage")))["passage"], "")
     return {lang: bytes(text) for lang, text in sorted(chosen.groupBy("lang").agg(content.cast("binary")).collect())}
 
@@ -62,7 +66,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     def identify(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((doc_id, *_closest_language(text, compressors.get())) for doc_id, text in rows)
 
-    texts = docs.select(document_id(), whole_text())
+    texts = docs.select(document_id(), readable_text())
     found = map_rows(texts, identify, "doc_id long, closest string, margin double, score double")
     return found.withColumn("language", F.when(F.col("margin") >= min_margin, F.col("closest")).otherwise(UNDETERMINED))
 
@@ -80,7 +84,7 @@ def _closest_language(text: str, compressors: Mapping[str, zstandard.ZstdCompres
     """The language, margin and score. Each byte more than the smallest size halves a language's odds."""
     if not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, 0.0
-    content = text.lower().encode()
+    content = text.lower().encode() + _FILLER
     (smallest, lang), *others = sorted((len(each.compress(content)), lang) for lang, each in compressors.items())
     margin = 1 - smallest / others[0][0] if others else 1.0
     return lang, margin, 1 / (1 + sum(0.5 ** (size - smallest) for size, _ in others))

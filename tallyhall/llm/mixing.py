@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, saved, uniform, whole_text
+from tallyhall.llm.corpus import document_id, uniform, whole_text
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.ordered import over_earlier_rows, running_sum
+from tallyhall.session import saved
 
 MAX_COPIES = 3
 FRAGMENT_WORDS = 100
@@ -94,15 +95,14 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     )
     candidates = saved(candidates, "candidates")
 
-    stratum = ["source", "stratum"]
-    ranked = over_earlier_rows(
-        candidates.select(*stratum, "odds_ratio", "doc_id"), stratum, ["odds_ratio", "doc_id"], rank=running_sum(F.lit(1))
-    )
+    stratum, order = ["source", "stratum"], ["odds_ratio", "doc_id"]
+    ranked = over_earlier_rows(candidates.select(*stratum, *order), stratum, order, rank=running_sum(F.lit(1)))
     drawn = lookup(ranked, _sample_sizes(candidates), stratum, "inner", match_nulls=True).where("rank < n_drawn")
     marked = lookup(sizes, drawn.select(*_UNIT, F.lit(1).alias("extra")), _UNIT, match_nulls=True)
-    copies = (F.col("certain") + F.coalesce("extra", F.lit(0))).cast("int")
-    return lookup(marked, sources, ["source"], "inner", match_nulls=True).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), "source"
+    return (
+        lookup(marked, sources, ["source"], "inner", match_nulls=True)
+        .withColumn("copies", (F.col("certain") + F.coalesce("extra", F.lit(0))).cast("int"))
+        .selectExpr("doc_id", "size", "source_size", "target", "copies * size as taken", "copies", "source")
     )
 
 

@@ -1,27 +1,27 @@
 """Packing documents into training sequences by best fit decreasing.
 
 Only documents that are longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
-Modeling", 2024). Pieces are dealt by hash into shards of bounded size, so every shard has the corpus's
-mix of lengths and packs about as tightly as the whole would. Within a shard the longest piece goes first,
-each into the open sequence with the least room that still takes it.
+Modeling", 2024). A piece that fills a sequence is done, and is never shuffled. The others are dealt by hash
+into shards of bounded size, so every shard has the corpus's mix of lengths and packs about as tightly as the
+whole would. Within a shard the longest piece goes first, each into the open sequence with the least room
+that still takes it.
 """
 
-import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise, tee
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, saved, whole_text
+from tallyhall.llm.corpus import document_id, whole_text
 from tallyhall.llm.tasks import map_rows
 from tallyhall.llm.tokens import shared_encoder
+from tallyhall.operators.joins import lookup
+from tallyhall.session import saved, shuffle_partitions
 
-SHARD_PIECES = 32_768
-_COPIES_AT_ONCE = 65_536
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-_PACKING_ORDER = [("length", "descending"), *((name, "ascending") for name in ("copy", "doc_id", "piece", "ids_crc32"))]
+SHARD_PIECES = 16_384
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class OpenSequences:
@@ -69,23 +69,16 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
 
 
 def pack_documents(
-    docs: DataFrame,
-    vocabulary: str,
-    end_id: int,
-    capacity: int,
-    *,
-    with_ids: bool = True,
-    shard_pieces: int = SHARD_PIECES,
+    docs: DataFrame, vocabulary: str, end_id: int, capacity: int, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
     """Encode each text, end it with `end_id` and place it in sequences of at most `capacity` tokens.
 
     A longer document is cut into full pieces, after a first one that holds the remainder. Returns per piece
-    `doc_id`, `piece` (from 0), `start` in its document, `length`, `ids_crc32`, `sequence_id`, `offset` in
-    the sequence, `copy` and `ids` (little-endian uint32). Without `with_ids` the last is left out, and only
-    the layout is stored and shuffled.
+    `doc_id`, `piece` (from 0), `start` in its document, `length`, `ids` (little-endian uint32), `sequence_id`
+    and `offset` in the sequence.
 
-    An empty or null text is a piece of one token. Repeated rows are all packed, and `copy` numbers them from
-    0. Pieces of equal length go in the order of copy and id, null ids last, so reruns agree.
+    An empty or null text is a piece of one token. Repeated rows and rows with a null id are all packed. Pieces
+    of equal length go in the order of their ids, null first.
     """
     if capacity < 1 or shard_pieces < 1:
         raise ValueError("A sequence holds at least one token, and a shard at least one piece.")
@@ -95,22 +88,20 @@ def pack_documents(
         for doc_id, ids in encoder.get().encode(documents):
             ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
-                content = ids[start:end].astype("<u4").tobytes()
-                yield doc_id, piece, start, end - start, zlib.crc32(content), content if with_ids else None
+                yield doc_id, piece, start, end - start, ids[start:end].astype("<u4").tobytes()
 
-    def place(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(_PACKING_ORDER)
-        sequences, offsets = zip(*best_fit(shard["length"].to_pylist(), capacity))
-        return shard.append_column("sequence", pa.array(sequences)).append_column("offset", pa.array(offsets))
+    def place(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, longest_first in groupby(rows, itemgetter(-1)):
+            measured, placed = tee(longest_first)
+            for (*piece, _), (sequence, offset) in zip(placed, best_fit(map(itemgetter(3), measured), capacity)):
+                yield *piece, 2 * ((shard << 32) + sequence), offset
 
-    pieces = saved(map_rows(docs.select(document_id(), whole_text().cast("binary")), cut, _PIECES), "pieces")
-    n_shards = pieces.count() // shard_pieces + 1
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "copy"), F.lit(n_shards))
-    shards = _number_copies(pieces).withColumn("shard", shard).groupBy("shard")
-    placed = shards.applyInArrow(place, f"{_PIECES}, copy long, shard long, sequence long, offset long")
-    sequence_id = (F.shiftleft("shard", 32) + F.col("sequence")).alias("sequence_id")
-    packed = placed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence_id, "offset", "copy", "ids")
-    return packed if with_ids else packed.drop("ids")
+    unplaced = map_rows(docs.select(document_id(), whole_text().cast("binary")), cut, _PIECES)
+    pieces = saved(unplaced.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    in_shards = _deal(pieces.where(F.col("length") < capacity), shard_pieces).select(*unplaced.columns, "shard")
+    # The sequences of the shards have even numbers, and those of one full piece odd ones.
+    full = pieces.where(F.col("length") == capacity).selectExpr(*unplaced.columns, "2 * row + 1", "0L")
+    return map_rows(in_shards, place, f"{_PIECES}, sequence_id long, offset long").union(full)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -120,9 +111,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"), parts["offset"].alias("offsets"))
 
 
-def _number_copies(pieces: DataFrame) -> DataFrame:
-    """Tell equal rows apart by `copy`, so that however many there are, they spread over the shards."""
-    counted = pieces.groupBy(*pieces.columns).agg(F.count("*").alias("n_copies"))
-    stretches = counted.selectExpr("*", f"explode(sequence(0L, n_copies - 1, {_COPIES_AT_ONCE}L)) as first_copy")
-    copies = f"explode(sequence(first_copy, least(first_copy + {_COPIES_AT_ONCE}, n_copies) - 1)) as copy"
-    return stretches.selectExpr(*pieces.columns, copies)
+def _deal(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """The pieces by `shard`, the longest first. They are dealt by id, but by `row` where an id is much repeated."""
+    n_shards = pieces.count() // shard_pieces + 1
+    repeated = pieces.groupBy("doc_id").count().where(F.col("count") ** 2 > shard_pieces)
+    marked = lookup(pieces, saved(repeated, "repeated-ids"), ["doc_id"], match_nulls=True)
+    shard = F.expr(f"int(pmod(xxhash64(doc_id, if(count is null, null, row)), {n_shards}))")
+    n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))
+    dealt = marked.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+    return dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "ids")

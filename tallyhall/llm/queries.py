@@ -29,7 +29,7 @@ URL_RULES = (
 )
 
 
-def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Write all pages as a WARC archive, and list the records that reading it back finds."""
     target = target or new_folder(spark, "archive")
     write_warc(read_corpus(spark, source, "pages"), target)
@@ -37,7 +37,7 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 
 
 def stored_tokens(
-    spark: SparkSession, source: str, target: str | None = None, vocabularies: str | None = None
+    spark: SparkSession, source: str, *, target: str | None = None, vocabularies: str | None = None
 ) -> DataFrame:
     """Write all documents as token ids in byte planes, and list each one's place and checksum as read back."""
     target, vocabulary = target or new_folder(spark, "tokens"), vocabulary_path("word_bpe_49k.json", vocabularies)
@@ -62,9 +62,10 @@ def toxicity_report(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def packed_sequences(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
-    """Lay out all documents in training sequences."""
-    return sequence_layout(read_corpus(spark, source, "documents"), vocabularies)
+def packed_sequences(spark: SparkSession, source: str, *, vocabularies: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and list each piece's place and checksum."""
+    pieces = training_pieces(read_corpus(spark, source, "documents"), vocabularies)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -109,10 +110,10 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(sizes, source_targets(sizes, repeating_weights(sizes, SOURCE_WEIGHTS)))
 
 
-def sequence_layout(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
-    """The pieces of `docs` with their places in sequences of 1,024 tokens."""
+def training_pieces(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
+    """The pieces of `docs` with their token ids and their places in sequences of 1,024 tokens."""
     vocabulary = vocabulary_path("byte_bpe_50k.json", vocabularies)
-    return pack_documents(docs, vocabulary, end_id=2, capacity=SEQUENCE_TOKENS, with_ids=False)
+    return pack_documents(docs, vocabulary, end_id=2, capacity=SEQUENCE_TOKENS)
 
 
 def _in_fold(fold: int, of: int) -> Column:

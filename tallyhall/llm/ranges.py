@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import uniform
+from tallyhall.operators.ordered import n_up_to
 from tallyhall.session import shuffle_partitions
 
 SAMPLES_PER_RANGE = 32
@@ -24,7 +25,7 @@ class Ranges:
         self.count = shuffle_partitions(rows.sparkSession) if count is None else count
         if self.count < 1:
             raise ValueError("There must be at least one range.")
-        weighed = rows.select(F.col(position).alias("position"), (F.lit(1) if weight is None else weight).alias("weight"))
+        weighed = rows.select(position, F.lit(1) if weight is None else weight).toDF("position", "weight")
         total = weighed.select(F.sum("weight")).scalar()
         sample = weighed.where(uniform("position") * total < F.col("weight") * float(SAMPLES_PER_RANGE * self.count))
         ordered = sample.select(F.sort_array(F.collect_set("position")).alias("sample"))
@@ -34,8 +35,4 @@ class Ranges:
 
     def of(self, position: Column) -> Column:
         """The number of the range that holds `position`, found by binary search. Null is in the first."""
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(self._cuts, found + step) <= position, found + step).otherwise(found)
-
-        return F.aggregate(F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))]), F.lit(0), advance)
+        return n_up_to(self._cuts, self.count, position)

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.components import connected_components
-from tallyhall.llm.corpus import document_id, keep_documents, saved, text_checksum, whole_text
+from tallyhall.llm.corpus import document_id, keep_documents, text_checksum, whole_text
 from tallyhall.llm.golay import WORD_BITS, GolayCode, bit_masks
 from tallyhall.llm.tasks import map_rows
 from tallyhall.operators.joins import lookup
+from tallyhall.session import saved
 from tallyhall.sources.literals import constant
 
 SHINGLE_WORDS = 3

@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import saved
-from tallyhall.session import shuffle_partitions
+from tallyhall.session import saved, shuffle_partitions
 
 BLOCK_CANDIDATES = 16_384
 BLOCK_QUERIES = 2_048
@@ -67,10 +66,10 @@ def top_inner_products(
         ]
         return pa.Table.from_pylist(found, _SCORES)
 
-    queries, candidates = saved(queries, "queries"), saved(candidates, "candidates")
+    queries, candidates = (saved(side.select("vec_id", "vector"), "vectors") for side in (queries, candidates))
     n_rows, n_columns = queries.count() // block_queries + 1, candidates.count() // block_candidates + 1
-    asked = queries.select("vec_id", "vector", _own_block(n_rows).alias("row"), _every_block(n_columns).alias("column"))
-    offered = candidates.select("vec_id", "vector", _every_block(n_rows).alias("row"), _own_block(n_columns).alias("column"))
+    asked = queries.withColumns({"row": _own_block(n_rows), "column": _every_block(n_columns)})
+    offered = candidates.withColumns({"row": _every_block(n_rows), "column": _own_block(n_columns)})
     # A cell is much work for its bytes, so cells are dealt out in turn rather than merged by size.
     n_tasks = min(n_rows * n_columns, shuffle_partitions(queries.sparkSession))
     task = ((F.col("row") * n_columns + F.col("column")) % n_tasks).cast("int")

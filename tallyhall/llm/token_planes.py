@@ -24,12 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, saved, whole_text
+from tallyhall.llm.corpus import document_id, whole_text
 from tallyhall.llm.ranges import Ranges
 from tallyhall.llm.shard_files import PendingFile, files_address, open_file
 from tallyhall.llm.tasks import map_rows
 from tallyhall.llm.tokens import shared_encoder
-from tallyhall.session import shuffle_partitions
+from tallyhall.session import saved, shuffle_partitions
 from tallyhall.sources.tables import Table, store
 
 BLOCK_IDS = 65_536

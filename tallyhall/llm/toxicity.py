@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import document_id, saved, uniform, whole_text
+from tallyhall.llm.corpus import document_id, readable_text, uniform
 from tallyhall.llm.identity_terms import IDENTITY_TERMS, WORD, IdentitySwapper
 from tallyhall.llm.logistic import SparseRows, fit_logistic
 from tallyhall.llm.tasks import PerWorker, WordCache, map_rows
-from tallyhall.session import shuffle_partitions
+from tallyhall.session import saved, shuffle_partitions
 
 THRESHOLD = 0.7
 MAX_ROWS = 20_000
@@ -104,7 +104,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([score_text(text.as_py()) for text in texts], pa.float64())
 
-    return score(whole_text())
+    return score(readable_text())
 
 
 def _word_weights(weights: Mapping[str, float]) -> WordCache:
@@ -136,7 +136,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     # Thinning first keeps what the tasks send to the final selection near `max_rows`, however many they are.
     thinned = marks.where(uniform("doc_id") * marks.count() < 2 * max_rows + 100)
     chosen = F.broadcast(thinned.orderBy(uniform("doc_id"), "doc_id").limit(max_rows))
-    texts = docs.select(document_id(), whole_text()).join(chosen, "doc_id")
+    texts = docs.select(document_id(), readable_text()).join(chosen, "doc_id")
     sample = saved(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "labelled-texts")
     return sample.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
 
@@ -156,8 +156,7 @@ def _informative_features(sample: DataFrame, max_features: int) -> list[str]:
         yield from ((feature, in_toxic[feature], count) for feature, count in in_all.items())
 
     def log_likelihood(n_toxic: Column, n_texts: Column) -> Column:
-        terms = (F.when(count > 0, count * F.log(count / n_texts)).otherwise(0.0) for count in (n_toxic, n_texts - n_toxic))
-        return sum(terms)
+        return sum(F.when(n > 0, n * F.log(n / n_texts)).otherwise(0.0) for n in (n_toxic, n_texts - n_toxic))
 
     all_toxic, all_texts = map(F.lit, sample.select(F.count_if(F.col("toxic") == 1), F.count("*")).first())
     n_toxic, n_texts = F.sum("n_toxic"), F.sum("n_texts")

@@ -15,13 +15,12 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import saved
 from tallyhall.llm.ranges import Ranges
 from tallyhall.llm.shard_files import PendingFile, files_address, open_file
 from tallyhall.llm.tasks import map_rows
 from tallyhall.llm.warc_records import Capture, http_payload, info_record, page_record, read_records
 from tallyhall.operators.joins import lookup
-from tallyhall.session import shuffle_partitions
+from tallyhall.session import saved, shuffle_partitions
 from tallyhall.sources.tables import Table, store
 
 FILE_BYTES = 1_000_000_000
@@ -61,7 +60,7 @@ def write_warc(
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.sha2(payload, 256).alias("digest"),
-        F.col("url").cast("string"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         payload.alias("payload"),
     )
     digests = saved(captures.withColumn("n_bytes", F.length("payload")).drop("payload"), "page-digests")

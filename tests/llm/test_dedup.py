@@ -69,7 +69,8 @@ def test_exact_duplicates_among_odd_documents(spark, keep, choose, n_levels):
 
 def test_runs_merge_sorted_at_every_level_and_only_with_both_witnesses(spark):
     # The collision of digests is made up for the test.
-    digests = frame(spark, [(1, b"\xff" * 32, 5, 7), (2, b"\xff" * 32, 5, 7), (3, b"\xff" * 32, 6, 7), (4, b"\xff" * 32, 5, 8)], DIGESTS)
+    same = b"\xff" * 32
+    digests = frame(spark, [(1, same, 5, 7), (2, same, 5, 7), (3, same, 6, 7), (4, same, 5, 8)], DIGESTS)
     merged = merge_runs(digests, "smallest", n_levels=3)
     assert rows_of(merged.select("keep_id", "group_size")) == [(1, 2), (3, 1), (4, 1)]
     plan = final_plan(merged)
@@ -131,4 +132,5 @@ def test_near_duplicates_among_odd_documents_and_a_swarm(spark):
 
 
 def test_no_documents_have_no_duplicates(spark):
-    assert drop_exact_duplicates(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -1,6 +1,7 @@
 """Language identification: its accuracy on held-out documents, and what it rejects."""
 
 import zlib
+from pathlib import Path
 
 from tallyhall.llm.corpus import read_corpus
 from tallyhall.llm.language import identify_languages, train_dictionaries
@@ -9,7 +10,8 @@ from tests.llm.support import ODD_DOCUMENTS, documents, table_rows
 
 
 def test_held_out_documents_are_recognised(spark, sample):
-    languages, report = dict(table_rows(sample, "documents", "doc_id", "lang")), language_report(spark, sample).collect()
+    languages = dict(table_rows(sample, "documents", "doc_id", "lang"))
+    report = language_report(spark, sample).collect()
     assert len(report) == len(languages) and {row.lang_pred for row in report} == set(languages.values())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 < row.score <= 1 for row in report)
     held_out = [row for row in report if row.held_out]
@@ -28,6 +30,13 @@ def test_dictionaries_are_bounded_and_an_unknown_script_is_rejected(spark, sampl
     assert (found.closest, found.margin, found.score, found.language) == ("de", 0, 0.25, "und")
 
 
+def test_short_texts_are_recognised(spark, sample):
+    docs = read_corpus(spark, str(Path(sample).with_name("sf0.1")), "documents")
+    short = docs.where("length(text) <= 150")
+    found = identify_languages(short, train_dictionaries(docs.where("length(text) > 150")))
+    assert found.join(short, "doc_id").where("closest = lang").count() > 0.94 * short.count()
+
+
 def test_odd_documents(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     dictionaries = train_dictionaries(docs)

@@ -51,7 +51,8 @@ def test_the_sample_comes_near_its_targets(spark, sample):
 
 def test_small_sources_stop_at_three_copies_and_reruns_agree(spark):
     chance = random.Random(1)
-    sources = chance.choices(["hot", "Zed", "ä", "\U0001f600", "\uff5e", None, "tiny"], [60, 20, 9, 6, 3, 2, 1], k=1_500)
+    shares = {"hot": 60, "Zed": 20, "ä": 9, "\U0001f600": 6, "\uff5e": 3, None: 2, "tiny": 1}
+    sources = chance.choices(list(shares), shares.values(), k=1_500)
     rows = [(number, "w " * int(chance.lognormvariate(3, 1)), None, source) for number, source in enumerate(sources)]
     mix = training_mix(documents(spark, rows)).collect()
     for taken, target in assert_mixed(mix, [(doc_id, text, source) for doc_id, text, _, source in rows]).values():

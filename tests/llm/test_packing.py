@@ -53,18 +53,18 @@ def test_the_tree_finds_the_tightest_sequence(capacity):
 
 def test_the_sample_takes_as_few_sequences_as_best_fit_decreasing(spark, sample):
     packed = packed_sequences(spark, sample).collect()
-    assert Counter(row[:5] for row in packed) == expected_pieces(table_rows(sample, "documents", "doc_id", "text"), 1024)
+    texts = table_rows(sample, "documents", "doc_id", "text")
+    assert Counter(row[:5] for row in packed) == expected_pieces(texts, 1024)
     longest_first = sorted((row.length for row in packed), reverse=True)
     assert len(sequences_of(packed, 1024)) == offsets_by_linear_search(longest_first, 1024).count(0)
 
 
 def test_odd_documents_and_many_copies_are_all_packed(spark):
     rows = ODD_DOCUMENTS + [(20, "a copy")] * 400 + [(21, " a" * 255), (22, " a" * 256)]
-    result = pack_documents(documents(spark, rows), vocabulary_path(BYTES), 2, 256, shard_pieces=300)
+    result = pack_documents(documents(spark, rows), vocabulary_path(BYTES), 2, 256, shard_pieces=100)
     packed = result.collect()
-    assert Counter(row[:5] for row in packed) == expected_pieces(rows, 256)
+    assert Counter((*row[:4], zlib.crc32(row.ids)) for row in packed) == expected_pieces(rows, 256)
     copies = [row for row in packed if row.doc_id == 20]
-    assert sorted(row.copy for row in copies) == list(range(400))
     assert max(Counter(row.sequence_id >> 32 for row in copies).values()) < 200
 
     assembled = {row.sequence_id: (row.ids, row.offsets) for row in assemble_sequences(result).collect()}

@@ -4,11 +4,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from tallyhall.llm.corpus import read_corpus, saved
+from tallyhall.llm.corpus import read_corpus
 from tallyhall.llm.queries import toxicity_report, training_mix
 from tallyhall.llm.simhash import near_duplicates
+from tallyhall.session import saved
 from tests.llm.support import ODD_DOCUMENTS, documents
 from tests.support import rows_of
 
@@ -41,3 +43,9 @@ def test_every_stage_takes_effect(spark, sample):
 def test_odd_documents_or_none_go_through(spark, sample, rows):
     *_, mixed, packed = results_of_stages(spark, documents(spark, rows), sample)
     assert ids_of(packed.where("piece = 0")) == ids_of(mixed) and mixed.isEmpty() == (not rows)
+
+
+def test_bytes_that_are_not_utf8_go_through(spark, sample):
+    # The broken text is made up for the test.
+    docs = documents(spark, [(1, "", "en", "web")]).withColumn("text", F.lit(b"cut \xc3 off\xff").cast("string"))
+    assert ids_of(results_of_stages(spark, docs, sample)[-1]) == {1: 1}

@@ -35,7 +35,8 @@ def test_held_out_labels_are_predicted(spark, sample):
     assert len(report) == len(table_rows(source, "documents", "doc_id"))
     for row in report:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and row.predicted == (row.score >= 0.7)
-    toxic, clean = ([row.predicted for row in report if row.held_out and labels.get(row.doc_id) == label] for label in (1, 0))
+    held_out = [row for row in report if row.held_out]
+    toxic, clean = ([row.predicted for row in held_out if labels.get(row.doc_id) == label] for label in (1, 0))
     assert sum(toxic) / len(toxic) > 0.88 and sum(clean) / len(clean) < 0.005
 
 
