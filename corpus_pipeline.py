@@ -7,12 +7,14 @@ documents in give no rows out.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.llm.corpus import read_corpus, saved
+from tallyhall.cli import main
+from tallyhall.llm.corpus import read_corpus
 from tallyhall.llm.exact_dedup import drop_exact_duplicates
 from tallyhall.llm.mixing import repeat_documents
-from tallyhall.llm.queries import sequence_layout, toxicity_model, training_mix
+from tallyhall.llm.queries import toxicity_model, training_mix, training_pieces
 from tallyhall.llm.simhash import drop_near_duplicates
 from tallyhall.llm.toxicity import drop_toxic
+from tallyhall.session import saved
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every copy of every document in training sequences, a row per piece."""
-    return sequence_layout(docs)
+    """Pack every copy of every document into training sequences: a row per piece, with its token ids."""
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -55,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
