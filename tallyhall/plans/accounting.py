@@ -10,6 +10,7 @@ from tallyhall.planning.variance import PLAN_KEY, actuals_against_plans
 from tallyhall.plans.steps import Run
 from tallyhall.quality.checks import NotNull, Unique
 from tallyhall.quality.suites import publish_tested, report_step
+from tallyhall.sources.arrivals import Arrivals
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import feed_rows
 
@@ -25,13 +26,14 @@ def accounting_nightly_run(
 ) -> DataFrame:
     """Load budget and forecast, then build, test and publish the table of actuals against both plans.
 
-    The run's `success` record tells the exports to the planning tool that they may start.
+    Only the plans that have rows in new files are loaded. The run's `success` record tells the exports to
+    the planning tool that they may start.
     """
     run = Run(spark, "accounting", target, run_id)
-    landed = read_input(spark, source, "plan_lines")
-    run.steps_side_by_side(
-        {f"load_{feed}": partial(run.raw(feed).load, feed_rows(landed, feed)) for feed in NIGHTLY_FEEDS}
-    )
+    feeds = {
+        name: Arrivals(run.raw(name), source, "plan_lines", partial(feed_rows, feed=name)) for name in NIGHTLY_FEEDS
+    }
+    run.steps_side_by_side({f"load_{name}": partial(feed.load_runs, run.run_id) for name, feed in feeds.items()})
 
     budget, forecast = (plan_cells(run.raw(feed).latest()) for feed in NIGHTLY_FEEDS)
     compared = actuals_against_plans(read_input(spark, source, "ledger_lines"), budget, forecast)

@@ -15,7 +15,6 @@ from tallyhall.quality.suites import publish_tested, report_step
 from tallyhall.reporting_dates import REPORTING_DAY
 from tallyhall.session import side_by_side
 from tallyhall.sources.arrivals import Arrivals
-from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import Delivery, feed_rows
 from tallyhall.sources.tables import table_of_runs
 
@@ -31,24 +30,23 @@ PROPERTY_CHECKS = (
 STAFFING_CHECKS = (NotNull("unit_exists", "staffing", ["member_id"], warn_only=True),)
 
 
-def load_feed(run: Run, landed: DataFrame, feed: str) -> list[Delivery]:
-    """Load a feed's landed runs into its raw table, and report the rows written per run.
+def load_feed(run: Run, source: str, feed: str) -> list[Delivery]:
+    """Load the feed's runs that have landed since the last load, and report the rows written per run.
 
     Unreadable payloads go to `quarantine/<feed>`. The latest run's records are typed once, into
     `staging/<feed>`, so that builds and tests parse no JSON.
     """
     raw = run.raw(feed)
-    deliveries = raw.load(feed_rows(landed, feed))
-    loaded = [delivery.run_id for delivery in deliveries]
     quarantine, staging = table_of_runs(run.spark, f"{run.target}/quarantine/{feed}"), run.table(f"staging/{feed}")
-    side_by_side(
-        run.spark,
-        {
+
+    def parse(loaded: list[str]) -> None:
+        actions = {
             "quarantine": lambda: quarantine.replace_partitions(unreadable_records(raw.read(loaded)), loaded),
             "staging": lambda: staging.replace(typed_records(raw.latest(), feed)),
-        },
-    )
-    return deliveries
+        }
+        side_by_side(run.spark, actions)
+
+    return Arrivals(raw, source, "landed_records", partial(feed_rows, feed=feed)).load_runs(run.run_id, parse)
 
 
 def property_feed_load(spark: SparkSession, source: str, *, target: str, run_id: str, feed: str) -> DataFrame:
@@ -59,8 +57,7 @@ def property_feed_load(spark: SparkSession, source: str, *, target: str, run_id:
 
 
 def _load_feeds(run: Run, source: str, feeds: Sequence[str]) -> None:
-    landed = read_input(run.spark, source, "landed_records")
-    run.steps_side_by_side({f"load_{feed}": partial(load_feed, run, landed, feed) for feed in feeds})
+    run.steps_side_by_side({f"load_{feed}": partial(load_feed, run, source, feed) for feed in feeds})
 
 
 def property_nightly_run(
@@ -89,7 +86,7 @@ def staffing_run(
     structure = Arrivals(run.raw("structure"), source, "structure_extracts")
     run.steps_side_by_side(
         {
-            "load_staff": partial(load_feed, run, read_input(spark, source, "landed_records"), "staff"),
+            "load_staff": partial(load_feed, run, source, "staff"),
             "load_structure": partial(structure.load, run.run_id, run.started_at),
         }
     )

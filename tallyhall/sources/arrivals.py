@@ -6,32 +6,30 @@ therefore new, and a late one is taken however old its rows or its date are.
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
 from tallyhall.sources.inputs import read_input
-from tallyhall.sources.literals import constant, literal_rows
+from tallyhall.sources.literals import literal_rows
 from tallyhall.sources.raw_zone import Delivery, RawTable
-from tallyhall.sources.tables import table_of_runs
+from tallyhall.sources.tables import Notes, table_of_runs
 
-
-def file_stamp() -> Column:
-    """The stamp of the file that a row is being read from."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 def list_stamps(spark: SparkSession, path: str) -> DataFrame:
     """The `file_stamp` of each file at or below `path`. No file is opened."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select(file_stamp().alias("file_stamp"))
+    return files.selectExpr(f"{_STAMP} as file_stamp")
 
 
 def from_files(rows: DataFrame, stamps: Collection[int]) -> DataFrame:
     """Of freshly read `rows`, those in the files with `stamps`, with their `file_stamp`. Others are not opened."""
-    is_wanted = F.array_contains(constant(list(stamps), "array<bigint>"), file_stamp())
-    return rows.where(is_wanted).withColumn("file_stamp", file_stamp())
+    is_wanted = f"{_STAMP} in ({', '.join(map(str, stamps))})" if stamps else "false"
+    return rows.where(is_wanted).withColumn("file_stamp", F.expr(_STAMP))
 
 
 class Arrivals:
@@ -55,19 +53,29 @@ class Arrivals:
 
     def load(self, run_id: str, landed_at: datetime) -> Delivery:
         """Store the new files' rows as the run `run_id`. Doing so again after a stop takes the same files."""
-        files = self._present()
-        if self._taken.exists():
-            files = files.join(self._taken.read().where(F.col("run_id") != run_id), "file_stamp", "left_anti")
-        stamps = [stamp for (stamp,) in files.collect()]
-        rows = self._reshape(from_files(read_input(self._spark, self._source, self._table), stamps))
+        stamps = self._new_stamps(run_id)
+        rows = self._reshape(from_files(self._read(), stamps))
         delivery = self.raw.load_as(rows, run_id, landed_at)
-
-        # Files count as taken only once their rows are stored. A stop in between repeats rows, but loses none.
-        notes = {"last_loaded": self._last_loaded_with(run_id)} if stamps and "loaded_at" in rows.columns else None
-        taken = literal_rows(self._spark, ({"file_stamp": stamp} for stamp in stamps), "file_stamp bigint")
-        self._taken.replace_partitions(taken.withColumn("run_id", F.lit(run_id)), [run_id], notes)
+        has_times = stamps and "loaded_at" in rows.columns
+        self._mark_taken(stamps, run_id, {"last_loaded": self._last_loaded_with(run_id)} if has_times else None)
         return delivery
 
+    def load_runs(self, run_id: str, follow_up: Callable[[list[str]], Any] | None = None) -> list[Delivery]:
+        """For rows that carry stamps of their own: store anew each of their runs that has rows in a new file.
+
+        `run_id` is the run that does the loading. `follow_up` gets the stamps that were loaded, and the files
+        count as taken only once it has succeeded.
+        """
+        stamps, rows = self._new_stamps(run_id), self._reshape(self._read())
+        if self._taken.exists():
+            arrived = self._reshape(from_files(self._read(), stamps)).select("run_id").distinct().collect()
+            rows = rows.where(F.col("run_id").isin([run.run_id for run in arrived]))
+        deliveries = self.raw.load(rows)
+        if follow_up and (deliveries or not self._taken.exists()):
+            follow_up([delivery.run_id for delivery in deliveries])
+        self._mark_taken(stamps, run_id)
+        return deliveries
+
     def last_loaded(self) -> DataFrame:
         """The greatest `loaded_at` of each feed, from the manifest."""
         schema = ", ".join([*(f"{name} string" for name in self._feed_columns), "loaded_at timestamp_ntz"])
@@ -77,6 +85,20 @@ class Arrivals:
         """The stored rows of the files that the source now holds, leaving out those of replaced ones."""
         return lookup(self.raw.read(), self._present(), ["file_stamp"], "left_semi")
 
+    def _read(self) -> DataFrame:
+        return read_input(self._spark, self._source, self._table)
+
+    def _new_stamps(self, run_id: str) -> list[int]:
+        files = self._present()
+        if self._taken.exists():
+            files = files.join(self._taken.read().where(F.col("run_id") != run_id), "file_stamp", "left_anti")
+        return [stamp for (stamp,) in files.collect()]
+
+    def _mark_taken(self, stamps: Sequence[int], run_id: str, notes: Notes = None) -> None:
+        """This comes after the rows are stored, so a stop in between may repeat rows but loses none."""
+        taken = literal_rows(self._spark, ({"file_stamp": stamp} for stamp in stamps), "file_stamp bigint")
+        self._taken.replace_partitions(taken.withColumn("run_id", F.lit(run_id)), [run_id], notes)
+
     def _present(self) -> DataFrame:
         return list_stamps(self._spark, f"{self._source}/{self._table}.parquet")
 

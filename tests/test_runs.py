@@ -177,6 +177,8 @@ def test_a_failed_test_or_a_stop_leaves_the_previous_table_current(spark, empty,
         (audit_log_run, "audit_events", "raw/audit_invoicing"),
         (invoice_nightly_run, "invoice_versions", "raw/invoices"),
         (staffing_run, "structure_extracts", "raw/structure"),
+        (accounting_nightly_run, "plan_lines", "raw/budget"),
+        (property_nightly_run, "landed_records", "raw/area"),
     ],
 )
 def test_a_night_loads_only_new_files_however_old_they_look(spark, tmp_path, target, job, table, raw):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.session import shared_folder, side_by_side
+from tallyhall.sources.arrivals import from_files, list_stamps
 from tallyhall.sources.folders import Folder, numbered
+from tallyhall.sources.inputs import read_input
 from tallyhall.sources.raw_zone import Delivery, RawTable
 from tallyhall.sources.tables import Table, id_range
-from tests.support import assert_same_rows, final_plan, frame, stopping_at
+from tests.support import assert_same_rows, final_plan, frame, stopping_at, write_source
 
 SCHEMA = "id int, shelf string, value string"
 ROWS = [(1, "a", "one"), (2, "b:+/%", "two"), (3, None, "three"), (None, "007", "none")]
@@ -106,6 +108,14 @@ def test_one_old_id_does_not_widen_what_is_read_for_new_ones(spark, target):
     assert_same_rows(sharing, zip([5, new_id]))
 
 
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    source = write_source(tmp_path, unit_cost_centres=[{"link_id": 1}])
+    stamps = [stamp for (stamp,) in list_stamps(spark, f"{source}/unit_cost_centres.parquet").collect()]
+    # The broken file is made up for the test.
+    (tmp_path / "unit_cost_centres.parquet/broken.parquet").write_text("not Parquet")
+    assert [row.link_id for row in from_files(read_input(spark, source, "unit_cost_centres"), stamps).collect()] == [1]
+
+
 def test_a_raw_run_replaces_only_itself_and_the_latest_goes_by_time(spark, target):
     raw, schema = RawTable(spark, target, "feed"), "id int, run_id string, landed_at timestamp_ntz"
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 2, 0, 0, 0, 5)
