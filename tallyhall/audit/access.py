@@ -20,6 +20,7 @@ from tallyhall.structures.extracts import newest_extract
 
 # In rising strength.
 ROLES = ("reader", "approver", "controller")
+APPROVING_ROLES = ROLES[1:]
 
 
 def holders_of(assignments: DataFrame, roles: Sequence[str]) -> DataFrame:
@@ -59,6 +60,26 @@ def within_reach(assignments: DataFrame, scope_column: str, scopes: DataFrame) -
     return lookup(scoped, scopes, ["scope"], "inner").drop("scope")
 
 
+def current_scopes(members: DataFrame) -> DataFrame:
+    """The `level_scopes` of the cost centres that can be posted to now."""
+    return level_scopes(members_of(members, "cost_centre").where("is_latest_valid = 1 and is_sum_level = 0"))
+
+
+def current_reach(assignments: DataFrame, links: DataFrame, extracts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each assignment with every current `cost_centre` that it reaches, twice if both its scopes do."""
+    by_level = current_scopes(members)
+    current = broadcast_if_small(by_level.select("cost_centre").distinct(), members)
+    by_unit = unit_scopes(newest_extract(extracts), lookup(links, current, ["cost_centre"], "left_semi"), assignments)
+    through_levels = within_reach(assignments, "cost_centre", broadcast_if_small(by_level, members))
+    return through_levels.unionByName(within_reach(assignments, "unit", by_unit.drop("extract_date")))
+
+
+def last_logins(events: DataFrame) -> DataFrame:
+    """Each standard `user_name` with its `last_login_at`."""
+    logins = events.where("event_type = 'login'").groupBy(user_key().alias("user_name"))
+    return logins.agg(F.max("occurred_at").alias("last_login_at"))
+
+
 def cost_centre_access(
     assignments: DataFrame, links: DataFrame, extracts: DataFrame, members: DataFrame, events: DataFrame, day: date
 ) -> DataFrame:
@@ -67,15 +88,8 @@ def cost_centre_access(
     It has the strongest `role` and the number of the assignments that reach it, and the user's last login.
     """
     held = holders_of(assignments.where(valid_on(F.lit(day))), ROLES)
-    by_level = level_scopes(members_of(members, "cost_centre").where("is_latest_valid = 1 and is_sum_level = 0"))
-    current = broadcast_if_small(by_level.select("cost_centre").distinct(), members)
-    by_unit = unit_scopes(newest_extract(extracts), lookup(links, current, ["cost_centre"], "left_semi"), held)
-    reached = within_reach(held, "cost_centre", broadcast_if_small(by_level, members)).unionByName(
-        within_reach(held, "unit", by_unit.drop("extract_date"))
-    )
-    access = reached.groupBy("user_name", "cost_centre").agg(
+    access = current_reach(held, links, extracts, members).groupBy("user_name", "cost_centre").agg(
         F.max_by("role", F.array_position(F.lit(list(ROLES)), F.col("role"))).alias("role"),
         F.count_distinct("assignment_id").alias("n_assignments"),
     )
-    logins = events.where("event_type = 'login'").groupBy(user_key().alias("user_name"))
-    return lookup(access, logins.agg(F.max("occurred_at").alias("last_login_at")), ["user_name"])
+    return lookup(access, last_logins(events), ["user_name"])

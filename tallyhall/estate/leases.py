@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.estate.feeds import current_records
-from tallyhall.functions.money import TOTAL
+from tallyhall.functions.money import TOTAL, total
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.trees import paths_from_root
 from tallyhall.reporting_dates import PLANNING_HORIZON, REPORTING_DAY
@@ -84,6 +84,27 @@ def trace_subleases(leases: DataFrame, day: date) -> DataFrame:
     )
 
 
+def expiring_leases(leases: DataFrame, items: DataFrame, day: date) -> DataFrame:
+    """The leases active on `day` by cost centre, kind and the quarter in which they end, null if they do not.
+
+    `annual_rent` sums their items that are active on `day`.
+    """
+    rents = items.where(active_on(day)).groupBy(F.col("lease").alias("id")).agg(F.sum("annual_amount").alias("rent"))
+    is_sublease, quarter = F.isnotnull("parent").alias("is_sublease"), F.trunc("ends", "quarter").alias("quarter_start")
+    return (
+        leases.where(active_on(day))
+        .join(rents, "id", "left")
+        .groupBy("cost_centre", is_sublease, quarter)
+        .agg(F.count("*").alias("n_leases"), total("m2").alias("m2"), total("rent").alias("annual_rent"))
+    )
+
+
+def lease_expiry_schedule(spark: SparkSession, source: str, *, day: date = REPORTING_DAY) -> DataFrame:
+    """Show how much area and rent comes up for renewal in each quarter, per cost centre."""
+    landed = read_input(spark, source, "landed_records")
+    return expiring_leases(current_records(landed, "lease"), current_records(landed, "lease_item"), day)
+
+
 def sublease_chains(spark: SparkSession, source: str, *, day: date = REPORTING_DAY) -> DataFrame:
     """Trace every sublease to its main lease, and flag leases that sublet more area or time than they have."""
     return trace_subleases(current_records(read_input(spark, source, "landed_records"), "lease"), day)

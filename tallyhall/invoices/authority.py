@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.audit.access import holders_of, level_scopes, unit_scopes, valid_on, within_reach
+from tallyhall.audit.access import APPROVING_ROLES, holders_of, level_scopes, unit_scopes, valid_on, within_reach
 from tallyhall.audit.events import user_key
 from tallyhall.ledger.lines import members_of
 from tallyhall.operators.joins import broadcast_if_small, lookup
@@ -12,8 +12,6 @@ from tallyhall.session import saved
 from tallyhall.sources.inputs import read_input
 from tallyhall.structures.extracts import extract_calendar
 
-APPROVING_ROLES = ("approver", "controller")
-
 
 def judge_approvals(
     versions: DataFrame, assignments: DataFrame, links: DataFrame, extracts: DataFrame, members: DataFrame

@@ -1,11 +1,12 @@
 """All jobs by name. Each takes a session and a source, and returns its result as a DataFrame."""
 
 from tallyhall.audit.activity import active_users_approx
+from tallyhall.audit.reviews import access_review, approver_coverage
 from tallyhall.catalog.lineage import dead_models, failed_test_impact, model_build_order
 from tallyhall.catalog.listings import unused_objects_report, waste_dry_run
 from tallyhall.estate.addresses import building_registry_match
 from tallyhall.estate.buildings import building_area_per_fte, building_attributes_wide, building_rent_area_breakdown
-from tallyhall.estate.leases import lease_monthly_rent, sublease_chains
+from tallyhall.estate.leases import lease_expiry_schedule, lease_monthly_rent, sublease_chains
 from tallyhall.estate.staffing import org_fte_rollup
 from tallyhall.estate.warehouse import property_warehouse_copy
 from tallyhall.exports.dimensions import (
@@ -26,11 +27,13 @@ from tallyhall.invoices.authority import approval_authority_check
 from tallyhall.invoices.controls import open_payables_ageing, self_approved_invoices
 from tallyhall.invoices.matching import duplicate_invoices, invoice_ledger_reconciliation, invoice_order_match
 from tallyhall.invoices.queues import invoice_queue_times
+from tallyhall.invoices.suppliers import supplier_spend_classes
 from tallyhall.learning.account_suggestion import invoice_account_suggestion
 from tallyhall.learning.payment_risk import late_payment_risk
 from tallyhall.learning.postings import unusual_postings
 from tallyhall.learning.spending import spend_forecast
 from tallyhall.ledger.balances import account_hierarchy_rollup, state_account_year_to_date, trial_balance
+from tallyhall.ledger.closing import late_postings
 from tallyhall.ledger.controls import posting_validity, unlisted_account_strings
 from tallyhall.ledger.intervals import hot_refresh
 from tallyhall.ledger.members import hierarchy_conflicts, used_members_or_unknown
@@ -120,6 +123,7 @@ JOBS = {
         poll_deadline_stream,
         quality_alerts_stream,
         trial_balance,
+        late_postings,
         account_hierarchy_rollup,
         state_account_year_to_date,
         posting_validity,
@@ -137,12 +141,14 @@ JOBS = {
         invoice_ledger_reconciliation,
         duplicate_invoices,
         invoice_queue_times,
+        supplier_spend_classes,
         building_registry_match,
         building_area_per_fte,
         building_attributes_wide,
         building_rent_area_breakdown,
         sublease_chains,
         lease_monthly_rent,
+        lease_expiry_schedule,
         org_fte_rollup,
         property_warehouse_copy,
         hierarchy_flatten,
@@ -172,6 +178,8 @@ JOBS = {
         unused_objects_report,
         waste_dry_run,
         active_users_approx,
+        access_review,
+        approver_coverage,
         invoice_account_suggestion,
         late_payment_risk,
         unusual_postings,

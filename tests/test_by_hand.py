@@ -99,6 +99,69 @@ def test_an_approval_is_judged_by_the_organisation_and_limit_of_its_day(report):
     assert_same_rows(judged.select("invoice_id", "outcome"), enumerate(case[-1] for case in cases))
 
 
+def test_access_review(report):
+    cases = [
+        ("bo", "reader", "North", None, None),
+        ("BO", "reader", "North", None, "duplicate"),
+        ("bo", "reader", "Gone", "B", None),
+        ("bo", "reader", "Gone", "?", "no_scope"),
+        ("bo", None, "Top", None, "unknown_role"),
+        (" ", "reader", "Top", None, "no_user"),
+        ("li", "reader", "Top", None, "dormant"),
+        ("mo", "reader", "Top", None, "never_logged_in"),
+    ]
+    assignments = table("assignment_id user_name role unit cost_centre", *((n, *c[:-1]) for n, c in enumerate(cases)))
+    logins = [("bo", datetime(2024, 12, 1)), ("li", datetime(2024, 11, 30, 23)), ("mo", datetime(2025, 1, 1))]
+    events = table("user_name occurred_at", *logins, event_type="login")
+    found = report("access_review", role_assignments=assignments * 2, audit_events=events, **organisation())
+    assert_same_rows(found.select("assignment_id", "finding"), [(n, c[-1]) for n, c in enumerate(cases) if c[-1]])
+
+
+def test_approver_coverage(report):
+    limits = [(1, "bo", "North", 100), (2, "li", "Depot", None), (3, "bo", "North", 50)]
+    invoices = [(1, "n", 100, "coded"), (2, "n", -101, "coded"), (3, "d", 999, "on_hold"), (4, "s", 5, "received")]
+    coverage = report(
+        "approver_coverage",
+        role_assignments=table("assignment_id user_name unit approval_limit", *limits, role="approver"),
+        invoice_versions=table("invoice_id cost_centre amount status", *invoices, (5, "t", 1, "paid"), changed_at=NOON),
+        **organisation(),
+    )
+    expected = [("n", 1, 100, 2, 1, -101), ("d", 2, None, 1, 0, 0), ("s", 0, None, 1, 1, 5)]
+    assert_same_rows(coverage, expected + [(centre, 0, None, 0, 0, 0) for centre in "tx"])
+
+
+def test_late_postings(report):
+    lines = table(
+        "line_id period_name posted_at net",
+        *[(1, "2024-02", datetime(2024, 3, 10, 23), 1), (2, "2024-02", datetime(2024, 3, 11), 2)],
+        *[(3, "2024-02", datetime(2024, 3, 15), -4), (4, "2023-13", datetime(2024, 1, 10), 8), (5, "soon", NOON, 16)],
+        ledger="cash",
+        is_voucher=1,
+    )
+    expected = [("cash", "2024-02", 3, 2, 2, 4, 5), ("cash", "2023-13", 1, 0, 0, 0, 0)]
+    assert_same_rows(report("late_postings", ledger_lines=lines * 2), expected)
+
+
+def test_supplier_spend_classes(report):
+    invoices = [(7, 90, "paid"), (7, -20, "approved"), (5, 10, "paid"), (6, 10, "paid"), (4, 5, "paid"), (3, 5, "paid")]
+    rows = ((number, *invoice) for number, invoice in enumerate([*invoices, (2, 500, "rejected"), (1, -3, "paid")]))
+    versions = table("invoice_id supplier_id amount status", *rows, invoice_date=NOON.date())
+    expected = [(7, 2, 70, 1, 0.7, "A"), (5, 1, 10, 2, 0.8, "A"), (6, 1, 10, 3, 0.9, "B"), (3, 1, 5, 4, 0.95, "B")]
+    ranked = report("supplier_spend_classes", invoice_versions=versions)
+    assert_same_rows(ranked.drop("yr"), [*expected, (4, 1, 5, 5, 1.0, "C")])
+
+
+def test_lease_expiry_schedule(report):
+    lease = {"cost_centre": "c", "m2": 10, "starts": "2020-01-01"}
+    ends = {"a": "2025-04-01", "b": "2025-06-30", "open": None, "over": "2024-12-30"}
+    records = landed(
+        *(("lease", {**lease, "id": name, "ends": day}) for name, day in ends.items()),
+        *(("lease_item", {**lease, "id": name, "lease": "a", "annual_amount": 7, "ends": ends[name]}) for name in ends),
+    )
+    expected = [("c", False, date(2025, 4, 1), 2, 20, 21), ("c", False, None, 1, 10, 0)]
+    assert_same_rows(report("lease_expiry_schedule", landed_records=records), expected)
+
+
 def test_posting_validity(report):
     members = table("segment", *zip(["cost_centre", "product", "task", "common"]), code="0", yr=2024, is_bookable=1)
     members += table("segment code bookable_to", ("account", "a", date(2024, 6, 30)), yr=2024, is_bookable=1)
