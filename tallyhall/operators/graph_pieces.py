@@ -18,27 +18,30 @@ from tallyhall.session import saved
 _WORTH_TRIMMING = 0.8
 
 
-def in_pieces(edges: DataFrame, piece_edges: int, gather_inputs: bool) -> DataFrame:
-    """The stored `edges` as `source`, `target` and `piece`. No piece has much more than `piece_edges` of them.
-
-    With `gather_inputs`, an edge from the fringe into a cluster belongs to that cluster's piece.
-    """
-    sizes = edges.groupBy("neighbourhood").count()
-    crowded = sizes.where(F.col("count") > piece_edges).select("neighbourhood")
+def by_neighbourhood(edges: DataFrame, piece_edges: int, gather_inputs: bool) -> DataFrame:
+    """The stored `edges` with a `piece` in place of their `neighbourhood`. Only large ones are cut."""
+    edges = edges.withColumn("piece", F.xxhash64("neighbourhood")).drop("neighbourhood")
+    crowded = edges.groupBy("piece").count().where(F.col("count") > piece_edges)
     if crowded.isEmpty():
-        return edges.selectExpr("source", "target", "xxhash64(neighbourhood) as piece")
+        return edges
+    return by_connection(edges, lookup(edges, crowded, ["piece"], "left_semi"), piece_edges, gather_inputs)
+
 
-    core = _trim(lookup(edges, crowded, ["neighbourhood"], "left_semi").select("source", "target"))
+def by_connection(edges: DataFrame, to_cut: DataFrame, piece_edges: int, gather_inputs: bool) -> DataFrame:
+    """The stored `edges`, of which the core of those in `to_cut` get a connected cluster as their new `piece`.
+
+    No piece has much more than `piece_edges` edges. With `gather_inputs`, an edge from the fringe into a cluster
+    belongs to that cluster too.
+    """
+    core = _trim(to_cut.select("source", "target"))
     key = ["target"] if gather_inputs else ["source", "target"]
     held = lookup(edges, core.select(*key).distinct(), key, "left_semi").select("source", "target")
     clusters = _clusters(held.groupBy("target").agg(F.count("*").alias("weight")), core, piece_edges)
     placed = edges.join(lookup(held, clusters, ["target"]), ["source", "target"], "left")
-    piece = F.coalesce("cluster", F.xxhash64("neighbourhood")).alias("piece")
-    placed = saved(placed.select("source", "target", piece), "pieces")
+    placed = saved(placed.withColumn("piece", F.coalesce("cluster", "piece")).drop("cluster"), "pieces")
     oversized = placed.groupBy("piece").agg(F.ceil(F.count("*") / piece_edges).alias("n_parts")).where("n_parts > 1")
-    return lookup(placed, oversized, ["piece"]).selectExpr(
-        "source", "target", "xxhash64(piece, pmod(xxhash64(source, target), n_parts)) as piece"
-    )
+    part = F.expr("xxhash64(piece, pmod(xxhash64(source, target), n_parts))")
+    return lookup(placed, oversized, ["piece"]).withColumn("piece", part).drop("n_parts")
 
 
 def _trim(edges: DataFrame) -> DataFrame:

@@ -4,25 +4,28 @@ Moving one edge per shuffle would take as many shuffles as the longest path has
 graph is cut into pieces of bounded size that keep paths together, and the pieces are dealt into blocks
 over all tasks. In each pass, the pieces that have news follow their own edges as far as they go, and
 Spark merges the findings and hands them to the others. The number of passes is then the number of times
-a path changes block. The result never depends on how the edges were dealt.
+a path changes block. If that proves high, paths run across the neighbourhoods, and the graph is cut anew by
+its connections alone. The result never depends on how the edges were dealt.
 
 Edges are distinct rows of `source`, `target` and `neighbourhood`, all text. The functions that run in
 tasks are nested so that they travel with the job, and executors need not have this package.
 """
 
 import heapq
+import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhall.operators.graph_pieces import in_pieces
+from tallyhall.operators.graph_pieces import by_connection, by_neighbourhood
 from tallyhall.operators.joins import lookup
 from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, shuffle_partitions
 from tallyhall.sources.tables import Table
 
 BLOCK_EDGES = 25_000
+_PASSES_BEFORE_CUTTING_ANEW = 7
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -49,9 +52,12 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_ED
         return pa.Table.from_pylist(list(settled.values()), found)
 
     edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
-    edges, n_blocks = in_pieces(edges, block_edges, gather_inputs=False), measured["n_edges"] // block_edges + 1
+    n_blocks = measured["n_edges"] // block_edges + 1
+    edges = by_neighbourhood(edges, block_edges, gather_inputs=False)
     reached = improved = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
-    while True:
+    for n_passes in itertools.count():
+        if n_passes == _PASSES_BEFORE_CUTTING_ANEW:
+            edges = by_connection(edges, edges, block_edges, gather_inputs=False)
         informed = lookup(edges, improved.withColumnRenamed("node", "source"), ["source"])
         blocks = _blocks_with_news(informed, "distance is not null", n_blocks)
         findings = blocks.applyInArrow(search, "node string, distance int, seed string")
@@ -98,7 +104,8 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
 
     spark = edges.sparkSession
     edges, measured = checkpoint_and_measure(edges, n_edges=F.count("*"))
-    edges, n_blocks = in_pieces(edges, block_edges, gather_inputs=True), measured["n_edges"] // block_edges + 1
+    n_blocks = measured["n_edges"] // block_edges + 1
+    edges = by_neighbourhood(edges, block_edges, gather_inputs=True)
     inputs = edges.groupBy("target").agg(F.count("*").cast("int").alias("n_inputs"))
     fed = inputs.selectExpr("target as source", "true as is_fed")
     # An edge waits until its target is placed, and carries its source's wave once that is known.
@@ -106,7 +113,9 @@ def topological_waves(nodes: DataFrame, edges: DataFrame, block_edges: int = BLO
     waiting = checkpoint(waiting.selectExpr("* except (is_fed)", "if(is_fed, null, 0) as wave", "wave as news"))
 
     placed = Table(spark, new_folder(spark, "waves"))
-    while True:
+    for n_passes in itertools.count():
+        if n_passes == _PASSES_BEFORE_CUTTING_ANEW:
+            waiting = by_connection(waiting, waiting, block_edges, gather_inputs=True)
         version_before = placed.manifest().version
         # Blocks report only the inputs that they found out themselves.
         met_before = waiting.where("wave is not null").selectExpr("target", "n_inputs", "1", "wave + 1")

@@ -1,4 +1,4 @@
-"""The lineage reports on one large database with a deep chain of models."""
+"""The lineage reports on deep chains of models."""
 
 from unittest.mock import patch
 
@@ -27,6 +27,18 @@ def deep(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("deep"), db_objects=entries, test_results=[failure])
 
 
+def rows_and_passes(report) -> tuple[list[tuple], int]:
+    """The report's rows, and how many passes trimming, contracting and traversing took together."""
+    with (
+        patch.object(graph_pieces, "saved", wraps=graph_pieces.saved) as saves,
+        patch.object(graph_pieces, "_merge", wraps=graph_pieces._merge) as contractions,
+        patch.object(graphs, "_blocks_with_news", wraps=graphs._blocks_with_news) as traversals,
+    ):
+        rows = rows_of(report())
+    n_trims = sum(call.args[1] == "core" for call in saves.call_args_list)
+    return rows, n_trims + contractions.call_count + traversals.call_count
+
+
 def by_link(of_link, of_reader) -> list[tuple]:
     links = [(f"db.s.link{link}", of_link(link)) for link in range(DEPTH)]
     return sorted(links + [(f"db.s.reader{reader}", of_reader(reader % DEPTH)) for reader in range(N_READERS)])
@@ -42,12 +54,14 @@ def by_link(of_link, of_reader) -> list[tuple]:
     ids=["waves", "impact", "dead"],
 )
 def test_a_deep_chain_with_many_readers_takes_few_passes(spark, deep, job, column, of_link, of_reader):
-    with (
-        patch.object(graph_pieces, "saved", wraps=graph_pieces.saved) as saves,
-        patch.object(graph_pieces, "_merge", wraps=graph_pieces._merge) as contractions,
-        patch.object(graphs, "_blocks_with_news", wraps=graphs._blocks_with_news) as traversals,
-    ):
-        found = rows_of(job(spark, deep).select("object_name", column))
-    assert found == [row for row in by_link(of_link, of_reader) if row[1] is not None]
-    n_trims = sum(call.args[1] == "core" for call in saves.call_args_list)
-    assert n_trims + contractions.call_count + traversals.call_count <= 20
+    found, n_passes = rows_and_passes(lambda: job(spark, deep).select("object_name", column))
+    assert found == [row for row in by_link(of_link, of_reader) if row[1] is not None] and n_passes <= 20
+
+
+@pytest.mark.parametrize("job, column", [(model_build_order, "wave"), (failed_test_impact, "distance")])
+def test_a_chain_that_changes_database_at_every_link_takes_few_passes(spark, tmp_path, job, column):
+    names = [f"db{link:03d}.s.link" for link in range(DEPTH)]
+    entries = [{"listing": "manifest", "full_name": names[at], "depends_on": names[:at][-1:]} for at in range(DEPTH)]
+    source = write_source(tmp_path, db_objects=entries, test_results=[{"table_name": names[0], "status": "fail"}])
+    found, n_passes = rows_and_passes(lambda: job(spark, source).select("object_name", column))
+    assert found == list(zip(names, range(DEPTH))) and n_passes <= 24
