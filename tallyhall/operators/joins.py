@@ -44,6 +44,10 @@ def broadcast_if_small(
     `bounded_by` is the dimension of which `table` is a selection or a summary. If it is larger, or is
     not read from files, `table` is returned as it is and can be joined through a shuffle.
     """
-    files = bounded_by.inputFiles()
-    bytes_so_far = accumulate(file_size(table.sparkSession, uri) for uri in files)
-    return F.broadcast(table) if files and all(size <= limit for size in bytes_so_far) else table
+    return F.broadcast(table) if files_within(bounded_by, limit) else table
+
+
+def files_within(rows: DataFrame, limit: int) -> bool:
+    """Whether `rows` are read from files, and those hold at most `limit` bytes."""
+    files = rows.inputFiles()
+    return bool(files) and all(size <= limit for size in accumulate(file_size(rows.sparkSession, uri) for uri in files))

@@ -12,12 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import lookup
+from tallyhall.operators.joins import files_within, lookup
 from tallyhall.session import shuffle_partitions
 from tallyhall.sources.literals import constant
 
 BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 65_536
+_UNSAMPLED_FILE_BYTES = 256 << 20
+_SAMPLES_PER_QUANTILE = 32
 
 
 class Running(NamedTuple):
@@ -102,7 +104,10 @@ def distinct_in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
     n_blocks, number = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS), F.col(id_column).cast("double")
     n_quantiles = n_blocks * BLOCKS_PER_PARTITION
     shares = F.expr(f"array({', '.join(f'{place / n_quantiles}D' for place in range(n_quantiles))})")
-    quantiles = rows.select(F.percentile_approx(number, shares, 4 * n_quantiles)).first()[0] or []
+    # The tasks' quantile sketches meet in one place, so a large input is thinned first.
+    n_rows = 0 if files_within(rows, _UNSAMPLED_FILE_BYTES) else rows.count()
+    sample = rows.sample(min(_SAMPLES_PER_QUANTILE * n_quantiles / (n_rows + 1), 1.0), seed=0)
+    quantiles = sample.select(F.percentile_approx(number, shares, 4 * n_quantiles)).first()[0] or []
     common = {one for one, other in pairwise(quantiles) if one == other}
     if common:
         is_common = number.isin(*common).eqNullSafe(True)
