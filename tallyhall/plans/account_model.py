@@ -7,7 +7,7 @@ from tallyhall.quality.checks import SumsTo
 from tallyhall.quality.suites import publish_tested
 from tallyhall.sources.inputs import read_input
 from tallyhall.structures.hierarchies import yearly_members
-from tallyhall.structures.history import MemberHistory, extract_dates
+from tallyhall.structures.history import MemberHistory, extract_sizes
 
 TABLE = "yearly_members"
 CHECKS = (SumsTo("one_latest_row", TABLE, ["member_id"], "is_latest_valid", 1),)
@@ -19,7 +19,7 @@ def account_model_run(
     """Take the history snapshot of the source structures, then build yearly member versions with flags."""
     run = Run(spark, "account_model", target, run_id)
     extracts = read_input(spark, source, "structure_extracts")
-    run.step("snapshot", lambda: MemberHistory(spark, run.target).catch_up(extracts, extract_dates(extracts)))
+    run.step("snapshot", lambda: MemberHistory(spark, run.target).catch_up(extracts, extract_sizes(extracts)))
     built = publish_tested(run, TABLE, yearly_members(extracts), CHECKS)
     run.complete()
     return built

@@ -5,7 +5,7 @@ from the first of them until, but not including, the next extract after the last
 for a current version. A member that vanishes and returns starts a new version.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,42 +74,44 @@ class MemberHistory:
         by_validity = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise("closed")
         self.table = Table(spark, f"{target}/snapshots/member_history", by_validity, regroup=False)
 
-    def covered(self) -> list[date]:
-        """The dates of the extracts that the history covers, oldest first."""
-        return [date.fromisoformat(day) for day in self.table.manifest().notes.get("covered", [])]
+    def covered(self) -> dict[date, int]:
+        """The extracts that the history covers, oldest first, with their rows as counted when they were taken in."""
+        noted = self.table.manifest().notes.get("covered", [])
+        return {date.fromisoformat(day): n_rows for day, n_rows in noted}
 
     def as_of(self) -> date | None:
         """The date of the last extract that the history covers."""
         return max(self.covered(), default=None)
 
-    def rebuild(self, extracts: DataFrame, days: Sequence[date]) -> None:
-        """Replace the history with that of the extracts of the sorted `days`."""
-        self.table.replace(rebuild_versions(extracts.where(F.col("extract_date").isin(days)), days), {"covered": days})
+    def rebuild(self, extracts: DataFrame, sizes: Mapping[date, int]) -> None:
+        """Replace the history with that of the extracts that `sizes` lists."""
+        versions = rebuild_versions(extracts.where(F.col("extract_date").isin(*sizes)), sorted(sizes))
+        self.table.replace(versions, {"covered": sorted(sizes.items())})
 
-    def catch_up(self, extracts: DataFrame, days: Sequence[date]) -> None:
-        """Take in the extracts of those of the sorted `days` that the history does not cover yet.
+    def catch_up(self, extracts: DataFrame, sizes: Mapping[date, int]) -> None:
+        """Take in those of the extracts listed in `sizes` that are new, or have changed in size since.
 
-        A newer extract is merged with the current versions alone. A back-dated one is set among the extracts
+        A newer extract is merged with the current versions alone. Back-dated rows are set among the extracts
         that the history itself records, so those need not be at hand any more. A missing history is built at once.
         """
         if not self.table.exists():
-            self.rebuild(extracts, days)
+            self.rebuild(extracts, sizes)
         covered = self.covered()
-        missing = [day for day in days if day not in covered]
-        if missing and covered and missing[0] < covered[-1]:
-            recorded = replay_extracts(self.table.read(), covered)
-            late = extracts.where(F.col("extract_date").isin(missing)).select(*recorded.columns)
-            self.rebuild(recorded.union(late), sorted(covered + missing))
+        due = sorted(day for day, n_rows in sizes.items() if covered.get(day) != n_rows)
+        if due and covered and due[0] <= max(covered):
+            late = extracts.where(F.col("extract_date").isin(due)).select("member_id", "extract_date", *STATE)
+            recorded = replay_extracts(self.table.read(), [day for day in covered if day not in due])
+            self.rebuild(recorded.union(late), {**covered, **sizes})
             return
-        for day in missing:
-            covered.append(day)
+        for day in due:
+            covered[day] = sizes[day]
             versions = advance_versions(self.table.read([_CURRENT]), extracts.where(F.col("extract_date") == day), day)
-            self.table.replace_partitions(versions, [_CURRENT], {"covered": covered})
+            self.table.replace_partitions(versions, [_CURRENT], {"covered": list(covered.items())})
 
 
-def extract_dates(extracts: DataFrame) -> list[date]:
-    """The dates of the extracts, oldest first."""
-    return sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
+def extract_sizes(extracts: DataFrame) -> dict[date, int]:
+    """The number of rows of each extract, oldest first."""
+    return dict(sorted(extracts.groupBy("extract_date").count().collect()))
 
 
 def merge_actions(history: DataFrame, day: date | None) -> DataFrame:
@@ -128,7 +130,7 @@ def member_history(spark: SparkSession, source: str, *, target: str | None = Non
     """Rebuild and write the full validity history of every structure member from all its extracts."""
     extracts = read_input(spark, source, "structure_extracts")
     history = MemberHistory(spark, target or new_folder(spark, "member_history"))
-    history.rebuild(extracts, extract_dates(extracts))
+    history.rebuild(extracts, extract_sizes(extracts))
     return history.table.read().selectExpr(
         "member_id", "valid_from", "valid_to", "valid_to is null as is_current", *STATE
     )
@@ -140,8 +142,8 @@ def member_snapshot_merge(spark: SparkSession, source: str, *, target: str | Non
     The history is first brought up to the extract before the newest, if it is missing or behind.
     """
     extracts = read_input(spark, source, "structure_extracts")
-    days = extract_dates(extracts)
+    sizes = extract_sizes(extracts)
     history = MemberHistory(spark, target or new_folder(spark, "member_history"))
-    history.catch_up(extracts, days[:-1])
-    history.catch_up(extracts, days[-1:])
+    history.catch_up(extracts, dict(list(sizes.items())[:-1]))
+    history.catch_up(extracts, sizes)
     return merge_actions(history.table.read(), history.as_of())

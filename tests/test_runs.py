@@ -198,10 +198,15 @@ def test_a_night_loads_only_new_files_however_old_they_look(spark, tmp_path, tar
 
 
 @pytest.mark.parametrize("job", [member_snapshot_merge, account_model_run])
-def test_a_back_dated_extract_gives_the_history_of_a_fresh_target(spark, tmp_path, awkward, target, job):
-    extracts, late_days = awkward_tables(seed=1)["structure_extracts"], (date(2023, 12, 31), date(2024, 12, 31))
+@pytest.mark.parametrize(
+    "comes_late",
+    [lambda row: row["extract_date"].month == 12, lambda row: row["extract_date"].month == 1 and row["member_id"] < 9],
+    ids=["whole extracts", "part of an extract"],
+)
+def test_back_dated_rows_give_the_history_of_a_fresh_target(spark, tmp_path, awkward, target, job, comes_late):
+    extracts = awkward_tables(seed=1)["structure_extracts"]
     for is_late in (False, True):
-        arrived = [row for row in extracts if (row["extract_date"] in late_days) == is_late]
+        arrived = [row for row in extracts if comes_late(row) == is_late]
         result = job(spark, write_source(tmp_path / "source", structure_extracts=arrived), target=target)
     assert_same_rows(result, job(spark, awkward, target=f"{target}-fresh"))
     assert_same_rows(*(stored(spark, folder, "snapshots/member_history") for folder in (target, f"{target}-fresh")))
