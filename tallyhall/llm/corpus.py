@@ -40,11 +40,11 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     Of rows that agree in id and text, that whose other columns sort first as JSON stays.
     """
     rows = docs.select(
-        F.struct(document_id(), text_checksum()).alias("document"),
+        F.concat_ws(" ", text_checksum(), document_id()).alias("document"),
         F.struct("*").alias("row"),
         F.to_json(F.struct("*").dropFields("text")).alias("others"),
     )
     # The grouping and the join have one key, so the texts are shuffled once.
     single = rows.groupBy("document").agg(F.min_by("row", "others").alias("row"))
-    wanted = kept.select(F.struct("doc_id", "checksum").alias("document"))
+    wanted = kept.select(F.concat_ws(" ", "checksum", "doc_id").alias("document"))
     return single.join(wanted, "document", "left_semi").select("row.*")
