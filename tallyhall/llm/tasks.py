@@ -55,7 +55,7 @@ class PerWorker:
 class WordCache(dict):
     """`cache[word]` is `compute(word)`, remembered for up to `max_words` short words."""
 
-    def __init__(self, compute: Callable[[str], Any], max_words: int = 1_250_000):
+    def __init__(self, compute: Callable[[str], Any], max_words: int = 300_000):
         super().__init__()
         self._compute, self._max_words = compute, max_words
 

@@ -31,7 +31,7 @@ MAX_FEATURES = 2_000
 STEM_LENGTHS = (4, 5)
 # The G statistic that one feature in a thousand reaches by chance.
 _MIN_EVIDENCE = 10.83
-_FEATURES_HELD = 500_000
+_FEATURES_HELD = 200_000
 _TYPICAL_WORDS = 100
 
 
