@@ -12,21 +12,25 @@ from tallyhall.operators.ordered import n_up_to
 from tallyhall.session import shuffle_partitions
 
 SAMPLES_PER_RANGE = 32
+MAX_ROWS = 10_000_000
 
 
 class Ranges:
-    """Cuts the values of the column `position` into `count` ranges of about equal `weight`.
+    """Cuts the values of `position` into `count` ranges of about equal `weight`. Both are SQL expressions.
 
     The cuts come from a sample by hash of about SAMPLES_PER_RANGE positions a range, whatever the size
-    of `rows`. They decide only where a row goes. `count` defaults to the session's shuffle partitions.
+    of `rows`. They decide only where a row goes. By default there are as many ranges as the session has shuffle
+    partitions, or more if they would weigh over `max_weight`.
     """
 
-    def __init__(self, rows: DataFrame, position: str, count: int | None = None, weight: Column | None = None):
-        self.count = shuffle_partitions(rows.sparkSession) if count is None else count
+    def __init__(
+        self, rows: DataFrame, position: str, count: int | None = None, weight: str = "1", max_weight: int = MAX_ROWS
+    ):
+        weighed = rows.selectExpr(f"{position} as position", f"{weight} as weight")
+        total = weighed.select(F.sum("weight")).first()[0] or 0
+        self.count = max(shuffle_partitions(rows.sparkSession), total // max_weight + 1) if count is None else count
         if self.count < 1:
             raise ValueError("There must be at least one range.")
-        weighed = rows.select(position, F.lit(1) if weight is None else weight).toDF("position", "weight")
-        total = weighed.select(F.sum("weight")).scalar()
         sample = weighed.where(uniform("position") * total < F.col("weight") * float(SAMPLES_PER_RANGE * self.count))
         ordered = sample.select(F.sort_array(F.collect_set("position")).alias("sample"))
         picked = f"transform(sequence(1L, {self.count}L), n -> get(sample, int(n * size(sample) div {self.count})))"

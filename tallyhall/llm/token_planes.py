@@ -33,6 +33,7 @@ from tallyhall.session import saved, shuffle_partitions
 from tallyhall.sources.tables import Table, store
 
 BLOCK_IDS = 65_536
+_MAX_SHARD_DOCUMENTS = 500_000
 _HEADER = "<IBB"
 _CHUNKS = """shard int, file string, start long, n_ids int, byte_offset long, n_bytes int,
     doc_ids array<long>, doc_lengths array<long>"""
@@ -72,7 +73,7 @@ def write_tokens(
             yield from ((shard, name, *entry) for entry in entries)
 
     texts = docs.select(document_id(), whole_text().cast("binary"))
-    shards = Ranges(texts, "doc_id", n_shards)
+    shards = Ranges(texts, "doc_id", n_shards, max_weight=_MAX_SHARD_DOCUMENTS)
     ordered = (
         texts.select(shards.of(F.col("doc_id")).alias("shard"), "doc_id", "text")
         .repartitionById(shards.count, "shard")

@@ -26,6 +26,8 @@ from tallyhall.sources.tables import Table, store
 FILE_BYTES = 1_000_000_000
 MIN_REVISIT_BYTES = 100
 _HEADER_BYTES = 500
+_MAX_SHARD_BYTES = 8_000_000_000
+_POSITION = "struct(page_id, digest)"
 _MANIFEST = """shard int, file string, n_bytes long, sha256 string, n_pages long,
     first_page_id long, last_page_id long"""
 _RECORDS = """page_id long, url string, record_type string, refers_to long, payload binary,
@@ -64,11 +66,11 @@ def write_warc(
         payload.alias("payload"),
     )
     digests = saved(captures.withColumn("n_bytes", F.length("payload")).drop("payload"), "page-digests")
-    shards = Ranges(digests, "page_id", n_shards, weight=F.col("n_bytes") + _HEADER_BYTES)
+    shards = Ranges(digests, _POSITION, n_shards, f"n_bytes + {_HEADER_BYTES}L", _MAX_SHARD_BYTES)
     # Revisits are found among the digests and sorted in beside their pages, so payloads are shuffled once.
     ordered = (
         captures.unionByName(_revisits(digests.where(F.col("n_bytes") >= min_revisit_bytes)), allowMissingColumns=True)
-        .select(shards.of(F.col("page_id")).alias("shard"), *Capture._fields, "payload", "original")
+        .select(shards.of(F.expr(_POSITION)).alias("shard"), *Capture._fields, "payload", "original")
         .repartitionById(shards.count, "shard")
         .sortWithinPartitions(*Capture._fields)
     )

@@ -86,6 +86,6 @@ def test_no_pages_or_no_rules(spark):
 
 def test_ranges_are_ordered_and_even_where_a_third_of_the_rows_share_a_key(spark):
     rows = spark.range(30_000).selectExpr("struct(if(id % 3 = 0, 777, id * id) as key, id) as position")
-    placed = rows.select("position", Ranges(rows, "position", 10).of(F.col("position"))).collect()
+    placed = rows.select("position", Ranges(rows, "position", max_weight=3_001).of(F.col("position"))).collect()
     numbers = [number for _, number in sorted(placed)]
     assert numbers == sorted(numbers) and set(numbers) == set(range(10)) and max(Counter(numbers).values()) < 5_000
