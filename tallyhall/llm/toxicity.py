@@ -28,7 +28,7 @@ from tallyhall.session import saved, shuffle_partitions
 THRESHOLD = 0.7
 MAX_ROWS = 20_000
 MAX_FEATURES = 2_000
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6)
 # The G statistic that one feature in a thousand reaches by chance.
 _MIN_EVIDENCE = 10.83
 _FEATURES_HELD = 200_000
@@ -48,7 +48,7 @@ def train_toxicity(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.03,
+    sparsity: float = 0.01,
     max_rows: int = MAX_ROWS,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
