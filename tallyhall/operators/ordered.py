@@ -20,6 +20,8 @@ BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 65_536
 _UNSAMPLED_FILE_BYTES = 256 << 20
 _SAMPLES_PER_QUANTILE = 32
+_QUANTILES_PER_BLOCK = 8
+_MIN_BLOCK_ROWS = 2_500
 
 
 class Running(NamedTuple):
@@ -101,21 +103,30 @@ def distinct_in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
     Copies meet in their block and are dropped there. An id so common that it spans several quantiles would
     swamp its block, so its copies alone are dropped beforehand, in the tasks that read them.
     """
-    n_blocks, number = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS), F.col(id_column).cast("double")
-    n_quantiles = n_blocks * BLOCKS_PER_PARTITION
-    shares = F.expr(f"array({', '.join(f'{place / n_quantiles}D' for place in range(n_quantiles))})")
-    # The tasks' quantile sketches meet in one place, so a large input is thinned first.
-    n_rows = 0 if files_within(rows, _UNSAMPLED_FILE_BYTES) else rows.count()
-    sample = rows.sample(min(_SAMPLES_PER_QUANTILE * n_quantiles / (n_rows + 1), 1.0), seed=0)
-    quantiles = sample.select(F.percentile_approx(number, shares, 4 * n_quantiles)).first()[0] or []
+    number = F.col(id_column).cast("double")
+    quantiles = _quantiles(rows.select(number.alias("number")))
+    n_blocks = max(len(quantiles) // _QUANTILES_PER_BLOCK, 1)
     common = {one for one, other in pairwise(quantiles) if one == other}
     if common:
         is_common = number.isin(*common).eqNullSafe(True)
         rows = rows.where(~is_common).union(rows.where(is_common).distinct())
-    cuts = constant(quantiles[BLOCKS_PER_PARTITION::BLOCKS_PER_PARTITION], "array<double>")
+    cuts = constant(quantiles[_QUANTILES_PER_BLOCK::_QUANTILES_PER_BLOCK], "array<double>")
     return rows.withColumn("_block", n_up_to(cuts, n_blocks, number)).repartitionById(n_blocks, "_block").distinct()
 
 
+def _quantiles(numbers: DataFrame) -> list[float]:
+    """Evenly spaced values of `number`, enough for a block per shuffle partition unless the rows are few."""
+    max_blocks = min(shuffle_partitions(numbers.sparkSession), MAX_BLOCKS)
+    n_asked = max_blocks * _QUANTILES_PER_BLOCK
+    shares = F.expr(f"array({', '.join(f'{place / n_asked}D' for place in range(n_asked))})")
+    # The tasks' quantile sketches meet in one place, so a large input is thinned first.
+    n_rows = 0 if files_within(numbers, _UNSAMPLED_FILE_BYTES) else numbers.count()
+    sample = numbers.sample(min(_SAMPLES_PER_QUANTILE * n_asked / (n_rows + 1), 1.0), seed=0)
+    found, n_sampled = sample.select(F.percentile_approx("number", shares, 4 * n_asked), F.count("*")).first()
+    n_wanted = min(max_blocks, max(n_rows, n_sampled) // _MIN_BLOCK_ROWS + 1) * _QUANTILES_PER_BLOCK
+    return [found[place * n_asked // n_wanted] for place in range(n_wanted)] if found else []
+
+
 def sample_cuts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row, whose sorted list `cuts` holds fewer than MAX_BLOCKS values of `columns`.
 
