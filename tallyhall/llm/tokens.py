@@ -15,10 +15,12 @@ from tokenizers import Tokenizer
 
 from tallyhall.llm.tasks import PerWorker
 
-KNOWN_BYTES = 48 << 20
-_BATCH_BYTES = 12 << 20
+KNOWN_BYTES = 32 << 20
+_KNOWN_PART_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
 _BATCH_TEXTS = 65_536
 _WORDS_AT_ONCE = 256
+_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _PROBE = "It's one  of the\n 12 345 best, ( isn't it )?\t Ærø é ́x.\n中 a; b: c! d? e... \n\nf  "
 
 # Tables by byte. In UTF-8, every white space sign begins with a byte up to 20 or with C2, E1, E2 or E3.
@@ -57,7 +59,7 @@ class Encoder:
         self._type_code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._end = array(self._type_code, [end_id]).tobytes()
         self._known_bytes = known_bytes
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known = _WORDS.empty_table()
         probe = [_PROBE.encode()]
         is_wordwise = self._word_by_word(probe) == self._in_one_piece(probe)
         self._encode = self._word_by_word if is_wordwise else self._in_one_piece
@@ -68,6 +70,7 @@ class Encoder:
             keys, contents = zip(*batch)
             for key, ids in zip(keys, self._encode(contents)):
                 yield key, np.frombuffer(ids + self._end, self._type_code)
+            pa.default_memory_pool().release_unused()
 
     def _in_one_piece(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -76,24 +79,32 @@ class Encoder:
 
     def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
         words, first_words = _split(texts)
-        # Numbered after the known words, these keep their numbers and new ones get the next.
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        n_known, distinct = len(self._known_words), numbered.dictionary
-        new_ids = [
-            pa.array(self._in_one_piece(distinct.slice(first, _WORDS_AT_ONCE).to_numpy(False)), pa.large_binary())
-            for first in range(n_known, len(distinct), _WORDS_AT_ONCE)
-        ]
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-
-        # Frequent words turn up early, so the newest are the ones least missed.
-        n_kept = len(distinct)
-        while n_kept and distinct[:n_kept].nbytes + ids[:n_kept].nbytes > self._known_bytes:
-            n_kept = n_kept * 3 // 4
-        self._known_words, self._known_ids = distinct[:n_kept], ids[:n_kept]
-
-        by_text = pa.LargeListArray.from_arrays(first_words, ids.take(numbered.indices[n_known:]))
+        numbered = words.dictionary_encode()
+        by_text = pa.LargeListArray.from_arrays(first_words, self._look_up(numbered.dictionary).take(numbered.indices))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not yet known are encoded and remembered."""
+        places = pc.index_in(self._known["word"], words)
+        known_places, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        stretches = (new_words.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new_words), _WORDS_AT_ONCE))
+        encoded = [ids for stretch in stretches for ids in self._in_one_piece(stretch.to_numpy(zero_copy_only=False))]
+        new = pa.record_batch([new_words, encoded], schema=_WORDS)
+        self._remember(new)
+        ids = pa.concat_arrays([*known_ids.chunks, new["ids"]])
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        parts = [*self._known.to_batches(), new]
+        if self._known.nbytes + new.nbytes > self._known_bytes:
+            # Frequent words turn up early, so the newest are the ones least missed.
+            del parts[len(parts) * 3 // 4 :]
+        elif sum(part.nbytes for part in parts[-2:]) < _KNOWN_PART_BYTES:
+            parts[-2:] = [pa.concat_batches(parts[-2:])]
+        self._known = pa.Table.from_batches(parts, _WORDS)
+
 
 def _batches(texts: Iterable[tuple[Any, bytes]]) -> Iterator[list[tuple[Any, bytes]]]:
     batch, n_bytes = [], 0
