@@ -25,7 +25,8 @@ from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, sh
 from tallyhall.sources.tables import Table
 
 BLOCK_EDGES = 25_000
-_PASSES_BEFORE_CUTTING_ANEW = 7
+# About as many as cutting anew takes itself.
+_PASSES_BEFORE_CUTTING_ANEW = 9
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
