@@ -20,9 +20,11 @@ from tallyhall.sources.tables import Table, id_range
 
 TABLE = "audit_events"
 EVENT_TYPES = ("login", "logout", "login_failed", "view", "edit", "approve", "export", "role_change")
-CHECKS = (
+KEY_CHECKS = (
     Unique("event_id_unique", TABLE, ["event_id"]),
     NotNull("event_complete", TABLE, ["occurred_at", "user_name", "event_type"]),
+)
+CHECKS = (
     AcceptedValues("app_accepted", TABLE, "app", APPS, warn_only=True),
     AcceptedValues("event_type_accepted", TABLE, "event_type", EVENT_TYPES, warn_only=True),
 )
@@ -66,9 +68,10 @@ def audit_log_run(
     delivered = {TABLE: union_all(log.last_loaded() for log in logs.values())}
     freshness = freshness_step(run, [AUDIT_LOGS], delivered, checked_at, stop_if_stale)
 
-    quarantine = run.table(f"quarantine/{TABLE}", id_range("event_id"))
+    by_id = id_range("event_id")
+    quarantine = run.table(f"quarantine/{TABLE}", by_id)
     add = partial(add_unseen_events, {app: log.raw.table for app, log in logs.items()}, quarantine=quarantine)
-    built, outcomes = build_step(run, TABLE, add, CHECKS, partition_by=id_range("event_id"))
+    built, outcomes = build_step(run, TABLE, add, CHECKS, partition_by=by_id, partition_checks=KEY_CHECKS)
     run.step("summary", lambda: {"freshness": freshness, "tests": summarise(outcomes)})
     run.complete()
     return built

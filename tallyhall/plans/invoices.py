@@ -20,11 +20,8 @@ from tallyhall.sources.arrivals import Arrivals
 from tallyhall.sources.tables import Table, id_range, with_ids
 
 TABLE = "invoices"
-CHECKS = (
-    NotNull("key_not_null", TABLE, ["invoice_id"]),
-    Unique("key_unique", TABLE, ["invoice_id"]),
-    Holds("order_exists", TABLE, "po_id is null or order_amount is not null", warn_only=True),
-)
+KEY_CHECKS = (NotNull("key_not_null", TABLE, ["invoice_id"]), Unique("key_unique", TABLE, ["invoice_id"]))
+CHECKS = (Holds("order_exists", TABLE, "po_id is null or order_amount is not null", warn_only=True),)
 _QUEUE_STEP = ("invoice_id", "version_no", "status", "handled_by", "changed_at", "loaded_at")
 
 
@@ -107,7 +104,8 @@ def invoice_nightly_run(
     delivered = {name: feed.last_loaded() for name, feed in feeds.items()}
     freshness = freshness_step(run, [Source(name) for name in loads], delivered, checked_at, stop_if_stale)
 
-    built, outcomes = build_step(run, TABLE, partial(update_invoices, run), CHECKS, partition_by=id_range("invoice_id"))
+    update, by_id = partial(update_invoices, run), id_range("invoice_id")
+    built, outcomes = build_step(run, TABLE, update, CHECKS, partition_by=by_id, partition_checks=KEY_CHECKS)
     run.step("summary", lambda: {"loads": loads, "freshness": freshness, "tests": summarise(outcomes)})
     alert_step(run)
     report_step(run)

@@ -46,16 +46,14 @@ def results_table(run: Run) -> Table:
     return table_of_runs(run.spark, f"{run.target}/meta/test_results", "suite_run")
 
 
-def record_checks(run: Run, checks: Sequence[Check], tables: Tables) -> list[Outcome]:
-    """Run `checks` and store their results under the run's stamp, in place of an earlier attempt's."""
-    outcomes = run_checks(checks, tables)
+def record_outcomes(run: Run, outcomes: Sequence[Outcome]) -> None:
+    """Store test results under the run's stamp, in place of an earlier attempt's."""
     rows = literal_rows(run.spark, outcomes, "table_name string, test_name string, status string, failures bigint")
     stamped = rows.withColumns(
         {"suite_run": F.lit(run.name), "run_id": F.lit(run.run_id), "executed_at": time_literal(utc_now())}
     )
     identified = stamped.withColumn("result_id", F.xxhash64("suite_run", "table_name", "test_name"))
     results_table(run).replace_partitions(identified, [run.name])
-    return outcomes
 
 
 def build_step(
@@ -65,16 +63,19 @@ def build_step(
     checks: Sequence[Check],
     others: Tables | None = None,
     partition_by: Column | None = None,
+    partition_checks: Sequence[Check] = (),
 ) -> tuple[DataFrame, list[Outcome]]:
     """The step `build` of a run. `write` changes `marts/<name>`, which is published only if it passes `checks`.
 
-    The checks know the table by `name`, beside the `others`. A failing test raises its alert, stops the run and
-    leaves the previous table current; a warning does not. Returns the table's rows and the tests' outcomes.
+    The checks know the table by `name`, beside the `others`. `partition_checks` hold for each partition by itself,
+    and so see only those that changed. A failing test raises its alert, stops the run and leaves the previous
+    table current; a warning does not. Returns the table's rows and the tests' outcomes.
     """
     outcomes = []
 
-    def check(rows: DataFrame) -> None:
-        outcomes[:] = record_checks(run, checks, {name: rows, **(others or {})})
+    def check(rows: DataFrame, changed: DataFrame) -> None:
+        outcomes[:] = run_checks(partition_checks, {name: changed}) + run_checks(checks, {name: rows, **(others or {})})
+        record_outcomes(run, outcomes)
         failed = [outcome["test_name"] for outcome in outcomes if outcome["status"] in FAILING]
         if failed:
             raise_alerts(results_table(run).read(), run.target)
@@ -133,5 +134,5 @@ def table_tests(
     tables = {name: read_input(spark, source, name) for name in names}
     tables["state_accounts"] = members_of(tables["segment_members"], "state_account")
     run = Run(spark, "table_tests", target, run_id)
-    record_checks(run, checks, tables)
+    record_outcomes(run, run_checks(checks, tables))
     return results_table(run).read([run.name]).selectExpr("test_name", "failures as n_failures", "status")

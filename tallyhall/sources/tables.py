@@ -64,8 +64,8 @@ class Table:
     A write first regroups its rows by label, so that a small partition gets one file and a large one
     many tasks. Turn `regroup` off to spare that shuffle where a task meets only a few labels anyway.
 
-    `check` is given the whole table as a write would leave it, after the rows are written and before anyone
-    can see them. If it raises an error, the previous version stays current.
+    `check` is given the table as a write would leave it, whole and in the partitions that got rows. That is after
+    the rows are written and before anyone can see them. If it raises an error, the previous version stays current.
     """
 
     def __init__(
@@ -75,7 +75,7 @@ class Table:
         partition_by: Column | None = None,
         *,
         regroup: bool = True,
-        check: Callable[[DataFrame], Any] | None = None,
+        check: Callable[[DataFrame, DataFrame], Any] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -152,7 +152,8 @@ class Table:
         dropped = set(_within(current.parts, partitions))
         parts = [part for part in current.parts if part not in dropped] + added
         if self._check:
-            self._check(self._scan(parts, schema))
+            changed = _within(parts, [part.partition for part in added])
+            self._check(self._scan(parts, schema), self._scan(changed, schema))
         if added or dropped or notes or not current.version:
             self._publish(Manifest(current.version + 1, schema, parts, {**current.notes, **(notes or {})}))
 

@@ -58,6 +58,17 @@ def test_a_stopped_write_leaves_the_previous_version(spark, table):
     assert len(table.superseded_folders()) == 1
 
 
+def test_a_check_sees_the_coming_table_and_its_changed_partitions_before_any_reader(spark, table, target):
+    added, seen = [(5, "a", "new")], []
+
+    def check(whole, changed):
+        seen.extend(rows.count() for rows in (whole, changed, table.read()))
+
+    Table(spark, target, F.col("shelf"), check=check).append(frame(spark, added, SCHEMA))
+    assert seen == [5, 2, 4]
+    assert_same_rows(table.read(), ROWS + added)
+
+
 def test_a_reader_keeps_its_version_while_another_is_published(spark, table):
     reading = table.read()
     table.replace(frame(spark, [], SCHEMA))
