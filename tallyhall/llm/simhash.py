@@ -109,8 +109,7 @@ def close_fingerprints(nodes: DataFrame, max_distance: int, max_bucket: int = MA
     small = sharing.where(F.col("size") <= max_bucket)
     candidates = small.selectExpr("bucket", "node as one").join(small.selectExpr("bucket", "node as other"), "bucket")
     verified = candidates.where(f"one < other and bit_count(one ^ other) <= {max_distance}").select("one", "other")
-    crowded = sharing.where(F.col("size") > max_bucket).select("node").distinct()
-    return verified.union(_through_midpoints(crowded, max_distance))
+    return verified.union(_through_midpoints(sharing.where(F.col("size") > max_bucket), max_distance))
 
 
 def _buckets(fingerprints: np.ndarray, max_distance: int, code: GolayCode) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,15 +126,19 @@ def _buckets(fingerprints: np.ndarray, max_distance: int, code: GolayCode) -> It
         yield fingerprints[places], exact << 16 | codewords << 4 | segment
 
 
-def _through_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Connect close fingerprints without comparing pairs.
+def _through_midpoints(members: DataFrame, max_distance: int) -> DataFrame:
+    """Connect the close members of each bucket without comparing pairs.
 
     Two close fingerprints have a point halfway between them. Whatever lies within half the distance of
     that point, rounded up, is close to whatever lies within half the distance rounded down. So one of the
     latter can stand as the hub for all. A point has a bounded number of words around it: 65 at distance two.
+    Only the bits that vary within a fingerprint's buckets can lead to such a point.
     """
+    buckets = members.groupBy("bucket").agg(F.expr("bit_or(node) ^ bit_and(node) as varying"))
+    nodes = lookup(members, buckets, ["bucket"]).groupBy("node").agg(F.bit_or("varying").alias("varying"))
     flips = np.array(bit_masks(64, (max_distance + 1) // 2), np.uint64).view(np.int64).tolist()
-    around = nodes.select("node", F.explode(constant(flips, "array<long>")).alias("flip"))
+    useful = F.filter(constant(flips, "array<long>"), lambda flip: flip.bitwiseAND(F.col("varying")) == flip)
+    around = nodes.select("node", F.explode(useful).alias("flip"))
     inner = F.when(F.bit_count("flip") <= max_distance // 2, F.col("node"))
     hub = F.min(inner).over(Window.partitionBy(F.expr("node ^ flip")))
     return around.select(hub.alias("one"), F.col("node").alias("other")).where("one != other")
