@@ -15,7 +15,7 @@ _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tallyhall", description="Run a finance, property or quality job.")
+    parser = argparse.ArgumentParser(prog="tallyhall", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
