@@ -27,20 +27,23 @@ _PASSAGE = r"(?s).{1,256}"
 
 
 def train_dictionaries(
-    docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, sample_documents: int = SAMPLE_DOCUMENTS
+    docs: DataFrame,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
     """For each `lang`, a dictionary of at most `dictionary_bytes` of distinct passages.
 
     They are drawn by hash from the whole texts of about `sample_documents` distinct documents of that language.
     Rows with a null language or an empty text teach nothing, and repeated passages count once. More than
-    MAX_LANGUAGES languages are an error, which bounds what is broadcast.
+    `max_languages` are an error, which bounds what is broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string"), readable_text())
     labelled = labelled.where("lang is not null and text != ''")
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    counts = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The documents are labelled with more than {MAX_LANGUAGES} languages.")
+    counts = dict(sizes.limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"The documents are labelled with more than {max_languages} languages.")
 
     n_documents = constant(counts, "map<string, long>")[F.col("lang")]
     sample = labelled.where(uniform("text") * n_documents < sample_documents).distinct()

@@ -78,7 +78,8 @@ def pack_documents(
     and `offset` in the sequence.
 
     An empty or null text is a piece of one token. Repeated rows and rows with a null id are all packed. Pieces
-    of equal length go in the order of their ids, null first.
+    of equal length go in the order of their ids, null first. Sequence ids are unique, but neither consecutive
+    nor the same for another layout of the input.
     """
     if capacity < 1 or shard_pieces < 1:
         raise ValueError("A sequence holds at least one token, and a shard at least one piece.")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tallyhall.llm.corpus import read_corpus
+from tallyhall.llm.packing import assemble_sequences
 from tallyhall.llm.queries import toxicity_report, training_mix
 from tallyhall.llm.simhash import near_duplicates
 from tallyhall.session import saved
@@ -19,6 +20,10 @@ def ids_of(rows):
     return Counter(row.doc_id for row in rows.select("doc_id").collect())
 
 
+def sequences_of(packed):
+    return rows_of(assemble_sequences(packed).select(F.md5("ids"), "offsets"))
+
+
 def results_of_stages(spark, docs, source):
     results = [docs]
     for name, stage in STAGES:
@@ -36,7 +41,7 @@ def test_every_stage_takes_effect(spark, sample):
     assert ids_of(mixed) == Counter({row.doc_id: row.copies for row in training_mix(unlike).collect()})
     assert ids_of(packed.where("piece = 0")) == ids_of(mixed)
     assert 10_000 > clean.count() > distinct.count() > unlike.count() > len(ids_of(mixed))
-    assert rows_of(run(spark, source)) == rows_of(packed)
+    assert sequences_of(run(spark, source)) == sequences_of(packed)
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "none"])

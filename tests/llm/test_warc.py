@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from tallyhall.cli import main
+from tallyhall.llm.__main__ import JOBS
 from tallyhall.llm.queries import archived_pages
 from tallyhall.llm.shard_files import PendingFile
 from tallyhall.llm.warc import read_warc, write_warc
-from tests.llm.support import assert_as_stated, prose, with_clashes
+from tests.llm.support import assert_as_stated, prose, table_rows, with_clashes
 from tests.support import frame, rows_of, stopping_at
 
 PAGES = "page_id long, url string, html string"
@@ -100,3 +102,8 @@ def test_a_changed_payload_is_noticed(spark, target):
 
 def test_no_pages_give_an_empty_archive(spark, target):
     assert write_warc(pages(spark, []), target).isEmpty() and read_warc(spark, target).isEmpty()
+
+
+def test_an_archive_is_written_from_the_command_line(spark, sample, target):
+    main(["archived_pages", "--source", sample, "--target", target], {job.__name__: job for job in JOBS})
+    assert read_warc(spark, target).count() == len(table_rows(sample, "pages", "page_id"))
