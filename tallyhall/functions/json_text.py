@@ -10,7 +10,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
 # No text can end with this marker of its own, because its writer cannot know it.
 _END_MARKER = secrets.token_hex(12)
-_MORE_DIGITS_THAN_A_DOUBLE = "[0-9.]{16}"
+_MORE_DIGITS_THAN_A_DOUBLE = "[0-9.]{16}|[0-9][eE][+]?[0-9]{2}"
 
 
 def whole_object(text: Column | str, fields: Iterable[str]) -> Column:

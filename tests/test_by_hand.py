@@ -259,12 +259,13 @@ def test_rent_and_area_keep_every_digit(report):
         ("area", '{"id": "2", "building": "B", "usage": "b", "m2": 7, "m2": 1.00499999999999999}'),
         ("area", '{"id": "3", "building": "B", "usage": "c", "m2": 100000000000000000000000000000.005}'),
         ("area", '{"id": "4444444444444444", "building": "B", "usage": "d", "m2": "1,5"}'),
+        ("area", '{"id": "5", "building": "B", "usage": "e", "m2": 2e23}'),
     )
     breakdown = report("building_rent_area_breakdown", landed_records=records)
     expected = [("area", "desk", 1, 30, 0.75), ("area", "hall", 1, 10, 0.25), ("main_rent", "heat", 1, 100, 2.5)]
     assert_same_rows(breakdown.where("building_id = 'A'").drop("building_id"), expected)
-    totals = map(Decimal, ["1234567890123456.78", "1.00", "100000000000000000000000000000.01", "0"])
-    assert_same_rows(breakdown.where("building_id = 'B'").select("category", "total"), zip("abcd", totals))
+    totals = map(Decimal, ["1234567890123456.78", "1.00", "100000000000000000000000000000.01", "0", "2e23"])
+    assert_same_rows(breakdown.where("building_id = 'B'").select("category", "total"), zip("abcde", totals))
 
 
 def test_feed_schema_drift(report):
