@@ -3,7 +3,7 @@
 Cash and accrual rows lie in separate partitions of each table, so both change in one step.
 
 A line may arrive before its state account is among the members. What it makes is then kept in a partition
-of its own, which every refresh tries to resolve, whether or not new lines have come.
+of its own, which a refresh tries to resolve when it starts and with every batch of new lines.
 """
 
 from collections.abc import Callable, Sequence
