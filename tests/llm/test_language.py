@@ -26,7 +26,8 @@ def test_dictionaries_are_bounded_and_an_unknown_script_is_rejected(spark, sampl
     dictionaries = train_dictionaries(docs, dictionary_bytes=20_000, sample_documents=50)
     assert all(19_000 < len(content) <= 20_000 for content in dictionaries.values())
     assert dictionaries == train_dictionaries(docs.repartition(3), dictionary_bytes=20_000, sample_documents=50)
-    (found,) = identify_languages(documents(spark, [(1, "Это текст на другом языке.")]), dictionaries).collect()
+    foreign = documents(spark, [(1, "Это текст на другом языке.")])
+    (found,) = identify_languages(foreign, dictionaries).collect()
     assert (found.closest, found.margin, found.score, found.language) == ("de", 0, 0.25, "und")
 
 
