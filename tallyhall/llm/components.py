@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020).
 
-In each pass every node moves to the member of its neighbourhood with the least hash. Nodes that move to
-the same place become one, and links within it vanish. Whatever the graph's shape, a pass is expected to
-remove at least a quarter of the linked nodes, so the passes are logarithmic in number and each is smaller
-than the last. All steps are aggregates or joins that can be split; no task gathers a component.
+In each pass every node points at the member of its neighbourhood with the least hash, and moves two steps along
+these pointers. Nodes that arrive at the same place become one, and links within it vanish. Keeping the hash
+lets a node that has won go on drawing its neighbours in, which collapses a swarm in a few passes. Every fourth
+pass takes a new hash, and is expected to remove a quarter of the linked nodes whatever the graph's shape, so the
+passes are logarithmic in number. All steps are aggregates or joins that can be split; no task gathers a component.
 """
 
 from itertools import count
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup
 from tallyhall.session import saved
 
+_PASSES_PER_HASH = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the longs `one` and `other`: each linked `node` with a `component` label.
@@ -27,8 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         neighbours = links.selectExpr("stack(2, one, other, other, one) as (node, neighbour)")
-        ranked = [F.struct(F.xxhash64(F.lit(n_passes), name), F.col(name).alias("to")) for name in neighbours.columns]
-        moved = saved(neighbours.groupBy("node").agg(F.min(F.least(*ranked))["to"].alias("to")), "moves")
+        seed = F.lit(n_passes // _PASSES_PER_HASH)
+        ranked = [F.struct(F.xxhash64(seed, name), F.col(name).alias("to")) for name in neighbours.columns]
+        pointers = saved(neighbours.groupBy("node").agg(F.min(F.least(*ranked))["to"].alias("to")), "pointers")
+        moved = lookup(pointers, pointers.toDF("to", "further"), ["to"]).selectExpr("node", "further as to")
         moves.append(moved)
         for end in ("one", "other"):
             links = lookup(links, moved.withColumnRenamed("node", end), [end]).withColumn(end, F.col("to")).drop("to")
