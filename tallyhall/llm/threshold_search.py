@@ -2,7 +2,8 @@
 
 Candidates are kept in one sorted list per dimension. A query walks down all lists in step, each from the end
 that favours it, and scores the vectors it meets. No vector that it has not met can score more than the
-threshold, the query times the values last read. The walk stops once that cannot beat the k-th result.
+threshold, the query times the values last read. The walk stops once that cannot beat the k-th result. Several
+hundred queries walk together, so that each step is one matrix product, and each leaves at its own threshold.
 
 Candidates and queries are dealt into blocks of bounded size, and a task searches one block with one block.
 Neither side is broadcast or collected. The saving is large for sparse or low-dimensional vectors, and small
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyhall.session import saved, shuffle_partitions
 
 BLOCK_CANDIDATES = 16_384
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 16_384
+_QUERIES_AT_ONCE = 512
 _FIRST_DEPTH = 8
 _SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
@@ -59,12 +61,9 @@ def top_inner_products(
             return _SCORES.empty_table()
         vectors = _matrix(pa.chunked_array([*asked["vector"].chunks, *block["vector"].chunks]))
         lists = SortedLists(block["vec_id"].to_numpy(), vectors[len(asked) :])
-        found = [
-            {"query_id": query_id, "vec_id": vec_id, "score": score}
-            for query_id, query in zip(asked["vec_id"].to_pylist(), vectors)
-            for vec_id, score in lists.search(query, k, other_than=query_id)
-        ]
-        return pa.Table.from_pylist(found, _SCORES)
+        query_ids, query_vectors = asked["vec_id"].to_numpy(), vectors[: len(asked)]
+        parties = (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(asked), _QUERIES_AT_ONCE))
+        return pa.concat_tables(lists.search(query_ids[party], query_vectors[party], k) for party in parties)
 
     queries, candidates = (saved(side.select("vec_id", "vector"), "vectors") for side in (queries, candidates))
     n_rows, n_columns = queries.count() // block_queries + 1, candidates.count() // block_candidates + 1
@@ -83,44 +82,73 @@ def top_inner_products(
 
 
 class SortedLists:
-    """A block of integer vectors with a list per dimension, in ascending order of that component."""
+    """A block of integer vectors with a list per dimension, in ascending order of that component.
+
+    The vectors themselves lie in the order of their ids. That is one more list, which settles ties.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._lists = np.argsort(vectors.T, axis=1)
+        by_id = np.argsort(ids)
+        self._ids, self._vectors = ids[by_id], vectors[by_id]
+        self._lists = np.argsort(self._vectors.T, axis=1)
         self.n_scored = 0
 
-    def search(self, query: np.ndarray, k: int, other_than: int | None = None) -> list[tuple[int, int]]:
-        """The ids and scores of the `k` best vectors, the best first. `n_scored` counts the random accesses."""
-        from_top, from_bottom = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        unmet = self._ids != other_than
-        if not query.any():
-            return [(vec_id, 0) for vec_id in np.sort(self._ids[unmet])[:k].tolist()]
-        dimensions = np.concatenate([from_top, from_bottom])
-        best_ids, best_scores = self._ids[:0], np.empty(0, np.int64)
-        depth = 0
-        while unmet.any():
-            # Sorted access: the next stretch of every list, growing with the depth so that steps stay few.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+        """Each query's `k` best vectors with another id, the best first. `n_scored` counts the random accesses."""
+        shape = len(queries), min(k, len(self._ids))
+        places, scores = np.zeros(shape, np.intp), np.full(shape, -np.inf, self._vectors.dtype)
+        walking, unmet, depth = np.arange(len(queries)), np.ones(len(self._ids), bool), 0
+        while len(walking) and unmet.any():
+            # The stretches grow with the depth, so that steps stay few.
             stretch = slice(depth, depth := depth + max(_FIRST_DEPTH, depth // 2))
-            read = np.concatenate([self._lists[:, ::-1][from_top, stretch], self._lists[from_bottom, stretch]])
-            is_read = np.zeros_like(unmet)
-            is_read[read] = True
+            is_read, thresholds = self._sorted_access(queries[walking], stretch)
             met = np.flatnonzero(is_read & unmet)
             unmet[met] = False
-
-            # Random access: the whole score of each vector met for the first time.
-            self.n_scored += len(met)
-            scores = _as_longs(self._vectors[met] @ query)
-            contends = scores >= (best_scores[-1] if len(best_scores) == k else _LONG.min)
-            ids, scores = np.append(best_ids, self._ids[met[contends]]), np.append(best_scores, scores[contends])
-            order = np.lexsort((ids, ~scores))[:k]
-            best_ids, best_scores = ids[order], scores[order]
-
-            # An unmet vector that only equals the k-th score could still win by its id.
-            threshold = _as_longs(self._vectors[read[:, -1], dimensions] @ query[dimensions])
-            if len(best_scores) == k and threshold < best_scores[-1]:
-                break
-        return list(zip(best_ids.tolist(), best_scores.tolist()))
+            if len(met):
+                met_scores = self._random_access(query_ids[walking], queries[walking], met)
+                places[walking], scores[walking] = _improved(places[walking], scores[walking], met, met_scores)
+            last_place, last_score = places[walking, -1], scores[walking, -1]
+            walking = walking[(thresholds > last_score) | (thresholds == last_score) & (depth < last_place)]
+        rows, ranks = np.nonzero(scores > -np.inf)
+        found = [query_ids[rows], self._ids[places[rows, ranks]], scores[rows, ranks].astype(np.int64)]
+        return pa.table(found, schema=_SCORES)
+
+    def _sorted_access(self, queries: np.ndarray, stretch: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Which vectors lie in that stretch of the lists, and the most that any beyond can score for each query."""
+        highest, lowest = self._lists[:, ::-1][:, stretch], self._lists[:, stretch]
+        is_read = np.zeros(len(self._ids), bool)
+        for read in (highest[(queries > 0).any(axis=0)], lowest[(queries < 0).any(axis=0)], stretch):
+            is_read[read] = True
+        high, low = (self._vectors[read[:, -1], np.arange(len(read))] for read in (highest, lowest))
+        return is_read, _within_longs(np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low)
+
+    def _random_access(self, query_ids: np.ndarray, queries: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """The whole scores of the vectors `met`, a row per query, with minus infinity for the query's own."""
+        self.n_scored += len(queries) * len(met)
+        scores, ids = _within_longs(queries @ self._vectors[met].T), self._ids[met]
+        columns = np.searchsorted(ids, query_ids) % len(met)
+        is_own = ids[columns] == query_ids
+        scores[is_own, columns[is_own]] = -np.inf
+        return scores
+
+
+def _improved(
+    places: np.ndarray, scores: np.ndarray, met: np.ndarray, met_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best places and scores once the ascending places `met` take part. Uses up `met_scores`."""
+    rows, k = np.arange(len(places)), places.shape[1]
+    all_places, all_scores = [places], [scores]
+    for _ in range(min(k, len(met))):
+        columns = met_scores.argmax(axis=1)
+        highest = met_scores[rows, columns]
+        if (highest < scores[:, -1]).all():
+            break
+        all_places.append(met[columns])
+        all_scores.append(highest)
+        met_scores[rows, columns] = -np.inf
+    places, scores = np.column_stack(all_places), np.column_stack(all_scores)
+    order = np.lexsort((places, -scores))[:, :k]
+    return np.take_along_axis(places, order, axis=1), np.take_along_axis(scores, order, axis=1)
 
 
 def _own_block(n_blocks: int) -> Column:
@@ -140,7 +168,5 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix.astype(np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else object)
 
 
-def _as_longs(scores: np.ndarray) -> np.ndarray:
-    if not np.issubdtype(np.asarray(scores).dtype, np.floating):
-        scores = np.clip(np.asarray(scores, object), _LONG.min, _LONG.max)
-    return np.asarray(scores).astype(np.int64)
+def _within_longs(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores

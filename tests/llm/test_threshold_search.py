@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhall.llm.queries import nearest_embeddings
 from tallyhall.llm.threshold_search import SortedLists, quantise, top_inner_products
@@ -45,10 +47,30 @@ def test_ties_and_copies_across_blocks(spark, n_dimensions):
 def test_the_walk_stops_early_when_the_threshold_allows():
     vectors = np.random.default_rng(1).integers(-250, 250, (20_000, 3)).astype(float)
     lists, query = SortedLists(np.arange(20_000), vectors), np.array([3.0, -2.0, 0.0])
-    assert [vec_id for vec_id, _ in lists.search(query, 5)] == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
+    found = lists.search(np.array([-1]), query[None], 5)
+    assert found["vec_id"].to_pylist() == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
     assert lists.n_scored < 2_000
 
 
+def test_a_crowd_of_copies_at_the_top_is_not_read_to_its_end():
+    vectors = np.random.default_rng(1).integers(-250, 250, (21_000, 3)).astype(float)
+    vectors[::3] = 250
+    lists = SortedLists(np.arange(21_000), vectors)
+    assert lists.search(np.array([3]), vectors[[3]], 5)["vec_id"].to_pylist() == [0, 6, 9, 12, 15]
+    assert lists.n_scored < 100
+
+
+@settings(deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 150), st.integers(0, 5), st.sampled_from([1, 3, 200]), st.integers(1, 9))
+def test_queries_that_walk_together_find_what_scoring_everything_finds(seed, n_vectors, n_dimensions, reach, k):
+    chance = np.random.default_rng(seed)
+    ids, vectors = chance.permutation(n_vectors) - 9, chance.integers(-reach, reach + 1, (n_vectors, n_dimensions))
+    matrix = vectors.astype(np.float32)
+    found = SortedLists(ids, matrix).search(ids[::4], matrix[::4], k)
+    expected = plain_search(dict(zip(ids.tolist(), vectors.tolist())), ids[::4].tolist(), k)
+    assert sorted(zip(*found.to_pydict().values())) == sorted((query_id, *rest) for query_id, _, *rest in expected)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [0.0, 0.0]), (2, []), (3, [-0.001]), (4, [0.5, -1.0, 2.0]), (5, [1e9, 3.0]), (6, [-1e9]), (7, [2e9])]
     unusable = [(8, None), (9, [1.0, None]), (10, [math.nan]), (11, [-math.inf, 1.0]), (None, [1.0])]
