@@ -2,27 +2,28 @@
 
 Cash and accrual rows lie in separate partitions of each table, so both change in one step.
 
-A line may arrive before its state account is among the members. What it makes is then kept in a partition
-of its own, which a refresh tries to resolve when it starts and with every batch of new lines.
+Tables that show a line's state account catch up with the members when a refresh starts and with every batch
+of new lines, so they hold what a first refresh would make of the same input.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.money import debit_and_credit, total, total_or_null
 from tallyhall.ledger.intervals import interval_shares, interval_totals, posted_in_working_hours
-from tallyhall.ledger.lines import LEDGERS, with_state_account
+from tallyhall.ledger.lines import LEDGERS
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.unions import union_all
 from tallyhall.reporting_dates import FIRST_EXPORT_YEAR
-from tallyhall.sources.inputs import LINE_SEGMENTS, read_input, stream_input
-from tallyhall.sources.tables import Notes, Table, id_range
+from tallyhall.sources.inputs import LINE_SEGMENTS, stream_input
+from tallyhall.sources.tables import Notes, id_range
 from tallyhall.streaming.refresh import Refresh
+from tallyhall.streaming.state_accounts import WAITING, StateAccounts, unless_waiting
 
 VOUCHER = ["ledger", "voucher_id"]
-_WAITING = "waiting"
 
 
 def _per_ledger(label: Column) -> Column:
@@ -34,24 +35,6 @@ def _period() -> Column:
     return F.when(F.col("period_name").rlike(r"\A20[0-9]{2}-[01][0-9]\z"), F.col("period_name")).otherwise("other")
 
 
-def _unless_waiting(label: Column) -> Column:
-    return F.when(F.col("fk_state_account").isNull(), label).otherwise(_WAITING)
-
-
-def _resolve(rows: DataFrame, source: str, *columns: str) -> DataFrame:
-    """Add `columns` of the state account. `fk_state_account` stays filled only where it names no member yet."""
-    members = read_input(rows.sparkSession, source, "segment_members")
-    joined = with_state_account(rows, members, "true as is_member", *columns, how="left")
-    return joined.withColumn("fk_state_account", F.expr("if(is_member, null, fk_state_account)")).drop("is_member")
-
-
-def _can_resolve(table: Table, source: str) -> bool:
-    """Whether a member has come that rows of `table` are waiting for."""
-    if _WAITING not in table.partitions():
-        return False
-    return not _resolve(table.read([_WAITING]), source).where("fk_state_account is null").isEmpty()
-
-
 def _keep_totals(
     refresh: Refresh,
     lines: DataFrame,
@@ -84,26 +67,26 @@ def hot_ledger_details_refresh(
 ) -> DataFrame:
     """Add newly arrived ledger lines, with their state account resolved, to the cash and accrual details."""
     refresh = Refresh(spark, "ledger_details", target, every)
-    details = refresh.table("details", _unless_waiting(_per_ledger(_period())))
+    details = refresh.table("details", unless_waiting(_per_ledger(_period())))
+    accounts = StateAccounts(refresh, source, "code as state_account_code", "post", "chapter")
     head, tail = ["line_id", *VOUCHER, "period_name", "ledger_date"], [*LINE_SEGMENTS, "net", "fk_state_account"]
 
     def resolved(lines: DataFrame) -> DataFrame:
-        named = _resolve(lines.select(*head, *tail), source, "code as state_account_code", "post", "chapter")
-        return named.select(*head, "state_account_code", "post", "chapter", *tail)
+        return accounts.resolve(lines).select(*head, "state_account_code", "post", "chapter", *tail, "waits_for")
 
-    def release_waiting() -> None:
-        if _can_resolve(details, source):
-            details.replace_partitions(resolved(details.read([_WAITING])), [_WAITING])
+    def restate(stale: set[str]) -> None:
+        details.replace_partitions(resolved(details.read(stale)), stale)
 
     def add(new_lines: DataFrame, notes: Notes) -> None:
-        release_waiting()
+        catch_up()
         details.append(resolved(new_lines), notes)
         details.compact()
 
-    release_waiting()
+    catch_up = partial(accounts.catch_up, details, F.col("fk_state_account"), restate)
+    catch_up()
     lines, seen = stream_input(spark, source, "ledger_lines"), refresh.table("seen_lines", id_range("line_id"))
     refresh.for_new_rows(lines.select(*head, *tail), ["line_id"], seen, details, add, keys_only=True)
-    return details.read().drop("fk_state_account")
+    return details.read().drop("fk_state_account", "waits_for")
 
 
 def hot_vouchers_refresh(
@@ -168,31 +151,41 @@ def period_balance_stream(
     every: str | None = None,
     first_year: int = FIRST_EXPORT_YEAR,
 ) -> DataFrame:
-    """Keep period balances per post, account and cost centre current between the nightly exports."""
+    """Keep period balances per post, account and cost centre current between the nightly exports.
+
+    A stored balance lists the share of each state account in it, which moves if that account changes its post.
+    """
     refresh = Refresh(spark, "period_balances", target, every)
-    totals = refresh.table("totals", _unless_waiting(_period()))
-    key = ["ledger", "period_name", "post", "account", "cost_centre", "fk_state_account"]
+    totals, accounts = refresh.table("totals", unless_waiting(_period())), StateAccounts(refresh, source, "post")
+    key = ["ledger", "period_name", "post", "account", "cost_centre", "waits_for"]
 
-    def add_up(*shares: DataFrame) -> DataFrame:
-        return union_all(shares).groupBy(*key).agg(
-            _line_count(), total_or_null("sum_net").alias("sum_net"), F.max("last_posted_at").alias("last_posted_at")
-        )
+    def add_up(shares: DataFrame) -> DataFrame:
+        sums = _line_count(), total_or_null("sum_net").alias("sum_net"), F.max("last_posted_at").alias("last_posted_at")
+        share = F.struct("fk_state_account", "n_lines", "sum_net", "last_posted_at")
+        by_account = shares.groupBy(*key, "fk_state_account").agg(*sums)
+        return by_account.groupBy(*key).agg(*sums, F.collect_list(share).alias("shares"))
 
-    def release_waiting() -> None:
-        if _can_resolve(totals, source):
-            released = _resolve(totals.read([_WAITING]).drop("post"), source, "post")
-            totals.merge(add_up(released), key, add_up, emptying=[_WAITING])
+    def shares_of(*balances: DataFrame) -> DataFrame:
+        return union_all(balances).select(*key, F.inline("shares"))
+
+    def book(shares: DataFrame, notes: Notes = None, emptying: Collection[str] = ()) -> None:
+        totals.merge(add_up(accounts.resolve(shares)), key, lambda *both: add_up(shares_of(*both)), notes, emptying)
+
+    def restate(stale: set[str]) -> None:
+        book(shares_of(totals.read(stale)), emptying=stale)
 
     def add(new_lines: DataFrame, notes: Notes) -> None:
-        release_waiting()
-        shares = new_lines.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at")
-        totals.merge(add_up(_resolve(shares, source, "post")), key, add_up, notes)
+        catch_up()
+        book(new_lines.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at"), notes)
 
-    release_waiting()
+    catch_up = partial(accounts.catch_up, totals, F.explode("shares.fk_state_account"), restate)
+    catch_up()
     vouchers = stream_input(spark, source, "ledger_lines").where(
         f"is_voucher = 1 and fk_state_account is not null and ledger_date >= make_date({first_year:d}, 1, 1)"
     )
-    lines = vouchers.select("line_id", *(name for name in key if name != "post"), "posted_at", "net")
+    lines = vouchers.select(
+        "line_id", "ledger", "period_name", "account", "cost_centre", "fk_state_account", "posted_at", "net"
+    )
     seen = refresh.table("seen_lines", id_range("line_id"))
     refresh.for_new_rows(lines, ["line_id"], seen, totals, add, keys_only=True)
-    return totals.read(totals.partitions() - {_WAITING}).drop("fk_state_account")
+    return totals.read(totals.partitions() - {WAITING}).drop("waits_for", "shares")

@@ -5,6 +5,8 @@ import random
 from datetime import date, datetime, timedelta
 from functools import partial, partialmethod
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.jobs import JOBS
@@ -122,6 +124,30 @@ def test_lines_that_come_before_their_state_account_end_up_as_in_a_fresh_target(
     assert JOBS[name](spark, source, target=target).where("post = '07'").groupBy().sum().first()[-1] == 1 + 2 + 4 + 16
 
 
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh", "period_balance_stream"])
+def test_stored_rows_follow_a_state_account_that_moves_goes_and_returns(spark, tmp_path, target, name):
+    voucher = {"ledger": "cash", "ledger_date": date(2024, 1, 1), "is_voucher": 1}
+    lines = [
+        {**voucher, "line_id": n, "fk_state_account": pk, "period_name": f"2024-0{month}", "net": 2**n}
+        for n, (pk, month) in enumerate(["a1", "b1", "b1", "c1", "a2"])
+    ]
+    source = write_source(tmp_path / "source", ledger_lines=lines)
+    [file] = files_under(f"{source}/segment_members.parquet")
+
+    def refresh(**posts: str) -> None:
+        members = [{"pk": pk, "segment": "state_account", "code": pk, "post": post} for pk, post in posts.items()]
+        pq.write_table(pa.Table.from_pylist(members, pq.read_schema(file)), file)
+        assert_as_specified(JOBS[name](spark, source, target=target), JOBS[name], source)
+
+    refresh(a="01", b="01", c="02")
+    refresh(a="01", b="02", c="02")
+    with stopping_at("/state_accounts/versions/0000000005"):
+        refresh(a="01", b="03", c="02")
+    refresh(a="01", b="02")
+    refresh(a="01", b="02", c="01")
+    assert len([path for path in files_under(target) if path.parent.name.endswith("2024-02")]) == 1
+
+
 def test_a_refresh_remembers_only_the_ids_of_applied_lines(spark, awkward, target):
     JOBS["hot_vouchers_refresh"](spark, awkward, target=target)
     assert Table(spark, f"{target}/hot/vouchers/seen_lines").read().columns == ["line_id"]
