@@ -61,14 +61,14 @@ class Encoder:
         self._known_bytes = known_bytes
         self._known = _WORDS.empty_table()
         probe = [_PROBE.encode()]
-        is_wordwise = self._word_by_word(probe) == self._in_one_piece(probe)
-        self._encode = self._word_by_word if is_wordwise else self._in_one_piece
+        self._is_wordwise = self._word_by_word(probe) == self._in_one_piece(probe)
 
     def encode(self, texts: Iterable[tuple[Any, bytes]]) -> Iterator[tuple[Any, np.ndarray]]:
         """For each key and UTF-8 text, the key and the ids: 16-bit numbers if the vocabulary allows, else 32-bit."""
+        encode_batch = self._word_by_word if self._is_wordwise else self._in_one_piece
         for batch in _batches(texts):
             keys, contents = zip(*batch)
-            for key, ids in zip(keys, self._encode(contents)):
+            for key, ids in zip(keys, encode_batch(contents)):
                 yield key, np.frombuffer(ids + self._end, self._type_code)
             pa.default_memory_pool().release_unused()
 

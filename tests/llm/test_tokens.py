@@ -1,5 +1,6 @@
 """Encoding texts, and the exact round trip through plane files."""
 
+import weakref
 import zlib
 from functools import cache
 from pathlib import Path
@@ -88,3 +89,11 @@ def test_the_sample_is_stored_whole(spark, sample):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert rows_of(stored_tokens(spark, sample)) == expected
+
+
+def test_a_dropped_encoder_is_freed_without_waiting_for_the_garbage_collector():
+    encoder = Encoder(Path(vocabulary_path("byte_bpe_50k.json")).read_text(encoding="utf-8"), end_id=2)
+    assert len(dict(encoder.encode([(1, b"some words")]))[1]) == 3
+    watched = weakref.ref(encoder)
+    del encoder
+    assert watched() is None
