@@ -21,7 +21,7 @@ def members_of(members: DataFrame, segment: str) -> DataFrame:
     return members.where(F.col("segment") == segment)
 
 
-def with_state_account(lines: DataFrame, members: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Add `columns`, as SQL expressions, of the state account that `fk_state_account` names."""
+def with_state_account(lines: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    """Add `columns`, as SQL expressions, of the state account that `fk_state_account` names. Other lines go."""
     accounts = members_of(members, "state_account").selectExpr("pk as fk_state_account", *columns)
-    return lookup(lines, broadcast_if_small(accounts, members), ["fk_state_account"], how)
+    return lookup(lines, broadcast_if_small(accounts, members), ["fk_state_account"], "inner")
