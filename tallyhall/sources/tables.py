Shuffle new lines once in hot_ledger_details_refresh

Symptom: hot_ledger_details_refresh wrote and read 414 MB of shuffle for 56 MB of ledger lines.
Evidence: Every line was shuffled twice: 176 MB to drop copies, then 216 MB, widened by its state account, to regroup it for the write.
Fix: Count the batch, shuffle it once into slices of each ledger and period, and drop copies, resolve and write in that task; crowded ids still shrink before their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 583 s, shuffle 4.25 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.52 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2450 -> 2579 s, shuffle 25.46 -> 10.88 GB, spill 0.85 -> 0.85 GB, read 7.16 -> 8.88 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 557 -> 727 s, shuffle 4.25 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -10,9 +10,10 @@ import heapq
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +84,12 @@ class Table:
         self._regroup = regroup and partition_by is not None
         self._check = check
 
+    def without_regrouping(self) -> Self:
+        """The same stored table, for a write whose rows come grouped by label already."""
+        table = copy(self)
+        table._regroup = False
+        return table
+
     def manifest(self) -> Manifest:
         """The current version; number 0 if nothing has been published yet."""
         version = self.folder.last_number("versions")

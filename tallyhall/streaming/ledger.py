@@ -16,6 +16,7 @@ from tallyhall.functions.money import debit_and_credit, total, total_or_null
 from tallyhall.ledger.intervals import interval_shares, interval_totals, posted_in_working_hours
 from tallyhall.ledger.lines import LEDGERS
 from tallyhall.operators.joins import lookup
+from tallyhall.operators.slices import distinct_in_slices
 from tallyhall.operators.unions import union_all
 from tallyhall.reporting_dates import FIRST_EXPORT_YEAR
 from tallyhall.sources.inputs import LINE_SEGMENTS, stream_input
@@ -24,6 +25,8 @@ from tallyhall.streaming.refresh import Refresh
 from tallyhall.streaming.state_accounts import WAITING, StateAccounts, unless_waiting
 
 VOUCHER = ["ledger", "voucher_id"]
+# Lines that were posted together are alike, so they compress better if they stay together.
+_IDS_KEPT_TOGETHER = 256
 
 
 def _per_ledger(label: Column) -> Column:
@@ -79,13 +82,16 @@ def hot_ledger_details_refresh(
 
     def add(new_lines: DataFrame, notes: Notes) -> None:
         catch_up()
-        details.append(resolved(new_lines), notes)
+        id_run = F.expr(f"line_id div {_IDS_KEPT_TOGETHER}")
+        by_period = distinct_in_slices(new_lines, _per_ledger(_period()), [id_run], resolved)
+        table = details.without_regrouping() if accounts.resolves_in_place() else details
+        table.append(by_period, notes)
         details.compact()
 
     catch_up = partial(accounts.catch_up, details, F.col("fk_state_account"), restate)
     catch_up()
     lines, seen = stream_input(spark, source, "ledger_lines"), refresh.table("seen_lines", id_range("line_id"))
-    refresh.for_new_rows(lines.select(*head, *tail), ["line_id"], seen, details, add, keys_only=True)
+    refresh.for_new_rows(lines.select(*head, *tail), ["line_id"], seen, details, add, keys_only=True, with_copies=True)
     return details.read().drop("fk_state_account", "waits_for")
 
 

@@ -55,6 +55,7 @@ class Refresh:
         result: Table,
         update: Callable[[DataFrame, Notes], None],
         keys_only: bool = False,
+        with_copies: bool = False,
     ) -> DataFrame:
         """Have `update` apply each row to `result` exactly once, and return `result` afterwards.
 
@@ -63,7 +64,8 @@ class Refresh:
         publish `result` with the given notes, which record how far into `seen` it has come.
 
         With `keys_only`, `seen` stores nothing but the keys. The rest of a row is taken from its batch,
-        which comes again after a stop until it has been applied.
+        which comes again after a stop until it has been applied. Adding `with_copies` leaves the copies
+        within a batch in place, for an `update` that drops them in a shuffle of its own.
         """
 
         def apply(batch: DataFrame) -> None:
@@ -72,7 +74,8 @@ class Refresh:
             if applied < reached:
                 new_rows = seen.read(after_version=applied)
                 if keys_only:
-                    new_rows = batch.distinct().join(new_rows, list(key), "left_semi") if applied else batch.distinct()
+                    offered = batch if with_copies else batch.distinct()
+                    new_rows = offered.join(new_rows, list(key), "left_semi") if applied else offered
                 update(new_rows, {"applied": reached})
             seen.compact()
 

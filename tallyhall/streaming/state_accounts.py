@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.ledger.lines import members_of
-from tallyhall.operators.joins import broadcast_if_small, lookup
+from tallyhall.operators.joins import BROADCAST_FILE_BYTES, broadcast_if_small, files_within, lookup
 from tallyhall.sources.inputs import read_input
 from tallyhall.sources.tables import Table
 from tallyhall.streaming.refresh import Refresh
@@ -39,6 +39,10 @@ class StateAccounts:
         joined = lookup(rows.drop(*self._current.columns[1:]), members, _KEY)
         return joined.withColumn("waits_for", F.expr("if(is_member, null, fk_state_account)")).drop("is_member")
 
+    def resolves_in_place(self) -> bool:
+        """Whether the members are few enough to be broadcast, so that `resolve` leaves each row in its task."""
+        return files_within(self._current, BROADCAST_FILE_BYTES)
+
     def catch_up(self, table: Table, keys: Column, restate: Callable[[set[str]], None]) -> None:
         """Take in the present members, and have `restate` resolve anew the partitions of `table` that they change.
 

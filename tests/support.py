@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -136,3 +136,17 @@ def final_plan(rows: DataFrame) -> str:
     """Run `rows` and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffles_of_writes(place: str) -> Iterator[list[str]]:
+    """The kinds of shuffle behind the rows that the block writes to folders with `place` in their path."""
+    write, kinds = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        if place in path:
+            kinds.extend(re.findall(r"- Exchange (\w+)", final_plan(writer._df)))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield kinds

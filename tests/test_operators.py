@@ -19,6 +19,7 @@ from tallyhall.operators.ordered import (
     running_sum,
     sample_cuts,
 )
+from tallyhall.operators.slices import SLICE, distinct_in_slices
 from tallyhall.operators.trees import gather_upwards, paths_from_root, subtree_totals
 from tallyhall.sources.inputs import read_input
 from tests.support import assert_same_rows, final_plan, frame
@@ -95,6 +96,27 @@ def test_the_list_of_cuts_is_not_copied_into_the_rows(crowded):
     assert "AS _cuts" not in plan
 
 
+@pytest.mark.parametrize("hot, columns", [("0", ["key"]), ("null", ["key", "id"])])
+def test_neither_copies_nor_distinct_rows_of_a_hot_key_swamp_a_slice(crowded, monkeypatch, hot, columns):
+    monkeypatch.setattr("tallyhall.operators.slices.MIN_SLICE_ROWS", 5_000)
+    rows = with_hot_key(crowded).selectExpr(f"if(key = 0, {hot}, key) as key", "id").select(*columns)
+    label = F.col("key") % 2
+    placed = distinct_in_slices(rows, label, ["key"], lambda distinct: distinct)
+    assert "Union" in final_plan(placed)
+    assert placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+    counted = distinct_in_slices(rows, label, ["key"], lambda distinct: distinct.groupBy(SLICE, "key").count())
+    assert_same_rows(counted, rows.distinct().groupBy("key").count())
+
+
+@pytest.mark.parametrize("n_rows, slices", [(0, []), (50, [(False, 1), (True, 1)]), (2_000, [(False, 20), (True, 1)])])
+def test_a_label_gets_as_many_slices_as_its_rows_need(spark, monkeypatch, n_rows, slices):
+    monkeypatch.setattr("tallyhall.operators.slices.MAX_SLICE_ROWS", 100)
+    label = F.col("id") < 10
+    placed = distinct_in_slices(spark.range(n_rows), label, ["id"], lambda distinct: distinct)
+    tasks = placed.withColumn("task", F.spark_partition_id())
+    assert_same_rows(tasks.groupBy(label).agg(F.count_distinct("task")), slices)
+
+
 def tangled_parents() -> dict[int, int | None]:
     """A deep chain, a wide star, cycles of several lengths with tails, orphans and random links."""
     dice = random.Random(5)

@@ -15,7 +15,15 @@ from tallyhall.streaming.audit import audit_sessions_stream
 from tallyhall.streaming.ledger import hot_ledger_details_refresh
 from tallyhall.streaming.monitors import poll_deadline_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_as_specified, assert_same_rows, files_under, rows_of, stopping_at, write_source
+from tests.support import (
+    assert_as_specified,
+    assert_same_rows,
+    files_under,
+    rows_of,
+    shuffles_of_writes,
+    stopping_at,
+    write_source,
+)
 
 # Each refresh with the table that it publishes last.
 RESULT_TABLES = {
@@ -148,6 +156,63 @@ def test_stored_rows_follow_a_state_account_that_moves_goes_and_returns(spark, t
     assert len([path for path in files_under(target) if path.parent.name.endswith("2024-02")]) == 1
 
 
+@pytest.fixture(scope="module")
+def large_batch(tmp_path_factory) -> str:
+    """Made-up lines, with one period that needs two tasks. Ids say nothing of the period, and copies lie apart."""
+    dice, voucher = random.Random(4), {"ledger_date": date(2024, 1, 1), "is_voucher": 1, "posted_at": NIGHT}
+    choices = {
+        "ledger": ["cash"] * 9 + ["accrual"],
+        "period_name": ["2024-01"] * 18 + ["2024-02", None],
+        "account": ["1", "2", "", None],
+        "cost_centre": [*"abcdefgh", None],
+        "fk_state_account": [*"abc"],
+        "net": [-1, 2, None],
+    }
+    lines = [
+        {**voucher, "line_id": n, **{name: dice.choice(values) for name, values in choices.items()}}
+        for n in range(70_000)
+    ]
+    members = [{"pk": pk, "segment": "state_account", "code": pk, "post": post} for pk, post in ("a1", "b1", "c2")]
+    source = write_source(tmp_path_factory.mktemp("large_batch"), ledger_lines=lines, segment_members=members)
+    return write_source(source, ledger_lines=lines[::10])
+
+
+@pytest.fixture(scope="module")
+def conflicting(tmp_path_factory) -> str:
+    """Made-up rows that break the tables' promises: lines that differ under one id or none, and a member twice."""
+    voucher = {"ledger": "cash", "ledger_date": date(2024, 1, 1), "is_voucher": 1}
+    lines = [
+        {**voucher, "line_id": n, "account": account, "fk_state_account": pk, "net": net}
+        for n, account, pk, net in [(1, "", "a", 1), (1, None, "a", 1), (None, "", "a", 2), (2, "x", "b", 4)]
+    ]
+    members = [{"pk": pk, "segment": "state_account", "post": "07"} for pk in "abb"]
+    return write_source(tmp_path_factory.mktemp("conflicting"), ledger_lines=lines * 2, segment_members=members)
+
+
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh"])
+def test_new_lines_are_shuffled_once_and_make_few_files(spark, large_batch, target, name):
+    with shuffles_of_writes(f"/{RESULT_TABLES[name]}/") as shuffles:
+        result = JOBS[name](spark, large_batch, target=target)
+    assert len(shuffles) == 1
+    assert len(result.inputFiles()) == len({os.path.dirname(file) for file in result.inputFiles()}) + 1
+    assert_as_specified(result, JOBS[name], large_batch)
+
+
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh"])
+def test_members_too_large_to_broadcast_do_not_scatter_the_files(spark, monkeypatch, large_batch, target, name):
+    monkeypatch.setattr("tallyhall.operators.joins.file_size", lambda *_: 1 << 30)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = JOBS[name](session, large_batch, target=target)
+    assert len(result.inputFiles()) == len({os.path.dirname(file) for file in result.inputFiles()})
+    assert_as_specified(result, JOBS[name], large_batch)
+
+
+def test_the_details_drop_only_exact_copies_within_a_batch(spark, conflicting, target):
+    details = hot_ledger_details_refresh(spark, conflicting, target=target).select("line_id", "account", "net")
+    assert_same_rows(details, [(1, "", 1), (1, None, 1), (None, "", 2), (2, "x", 4), (2, "x", 4)])
+
+
 def test_a_refresh_remembers_only_the_ids_of_applied_lines(spark, awkward, target):
     JOBS["hot_vouchers_refresh"](spark, awkward, target=target)
     assert Table(spark, f"{target}/hot/vouchers/seen_lines").read().columns == ["line_id"]
