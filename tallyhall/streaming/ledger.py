Shuffle new lines once in period_balance_stream

Symptom: period_balance_stream wrote and read 328 MB of shuffle for 56 MB of ledger lines.
Evidence: Four shuffles in a row hardly shrank the rows: 85 MB to drop copies, 91 MB to sum per state account, 77 MB to sum per balance and 61 MB to regroup for the write.
Fix: Count the batch, shuffle it once into slices of each period by balance key, and drop copies, sum by sorting and write in that task; crowded balances are still summed across many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 497 s, shuffle 3.33 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 2415 -> 2186 s, shuffle 19.91 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 5.20 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 702 s, shuffle 3.33 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -16,11 +16,11 @@ from tallyhall.functions.money import debit_and_credit, total, total_or_null
 from tallyhall.ledger.intervals import interval_shares, interval_totals, posted_in_working_hours
 from tallyhall.ledger.lines import LEDGERS
 from tallyhall.operators.joins import lookup
-from tallyhall.operators.slices import distinct_in_slices
+from tallyhall.operators.slices import SLICE, distinct_in_slices
 from tallyhall.operators.unions import union_all
 from tallyhall.reporting_dates import FIRST_EXPORT_YEAR
 from tallyhall.sources.inputs import LINE_SEGMENTS, stream_input
-from tallyhall.sources.tables import Notes, id_range
+from tallyhall.sources.tables import Notes, Table, id_range
 from tallyhall.streaming.refresh import Refresh
 from tallyhall.streaming.state_accounts import WAITING, StateAccounts, unless_waiting
 
@@ -163,26 +163,37 @@ def period_balance_stream(
     """
     refresh = Refresh(spark, "period_balances", target, every)
     totals, accounts = refresh.table("totals", unless_waiting(_period())), StateAccounts(refresh, source, "post")
-    key = ["ledger", "period_name", "post", "account", "cost_centre", "waits_for"]
+    balance = ["ledger", "period_name", "post", "account", "cost_centre"]
+    key = [*balance, "waits_for"]
 
-    def add_up(shares: DataFrame) -> DataFrame:
+    def add_up(shares: DataFrame, *within: str) -> DataFrame:
         sums = _line_count(), total_or_null("sum_net").alias("sum_net"), F.max("last_posted_at").alias("last_posted_at")
         share = F.struct("fk_state_account", "n_lines", "sum_net", "last_posted_at")
-        by_account = shares.groupBy(*key, "fk_state_account").agg(*sums)
-        return by_account.groupBy(*key).agg(*sums, F.collect_list(share).alias("shares"))
+        # All shares of a state account wait, or none does. With that text as an aggregate, Spark sums by one sort
+        # in place of two hash tables, and leaves the shares in the order in which they are collected.
+        waits_for = F.max("waits_for").alias("waits_for")
+        by_account = shares.groupBy(*balance, "fk_state_account", *within).agg(*sums, waits_for)
+        return by_account.groupBy(*key, *within).agg(*sums, F.collect_list(share).alias("shares"))
 
     def shares_of(*balances: DataFrame) -> DataFrame:
         return union_all(balances).select(*key, F.inline("shares"))
 
-    def book(shares: DataFrame, notes: Notes = None, emptying: Collection[str] = ()) -> None:
-        totals.merge(add_up(accounts.resolve(shares)), key, lambda *both: add_up(shares_of(*both)), notes, emptying)
+    def balances_of(lines: DataFrame) -> DataFrame:
+        shares = lines.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at")
+        return add_up(accounts.resolve(shares), SLICE)
+
+    def book(table: Table, changes: DataFrame, notes: Notes = None, emptying: Collection[str] = ()) -> None:
+        table.merge(changes, key, lambda *both: add_up(shares_of(*both)), notes, emptying)
 
     def restate(stale: set[str]) -> None:
-        book(shares_of(totals.read(stale)), emptying=stale)
+        book(totals, add_up(accounts.resolve(shares_of(totals.read(stale)))), emptying=stale)
 
     def add(new_lines: DataFrame, notes: Notes) -> None:
         catch_up()
-        book(new_lines.selectExpr("*", "1 as n_lines", "net as sum_net", "posted_at as last_posted_at"), notes)
+        changes = distinct_in_slices(new_lines, _period(), [name for name in balance if name != "post"], balances_of)
+        # Meeting stored balances takes the changes out of their slices again.
+        stays_grouped = accounts.resolves_in_place() and not totals.exists()
+        book(totals.without_regrouping() if stays_grouped else totals, changes, notes)
 
     catch_up = partial(accounts.catch_up, totals, F.explode("shares.fk_state_account"), restate)
     catch_up()
@@ -193,5 +204,5 @@ def period_balance_stream(
         "line_id", "ledger", "period_name", "account", "cost_centre", "fk_state_account", "posted_at", "net"
     )
     seen = refresh.table("seen_lines", id_range("line_id"))
-    refresh.for_new_rows(lines, ["line_id"], seen, totals, add, keys_only=True)
+    refresh.for_new_rows(lines, ["line_id"], seen, totals, add, keys_only=True, with_copies=True)
     return totals.read(totals.partitions() - {WAITING}).drop("waits_for", "shares")

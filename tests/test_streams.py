@@ -12,7 +12,7 @@ import pytest
 from tallyhall.jobs import JOBS
 from tallyhall.sources.tables import Table
 from tallyhall.streaming.audit import audit_sessions_stream
-from tallyhall.streaming.ledger import hot_ledger_details_refresh
+from tallyhall.streaming.ledger import hot_ledger_details_refresh, period_balance_stream
 from tallyhall.streaming.monitors import poll_deadline_stream
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -189,7 +189,7 @@ def conflicting(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("conflicting"), ledger_lines=lines * 2, segment_members=members)
 
 
-@pytest.mark.parametrize("name", ["hot_ledger_details_refresh"])
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh", "period_balance_stream"])
 def test_new_lines_are_shuffled_once_and_make_few_files(spark, large_batch, target, name):
     with shuffles_of_writes(f"/{RESULT_TABLES[name]}/") as shuffles:
         result = JOBS[name](spark, large_batch, target=target)
@@ -198,7 +198,7 @@ def test_new_lines_are_shuffled_once_and_make_few_files(spark, large_batch, targ
     assert_as_specified(result, JOBS[name], large_batch)
 
 
-@pytest.mark.parametrize("name", ["hot_ledger_details_refresh"])
+@pytest.mark.parametrize("name", ["hot_ledger_details_refresh", "period_balance_stream"])
 def test_members_too_large_to_broadcast_do_not_scatter_the_files(spark, monkeypatch, large_batch, target, name):
     monkeypatch.setattr("tallyhall.operators.joins.file_size", lambda *_: 1 << 30)
     session = spark.newSession()
@@ -213,6 +213,27 @@ def test_the_details_drop_only_exact_copies_within_a_batch(spark, conflicting, t
     assert_same_rows(details, [(1, "", 1), (1, None, 1), (None, "", 2), (2, "x", 4), (2, "x", 4)])
 
 
+def test_the_balances_drop_only_exact_copies_within_a_batch(spark, conflicting, target):
+    balances = period_balance_stream(spark, conflicting, target=target).select("account", "n_lines", "sum_net")
+    assert_same_rows(balances, [("", 2, 3), (None, 1, 1), ("x", 2, 8)])
+
+
+def test_a_crowded_balance_is_summed_apart_and_still_makes_one_row(spark, monkeypatch, tmp_path, target):
+    monkeypatch.setattr("tallyhall.operators.slices.MIN_SLICE_ROWS", 50)
+    voucher = {"ledger": "cash", "period_name": "2024-01", "ledger_date": date(2024, 1, 1), "is_voucher": 1}
+    lines = [
+        {**voucher, "line_id": n, "account": str(n % 90) if n % 3 else None, "fk_state_account": pk, "net": n}
+        for n, pk in enumerate("abcd" * 150)
+    ]
+    members = [{"pk": pk, "segment": "state_account", "post": post} for pk, post in ("a1", "b1", ("c", None))]
+    source = write_source(tmp_path / "source", segment_members=members, ledger_lines=lines[:300] * 2)
+    with shuffles_of_writes("/totals/") as shuffles:
+        assert_as_specified(period_balance_stream(spark, source, target=target), period_balance_stream, source)
+    assert "hashpartitioning" in shuffles
+    write_source(source, ledger_lines=lines * 2)
+    assert_as_specified(period_balance_stream(spark, source, target=target), period_balance_stream, source)
+
+
 def test_a_refresh_remembers_only_the_ids_of_applied_lines(spark, awkward, target):
     JOBS["hot_vouchers_refresh"](spark, awkward, target=target)
     assert Table(spark, f"{target}/hot/vouchers/seen_lines").read().columns == ["line_id"]
