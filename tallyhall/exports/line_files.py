Write whole chunks where they lie in upload_chunks

Symptom: upload_chunks wrote 176 MB of shuffle and read 256 MB for 56 MB of ledger lines.
Evidence: After the 80 MB shuffle that orders the records, the finished file was shuffled again for each chunk size, 48 MB each, although its bytes already lay in order.
Fix: Let each task take about four chunks or more of neighbouring bytes and write the chunks that it holds whole; only a chunk that spans two tasks is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 456 s, shuffle 1.82 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 147 MB; at 6 GB of input CPU 1505 -> 1491 s, shuffle 10.56 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 455 -> 451 s, shuffle 1.82 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.csv_text import RECORD_END, csv_header, csv_record
 from tallyhall.operators.ordered import distinct_in_blocks, over_earlier_rows, running_sum
 from tallyhall.operators.unions import union_all
-from tallyhall.session import checkpoint, new_folder, side_by_side
+from tallyhall.session import checkpoint, checkpoint_and_measure, new_folder, side_by_side
 from tallyhall.sources.chunk_files import join_adjacent, write_chunks
 from tallyhall.sources.csv_files import publish_records
 from tallyhall.sources.inputs import read_input
@@ -75,11 +75,12 @@ def upload_chunks(
     records = with_byte_offsets(encoded_lines(read_input(spark, source, "ledger_lines"), UPLOAD_COLUMNS), header)
     body = records.select("byte_offset", F.concat("line", F.lit(RECORD_END)).cast("binary").alias("content"))
     head = spark.range(1, numPartitions=1).select(F.col("id").alias("byte_offset"), F.lit(header).alias("content"))
-    pieces = head.unionByName(checkpoint(join_adjacent(body)))
+    joined, measured = checkpoint_and_measure(join_adjacent(body), n_bytes=F.sum(F.length("content")))
+    pieces, file_bytes = head.unionByName(joined), len(header) + (measured["n_bytes"] or 0)
     folder = f"{target or new_folder(spark, 'ledger_upload')}/uploads"
 
     def cut(size: int) -> DataFrame:
-        chunks = write_chunks(pieces, f"{folder}/{size}", size)
+        chunks = write_chunks(pieces, f"{folder}/{size}", size, file_bytes)
         return chunks.select(F.lit(size).cast("bigint").alias("chunk_bytes"), "*")
 
     return union_all(side_by_side(spark, {str(size): partial(cut, size) for size in chunk_sizes}).values())

@@ -2,7 +2,10 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,11 @@ from tallyhall.sources.folders import Folder
 from tallyhall.sources.tables import store
 
 MANIFEST = "manifest.json"
+# One chunk is shuffled for each border between tasks. At 40 MB a chunk, this keeps tasks near an input split's size.
+CHUNKS_PER_TASK = 4
+
+# Each row is a slice of its batch, so that holding a chunk's parts copies no content.
+Rows = list[pa.RecordBatch]
 
 
 def join_adjacent(pieces: DataFrame) -> DataFrame:
@@ -32,12 +40,15 @@ def join_adjacent(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(join, "byte_offset bigint, content binary")
 
 
-def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int) -> DataFrame:
+def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int, file_bytes: int | None = None) -> DataFrame:
     """Write a file as numbered chunks, and return their `chunk_no`, `n_bytes` and MD5 `checksum`.
 
     `pieces` holds the file as binary `content` at each `byte_offset`, without gaps. Cuts fall
     anywhere, also inside a record or a character. A task holds one chunk at a time.
 
+    A chunk that lies within one task is written there, and only those that span tasks are shuffled. Given
+    the length `file_bytes`, neighbouring tasks that are too small to hold a few chunks are joined first.
+
     The chunks go to `<target>/chunks`, their list to the table `<target>/index`, and last of all their
     count to the manifest. A restart keeps the chunks that are there, and fails if one differs from
     what it would have written, since the folder then belongs to another file.
@@ -48,27 +59,45 @@ def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int) -> DataFrame:
     # Spark has no sink for bare bytes, so tasks write through Arrow, which calls this scheme s3.
     address = f"{folder.uri.rstrip('/')}/chunks".replace("s3a://", "s3://", 1)
 
-    def write_chunk(chunk: pa.Table) -> pa.Table:
-        number = chunk["chunk_no"][0].as_py()
-        content = b"".join(chunk.sort_by("byte_offset")["content"].to_pylist())
+    def write_chunk(number: int, parts: Rows) -> Rows:
+        in_order = sorted(parts, key=partial(_value, "byte_offset"))
+        n_bytes, digest = sum(_value("n_bytes", part) for part in parts), hashlib.md5(usedforsecurity=False)
+
+        def contents() -> Iterator[bytes]:
+            return (_value("content", part) for part in in_order)
+
         files, root = fs.FileSystem.from_uri(address)
         path = f"{root}/{number:012d}"
         if files.get_file_info(path).is_file:
-            with files.open_input_stream(path) as existing:
-                if existing.read() != content:
+            with files.open_input_file(path) as existing:
+                if existing.size() != n_bytes or any(existing.read(len(content)) != content for content in contents()):
                     raise FileExistsError(f"{path} is a chunk of another file.")
         else:
             pending = f"{root}/.pending-{uuid.uuid4().hex}"
             files.create_dir(root)
             with files.open_output_stream(pending) as output:
-                output.write(content)
+                output.writelines(contents())
             files.move(pending, path)
-        checksum = hashlib.md5(content, usedforsecurity=False).hexdigest()
-        return pa.table({"chunk_no": [number], "n_bytes": [len(content)], "checksum": [checksum]})
-
-    chunks = _cut(pieces, chunk_bytes).groupBy("chunk_no")
-    written = chunks.applyInArrow(write_chunk, "chunk_no bigint, n_bytes bigint, checksum string")
-    index = store(written, target, "index")
+        for content in contents():
+            digest.update(content)
+        done = {"content": b"", "n_bytes": n_bytes, "checksum": digest.hexdigest()}
+        return [pa.RecordBatch.from_pylist([in_order[0].to_pylist()[0] | done], in_order[0].schema)]
+
+    def write_if_whole(number: int, parts: Rows) -> Rows:
+        n_bytes = sum(_value("n_bytes", part) for part in parts)
+        is_whole = n_bytes == chunk_bytes or number * chunk_bytes + n_bytes == file_bytes
+        return write_chunk(number, parts) if is_whole else parts
+
+    def write_if_unwritten(number: int, rows: Rows) -> Rows:
+        return rows if _value("checksum", rows[0]) else write_chunk(number, rows)
+
+    if file_bytes is not None:
+        pieces = pieces.coalesce(file_bytes // (CHUNKS_PER_TASK * chunk_bytes) + 1)
+    # Writing a chunk replaces its parts by one row that has a checksum and no content.
+    unwritten = _cut(pieces, chunk_bytes).selectExpr("*", "bigint(length(content)) as n_bytes", "'' as checksum")
+    begun = _per_chunk(unwritten, write_if_whole)
+    written = _per_chunk(begun.repartition("chunk_no").sortWithinPartitions("chunk_no"), write_if_unwritten)
+    index = store(written.select("chunk_no", "n_bytes", "checksum"), target, "index")
 
     manifest = {"chunk_bytes": chunk_bytes, "n_chunks": index.count()}
     if not folder.holds(MANIFEST) or folder.read_json(MANIFEST) != manifest:
@@ -76,6 +105,21 @@ def write_chunks(pieces: DataFrame, target: str, chunk_bytes: int) -> DataFrame:
     return index
 
 
+def _per_chunk(rows: DataFrame, advance: Callable[[int, Rows], Rows]) -> DataFrame:
+    """What `advance` makes of each run of rows that share a `chunk_no` within a task."""
+
+    def advance_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_by_one = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+        for number, run in groupby(one_by_one, partial(_value, "chunk_no")):
+            yield from advance(number, list(run))
+
+    return rows.mapInArrow(advance_all, rows.schema)
+
+
+def _value(column: str, row: pa.RecordBatch) -> Any:
+    return row[column][0].as_py()
+
+
 def _cut(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
     """Split each piece at the chunk boundaries that fall inside it."""
     spanned = f"sequence(byte_offset div {chunk_bytes}, (byte_offset + length(content) - 1) div {chunk_bytes})"

@@ -19,8 +19,19 @@ from tallyhall.session import checkpoint
 from tallyhall.sources.chunk_files import write_chunks
 from tallyhall.sources.csv_files import publish_csv, publish_records, read_csv, read_export
 from tallyhall.sources.inputs import read_input
+from tallyhall.sources.tables import store
 from tallyhall.sources.text_files import current_export
-from tests.support import ask, assert_same_rows, files_under, final_plan, frame, rows_of, stopping_at, stored
+from tests.support import (
+    ask,
+    assert_same_rows,
+    files_under,
+    final_plan,
+    frame,
+    rows_of,
+    stopping_at,
+    stored,
+    write_source,
+)
 
 
 def written_by_python(header, rows) -> bytes:
@@ -134,6 +145,36 @@ def test_chunks_are_the_file_cut_at_fixed_sizes(spark, request, target, tables,
         ]
 
 
+@pytest.mark.parametrize("size", [4_000, 200_000])
+def test_only_chunks_that_span_tasks_are_shuffled(spark, sample, target, size):
+    with patch("tallyhall.sources.chunk_files.store", wraps=store) as storing:
+        upload_chunks(spark, sample, target=target, chunk_sizes=[size])
+    index, file = storing.call_args.args[0], ledger_file(sample, UPLOAD_COLUMNS)
+    assert b"".join(path.read_bytes() for path in sorted(files_under(f"{target}/uploads/{size}/chunks"))) == file
+    assert final_plan(index).count("Exchange ") == 1
+    shuffle = index._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert shuffle.shuffle().metrics().apply("dataSize").value() < len(file) / 3
+
+
+@pytest.mark.parametrize("options", [{}, {"file_bytes": 1_003}])
+def test_pieces_may_lie_in_any_task_and_order(spark, target, options):
+    dice = random.Random(2)
+    file = dice.randbytes(1_003)
+    rows = [(start, file[start : start + 25]) for start in range(0, len(file), 25)] + [(50, b""), (75, None)]
+    pieces = frame(spark, dice.sample(rows, len(rows)), "byte_offset bigint, content binary").repartition(5)
+    index = write_chunks(pieces, target, 16, **options)
+    chunks = [file[start : start + 16] for start in range(0, len(file), 16)]
+    assert [path.read_bytes() for path in sorted(files_under(f"{target}/chunks"))] == chunks
+    assert rows_of(index) == [(n, len(chunk), hashlib.md5(chunk).hexdigest()) for n, chunk in enumerate(chunks)]
+
+
+def test_the_upload_keeps_nulls_and_drops_repeated_records(spark, tmp_path, target):
+    lines = [{"line_id": 2, "description": ""}, {"line_id": 2}, {"net": 1}, {"line_id": 1, "description": "ø,"}]
+    upload_chunks(spark, write_source(tmp_path / "source", ledger_lines=lines * 2), target=target, chunk_sizes=[10])
+    file = b"".join(path.read_bytes() for path in sorted(files_under(f"{target}/uploads/10/chunks")))
+    assert file.decode() == 'line_id,net,description\r\n,1.00,\r\n1,,"ø,"\r\n2,,\r\n'
+
+
 def test_the_chunk_plan_locates_records_that_span_chunks(spark, awkward):
     file, plan = ledger_file(awkward, UPLOAD_COLUMNS), upload_chunk_plan(spark, awkward, chunk_bytes=16).collect()
     assert any(row.last_chunk > row.first_chunk + 1 for row in plan)
@@ -164,3 +205,5 @@ def test_a_restart_writes_only_missing_chunks(spark, target):
     assert '"n_chunks": 2' in Path(target, "manifest.json").read_text()
     with pytest.raises(Exception, match="another file"):
         write_chunks(pieces(b"ABCDefgh"), target, 4)
+    with pytest.raises(Exception, match="another file"):
+        write_chunks(pieces(b"abcdef"), target, 4)
